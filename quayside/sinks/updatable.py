@@ -1,0 +1,167 @@
+"""A table whose rows can be replaced, for upserts, backfills and compaction.
+
+Overwriting files in place loses data if a job dies halfway, and fails readers that are under way.
+So every change is written to a new folder, and then one small record says which paths are current.
+Nothing is ever deleted; :meth:`UpdatableTable.superseded_files` lists what retention may remove.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from posixpath import dirname
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.functions.quoting import identifiers
+from quayside.operators.joins import estimated_bytes, matched, unmatched
+from quayside.settings import SMALL_TABLE_BYTES
+from quayside.sinks.table import Table, no_rows
+from quayside.storage import make_folder, subpath
+
+# Hidden from Spark's readers, which would otherwise return old and new rows together.
+_DATA_FOLDER = "_data"
+_FILE = "__file"
+
+
+class UpdatableTable(Table):
+    """A table in which each change takes effect whole or not at all.
+
+    Changes take an optional ``token``. Repeating the latest change under its token does nothing,
+    which is what makes a batch that is delivered again count once.
+    """
+
+    def read(self) -> DataFrame:
+        record = self._current()
+        return self._read(record, record["paths"])
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        rows = self._conform(rows)
+        if not self.has_applied(token):
+            self._commit(rows, (), token)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        token: str | None = None,
+    ) -> None:
+        """Upsert: ``combine`` gets stored and new rows together and returns one row per key.
+
+        Only the files that hold a key of ``rows`` are rewritten.
+        """
+        rows = self._conform(rows)
+        self._revise(rows, keys, lambda stored: combine(stored.unionByName(rows)), token)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, token: str | None = None) -> None:
+        """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``."""
+        rows = self._conform(rows)
+        on = keys.columns
+        self._revise(keys, on, lambda stored: unmatched(stored, keys, on).unionByName(rows), token)
+
+    def replace_partitions(self, values: Iterable[int], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of numbered partitions, even of those that ``rows`` lacks."""
+        rows = self._conform(rows)
+        folders = {f"{self.partition_by[0]}={value}" for value in values}
+        self._commit(rows, {file for file in self._files() if file.split("/")[1] in folders})
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
+        """Replace all rows by ``change`` of them, which may also change the schema."""
+        if not self.has_applied(token):
+            self._commit(change(self.read()), set(self._files()), token)
+
+    def compact(self, small_file_bytes: int = 16 << 20) -> int:
+        """Merge the small files of each partition that has several. Returns how many there were."""
+        listing = self._listing(self._current()["paths"]).where(F.col("length") < small_file_bytes)
+        by_partition = defaultdict(list)
+        for file in self._names(listing.select("path")):
+            by_partition[dirname(file).partition("/")[2]].append(file)
+        small = {file for files in by_partition.values() if len(files) > 1 for file in files}
+        if small:
+            rows = self._read(self._current(), self._shortened(small))
+            self._commit(rows if self.partition_by else rows.hint("rebalance"), small)
+        return len(small)
+
+    def has_applied(self, token: str | None) -> bool:
+        """Whether the latest change that had a token had this one."""
+        return token is not None and token == self._current()["token"]
+
+    def superseded_files(self) -> DataFrame:
+        """``path`` and ``length`` of the files that hold no current rows."""
+        return self._listing([""]).join(self._listing(self._current()["paths"]), "path", "anti")
+
+    def _create(self, schema: StructType) -> None:
+        make_folder(self.spark, self._data_path())
+        self._save(schema, paths=[], token=None)
+
+    def _current(self) -> dict:
+        record = self._record()
+        if record is None:
+            raise FileNotFoundError(f"there is no updatable table at {self.path}")
+        return record
+
+    def _revise(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        change: Callable[[DataFrame], DataFrame],
+        token: str | None,
+    ) -> None:
+        """Put ``change`` of the files that hold a key of ``rows`` in their place."""
+        if self.has_applied(token):
+            return
+        stored = self.read()
+        if estimated_bytes(stored) <= SMALL_TABLE_BYTES.get(self.spark):
+            touched = set(self._files())
+        else:
+            held = stored.select(*identifiers(keys), F.col("_metadata.file_path").alias(_FILE))
+            touched = set(self._names(matched(held, rows, keys).select(_FILE).distinct()))
+            stored = self._read(self._current(), self._shortened(touched))
+        self._commit(self._conform(change(stored)), touched, token)
+
+    def _commit(self, rows: DataFrame, retired: Collection[str], token: str | None = None) -> None:
+        record = self._current()
+        folder = f"_write=w{uuid.uuid4().hex}"
+        self._write(rows, self._data_path(folder))
+        kept = self._shortened(set(self._files()) - set(retired)) if retired else record["paths"]
+        if self._current() != record:
+            raise OSError(f"another writer changed {self.path} at the same time")
+        self._save(rows.schema.toNullable(), paths=[*kept, folder], token=token or record["token"])
+
+    def _read(self, record: dict, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.format(self.data_format).schema(schema)
+        rows = reader.load([self._data_path(path) for path in paths], basePath=self._data_path())
+        return rows.select(*identifiers(schema.names))
+
+    def _listing(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([self._data_path(path) for path in paths]).select("path", "length")
+
+    def _files(self) -> list[str]:
+        return [self._relative(uri) for uri in self.read().inputFiles()]
+
+    def _names(self, uris: DataFrame) -> list[str]:
+        """File names are no more than Spark's own listing of the table holds already."""
+        return [self._relative(uri) for (uri,) in uris.collect()]
+
+    def _shortened(self, files: set[str]) -> list[str]:
+        """Current files as few paths: a folder stands for its files if all of them are meant."""
+        if not files:
+            return []
+        partial = {file.partition("/")[0] for file in self._files() if file not in files}
+        whole = set(self._current()["paths"]) - partial
+        return sorted({top if (top := file.partition("/")[0]) in whole else file for file in files})
+
+    def _relative(self, uri: str) -> str:
+        return "/".join(unquote(uri).split("/")[-2 - len(self.partition_by) :])
+
+    def _data_path(self, *names: str) -> str:
+        return subpath(self.path, _DATA_FOLDER, *names)
