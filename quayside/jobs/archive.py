@@ -68,9 +68,15 @@ def replay(
     land: Callable[[DataFrame, str], object] = land_rows,
     clocks: Sequence[datetime | None] = (None, None, None),
 ) -> Table:
-    """Land each delivery and run ``feed`` after it, labelling its rows with their ``run_no``."""
-    spark = rows.sparkSession
-    for (run_no, delivery), clock in zip(deliveries(rows, arrived), clocks, strict=True):
-        land(delivery, feed.source)
-        ingest(spark, feed, clock=clock, labels={"run_no": run_no}).wait()
+    """Land each delivery and run ``feed`` after it, labelling its rows with their ``run_no``.
+
+    The next delivery lands while a run is under way, so ``land`` must only add files.
+    """
+    spark, due = rows.sparkSession, dict(deliveries(rows, arrived))
+    land(due[1], feed.source)
+    for run_no, clock in zip(due, clocks, strict=True):
+        run = ingest(spark, feed, clock=clock, labels={"run_no": run_no}).wait_for_listing()
+        if run_no + 1 in due:
+            land(due[run_no + 1], feed.source)
+        run.wait()
     return feed.table(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,10 @@ def order_versions_feed(source: str, target: str) -> Feed:
 def ingest_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order files into a raw table: each path read once, each order stored once."""
     feed = orders_feed(*new_folders(spark, "orders"))
-    table = replay(feed, archived(spark, data_dir, "order_files"), "landed_at", _land_by_path)
-    return table.read().select(*ORDER_COLUMNS, "_source", "run_no")
+    for run_no, delivery in deliveries(archived(spark, data_dir, "order_files"), "landed_at"):
+        _land_by_path(delivery, feed.source)
+        ingest(spark, feed, labels={"run_no": run_no}).wait()
+    return feed.table(spark).read().select(*ORDER_COLUMNS, "_source", "run_no")
 
 
 def ingest_with_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +96,9 @@ def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, target = new_folders(spark, "order-scan")
     feed = Feed(source, target, keys=["name"], data_format="binaryFile", prepare=_count_records)
-    landed, run_of_batch = None, []
+    landed, run_of_batch = [], []
     for run_no, delivery in deliveries(archived(spark, data_dir, "order_files"), "landed_at"):
-        receipts = _land_by_path(delivery, source).withColumn("run_no", F.lit(run_no))
-        landed = landed.unionByName(receipts) if landed else receipts
+        landed.append(_land_by_path(delivery, source).withColumn("run_no", F.lit(run_no)))
         run_of_batch += [run_no for _ in ingest(spark, feed).wait().batch_ids]
 
     taken = seen_files(spark, feed.progress_path("checkpoint")).select(
@@ -105,7 +108,7 @@ def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         taken.join(feed.table(spark).read(), "name", "left")
         .withColumn("digest", F.coalesce("digest", F.sha2(F.lit(""), 256)))
-        .join(landed, ["name", "run_no", "digest"])
+        .join(reduce(DataFrame.union, landed), ["name", "run_no", "digest"])
         .select("file_path", "run_no", "file_id", F.zeroifnull("n_records").alias("n_records"))
     )
 

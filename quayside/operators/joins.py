@@ -74,9 +74,10 @@ def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     This is what keeps a small load into a huge table cheap. The range of the batch's keys is
     pushed into the scan, which skips partitions and row groups. If the batch is counted and found
     small, its key hashes are broadcast too, so that little more than the matches is shuffled.
+    A table that is small, or small beside the batch, is not worth the further look at the batch.
     """
     spark = batch.sparkSession
-    if estimated_bytes(stored) <= SMALL_TABLE_BYTES.get(spark):
+    if estimated_bytes(stored) <= max(SMALL_TABLE_BYTES.get(spark), estimated_bytes(batch) // 2):
         return stored
     ranged = [batch.schema[key] for key in keys]
     ranged = [field for field in ranged if isinstance(field.dataType, _RANGED_TYPES)]

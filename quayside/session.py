@@ -1,23 +1,62 @@
-"""A Spark session for the command line. The library itself works in any session it is given."""
+"""Spark sessions. The library works in any session it is given, and leaves its settings as found."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording where in Python each column was made triples the time it takes to build a plan.
+    # Recording where in Python each column was made takes most of the time of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Without Hadoop's native library, the default starts several processes for each file of progress.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` holds."""
-    builder = SparkSession.builder.appName("quayside")
+    builder = SparkSession.builder.appName("quayside").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many paths in one task per core instead of one task per path."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, _n_listing_tasks(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for one stream, set up for batches of many small files."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_LISTING_TASKS, copy.conf.get(_LISTING_TASKS, _n_listing_tasks(spark)))
+    # Otherwise a cached batch, however small, is written as one file per shuffle partition.
+    copy.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    return copy
+
+
+def _n_listing_tasks(spark: SparkSession) -> str:
+    return str(max(spark.sparkContext.defaultParallelism, 8))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +11,8 @@ from pyspark.sql.types import StructType
 from quayside.functions.quoting import column
 from quayside.operators.dedup import deduplicate
 from quayside.operators.joins import unmatched
+from quayside.session import batched_listing
+from quayside.sources.landing import SparkFiles
 from quayside.storage import META_FOLDER, Journal, exists, subpath
 
 
@@ -46,27 +47,20 @@ class Table:
             return StructType.fromJson(record["schema"])
         if not exists(self.spark, self.path):
             return None
-        try:
-            return self.spark.read.format(self.data_format).load(self.path).schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return None
+        return SparkFiles(self.data_format).infer_schema(self.spark.read, self.path) or None
 
-    def create(self, schema: StructType) -> StructType:
-        """Create the table, empty, unless it exists. Returns the schema it has afterwards."""
-        stored = self.schema()
-        if stored is None:
-            stored = schema.toNullable()
-            self._create(stored)
-        return stored
+    def create(self, schema: StructType) -> None:
+        """Create the table, empty; one that exists stays as it is."""
+        if self.schema() is None:
+            self._create(schema)
 
     def read(self) -> DataFrame:
         """The rows stored now."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.read.format(self.data_format).schema(schema).load(self.path).to(schema)
+        with batched_listing(self.spark):
+            return self.spark.read.load(self.path, self.data_format, schema).to(schema)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The rows stored now, or no rows of ``schema`` if nothing has created the table yet."""
@@ -102,7 +96,7 @@ class Table:
 
     def _save(self, schema: StructType, **state: object) -> None:
         layout = {"kind": type(self).__name__, "partition_by": self.partition_by}
-        self._journal.append({**layout, "schema": schema.jsonValue(), **state})
+        self._journal.append({**layout, "schema": schema.toNullable().jsonValue(), **state})
 
     def _create(self, schema: StructType) -> None:
         # A file without rows tells other engines the schema. A partitioned write would leave none.
@@ -111,7 +105,11 @@ class Table:
         self._save(schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        schema = self.create(rows.schema)
+        """``rows`` in the table's column order and types. An absent table takes on theirs."""
+        schema = self.schema()
+        if schema is None:
+            self._save(rows.schema)
+            return rows
         if differing := set(rows.columns) ^ set(schema.names):
             raise ValueError(f"rows and the table at {self.path} differ in {sorted(differing)}")
         return rows.to(schema)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence, Set
+from functools import cached_property
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.quoting import identifiers
 from quayside.operators.joins import estimated_bytes, matched, unmatched
+from quayside.session import batched_listing
 from quayside.settings import SMALL_TABLE_BYTES
 from quayside.sinks.table import Table, no_rows
 from quayside.storage import make_folder, subpath
@@ -36,13 +38,13 @@ class UpdatableTable(Table):
     """
 
     def read(self) -> DataFrame:
-        record = self._current()
-        return self._read(record, record["paths"])
+        return self._snapshot().rows
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         rows = self._conform(rows)
-        if not self.has_applied(token):
-            self._commit(rows, (), token)
+        before = self._snapshot()
+        if not before.follows(token):
+            self._commit(before, rows, token=token)
 
     def merge(
         self,
@@ -51,7 +53,7 @@ class UpdatableTable(Table):
         combine: Callable[[DataFrame], DataFrame],
         token: str | None = None,
     ) -> None:
-        """Upsert: ``combine`` gets stored and new rows together and returns one row per key.
+        """Upsert: ``combine`` gets stored and new rows together and returns what is to be stored.
 
         Only the files that hold a key of ``rows`` are rewritten.
         """
@@ -60,50 +62,48 @@ class UpdatableTable(Table):
 
     def replace(self, keys: DataFrame, rows: DataFrame, token: str | None = None) -> None:
         """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``."""
-        rows = self._conform(rows)
-        on = keys.columns
+        rows, on = self._conform(rows), keys.columns
         self._revise(keys, on, lambda stored: unmatched(stored, keys, on).unionByName(rows), token)
 
     def replace_partitions(self, values: Iterable[int], rows: DataFrame) -> None:
         """Put ``rows`` in the place of numbered partitions, even of those that ``rows`` lacks."""
         rows = self._conform(rows)
+        before = self._snapshot()
         folders = {f"{self.partition_by[0]}={value}" for value in values}
-        self._commit(rows, {file for file in self._files() if file.split("/")[1] in folders})
+        self._commit(before, rows, {file for file in before.files if file.split("/")[1] in folders})
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
         """Replace all rows by ``change`` of them, which may also change the schema."""
-        if not self.has_applied(token):
-            self._commit(change(self.read()), set(self._files()), token)
+        before = self._snapshot()
+        if not before.follows(token):
+            self._commit(before, change(before.rows), before.files, token)
 
     def compact(self, small_file_bytes: int = 16 << 20) -> int:
         """Merge the small files of each partition that has several. Returns how many there were."""
-        listing = self._listing(self._current()["paths"]).where(F.col("length") < small_file_bytes)
+        before = self._snapshot()
         by_partition = defaultdict(list)
-        for file in self._names(listing.select("path")):
+        for file in before.names(before.listing().where(F.col("length") < small_file_bytes)):
             by_partition[dirname(file).partition("/")[2]].append(file)
         small = {file for files in by_partition.values() if len(files) > 1 for file in files}
         if small:
-            rows = self._read(self._current(), self._shortened(small))
-            self._commit(rows if self.partition_by else rows.hint("rebalance"), small)
+            rows = before.rows_in(small)
+            self._commit(before, rows if self.partition_by else rows.hint("rebalance"), small)
         return len(small)
 
-    def has_applied(self, token: str | None) -> bool:
-        """Whether the latest change that had a token had this one."""
-        return token is not None and token == self._current()["token"]
-
     def superseded_files(self) -> DataFrame:
-        """``path`` and ``length`` of the files that hold no current rows."""
-        return self._listing([""]).join(self._listing(self._current()["paths"]), "path", "anti")
+        """``path`` and ``length`` of the files that hold no current rows; ask between loads."""
+        now = self._snapshot()
+        return now.listing(everything=True).join(now.listing(), "path", "left_anti")
 
     def _create(self, schema: StructType) -> None:
-        make_folder(self.spark, self._data_path())
-        self._save(schema, paths=[], token=None)
+        make_folder(self.spark, subpath(self.path, _DATA_FOLDER))
+        self._save(schema)
 
-    def _current(self) -> dict:
+    def _snapshot(self) -> _Snapshot:
         record = self._record()
         if record is None:
             raise FileNotFoundError(f"there is no updatable table at {self.path}")
-        return record
+        return _Snapshot(self, record)
 
     def _revise(
         self,
@@ -113,55 +113,80 @@ class UpdatableTable(Table):
         token: str | None,
     ) -> None:
         """Put ``change`` of the files that hold a key of ``rows`` in their place."""
-        if self.has_applied(token):
+        before = self._snapshot()
+        if before.follows(token):
             return
-        stored = self.read()
-        if estimated_bytes(stored) <= SMALL_TABLE_BYTES.get(self.spark):
-            touched = set(self._files())
-        else:
-            held = stored.select(*identifiers(keys), F.col("_metadata.file_path").alias(_FILE))
-            touched = set(self._names(matched(held, rows, keys).select(_FILE).distinct()))
-            stored = self._read(self._current(), self._shortened(touched))
-        self._commit(self._conform(change(stored)), touched, token)
-
-    def _commit(self, rows: DataFrame, retired: Collection[str], token: str | None = None) -> None:
-        record = self._current()
+        stored, touched = before.rows, before.files
+        if estimated_bytes(stored) > SMALL_TABLE_BYTES.get(self.spark):
+            held = stored.select(F.col("_metadata.file_path").alias(_FILE), *identifiers(keys))
+            touched = before.names(matched(held, rows, keys).select(_FILE).distinct())
+            stored = before.rows_in(touched)
+        self._commit(before, self._conform(change(stored)), touched, token)
+
+    def _commit(
+        self,
+        before: _Snapshot,
+        rows: DataFrame,
+        retired: Set[str] = frozenset(),
+        token: str | None = None,
+    ) -> None:
         folder = f"_write=w{uuid.uuid4().hex}"
-        self._write(rows, self._data_path(folder))
-        kept = self._shortened(set(self._files()) - set(retired)) if retired else record["paths"]
-        if self._current() != record:
+        self._write(rows, subpath(self.path, _DATA_FOLDER, folder))
+        kept = before.paths_of(before.files - retired) if retired else before.paths
+        if self._record() != before.record:
             raise OSError(f"another writer changed {self.path} at the same time")
-        self._save(rows.schema.toNullable(), paths=[*kept, folder], token=token or record["token"])
+        self._save(rows.schema, paths=[*kept, folder], token=token or before.record.get("token"))
 
-    def _read(self, record: dict, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.data_format).schema(schema)
-        rows = reader.load([self._data_path(path) for path in paths], basePath=self._data_path())
-        return rows.select(*identifiers(schema.names))
 
-    def _listing(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([self._data_path(path) for path in paths]).select("path", "length")
+class _Snapshot:
+    """The table as one record describes it. Paths and files are relative to its data folder."""
+
+    def __init__(self, table: UpdatableTable, record: dict) -> None:
+        self.record = record
+        self.paths: list[str] = record.get("paths", [])
+        self._spark = table.spark
+        self._format = table.data_format
+        self._root = subpath(table.path, _DATA_FOLDER)
 
-    def _files(self) -> list[str]:
-        return [self._relative(uri) for uri in self.read().inputFiles()]
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._read(self.paths)
 
-    def _names(self, uris: DataFrame) -> list[str]:
-        """File names are no more than Spark's own listing of the table holds already."""
-        return [self._relative(uri) for (uri,) in uris.collect()]
+    @cached_property
+    def files(self) -> set[str]:
+        return set(map(self._relative, self.rows.inputFiles()))
 
-    def _shortened(self, files: set[str]) -> list[str]:
-        """Current files as few paths: a folder stands for its files if all of them are meant."""
-        if not files:
-            return []
-        partial = {file.partition("/")[0] for file in self._files() if file not in files}
-        whole = set(self._current()["paths"]) - partial
+    def follows(self, token: str | None) -> bool:
+        """Whether the latest change that had a token had this one."""
+        return token is not None and token == self.record.get("token")
+
+    def rows_in(self, files: Set[str]) -> DataFrame:
+        return self._read(self.paths_of(files))
+
+    def paths_of(self, files: Set[str]) -> list[str]:
+        """Files as few paths: a folder stands for its files if all of them are meant."""
+        whole = set(self.paths) - {file.partition("/")[0] for file in self.files - files}
         return sorted({top if (top := file.partition("/")[0]) in whole else file for file in files})
 
-    def _relative(self, uri: str) -> str:
-        return "/".join(unquote(uri).split("/")[-2 - len(self.partition_by) :])
+    def listing(self, everything: bool = False) -> DataFrame:
+        """``path`` and ``length`` of the current files, or of all that were ever written."""
+        paths = [self._root] if everything else [subpath(self._root, path) for path in self.paths]
+        with batched_listing(self._spark):
+            files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length")
+
+    def names(self, uris: DataFrame) -> set[str]:
+        """The files in the first column; no more than Spark's own index of the table holds."""
+        return {self._relative(row[0]) for row in uris.collect()}
 
-    def _data_path(self, *names: str) -> str:
-        return subpath(self.path, _DATA_FOLDER, *names)
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self.record["schema"])
+        if not paths:
+            return no_rows(self._spark, schema)
+        located = [subpath(self._root, path) for path in paths]
+        with batched_listing(self._spark):
+            rows = self._spark.read.load(located, self._format, schema, basePath=self._root)
+        return rows.select(*identifiers(schema.names))
+
+    def _relative(self, uri: str) -> str:
+        return "/".join(unquote(uri).split("/")[-2 - len(self.record["partition_by"]) :])

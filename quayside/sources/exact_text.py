@@ -25,6 +25,6 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     # Spark reads an unquoted empty field as nullValue. With a value that no text has, an empty
     # field in quotes stays empty text.
-    "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false", "nullValue": "￿￾"},
+    "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false", "nullValue": "\uffff\ufffe"},
     "xml": {"rowTag": "row", "ignoreSurroundingSpaces": "false"},
 }

@@ -16,6 +16,7 @@ from quayside.sources.delimited import bind, bind_and_rescue, split_records
 from quayside.sources.inference import CANDIDATE_TYPES, infer_delimited_schema
 from quayside.sources.json_lines import read_objects
 from quayside.sources.schema import schema_from_source
+from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
 from quayside.storage import subpath
 
 # Senders write into dated subfolders and keep their own file times. By default Spark would look
@@ -30,41 +31,55 @@ class LandingFormat(Protocol):
         """The schema of the files that have landed; it has no fields while there are none."""
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-        """The rows of each file that lands, once."""
+        """What each file holds, once, as it lands."""
+
+    def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
+        """The rows in what :meth:`stream` delivers."""
 
 
 @dataclass(frozen=True)
 class DelimitedFiles:
     """Files with a header, whose columns may come in any order and change over time.
 
-    Each file is read in one piece by one task, and no shuffle is needed.
-
     Attributes:
+        large_files: Whether files are divided among tasks, which takes a second pass. Otherwise
+            each is read in one piece and nothing is shuffled, which suits files up to some 100 MB.
         candidate_types: The types that inference tries, in order.
         path_column: The name under which each row gets the path of its file, if it should.
     """
 
     delimiter: str = ","
     rescue: bool = True
+    large_files: bool = False
     candidate_types: Sequence[DataType] = CANDIDATE_TYPES
     path_column: str | None = None
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
-        files = reader.text(folder, wholetext=True)
-        records = split_records(files, self.delimiter, "value", keep_empty=True)
+        records = self._records(self._open(reader, folder), keep_empty=True)
         return infer_delimited_schema(records, self.candidate_types)
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+        return self._open(reader, folder)
+
+    def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
+        rows = (bind_and_rescue if self.rescue else bind)(self._records(landed), schema)
+        return rows.withColumnRenamed(PATH, self.path_column) if self.path_column else rows.drop(PATH)
+
+    def _open(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        if self.large_files:
+            return locate_lines(reader.text(folder, lineSep="\n"))
         files = reader.text(folder, wholetext=True)
-        if self.path_column:
-            files = files.withColumn(self.path_column, F.col("_metadata.file_path"))
-        records = split_records(files, self.delimiter, "value")
-        return bind_and_rescue(records, schema) if self.rescue else bind(records, schema)
+        return files.selectExpr("value", f"_metadata.file_path AS {PATH}")
+
+    def _records(self, landed: DataFrame, keep_empty: bool = False) -> DataFrame:
+        if self.large_files:
+            return records_from_lines(landed, self.delimiter, keep_empty=keep_empty)
+        return split_records(landed, self.delimiter, "value", keep_empty=keep_empty)
 
 
 @dataclass(frozen=True)
 class JsonLines:
-    """Files with one JSON object per line. Large files are split among tasks."""
+    """Files with one JSON object per line. Large files are divided among tasks."""
 
     rescue: bool = True
 
@@ -73,7 +88,10 @@ class JsonLines:
         return schema_from_source({field.name: field.dataType for field in schema})
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-        return read_objects(reader.text(folder), schema, "value", rescue=self.rescue)
+        return reader.text(folder)
+
+    def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
+        return read_objects(landed, schema, "value", rescue=self.rescue)
 
 
 @dataclass(frozen=True)
@@ -93,11 +111,8 @@ class SparkFiles:
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
         return reader.load(folder, self.name, schema)
 
-
-def landing_format(name: str, delimiter: str = ",", rescue: bool = True) -> LandingFormat:
-    """The format that a name stands for."""
-    by_name = {"csv": DelimitedFiles(delimiter, rescue), "json": JsonLines(rescue)}
-    return by_name.get(name.lower(), SparkFiles(name))
+    def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
+        return landed
 
 
 def seen_files(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 
 from quayside.sinks.table import Table
 from quayside.sinks.updatable import UpdatableTable
-from quayside.sources.landing import LandingFormat, landing_format
+from quayside.sources.landing import (
+    LANDING_OPTIONS,
+    DelimitedFiles,
+    JsonLines,
+    LandingFormat,
+    SparkFiles,
+)
 from quayside.sources.schema import PinnedSchema
 from quayside.storage import META_FOLDER, subpath
 
@@ -24,7 +30,7 @@ class KeyMemory(StrEnum):
 
     ``TABLE``
         In the target itself. Nothing else is stored, and losing the progress adds no row. A
-        transform must leave the key columns as they are.
+        transform must leave the key columns as they are, and a handler must write the target last.
     ``LEDGER``
         In files of keys beside the progress. It also remembers keys whose rows a transform dropped
         or a handler wrote elsewhere.
@@ -34,7 +40,7 @@ class KeyMemory(StrEnum):
     ``BATCH``
         Nowhere. Repeats are dropped within each batch only, so a handler sees corrections.
     ``NONE``
-        Nowhere, and no row is dropped.
+        Nowhere, and every row reaches the handler or the insert.
     """
 
     TABLE = "table"
@@ -59,11 +65,12 @@ class Feed:
         delimiter: What separates the fields of ``"csv"`` files.
         schema: The source's schema; by default it is inferred. The first run pins it.
         rescue: Whether ``"csv"`` and ``"json"`` values that do not fit are kept in ``_rescued``.
+        large_files: Whether ``"csv"`` files are too large to be read in one piece each.
         options: Further options for Spark's reader, such as ``pathGlobFilter``.
         order_by: Columns whose smallest values pick the survivor among a batch's copies of a key.
         key_memory: By default ``TABLE`` where that is enough, otherwise ``LEDGER``.
         null_safe: Whether a null in a key matches a null in the target.
-        prepare: Changes the stream before keys are chosen, so it may derive key columns.
+        prepare: Changes each batch before repeats are dropped, so it may derive key columns.
         transform: Changes each batch; it sees source names and the audit stamp.
         handler: Called with the batch, the target and the batch number instead of the insert. A
             batch that failed is delivered again, so the handler must be safe to repeat.
@@ -83,6 +90,7 @@ class Feed:
     delimiter: str = ","
     schema: StructType | str | None = None
     rescue: bool = True
+    large_files: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
     key_memory: KeyMemory | str | None = None
@@ -107,6 +115,16 @@ class Feed:
         return subpath(self.progress or subpath(self.target, META_FOLDER), name)
 
     def landing_format(self) -> LandingFormat:
-        if isinstance(self.data_format, str):
-            return landing_format(self.data_format, self.delimiter, self.rescue)
-        return self.data_format
+        if not isinstance(self.data_format, str):
+            return self.data_format
+        own_readers = {
+            "csv": DelimitedFiles(self.delimiter, self.rescue, self.large_files),
+            "json": JsonLines(self.rescue),
+        }
+        return own_readers.get(self.data_format.lower(), SparkFiles(self.data_format))
+
+    def reader_options(self) -> dict[str, str]:
+        options = {**LANDING_OPTIONS, **self.options}
+        if self.max_files_per_batch is not None:
+            options["maxFilesPerTrigger"] = str(self.max_files_per_batch)
+        return options

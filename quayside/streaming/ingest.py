@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping
-from contextlib import ExitStack
+from contextlib import nullcontext
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quayside.functions.keys import is_complete
 from quayside.functions.names import clean_name
 from quayside.functions.quoting import identifiers
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns, stamp
 from quayside.operators.dedup import choose_keys, deduplicate
+from quayside.session import stream_session
 from quayside.sinks.table import no_rows
-from quayside.sources.landing import LANDING_OPTIONS
 from quayside.sources.schema import as_schema
 from quayside.storage import cached
 from quayside.streaming.batches import KeyLedger
@@ -57,7 +59,7 @@ class IngestRun:
         keys: The key columns in use, by their source names.
         query: The running stream; ``None`` if no file has shown a schema yet.
         batch_ids: The numbers of the batches that this run has stored.
-        rows_read: Rows that reached this run's batches, if they are counted.
+        rows_read: The rows in these batches, if they are counted.
     """
 
     def __init__(
@@ -69,47 +71,36 @@ class IngestRun:
         count_rows: bool,
     ) -> None:
         self.table = feed.table(spark)
-        self.keys: list[str] = []
+        self.keys = [] if feed.keys is None else choose_keys(feed.keys, feed.keys)
         self.query: StreamingQuery | None = None
         self.batch_ids: list[int] = []
-        self.rows_read = 0 if count_rows else None
-        self._spark = spark
+        self.rows_read = 0
+        self._spark = stream_session(spark)
         self._feed = feed
         self._clock = clock
         self._labels = labels
+        self._count_rows = count_rows
+        self._schema = StructType()
+        self._has_listed = threading.Event()
 
     def start(self) -> None:
         """Check the feed against its schema, and only then write anything."""
         feed, pinned = self._feed, self._feed.pinned_schema(self._spark)
-        if feed.keys is not None:
-            choose_keys(feed.keys, feed.keys)
-        options = {**LANDING_OPTIONS, **feed.options}
         saved = pinned.get()
-        schema = saved or feed.schema and as_schema(feed.schema)
-        if not schema:
-            reader = self._spark.read.options(**options)
-            schema = feed.landing_format().infer_schema(reader, feed.source)
-        if not schema:
+        self._schema = saved or self._first_schema()
+        if not self._schema:
             log.info("Nothing in %s shows a schema yet", feed.source)
             return
-
-        if feed.max_files_per_batch is not None:
-            options["maxFilesPerTrigger"] = str(feed.max_files_per_batch)
-        reader = self._spark.readStream.options(**options)
-        stream = feed.landing_format().stream(reader, feed.source, schema)
-        stream = feed.prepare(stream) if feed.prepare else stream
-        self.keys = choose_keys(stream.columns, feed.keys)
-        if feed.keys is None:
-            log.info("No key is declared for %s; using %s", feed.target, self.keys)
+        reader = self._spark.readStream.options(**feed.reader_options())
+        stream = feed.landing_format().stream(reader, feed.source, self._schema)
+        if self._memory is KeyMemory.STATE and feed.order_by:
+            raise ValueError("the state store cannot order a key's copies; use the ledger")
+        if not (saved and self.keys and self.table.schema()):
+            self._settle_keys_and_table(self._source_rows(no_rows(self._spark, stream.schema)))
+        if not saved:
+            pinned.save(self._schema)
         if self._memory is KeyMemory.STATE:
-            if feed.order_by:
-                raise ValueError("the state store cannot order a key's copies; use the ledger")
-            stream = stream.dropDuplicates(self.keys)
-        if self.table.schema() is None:
-            stored = feed.target_schema or self._shape(no_rows(self._spark, stream.schema)).schema
-            self.table.create(as_schema(stored))
-        if saved is None:
-            pinned.save(schema)
+            stream = self._source_rows(stream).dropDuplicates(self.keys)
         self.query = (
             stream.writeStream.foreachBatch(self._load)
             .option("checkpointLocation", feed.progress_path("checkpoint"))
@@ -123,6 +114,13 @@ class IngestRun:
             self.query.awaitTermination()
         return self
 
+    def wait_for_listing(self) -> IngestRun:
+        """Block until the backlog is fixed. Files that land after that are left to the next run."""
+        while self.query is not None and self.query.isActive:
+            if self._has_listed.wait(timeout=0.05):
+                break
+        return self
+
     @property
     def _memory(self) -> KeyMemory:
         feed = self._feed
@@ -140,27 +138,41 @@ class IngestRun:
     def _ledger(self) -> KeyLedger:
         return KeyLedger(self._feed.progress_path("keys"), self.keys)
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        feed, memory = self._feed, self._memory
+    def _first_schema(self) -> StructType:
+        feed = self._feed
+        if feed.schema:
+            return as_schema(feed.schema)
+        reader = self._spark.read.options(**feed.reader_options())
+        return feed.landing_format().infer_schema(reader, feed.source)
+
+    def _settle_keys_and_table(self, sample: DataFrame) -> None:
+        feed = self._feed
+        self.keys = choose_keys(sample.columns, feed.keys)
+        if feed.keys is None:
+            log.info("No key is declared for %s; using %s", feed.target, self.keys)
+        if self.table.schema() is None:
+            self.table.create(as_schema(feed.target_schema or self._stored_rows(sample).schema))
+
+    def _load(self, landed: DataFrame, batch_id: int) -> None:
+        self._has_listed.set()
+        memory = self._memory
+        batch = landed if memory is KeyMemory.STATE else self._source_rows(landed)
         rows = self._unseen(batch, batch_id)
-        with ExitStack() as stack:
-            if memory is not KeyMemory.NONE and (feed.handler or memory is not KeyMemory.TABLE):
-                stack.enter_context(cached(rows))
-            # State is saved only for partitions that were read to their end, which a handler
-            # need not do.
-            if self.rows_read is not None or memory is KeyMemory.STATE:
-                n_rows = batch.count()
-                self.rows_read = None if self.rows_read is None else self.rows_read + n_rows
-            if feed.handler:
-                feed.handler(self._shape(rows), self.table, batch_id)
-            elif memory in (KeyMemory.TABLE, KeyMemory.NONE):
-                self.table.append(self._shape(rows))
-            else:
-                self.table.insert_new(self._shape(rows), self._stored_keys, null_safe=feed.null_safe)
+        # Rows that were compared with the target are not cached: a write to the target would make
+        # Spark compare them again, and find none of them new.
+        with nullcontext() if memory in (KeyMemory.TABLE, KeyMemory.NONE) else cached(rows):
+            # State is saved only where a partition is read to its end, which a handler need not do.
+            if self._count_rows or memory is KeyMemory.STATE:
+                self.rows_read += batch.count()
+            self._store(self._stored_rows(rows), batch_id)
             if memory is KeyMemory.LEDGER:
                 self._ledger.record(rows, batch_id)
         self.batch_ids.append(batch_id)
 
+    def _source_rows(self, landed: DataFrame) -> DataFrame:
+        rows = self._feed.landing_format().parse(landed, self._schema)
+        return self._feed.prepare(rows) if self._feed.prepare else rows
+
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each key of the batch that the feed does not remember."""
         memory, seen = self._memory, None
@@ -173,8 +185,16 @@ class IngestRun:
             seen = stored if self._feed.null_safe else stored.where(is_complete(self.keys))
         return deduplicate(batch, self.keys, self._feed.order_by, seen=seen)
 
-    def _shape(self, rows: DataFrame) -> DataFrame:
+    def _stored_rows(self, rows: DataFrame) -> DataFrame:
         """Source rows as they are stored: stamped, labelled, transformed and cleanly named."""
         rows = stamp(rows, self._clock or datetime.now(timezone.utc))
         rows = rows.withColumns({name: F.lit(value) for name, value in self._labels.items()})
         return clean_columns(self._feed.transform(rows) if self._feed.transform else rows)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        if self._feed.handler:
+            self._feed.handler(rows, self.table, batch_id)
+        elif self._memory is KeyMemory.TABLE:
+            self.table.append(rows)
+        else:
+            self.table.insert_new(rows, self._stored_keys, null_safe=self._feed.null_safe)
