@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.quoting import identifiers
+from quayside.functions.quoting import identifiers, type_sql
 
 
 def packed(names: Sequence[str]) -> Column:
@@ -16,10 +17,22 @@ def packed(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(identifiers(names))})")
 
 
-def key_hash(names: Sequence[str]) -> Column:
-    """A 64-bit hash of a key. Spark's hashes skip nulls, so their positions are hashed too."""
-    parts = ", ".join(f"{name}, isnull({name})" for name in identifiers(names))
-    return F.expr(f"xxhash64({parts})")
+def key_hash(names: Sequence[str], types: Sequence[T.DataType] = ()) -> Column:
+    """A 64-bit hash of a key. Spark's hashes skip nulls, so their positions are hashed too.
+
+    An ``int`` and a ``bigint`` hash differently even where they are equal. To compare hashes across
+    tables, give both sides the same ``types``.
+    """
+    values = identifiers(names)
+    if types:
+        values = [f"try_cast({value} AS {type_sql(kind)})" for value, kind in zip(values, types)]
+    return F.expr(f"xxhash64({', '.join(f'{value}, isnull({value})' for value in values)})")
+
+
+def key_types(names: Sequence[str], *tables: DataFrame) -> tuple[T.DataType, ...]:
+    """For each key column, the type that holds its values in all of ``tables``."""
+    keys = reduce(DataFrame.union, (table.select(*identifiers(names)) for table in tables))
+    return tuple(field.dataType for field in keys.schema)
 
 
 def is_complete(names: Sequence[str]) -> Column:

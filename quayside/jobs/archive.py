@@ -75,7 +75,7 @@ def replay(
     spark, due = rows.sparkSession, dict(deliveries(rows, arrived))
     land(due[1], feed.source)
     for run_no, clock in zip(due, clocks, strict=True):
-        run = ingest(spark, feed, clock=clock, labels={"run_no": run_no}).wait_for_listing()
+        run = ingest(spark, feed, clock=clock, labels={"run_no": run_no})
         if run_no + 1 in due:
             land(due[run_no + 1], feed.source)
         run.wait()

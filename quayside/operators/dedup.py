@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quayside.functions.keys import comparable_columns, holds, packed
+from quayside.functions.keys import comparable_columns, key_hash, packed
 from quayside.functions.names import METADATA_PREFIX
-from quayside.functions.quoting import column, identifier, identifiers
+from quayside.functions.quoting import column, identifiers
 from quayside.operators.joins import candidates, lookup
 
-_KEY = "__key"
-_ROW = "__row"
+_HASH = "__hash"
+_IS_NEW = "__is_new"
+_RANK = "__rank"
 
 
 def choose_keys(columns: Sequence[str], keys: Sequence[str] | None = None) -> list[str]:
@@ -48,26 +48,29 @@ def deduplicate(
     break ties, so a repeated run picks the same row. Without ``order_by`` the greatest row
     survives, which prefers values to nulls.
 
-    This is an aggregate, not a window: each task sends one row per key, however many copies it
-    read. The join with ``seen`` reuses the aggregate's partitioning, so rows are shuffled once.
+    A hot key does no harm: Spark takes the top row per key within each task before it shuffles
+    (``WindowGroupLimit`` in the plan), so a task sends one row per key however many copies it read.
+    The keys in ``seen`` take part as rows that always win, so there is one shuffle and no join.
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
     keys = choose_keys(rows.columns, keys)
-    # Grouping turns -0.0 into 0.0, so a floating key also travels with its row.
-    others = [
-        field.name
-        for field in rows.schema
-        if field.name not in keys or holds(field.dataType, (T.FloatType, T.DoubleType))
-    ]
-    carried = list(dict.fromkeys([*order_by, *others]))
-    survivor = _survivor(rows, carried, smallest=bool(order_by) and keep == "first")
-    unique = rows.groupBy(packed(keys).alias(_KEY)).agg(survivor.alias(_ROW))
+    contenders = rows.withColumn(_IS_NEW, F.lit(True))
     if seen is not None:
         known = candidates(seen.select(*identifiers(keys)), rows, keys)
-        unique = unique.join(known.select(packed(keys).alias(_KEY)).hint("merge"), _KEY, "anti")
-    return unique.selectExpr(
-        *(f"{_ROW if name in carried else _KEY}.{identifier(name)}" for name in rows.columns)
+        known = known.withColumn(_IS_NEW, F.lit(False))
+        contenders = contenders.unionByName(known, allowMissingColumns=True)
+
+    tie_breakers = [name for name in comparable_columns(rows) if name not in (*keys, *order_by)]
+    direction = F.asc if order_by and keep == "first" else F.desc
+    ranking = map(direction, identifiers([*order_by, *tie_breakers] or keys))
+    # Spark sorts by eight bytes of the first column. As a hash, they settle nearly all comparisons.
+    copies = Window.partitionBy(_HASH, *identifiers(keys)).orderBy(_IS_NEW, *ranking)
+    return (
+        contenders.withColumn(_HASH, key_hash(keys))
+        .withColumn(_RANK, F.row_number().over(copies))
+        .where(f"{_RANK} = 1 AND {_IS_NEW}")
+        .drop(_HASH, _IS_NEW, _RANK)
     )
 
 
@@ -95,11 +98,3 @@ def dropped_corrections(
         .withColumn("changed_columns", F.array_compact(F.array(*changed)))
         .where(F.size("changed_columns") > 0)
     )
-
-
-def _survivor(rows: DataFrame, carried: Sequence[str], smallest: bool) -> Column:
-    comparable = set(comparable_columns(rows))
-    ranking = [name for name in carried if name in comparable]
-    if len(ranking) == len(carried):
-        return (F.min if smallest else F.max)(packed(carried))
-    return (F.min_by if smallest else F.max_by)(packed(carried), packed(ranking))

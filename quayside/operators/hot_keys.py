@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from quayside.functions.keys import comparable_columns, key_hash
+from quayside.functions.keys import comparable_columns, key_hash, key_types
 from quayside.settings import HOT_KEY_ROWS
 
 # A hot key holds at least one row in this many, so there cannot be more hot keys than this.
@@ -24,6 +25,7 @@ class HotKeys:
     """
 
     keys: tuple[str, ...]
+    types: tuple[DataType, ...]
     hashes: tuple[int, ...]
 
     @classmethod
@@ -35,7 +37,8 @@ class HotKeys:
             .first()
         )
         least = max(HOT_KEY_ROWS.get(rows.sparkSession), total // MAX_HOT_KEYS)
-        return cls(tuple(keys), tuple(item for item, count in frequent if count >= least))
+        hashes = tuple(item for item, count in frequent if count >= least)
+        return cls(tuple(keys), key_types(keys, rows), hashes)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -43,7 +46,7 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key."""
-        return key_hash(self.keys).isin(*self.hashes)
+        return key_hash(self.keys, self.types).isin(*self.hashes)
 
 
 def scatter(rows: DataFrame) -> Column:

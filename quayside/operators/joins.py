@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.keys import is_complete, key_hash, packed
+from quayside.functions.keys import key_hash, key_types
 from quayside.functions.quoting import identifier, identifiers, literal
 from quayside.operators.hot_keys import HotKeys, scatter
+from quayside.operators.sizes import estimated_bytes, fits_broadcast
 from quayside.settings import BROADCAST_KEYS, SHUFFLE_PARTITIONS, SMALL_TABLE_BYTES
 
-_KEY = "__key"
 _SALT = "__salt"
 _HASH = "__hash"
 
@@ -21,11 +21,6 @@ _HASH = "__hash"
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a size, from file lengths; no job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -39,16 +34,17 @@ def lookup(
     Spark broadcasts a table that is within its broadcast threshold. For a larger one both sides
     are shuffled: the rows of hot keys are salted and the table's row is repeated for each salt.
     """
-    if not null_safe:
-        table = table.where(is_complete(keys))
-    on = [_KEY]
-    if not _is_broadcast(table) and (hot := HotKeys.find(rows, keys)):
+    on = list(keys)
+    if not fits_broadcast(table) and (hot := HotKeys.find(rows, keys)):
         n_salts = F.when(hot.matches, 4 * SHUFFLE_PARTITIONS.get(rows.sparkSession)).otherwise(1)
         rows = rows.withColumn(_SALT, F.pmod(scatter(rows), n_salts).cast("int"))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         on.append(_SALT)
-    table = table.withColumn(_KEY, packed(keys)).drop(*keys)
-    return rows.withColumn(_KEY, packed(keys)).join(table, on, how).drop(*on)
+    aliases = {key: f"__key_{number}" for number, key in enumerate(on)}
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{identifier(key)} {equals} {aliases[key]}" for key in on)
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
+    return joined.drop(_SALT, *aliases.values())
 
 
 def unmatched(
@@ -68,31 +64,31 @@ def matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(candidates(stored, batch, keys), wanted, keys, "left_semi", null_safe=True)
 
 
+def is_worth_screening(stored: DataFrame, batch: DataFrame) -> bool:
+    """Whether ``stored`` is so large that :func:`candidates` saves more than it costs."""
+    size = estimated_bytes(stored)
+    return size > SMALL_TABLE_BYTES.get(batch.sparkSession) and size > estimated_bytes(batch) // 2
+
+
 def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut ``stored`` down to a superset of the rows that share a key with ``batch``.
 
     This is what keeps a small load into a huge table cheap. The range of the batch's keys is
     pushed into the scan, which skips partitions and row groups. If the batch is counted and found
     small, its key hashes are broadcast too, so that little more than the matches is shuffled.
-    A table that is small, or small beside the batch, is not worth the further look at the batch.
     """
-    spark = batch.sparkSession
-    if estimated_bytes(stored) <= max(SMALL_TABLE_BYTES.get(spark), estimated_bytes(batch) // 2):
+    if not is_worth_screening(stored, batch):
         return stored
     ranged = [batch.schema[key] for key in keys]
     ranged = [field for field in ranged if isinstance(field.dataType, _RANGED_TYPES)]
     n_rows, *extents = batch.selectExpr("count(*)", *map(_extent_sql, ranged)).first()
     for field, extent in zip(ranged, extents):
         stored = stored.where(_within_sql(field, *extent))
-    if n_rows > BROADCAST_KEYS.get(spark):
+    if n_rows > BROADCAST_KEYS.get(batch.sparkSession):
         return stored
-    hashes = F.broadcast(batch.select(key_hash(keys).alias(_HASH)))
-    return stored.join(hashes, key_hash(keys) == F.col(_HASH), "left_semi")
-
-
-def _is_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    hashed = key_hash(keys, key_types(keys, stored, batch))
+    hashes = F.broadcast(batch.select(hashed.alias(_HASH)))
+    return stored.join(hashes, hashed == F.col(_HASH), "left_semi")
 
 
 def _extent_sql(field: T.StructField) -> str:

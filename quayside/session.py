@@ -1,62 +1,81 @@
-"""Spark sessions. The library works in any session it is given, and leaves its settings as found."""
+"""Spark sessions. The library works in any session, and leaves its settings as it found them."""
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from quayside.storage import qualified
 
-_SETTINGS = {
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A load runs the same plans for every batch, and they need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where in Python each column was made takes most of the time of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Without Hadoop's native library, the default starts several processes for each file of progress.
-_LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_RENAMING_CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
+_lock = threading.Lock()
+_n_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` holds."""
-    builder = SparkSession.builder.appName("quayside").config(map=_SETTINGS)
+    builder = SparkSession.builder.appName("quayside")
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local"):
-        builder = builder.config(map=_LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """Have Spark list many paths in one task per core instead of one task per path."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
+    n_tasks = max(spark.sparkContext.defaultParallelism, 8)
+    with _unless_set(spark, {_LISTING_TASKS: str(n_tasks)}):
         yield
-        return
-    spark.conf.set(_LISTING_TASKS, _n_listing_tasks(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for one stream, set up for batches of many small files."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set(_LISTING_TASKS, copy.conf.get(_LISTING_TASKS, _n_listing_tasks(spark)))
+@contextmanager
+def short_stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+    """Settings that make a stream cheap to start. A stream started within keeps a copy of them."""
     # Otherwise a cached batch, however small, is written as one file per shuffle partition.
-    copy.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-    return copy
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    # An isolated stream has a class loader of its own, so each run would compile its plans anew.
+    if spark.sql("LIST JARS").isEmpty():
+        settings["spark.sql.artifact.isolation.enabled"] = "false"
+    # On a mounted disk the default writer starts several processes for each file of progress.
+    if qualified(spark, checkpoint).startswith("file:"):
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINT_WRITER
+    with batched_listing(spark), _unless_set(spark, settings):
+        yield
 
 
-def _n_listing_tasks(spark: SparkSession) -> str:
-    return str(max(spark.sparkContext.defaultParallelism, 8))
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the caller has not made, until the last thread is done with them."""
+    with _lock:
+        ours = [k for k in settings if _n_users[spark, k] or spark.conf.get(k, None) is None]
+        for key in ours:
+            _n_users[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in ours:
+                _n_users[spark, key] -= 1
+                if _n_users[spark, key] == 0:
+                    del _n_users[spark, key]
+                    spark.conf.unset(key)

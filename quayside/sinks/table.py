@@ -45,9 +45,7 @@ class Table:
         """The stored schema, or ``None`` if there is no table yet."""
         if record := self._record():
             return StructType.fromJson(record["schema"])
-        if not exists(self.spark, self.path):
-            return None
-        return SparkFiles(self.data_format).infer_schema(self.spark.read, self.path) or None
+        return self._schema_of_files() if exists(self.spark, self.path) else None
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty; one that exists stays as it is."""
@@ -94,6 +92,17 @@ class Table:
             self.partition_by = record["partition_by"]
         return record
 
+    def _schema_of_files(self) -> StructType | None:
+        """The schema of a folder written by other means, whose partitioning new rows follow."""
+        files = SparkFiles(self.data_format)
+        schema = files.infer_schema(self.spark.read, self.path)
+        if not schema:
+            return None
+        without_folders = self.spark.read.option("recursiveFileLookup", True)
+        in_files = files.infer_schema(without_folders, self.path).names
+        self.partition_by = [name for name in schema.names if name not in in_files]
+        return schema
+
     def _save(self, schema: StructType, **state: object) -> None:
         layout = {"kind": type(self).__name__, "partition_by": self.partition_by}
         self._journal.append({**layout, "schema": schema.toNullable().jsonValue(), **state})

@@ -18,7 +18,7 @@ from quayside.functions.names import clean_name
 from quayside.functions.quoting import identifiers
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns, stamp
 from quayside.operators.dedup import choose_keys, deduplicate
-from quayside.session import stream_session
+from quayside.session import short_stream_settings
 from quayside.sinks.table import no_rows
 from quayside.sources.schema import as_schema
 from quayside.storage import cached
@@ -36,10 +36,11 @@ def ingest(
     labels: Mapping[str, object] | None = None,
     count_rows: bool = False,
 ) -> IngestRun:
-    """Start loading the files that no earlier run of ``feed`` has seen, and return at once.
+    """Start loading the files that no earlier run of ``feed`` has seen.
 
     The run resumes from the saved progress, repeats a batch that was left unfinished, and ends
-    when its backlog is done. No row is dropped for being late.
+    when its backlog is done. No row is dropped for being late. This function returns as soon as
+    the backlog is listed; files that land after that are left to the next run.
 
     Args:
         clock: The audit stamp of this run's rows; by default each batch's processing time.
@@ -75,7 +76,7 @@ class IngestRun:
         self.query: StreamingQuery | None = None
         self.batch_ids: list[int] = []
         self.rows_read = 0
-        self._spark = stream_session(spark)
+        self._spark = spark
         self._feed = feed
         self._clock = clock
         self._labels = labels
@@ -101,12 +102,7 @@ class IngestRun:
             pinned.save(self._schema)
         if self._memory is KeyMemory.STATE:
             stream = self._source_rows(stream).dropDuplicates(self.keys)
-        self.query = (
-            stream.writeStream.foreachBatch(self._load)
-            .option("checkpointLocation", feed.progress_path("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
+        self._launch(stream)
 
     def wait(self) -> IngestRun:
         """Block until the backlog is done. If a batch failed, its error is raised here."""
@@ -114,13 +110,6 @@ class IngestRun:
             self.query.awaitTermination()
         return self
 
-    def wait_for_listing(self) -> IngestRun:
-        """Block until the backlog is fixed. Files that land after that are left to the next run."""
-        while self.query is not None and self.query.isActive:
-            if self._has_listed.wait(timeout=0.05):
-                break
-        return self
-
     @property
     def _memory(self) -> KeyMemory:
         feed = self._feed
@@ -153,6 +142,14 @@ class IngestRun:
         if self.table.schema() is None:
             self.table.create(as_schema(feed.target_schema or self._stored_rows(sample).schema))
 
+    def _launch(self, stream: DataFrame) -> None:
+        checkpoint = self._feed.progress_path("checkpoint")
+        writer = stream.writeStream.foreachBatch(self._load).trigger(availableNow=True)
+        with short_stream_settings(self._spark, checkpoint):
+            self.query = writer.start(checkpointLocation=checkpoint)
+            while self.query.isActive and not self._has_listed.wait(timeout=0.02):
+                pass
+
     def _load(self, landed: DataFrame, batch_id: int) -> None:
         self._has_listed.set()
         memory = self._memory

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
@@ -26,6 +27,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(rows: DataFrame) -> float:
+    """Run a query, and add up the rows that its finished plan shows for each shuffle."""
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan_of(rows))
+    return sum(map(float, counts))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with each Parquet table of the folder as a view."""
     connection = duckdb.connect()

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import threading
 from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
@@ -193,6 +194,17 @@ def test_a_load_leaves_the_sessions_settings_alone(spark, feed):
     assert spark.conf.getAll == before
 
 
+def test_a_run_is_one_of_the_callers_streams_and_does_not_block(spark, feed, landing):
+    may_finish = threading.Event()
+    (landing / "a").write_text("k\n1")
+    run = ingest(spark, replace(feed, handler=lambda *_: may_finish.wait(60)))
+    active = [query.id for query in spark.streams.active]
+    (landing / "too late").write_text("k\n2")
+    may_finish.set()
+    assert run.query.id in active
+    assert run.wait().batch_ids == [0]
+
+
 def test_feeds_share_a_table_in_turn_and_a_failure_stops_no_other(spark, feed, landing, tmp_path):
     feeds = {"broken": replace(feed, keys=[])}
     for name, text in {"first": "k\n1\n1\n2", "second": "k\n2\n3"}.items():

@@ -19,7 +19,7 @@ from quayside.operators.running import running
 from quayside.operators.timeline import as_of, count_in_ranges
 from quayside.plans.periods import merge_ranges
 from quayside.settings import BROADCAST_KEYS, SMALL_TABLE_BYTES
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_rows, plan_of, rows_of, rows_shuffled
 
 KEYS = [None, 0, 0, 0, 0, 1, 2, *range(3, 8)]
 
@@ -62,12 +62,28 @@ def test_rows_may_be_all_key_or_hold_values_that_cannot_be_compared(spark):
     assert_rows(deduplicate(rows, ["k"]), [(0, [("a", 0)]), (1, [("a", 1)])])
 
 
-def test_a_load_shuffles_each_side_once_and_reads_only_stored_keys(spark, target):
+def test_a_load_shuffles_once_and_reads_only_stored_keys(spark, target):
     rows = spark.range(9).selectExpr("id AS a", "string(id) AS b", "id AS payload")
     rows.write.parquet(target)
     plan = plan_of(deduplicate(rows, ["a", "b"], seen=spark.read.parquet(target)))
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
-    assert "partial_max" in plan and "ReadSchema: struct<a:bigint,b:string>" in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert "Join" not in plan and "ReadSchema: struct<a:bigint,b:string>" in plan
+
+
+@pytest.mark.parametrize("has_memory", [True, False])
+@pytest.mark.parametrize("columns", [["0 AS k", "id"], ["0 AS k"], ["double(id % 1) AS k"]])
+def test_each_task_shuffles_one_copy_of_a_key(spark, target, columns, has_memory):
+    spark.range(0, 10_000, 1, 4).selectExpr(*columns).write.parquet(target)
+    copies = spark.read.parquet(target)
+    unique = deduplicate(copies, ["k"], seen=copies if has_memory else None)
+    assert 0 < rows_shuffled(unique) <= (8 if has_memory else 4)
+
+
+def test_keys_match_across_number_types(either_spark):
+    narrow = either_spark.range(20).selectExpr("int(id % 2) AS k")
+    wide = either_spark.range(1).selectExpr("id AS k")
+    assert_rows(deduplicate(narrow, seen=wide.union(either_spark.range(5, 99))), [(1,)])
+    assert_rows(lookup(narrow, wide, ["k"], "inner"), [(0,)] * 10)
 
 
 @pytest.mark.parametrize(("limit", "expected"), [(3, [3, 6, None]), (2, [3, 4, 5, 6, None])])
