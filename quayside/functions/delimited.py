@@ -44,6 +44,14 @@ def fields_sql(record: str, delimiter: str) -> str:
     )
 
 
+def ends_in_quotes_sql(text: str, delimiter: str) -> str:
+    """SQL for whether ``text``, the beginning of a record, ends inside a quoted field."""
+    separator, first = _patterns(delimiter)
+    closed_field = rf'{_QUOTED}(?!")(?:[^{first}]++|(?!{separator}){first})*+'
+    closed_record = rf"\A{closed_field}(?:{separator}{closed_field})*+\z"
+    return f"NOT {text} RLIKE {literal(closed_record)}"
+
+
 def position_sql(header: str, name: str) -> str:
     """SQL for where ``name`` first stands in ``header``, from 0; -1 if it does not."""
     return f"(int(array_position({header}, {literal(name)})) - 1)"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.archive import archived, new_folders, replay
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns
+from quayside.operators.sizes import on_all_cores
 from quayside.sources.inference import profile_json_fields
 from quayside.sources.json_lines import read_objects, rescue_lines
 from quayside.sources.schema import RESCUE_COLUMN
@@ -60,12 +61,13 @@ def ingest_explode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields of all alarm lines, with their types and when each first appeared."""
-    return profile_json_fields(archived(spark, data_dir, "alarm_lines"), "line_text", "landed_at")
+    lines = on_all_cores(archived(spark, data_dir, "alarm_lines").select("landed_at", "line_text"))
+    return profile_json_fields(lines, "line_text", F.min("landed_at").alias("first_landed_at"))
 
 
 def rescue_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line under the agreed schema, keeping new fields, misfits and unreadable lines."""
-    lines = archived(spark, data_dir, "alarm_lines").select("line_id", "line_text")
+    lines = on_all_cores(archived(spark, data_dir, "alarm_lines").select("line_id", "line_text"))
     typed = ["alarm_id", "raised_at", "severity"]
     return clean_columns(rescue_lines(lines, ALARM_SCHEMA)).select(
         "line_id", "status", *typed, "rescued_names", RESCUE_COLUMN, "raw_line"

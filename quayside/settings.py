@@ -31,4 +31,7 @@ BROADCAST_KEYS = Setting("spark.quayside.broadcastKeys", 2_000_000)
 # Up to this size, reading or rewriting a whole table is cheaper than finding the part needed.
 SMALL_TABLE_BYTES = Setting("spark.quayside.smallTableBytes", 64 << 20)
 
+# A delimited file up to this length is read in one piece; a longer one is divided among tasks.
+WHOLE_FILE_BYTES = Setting("spark.quayside.wholeFileBytes", 16 << 20)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

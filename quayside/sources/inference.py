@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.conversion import fits_sql
 from quayside.functions.json_values import kind_sql
-from quayside.functions.quoting import column
 from quayside.sources.delimited import header_values
 from quayside.sources.json_lines import MEMBERS, split_objects
 from quayside.sources.schema import schema_from_source, source_name
@@ -75,13 +74,13 @@ def schema_departures(records: DataFrame, pinned: T.StructType) -> DataFrame:
     )
 
 
-def profile_json_fields(lines: DataFrame, text: str, arrived: str) -> DataFrame:
-    """One row per top-level field of the readable lines: its type, counts and first arrival.
+def profile_json_fields(lines: DataFrame, text: str, *aggregates: Column) -> DataFrame:
+    """One row per top-level field of the readable lines: its type, counts and ``aggregates``.
 
     Whole numbers within 64 bits are ``bigint`` and other numbers ``double``. Fields of mixed kinds
     and fields that are always null are ``string``.
     """
-    kinds = F.col("kinds")
+    kinds = F.array_remove(F.collect_set("kind"), "VOID")
     inferred_type = (
         F.when(F.size(kinds) == 0, "string")
         .when(kinds == F.lit(["BIGINT"]), "bigint")
@@ -91,18 +90,23 @@ def profile_json_fields(lines: DataFrame, text: str, arrived: str) -> DataFrame:
         .when(kinds == F.lit(["ARRAY"]), "array")
         .otherwise("string")
     )
-    first_arrival = f"first_{arrived}"
     return (
         split_objects(lines, text)
-        .select(column(arrived), F.explode(MEMBERS).alias("field_name", "value"))
-        .withColumn("kind", F.expr(kind_sql("value")))
+        .select("*", F.explode(MEMBERS).alias("field_name", "field_value"))
+        .withColumn("kind", F.expr(kind_sql("field_value")))
         .groupBy("field_name")
         .agg(
-            F.array_remove(F.collect_set("kind"), "VOID").alias("kinds"),
+            inferred_type.alias("inferred_type"),
             F.count("*").alias("n_present"),
             F.count_if(F.col("kind") == "VOID").alias("n_null"),
-            F.min(column(arrived)).alias(first_arrival),
+            *aggregates,
         )
-        .withColumn("inferred_type", inferred_type)
-        .select("field_name", "inferred_type", "n_present", "n_null", column(first_arrival))
     )
+
+
+def infer_flat_json(lines: DataFrame, text: str) -> T.StructType:
+    """The top-level fields of JSON lines by name, with objects and lists kept as JSON text."""
+    fields = profile_json_fields(lines, text).select("field_name", "inferred_type")
+    flat = fields.replace(["struct", "array"], "string", "inferred_type")
+    types = {name: T.DataType.fromDDL(kind) for name, kind in sorted(flat.collect())}
+    return schema_from_source(types)

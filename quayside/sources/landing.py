@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
+from quayside.settings import WHOLE_FILE_BYTES
 from quayside.sources.delimited import bind, bind_and_rescue, split_records
-from quayside.sources.inference import CANDIDATE_TYPES, infer_delimited_schema
+from quayside.sources.inference import CANDIDATE_TYPES, infer_delimited_schema, infer_flat_json
 from quayside.sources.json_lines import read_objects
 from quayside.sources.schema import schema_from_source
 from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
@@ -24,46 +25,70 @@ from quayside.storage import subpath
 LANDING_OPTIONS: Mapping[str, str] = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 
 
-class LandingFormat(Protocol):
+class LandingFormat(ABC):
     """How the files of one feed are read."""
 
+    @abstractmethod
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
         """The schema of the files that have landed; it has no fields while there are none."""
 
+    @abstractmethod
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
         """What each file holds, once, as it lands."""
 
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
         """The rows in what :meth:`stream` delivers."""
+        return landed
+
+    def batch_schema(self, landed: DataFrame) -> StructType:
+        """The columns that a batch holds, whether they are pinned or not."""
+        return landed.schema
+
+    def suited_to(self, reader: DataFrameReader, folder: str) -> LandingFormat:
+        """This format, set up for the files that lie in ``folder`` now."""
+        return self
 
 
 @dataclass(frozen=True)
-class DelimitedFiles:
+class DelimitedFiles(LandingFormat):
     """Files with a header, whose columns may come in any order and change over time.
 
     Attributes:
         large_files: Whether files are divided among tasks, which takes a second pass. Otherwise
-            each is read in one piece and nothing is shuffled, which suits files up to some 100 MB.
+            each is read in one piece and nothing is shuffled. The rows are the same either way,
+            and by default the length of the largest file decides.
         candidate_types: The types that inference tries, in order.
         path_column: The name under which each row gets the path of its file, if it should.
     """
 
     delimiter: str = ","
     rescue: bool = True
-    large_files: bool = False
+    large_files: bool | None = None
     candidate_types: Sequence[DataType] = CANDIDATE_TYPES
     path_column: str | None = None
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
-        records = self._records(self._open(reader, folder), keep_empty=True)
-        return infer_delimited_schema(records, self.candidate_types)
+        return self.batch_schema(self._open(reader, folder))
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
         return self._open(reader, folder)
 
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
         rows = (bind_and_rescue if self.rescue else bind)(self._records(landed), schema)
-        return rows.withColumnRenamed(PATH, self.path_column) if self.path_column else rows.drop(PATH)
+        if self.path_column:
+            return rows.withColumnRenamed(PATH, self.path_column)
+        return rows.drop(PATH)
+
+    def batch_schema(self, landed: DataFrame) -> StructType:
+        return infer_delimited_schema(self._records(landed, keep_empty=True), self.candidate_types)
+
+    def suited_to(self, reader: DataFrameReader, folder: str) -> DelimitedFiles:
+        if self.large_files is not None:
+            return self
+        files = reader.load(folder, "binaryFile")
+        # Spark applies this filter to its listing, so no file is opened.
+        is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.get(files.sparkSession)
+        return replace(self, large_files=not files.where(is_large).isEmpty())
 
     def _open(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
         if self.large_files:
@@ -78,7 +103,7 @@ class DelimitedFiles:
 
 
 @dataclass(frozen=True)
-class JsonLines:
+class JsonLines(LandingFormat):
     """Files with one JSON object per line. Large files are divided among tasks."""
 
     rescue: bool = True
@@ -93,10 +118,16 @@ class JsonLines:
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
         return read_objects(landed, schema, "value", rescue=self.rescue)
 
+    def batch_schema(self, landed: DataFrame) -> StructType:
+        return infer_flat_json(landed, "value")
+
 
 @dataclass(frozen=True)
-class SparkFiles:
-    """Any format that Spark has a reader for, such as parquet, orc, xml, text or binaryFile."""
+class SparkFiles(LandingFormat):
+    """Any format that Spark has a reader for, such as parquet, orc, xml, text or binaryFile.
+
+    The reader delivers the pinned columns only, so nothing is rescued and no column is added.
+    """
 
     name: str
 
@@ -111,9 +142,6 @@ class SparkFiles:
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
         return reader.load(folder, self.name, schema)
 
-    def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
-        return landed
-
 
 def seen_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """``path`` and ``batch_id`` of each file that a stream has taken, empty files included."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
@@ -20,13 +20,14 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def schema_from_source(types: Mapping[str, DataType]) -> StructType:
-    """A schema for the names a sender uses.
+def schema_from_source(types: Mapping[str, DataType], taken: Sequence[str] = ()) -> StructType:
+    """A schema for the names a sender uses, none of which collides with a name in ``taken``.
 
     A table cannot hold both ``tariff`` and ``Tariff``. The later of such names is numbered, and its
     field remembers the name that it binds to.
     """
-    _, *names = distinct_names([RESCUE_COLUMN, *types])
+    reserved = [RESCUE_COLUMN, *taken]
+    names = distinct_names([*reserved, *types])[len(reserved) :]
     return StructType(
         [
             StructField(name, data_type, metadata={} if name == sent else {_SOURCE_NAME: sent})
@@ -40,6 +41,13 @@ def source_name(field: StructField) -> str:
     return field.metadata.get(_SOURCE_NAME, field.name)
 
 
+def with_new_columns(pinned: StructType, found: StructType) -> StructType:
+    """``pinned``, followed by the fields of ``found`` that it lacks. No pinned type changes."""
+    known = set(map(source_name, pinned))
+    new = {source_name(field): field.dataType for field in found if source_name(field) not in known}
+    return StructType([*pinned, *schema_from_source(new, pinned.names)])
+
+
 class PinnedSchema:
     """The saved schema of one feed."""
 

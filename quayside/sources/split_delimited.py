@@ -1,16 +1,20 @@
 """Records from delimited files that are too large for one task.
 
-Spark can divide a file among tasks only at line ends, and a task cannot tell whether its first line
-continues a quoted field. So a first pass notes, per block, how many lines open or close a quote.
-A running sum over a file's blocks then tells each block how it starts.
+Spark divides a file into blocks at line ends, and a task cannot tell whether its first line
+continues a quoted field. But what a line does to that state is known from the line alone: it may
+*reset* the state to "closed", and it may then *flip* it. The same holds for a run of lines. So a
+first pass sums each block up in those two facts, and a file's blocks then learn how they start.
+
+The records are the same as those of a file that is read in one piece.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import fields_sql
+from quayside.functions.delimited import ends_in_quotes_sql, fields_sql
+from quayside.operators.joins import lookup
 from quayside.sources.delimited import FIELDS, HEADER
 from quayside.storage import materialize
 
@@ -29,20 +33,20 @@ def locate_lines(text: DataFrame) -> DataFrame:
 def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = False) -> DataFrame:
     """One row per record, with its file's ``PATH`` and ``HEADER`` and its own ``FIELDS``.
 
-    Only blocks in which a quoted field spans lines are shuffled, and no group is larger than a block
-    or a record. Quotes must be balanced and the header must fit on one line. With ``keep_empty``
-    each header also gives a row, whose fields are null.
+    Only blocks in which a quoted field spans lines are shuffled, and no group is larger than a
+    block or a record. With ``keep_empty`` each header also gives a row, whose fields are null.
     """
-    lines = lines.selectExpr(
-        "*",
-        "struct(block, monotonically_increasing_id() AS line) AS position",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
-    )
+    lines = _describe_lines(lines, delimiter)
     blocks = materialize(_describe_blocks(lines), "blocks")
+    any_spans, any_header_spans = blocks.selectExpr("any(has_spans)", "any(header.flips)").first()
+
     lines = lines.join(blocks, _BLOCK)
     records = lines.where("NOT has_spans").select(PATH, "header", "position", "value")
-    if not blocks.where("has_spans").isEmpty():
-        records = records.unionByName(_rejoin(lines.where("has_spans")))
+    rejoined = _rejoin(lines.where("has_spans"))
+    if any_spans:
+        records = records.unionByName(rejoined)
+    if any_header_spans:
+        records = _with_whole_headers(records, rejoined)
 
     is_header = F.col("position") == F.col("header.position")
     header, fields = (
@@ -53,42 +57,80 @@ def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = F
     )
 
 
+def _describe_lines(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Add each line's ``position`` in its file, and whether it ``resets`` and ``flips``."""
+    has_quote = F.col("value").contains('"')
+    open_if_closed, open_if_open = (
+        F.expr(ends_in_quotes_sql(text, delimiter)) for text in ("value", """concat('"', value)""")
+    )
+    return lines.withColumns(
+        {
+            "position": F.struct("block", F.monotonically_increasing_id().alias("line")),
+            "has_quote": has_quote,
+            "flips": has_quote & open_if_closed,
+        }
+    ).withColumn("resets", has_quote & (F.col("flips") == open_if_open))
+
+
 def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its file's header, and the quotes that the blocks before it left open."""
+    """Per block: how it starts, whether a record may span lines in it, and facts of its file."""
     file = Window.partitionBy(PATH)
-    before = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_open = F.zeroifnull(F.sum("toggles").over(before)) % 2
-    return (
+    lasting_flips = "filter(flipping_lines, line -> last_reset IS NULL OR line >= last_reset)"
+    blocks = (
         lines.groupBy(*_BLOCK)
         .agg(
-            F.expr("sum(toggles) AS toggles"),
-            F.expr("max(position) FILTER (WHERE toggles = 1) AS last_toggle"),
-            F.expr(f"min(struct(position, value)) FILTER (WHERE {_IS_RECORD}) AS first_record"),
-        )
-        .select(
-            *_BLOCK,
-            F.min("first_record").over(file).alias("header"),
-            starts_open.alias("starts_open"),
-            F.max("last_toggle").over(before).alias("opened_at"),
-            (starts_open + F.col("toggles") > 0).alias("has_spans"),
+            F.expr("collect_list(position.line) FILTER (WHERE flips) AS flipping_lines"),
+            F.expr("max(position.line) FILTER (WHERE resets) AS last_reset"),
+            F.expr("max(position) FILTER (WHERE has_quote) AS last_quote"),
+            F.expr(f"min(struct(position, value, flips)) FILTER (WHERE {_IS_RECORD}) AS header"),
         )
+        .withColumn("resets", F.col("last_reset").isNotNull())
+        .withColumn("flips", F.expr(f"size({lasting_flips}) % 2 = 1"))
+    )
+    return _with_state(blocks, file.orderBy("block"), F.lit(False)).select(
+        *_BLOCK,
+        F.min("header").over(file).alias("header"),
+        F.max("last_quote").over(file).alias("last_quote"),
+        F.col("starts_open").alias("block_starts_open"),
+        (F.col("starts_open") | (F.size("flipping_lines") > 0)).alias("has_spans"),
     )
 
 
+def _with_state(pieces: DataFrame, in_order: WindowSpec, initially_open: Column) -> DataFrame:
+    """Add ``starts_open`` to lines or blocks: whether flips since the last reset are odd."""
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    n_flips = F.count_if("flips").over(earlier) + initially_open.cast("int")
+    n_forgotten = F.zeroifnull(F.max(F.when(F.col("resets"), F.col("n_flips"))).over(earlier))
+    starts_open = (F.col("n_flips") - n_forgotten) % 2 == 1
+    return pieces.withColumn("n_flips", n_flips).withColumn("starts_open", starts_open)
+
+
 def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put each line that starts inside quotes together with the line that opened them."""
-    before = Window.partitionBy(*_BLOCK).orderBy("position")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    is_inside = (F.col("starts_open") + F.zeroifnull(F.sum("toggles").over(before))) % 2 == 1
-    last_toggle = F.max(F.when(F.col("toggles") == 1, F.col("position"))).over(before)
-    start = F.when(is_inside, F.coalesce(last_toggle, "opened_at")).otherwise(F.col("position"))
+    """Put each line that starts inside quotes together with the line that started its record."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
+    # A quote that nothing closes is an ordinary character.
+    continues = F.col("starts_open") & (F.col("position") <= F.col("last_quote"))
+    lines = _with_state(lines, in_block, F.col("block_starts_open"))
+    lines = lines.withColumn("start", F.max(F.when(~continues, F.col("position"))).over(in_block))
+
+    in_file = Window.partitionBy(PATH).orderBy("block")
+    last_start = F.max(F.max("start")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    handovers = lines.groupBy(*_BLOCK).agg(last_start.alias("inherited_start"))
     in_order = F.sort_array(F.collect_list("line"))["value"]
     return (
-        lines.withColumns({"line": F.struct("position", "value"), "start": start})
-        .groupBy(PATH, "header", F.col("start").alias("position"))
+        lines.join(handovers, _BLOCK)
+        .withColumn("line", F.struct("position", "value"))
+        .groupBy(PATH, "header", F.coalesce("start", "inherited_start").alias("position"))
         .agg(F.array_join(in_order, "\n").alias("value"))
     )
 
 
+def _with_whole_headers(records: DataFrame, rejoined: DataFrame) -> DataFrame:
+    """Complete the headers that span lines, of which the blocks know only the first."""
+    headers = rejoined.where("position = header.position").selectExpr(PATH, "value AS whole")
+    header = F.col("header").withField("value", F.coalesce("whole", "header.value"))
+    return lookup(records, materialize(headers, "headers"), [PATH]).withColumn("header", header)
+
+
 def _without_final_cr(text: str) -> str:
     return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"

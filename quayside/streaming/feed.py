@@ -65,7 +65,10 @@ class Feed:
         delimiter: What separates the fields of ``"csv"`` files.
         schema: The source's schema; by default it is inferred. The first run pins it.
         rescue: Whether ``"csv"`` and ``"json"`` values that do not fit are kept in ``_rescued``.
-        large_files: Whether ``"csv"`` files are too large to be read in one piece each.
+        add_new_columns: Whether a new ``"csv"`` or ``"json"`` column joins the pinned schema and
+            the table instead of being rescued. It costs a further pass over each batch.
+        large_files: Whether ``"csv"`` files are divided among tasks. By default each run decides
+            by the largest landed file, which costs a further listing of the folder.
         options: Further options for Spark's reader, such as ``pathGlobFilter``.
         order_by: Columns whose smallest values pick the survivor among a batch's copies of a key.
         key_memory: By default ``TABLE`` where that is enough, otherwise ``LEDGER``.
@@ -90,7 +93,8 @@ class Feed:
     delimiter: str = ","
     schema: StructType | str | None = None
     rescue: bool = True
-    large_files: bool = False
+    add_new_columns: bool = False
+    large_files: bool | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
     key_memory: KeyMemory | str | None = None
@@ -104,6 +108,16 @@ class Feed:
     progress: str | None = None
     max_files_per_batch: int | None = None
 
+    def check(self) -> None:
+        """Refuse options that cannot work together."""
+        batch_options = [self.order_by, self.add_new_columns, self.large_files]
+        if self.key_memory == KeyMemory.STATE and any(batch_options):
+            raise ValueError(
+                "the state store rules out order_by, add_new_columns and large_files; use the ledger"
+            )
+        if self.add_new_columns and isinstance(self.landing_format(), SparkFiles):
+            raise ValueError("new columns are found only in csv and json files")
+
     def table(self, spark: SparkSession) -> Table:
         """The target."""
         return (UpdatableTable if self.updatable else Table)(spark, self.target, self.partition_by)

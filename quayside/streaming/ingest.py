@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Mapping
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,9 +18,10 @@ from quayside.functions.names import clean_name
 from quayside.functions.quoting import identifiers
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns, stamp
 from quayside.operators.dedup import choose_keys, deduplicate
+from quayside.operators.joins import is_worth_screening
 from quayside.session import short_stream_settings
 from quayside.sinks.table import no_rows
-from quayside.sources.schema import as_schema
+from quayside.sources.schema import as_schema, with_new_columns
 from quayside.storage import cached
 from quayside.streaming.batches import KeyLedger
 from quayside.streaming.feed import Feed, KeyMemory
@@ -71,6 +72,7 @@ class IngestRun:
         labels: Mapping[str, object],
         count_rows: bool,
     ) -> None:
+        feed.check()
         self.table = feed.table(spark)
         self.keys = [] if feed.keys is None else choose_keys(feed.keys, feed.keys)
         self.query: StreamingQuery | None = None
@@ -81,25 +83,28 @@ class IngestRun:
         self._clock = clock
         self._labels = labels
         self._count_rows = count_rows
+        self._format = feed.landing_format()
+        self._pinned = feed.pinned_schema(spark)
         self._schema = StructType()
         self._has_listed = threading.Event()
 
     def start(self) -> None:
         """Check the feed against its schema, and only then write anything."""
-        feed, pinned = self._feed, self._feed.pinned_schema(self._spark)
-        saved = pinned.get()
+        feed, saved = self._feed, self._pinned.get()
+        # The state store needs rows from the stream itself, where no second pass is possible.
+        if self._memory is not KeyMemory.STATE:
+            self._format = self._format.suited_to(self._reader(), feed.source)
         self._schema = saved or self._first_schema()
         if not self._schema:
             log.info("Nothing in %s shows a schema yet", feed.source)
             return
+
         reader = self._spark.readStream.options(**feed.reader_options())
-        stream = feed.landing_format().stream(reader, feed.source, self._schema)
-        if self._memory is KeyMemory.STATE and feed.order_by:
-            raise ValueError("the state store cannot order a key's copies; use the ledger")
+        stream = self._format.stream(reader, feed.source, self._schema)
         if not (saved and self.keys and self.table.schema()):
-            self._settle_keys_and_table(self._source_rows(no_rows(self._spark, stream.schema)))
+            self._set_up(self._source_rows(no_rows(self._spark, stream.schema)))
         if not saved:
-            pinned.save(self._schema)
+            self._pinned.save(self._schema)
         if self._memory is KeyMemory.STATE:
             stream = self._source_rows(stream).dropDuplicates(self.keys)
         self._launch(stream)
@@ -127,18 +132,22 @@ class IngestRun:
     def _ledger(self) -> KeyLedger:
         return KeyLedger(self._feed.progress_path("keys"), self.keys)
 
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.options(**self._feed.reader_options())
+
     def _first_schema(self) -> StructType:
-        feed = self._feed
-        if feed.schema:
-            return as_schema(feed.schema)
-        reader = self._spark.read.options(**feed.reader_options())
-        return feed.landing_format().infer_schema(reader, feed.source)
+        if self._feed.schema:
+            return as_schema(self._feed.schema)
+        return self._format.infer_schema(self._reader(), self._feed.source)
 
-    def _settle_keys_and_table(self, sample: DataFrame) -> None:
+    def _set_up(self, sample: DataFrame) -> None:
+        """Choose the key among the columns of ``sample``, and create the target if it is absent."""
         feed = self._feed
         self.keys = choose_keys(sample.columns, feed.keys)
         if feed.keys is None:
             log.info("No key is declared for %s; using %s", feed.target, self.keys)
+        if renamed := {raw: name for raw in sample.columns if (name := clean_name(raw)) != raw}:
+            log.info("Columns of %s are stored under other names: %s", feed.source, renamed)
         if self.table.schema() is None:
             self.table.create(as_schema(feed.target_schema or self._stored_rows(sample).schema))
 
@@ -147,40 +156,58 @@ class IngestRun:
         writer = stream.writeStream.foreachBatch(self._load).trigger(availableNow=True)
         with short_stream_settings(self._spark, checkpoint):
             self.query = writer.start(checkpointLocation=checkpoint)
-            while self.query.isActive and not self._has_listed.wait(timeout=0.02):
-                pass
+            while self.query.isActive and not self._has_listed.is_set():
+                self._has_listed.wait(timeout=0.02)
 
     def _load(self, landed: DataFrame, batch_id: int) -> None:
         self._has_listed.set()
+        if self._feed.add_new_columns:
+            self._add_new_columns(landed)
         memory = self._memory
         batch = landed if memory is KeyMemory.STATE else self._source_rows(landed)
-        rows = self._unseen(batch, batch_id)
-        # Rows that were compared with the target are not cached: a write to the target would make
-        # Spark compare them again, and find none of them new.
-        with nullcontext() if memory in (KeyMemory.TABLE, KeyMemory.NONE) else cached(rows):
+        seen = self._remembered_keys(batch, batch_id)
+        with ExitStack() as caches:
+            if memory is KeyMemory.STATE or (seen is not None and is_worth_screening(seen, batch)):
+                batch = caches.enter_context(cached(batch))
             # State is saved only where a partition is read to its end, which a handler need not do.
-            if self._count_rows or memory is KeyMemory.STATE:
+            if memory is KeyMemory.STATE or self._count_rows:
                 self.rows_read += batch.count()
-            self._store(self._stored_rows(rows), batch_id)
+            if memory not in (KeyMemory.STATE, KeyMemory.NONE):
+                batch = deduplicate(batch, self.keys, self._feed.order_by, seen=seen)
+            # Rows that were compared with the target are not cached: a write to the target would
+            # make Spark compare them again, and find none of them new.
+            if memory in (KeyMemory.LEDGER, KeyMemory.BATCH):
+                batch = caches.enter_context(cached(batch))
+            self._store(self._stored_rows(batch), batch_id)
             if memory is KeyMemory.LEDGER:
-                self._ledger.record(rows, batch_id)
+                self._ledger.record(batch, batch_id)
         self.batch_ids.append(batch_id)
 
+    def _add_new_columns(self, landed: DataFrame) -> None:
+        """Widen the table before the pinned schema, so that a repeat finishes what was begun."""
+        wider = with_new_columns(self._schema, self._format.batch_schema(landed))
+        if wider == self._schema:
+            return
+        log.info("Adding %s to %s", wider.names[len(self._schema) :], self._feed.target)
+        self._schema = wider
+        sample = self._source_rows(no_rows(self._spark, landed.schema))
+        self.keys = choose_keys(sample.columns, self._feed.keys)
+        if self._feed.target_schema is None:
+            self.table.add_columns(self._stored_rows(sample).schema)
+        self._pinned.save(wider)
+
     def _source_rows(self, landed: DataFrame) -> DataFrame:
-        rows = self._feed.landing_format().parse(landed, self._schema)
+        rows = self._format.parse(landed, self._schema)
         return self._feed.prepare(rows) if self._feed.prepare else rows
 
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row for each key of the batch that the feed does not remember."""
-        memory, seen = self._memory, None
-        if memory in (KeyMemory.STATE, KeyMemory.NONE):
-            return batch
-        if memory is KeyMemory.LEDGER:
-            seen = self._ledger.before(batch, batch_id)
-        elif memory is KeyMemory.TABLE:
+    def _remembered_keys(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The keys that a batch is compared with, under their source names."""
+        if self._memory is KeyMemory.LEDGER:
+            return self._ledger.before(batch, batch_id)
+        if self._memory is KeyMemory.TABLE:
             stored = self.table.read().select(*identifiers(self._stored_keys)).toDF(*self.keys)
-            seen = stored if self._feed.null_safe else stored.where(is_complete(self.keys))
-        return deduplicate(batch, self.keys, self._feed.order_by, seen=seen)
+            return stored if self._feed.null_safe else stored.where(is_complete(self.keys))
+        return None
 
     def _stored_rows(self, rows: DataFrame) -> DataFrame:
         """Source rows as they are stored: stamped, labelled, transformed and cleanly named."""
