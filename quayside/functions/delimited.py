@@ -17,15 +17,17 @@ from quayside.functions.quoting import literal
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Every repetition is possessive, so that matching needs no stack however long a field is.
+# Every repeated group is possessive, so that matching needs no stack however long a field is.
 _QUOTED = r'(?:"[^"]*+")*+'
+# Most records are a line without quotes, which is found without looking at its fields.
+_PLAIN_LINE = r'[^"\r\n]+(?=\r?\n|\z)'
 
 
 def records_sql(text: str, delimiter: str) -> str:
     """SQL for the list of records in ``text``, the header first."""
     separator, first = _patterns(delimiter)
     field = rf"{_QUOTED}(?:[^{first}\r\n]++|(?!{separator}){first}|\r(?!\n))*+"
-    record = rf"(?!\r?\n|\z){field}(?:{separator}{field})*+"
+    record = rf"{_PLAIN_LINE}|(?!\r?\n|\z){field}(?:{separator}{field})*+"
     body = f"trim(LEADING {literal(BYTE_ORDER_MARK)} FROM {text})"
     return f"regexp_extract_all({body}, {literal(record)}, 0)"
 

@@ -67,11 +67,11 @@ def extract_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     n_extracts = F.lit(0)
     for run_no, clock in enumerate([FEBRUARY, MARCH, APRIL, MAY], start=1):
         with load_window(spark, marks, clock=clock) as window:
-            has_landed = F.col("_landed_at") < moment(clock)
-            is_due = has_landed & window.covers(readings, "obs_time", LOOKBACK)
+            in_reach = window.covers(readings, "obs_time", LOOKBACK)
+            is_due = in_reach & (F.col("_landed_at") < moment(clock))
             status = F.when(window.covers(readings, "obs_time"), "in_window").otherwise("lookback")
-            extract = readings.where(is_due).withColumns({"run_no": F.lit(run_no), "status": status})
-            table.insert_first(extract, ["_seq"])
+            labels = {"run_no": F.lit(run_no), "status": status}
+            table.insert_new(readings.where(is_due).withColumns(labels), ["_seq"], among=in_reach)
             window.confirm()
         n_extracts += F.when(is_due, 1).otherwise(0)
 

@@ -20,6 +20,7 @@ from quayside.jobs.archive import (
 from quayside.monitoring.columns import column_profile
 from quayside.monitoring.drift import header_drift, suggest_renames
 from quayside.operators.promotion import Promotion
+from quayside.operators.sizes import on_all_cores
 from quayside.sources.delimited import bind, split_records
 from quayside.sources.inference import infer_delimited_schema, schema_departures
 from quayside.sources.landing import DelimitedFiles
@@ -82,7 +83,7 @@ def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_and_pin_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pin the types that January's files show, and measure how all files depart from them."""
     files = archived(spark, data_dir, "meter_files").select("landed_at", "file_text")
-    records = split_records(files, DELIMITER, keep_empty=True)
+    records = split_records(on_all_cores(files), DELIMITER, keep_empty=True)
     pinned = PinnedSchema(spark, work_folder(spark, "meter-schema"))
     pinned.save(infer_delimited_schema(records.where(F.col("landed_at") < moment(FEBRUARY))))
     return schema_departures(records, pinned.get())
@@ -101,18 +102,19 @@ def promote_rescued_column(spark: SparkSession, data_dir: str) -> DataFrame:
     land_files(archived(spark, data_dir, "meter_files"), feed.source)
     table = ingest(spark, feed).wait().table
     widen_feed(spark, feed, PROMOTIONS)
+    still_rescued = F.from_json(RESCUE_COLUMN, "map<string,string>")
     return table.read().select(
         landed_file_id(F.col("_file")).alias("file_id"),
         *METER_COLUMNS,
         "firmware",
-        F.zeroifnull(F.array_size(F.json_object_keys(RESCUE_COLUMN))).alias("n_still_rescued"),
+        F.zeroifnull(F.array_size(still_rescued)).alias("n_still_rescued"),
     )
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file's header and record widths against the agreed layout."""
     files = archived(spark, data_dir, "meter_files").select("file_id", "file_text")
-    return header_drift(files, METER_COLUMNS, DELIMITER)
+    return header_drift(on_all_cores(files), METER_COLUMNS, DELIMITER)
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +124,4 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     files = archived(spark, data_dir, "meter_files").select("file_id", "file_text")
-    return split_records(files, DELIMITER)
+    return split_records(on_all_cores(files), DELIMITER)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from quayside.functions.quoting import column
 from quayside.functions.times import EPOCH, moment, plus_micros
 from quayside.jobs.archive import RUN_CLOCKS, archived, deliveries, land_files, new_folders, replay
-from quayside.operators.changes import latest_version
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns
 from quayside.operators.dedup import deduplicate
+from quayside.operators.sizes import on_all_cores
 from quayside.sinks.files import write_files
 from quayside.sources.delimited import FIELDS, RECORDS, bind, read_records, split_files, split_records
 from quayside.sources.landing import seen_files
 from quayside.streaming.feed import Feed, KeyMemory
-from quayside.streaming.handlers import Upsert
+from quayside.streaming.handlers import ReplaceOlder
 from quayside.streaming.ingest import ingest
 
 ORDER_SCHEMA = (
@@ -27,6 +27,12 @@ ORDER_SCHEMA = (
 ORDER_COLUMNS = ["Order_Id", "Station", "ship_date", "Qty", "PriceUnit", "Note"]
 VERSION_ORDER = ["landed_at", "file_id"]
 
+_VERSION_SCHEMA = (
+    "file_path string, landed_at timestamp_ntz, file_id bigint, is_record boolean, "
+    "Order_Id bigint, Station string, ship_date date, Qty int, PriceUnit double, Note string, "
+    f"_source string, {AUDIT_COLUMN} timestamp"
+)
+
 
 def orders_feed(source: str, target: str) -> Feed:
     """One row per order; a stored order never changes."""
@@ -52,8 +58,8 @@ def order_versions_feed(source: str, target: str) -> Feed:
         keys=["file_path"],
         data_format="parquet",
         key_memory=KeyMemory.NONE,
-        transform=_version_records,
-        handler=Upsert(["file_path"], lambda rows: latest_version(rows, ["file_path"], VERSION_ORDER)),
+        handler=ReplaceOlder(["file_path"], VERSION_ORDER, _version_records),
+        target_schema=_VERSION_SCHEMA,
         updatable=True,
     )
 
@@ -85,7 +91,7 @@ def replace_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every order file, typed, with the file it came from."""
     files = archived(spark, data_dir, "order_files").select("file_id", "file_text")
-    return clean_columns(read_records(files, ORDER_SCHEMA))
+    return clean_columns(read_records(on_all_cores(files), ORDER_SCHEMA))
 
 
 def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +145,10 @@ def _price_lines(lines: DataFrame) -> DataFrame:
 
 
 def _version_records(versions: DataFrame) -> DataFrame:
-    newest = deduplicate(versions, ["file_path"], VERSION_ORDER, keep="last")
-    records = split_records(newest, keep_empty=True)
-    return bind(records.withColumn("is_record", F.col(FIELDS).isNotNull()), ORDER_SCHEMA)
+    files = versions.select("file_path", *VERSION_ORDER, "file_text", AUDIT_COLUMN)
+    records = split_records(on_all_cores(files), keep_empty=True)
+    records = records.withColumn("is_record", F.col(FIELDS).isNotNull())
+    return clean_columns(bind(records, ORDER_SCHEMA))
 
 
 def _count_records(files: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def calibrated_feed(source: str, target: str, changes: DataFrame) -> Feed:
             .withColumn("calibrated", usable_value() * F.col("gain"))
         )
 
-    return replace(readings_feed(source, target), transform=calibrate, key_memory=KeyMemory.TABLE)
+    return replace(readings_feed(source, target), transform=calibrate)
 
 
 def daily_partitions_feed(source: str, target: str) -> Feed:

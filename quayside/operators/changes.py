@@ -11,16 +11,9 @@ from quayside.functions.keys import packed
 from quayside.functions.quoting import column, identifiers
 from quayside.operators.dedup import deduplicate
 from quayside.operators.hot_keys import HotKeys
-from quayside.operators.joins import lookup
 from quayside.operators.running import running
 
 
-def latest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """All rows of each key's greatest ``version``, where one version may have any number."""
-    newest = deduplicate(rows.select(*identifiers([*keys, *version])), keys, version, keep="last")
-    return lookup(rows, newest, [*keys, *version], "left_semi", null_safe=True)
-
-
 def validity_periods(
     changes: DataFrame,
     keys: Sequence[str],

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quayside.functions.keys import comparable_columns, key_hash, key_types
+from quayside.operators.sizes import estimated_bytes
 from quayside.settings import HOT_KEY_ROWS
 
 # A hot key holds at least one row in this many, so there cannot be more hot keys than this.
 MAX_HOT_KEYS = 1000
+# Input that is too small for a hot key at this many bytes a row is not scanned.
+_LEAST_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,16 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Scan the key columns once with a frequent-items sketch; no row is shuffled."""
+        types, least = key_types(keys, rows), HOT_KEY_ROWS.get(rows.sparkSession)
+        if estimated_bytes(rows) < least * _LEAST_ROW_BYTES:
+            return cls(tuple(keys), types, ())
         total, frequent = (
             rows.select(key_hash(keys).alias("hash"))
             .selectExpr("count(*)", f"approx_top_k(hash, {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})")
             .first()
         )
-        least = max(HOT_KEY_ROWS.get(rows.sparkSession), total // MAX_HOT_KEYS)
-        hashes = tuple(item for item, count in frequent if count >= least)
-        return cls(tuple(keys), key_types(keys, rows), hashes)
+        least = max(least, total // MAX_HOT_KEYS)
+        return cls(tuple(keys), types, tuple(item for item, count in frequent if count >= least))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -10,12 +10,12 @@ from pyspark.sql import types as T
 
 from quayside.functions.keys import key_hash, key_types
 from quayside.functions.quoting import identifier, identifiers, literal
+from quayside.operators import bloom
 from quayside.operators.hot_keys import HotKeys, scatter
 from quayside.operators.sizes import estimated_bytes, fits_broadcast
 from quayside.settings import BROADCAST_KEYS, SHUFFLE_PARTITIONS, SMALL_TABLE_BYTES
 
 _SALT = "__salt"
-_HASH = "__hash"
 
 # Types whose values are the same after being written as text, in any time zone.
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
@@ -65,30 +65,39 @@ def matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def is_worth_screening(stored: DataFrame, batch: DataFrame) -> bool:
-    """Whether ``stored`` is so large that :func:`candidates` saves more than it costs."""
+    """Whether ``stored`` is so large that :func:`screen` saves more than it costs."""
     size = estimated_bytes(stored)
     return size > SMALL_TABLE_BYTES.get(batch.sparkSession) and size > estimated_bytes(batch) // 2
 
 
 def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut ``stored`` down to a superset of the rows that share a key with ``batch``.
+    """Cut ``stored`` down to a superset of the rows that share a key with ``batch``."""
+    return screen(stored, batch, keys)[0] if is_worth_screening(stored, batch) else stored
 
-    This is what keeps a small load into a huge table cheap. The range of the batch's keys is
-    pushed into the scan, which skips partitions and row groups. If the batch is counted and found
-    small, its key hashes are broadcast too, so that little more than the matches is shuffled.
+
+def screen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with ``batch``, and those that surely do not.
+
+    This is what keeps a load into a huge table cheap, for ``stored`` is not shuffled. The range of
+    the batch's keys is pushed into the scan, which skips partitions and row groups. If the batch is
+    counted and found within the limit, a Bloom filter of its keys is broadcast too, and little
+    more than the true matches remains.
     """
-    if not is_worth_screening(stored, batch):
-        return stored
     ranged = [batch.schema[key] for key in keys]
     ranged = [field for field in ranged if isinstance(field.dataType, _RANGED_TYPES)]
     n_rows, *extents = batch.selectExpr("count(*)", *map(_extent_sql, ranged)).first()
-    for field, extent in zip(ranged, extents):
-        stored = stored.where(_within_sql(field, *extent))
-    if n_rows > BROADCAST_KEYS.get(batch.sparkSession):
-        return stored
-    hashed = key_hash(keys, key_types(keys, stored, batch))
-    hashes = F.broadcast(batch.select(hashed.alias(_HASH)))
-    return stored.join(hashes, hashed == F.col(_HASH), "left_semi")
+    in_range = [f"({_within_sql(field, *extent)})" for field, extent in zip(ranged, extents)]
+    may_match = F.expr(" AND ".join(in_range) or "true")
+
+    columns, limit = identifiers(stored.columns), BROADCAST_KEYS.get(batch.sparkSession)
+    if n_rows <= limit:
+        hashed = key_hash(keys, key_types(keys, stored, batch))
+        n_blocks = bloom.blocks_for(min(64 * n_rows, 8 * limit))
+        blocks = F.broadcast(bloom.build(batch, hashed, n_blocks))
+        stored = bloom.with_block(stored, hashed, n_blocks).join(blocks, bloom.BLOCK, "left")
+        may_match &= bloom.is_hit()
+    others = stored.where(~may_match.eqNullSafe(True))
+    return stored.where(may_match).select(*columns), others.select(*columns)
 
 
 def _extent_sql(field: T.StructField) -> str:

@@ -1,31 +1,21 @@
-"""A summary of stored keys, in a byte and a half per key, that can tell a key is surely new.
-
-It is a split-block Bloom filter (Putze, Sanders and Singler, 2007) kept as a table: a key sets one
-bit in each of the eight words of one row. Unlike a filter held in one piece, it is built and probed
-in parallel, and no machine has to hold all of it.
-"""
+"""A saved summary of stored keys, a byte and a half for each, that can tell a key is surely new."""
 
 from __future__ import annotations
 
-import operator
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import key_hash
+from quayside.operators import bloom
 from quayside.operators.joins import lookup
 from quayside.storage import META_FOLDER, Journal, subpath
 
-_HASH = "__hash"
-_BLOCK = "block_no"
-_WORDS = [f"block_word_{number}" for number in range(8)]
-
 
 class KeySummary:
-    """The summary saved at ``path``."""
+    """The Bloom filter saved at ``path``. It is a table, so no machine has to hold all of it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -35,11 +25,8 @@ class KeySummary:
     def build(self, stored: DataFrame, keys: Sequence[str], bits_per_key: int = 12) -> None:
         """Summarize the keys of ``stored``. At 12 bits, one new key in 200 looks as if seen."""
         n_keys = stored.agg(F.approx_count_distinct(key_hash(keys))).first()[0]
-        n_blocks = n_keys * bits_per_key // (64 * len(_WORDS)) + 1
-        folder = uuid.uuid4().hex
-        words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
-        blocks = _with_block(stored, keys, n_blocks).groupBy(_BLOCK).agg(*words)
-        blocks.write.parquet(subpath(self._path, folder))
+        n_blocks, folder = bloom.blocks_for(n_keys * bits_per_key), uuid.uuid4().hex
+        bloom.build(stored, key_hash(keys), n_blocks).write.parquet(subpath(self._path, folder))
         self._journal.append({"keys": _types(stored, keys), "n_blocks": n_blocks, "folder": folder})
 
     def screen(self, batch: DataFrame) -> DataFrame:
@@ -50,25 +37,14 @@ class KeySummary:
         keys = list(saved["keys"])
         if _types(batch, keys) != saved["keys"]:
             raise ValueError(f"keys hash alike only if their types are {saved['keys']}")
-        schema = ", ".join(f"{name} bigint" for name in (_BLOCK, *_WORDS))
-        blocks = self._spark.read.schema(schema).parquet(subpath(self._path, saved["folder"]))
-        is_set = [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)]
+        blocks = self._spark.read.schema(bloom.SCHEMA).parquet(subpath(self._path, saved["folder"]))
+        located = bloom.with_block(batch, key_hash(keys), saved["n_blocks"])
         return (
-            lookup(_with_block(batch, keys, saved["n_blocks"]), blocks, [_BLOCK])
-            .withColumn("maybe_seen", F.coalesce(reduce(operator.and_, is_set), F.lit(False)))
-            .drop(_HASH, _BLOCK, *_WORDS)
+            lookup(located, blocks, [bloom.BLOCK])
+            .withColumn("maybe_seen", bloom.is_hit().eqNullSafe(True))
+            .drop(*bloom.WORK_COLUMNS)
         )
 
 
 def _types(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
     return {key: rows.schema[key].dataType.simpleString() for key in keys}
-
-
-def _with_block(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
-    rows = rows.withColumn(_HASH, key_hash(keys))
-    return rows.withColumn(_BLOCK, F.pmod(F.xxhash64(_HASH), n_blocks))
-
-
-def _bit(word_number: int) -> Column:
-    """A key's bit in one word, chosen by six bits of its hash."""
-    return F.expr(f"shiftleft(1L, int(shiftright({_HASH}, {6 * word_number}) & 63))")

@@ -12,6 +12,7 @@ from quayside.functions.conversion import convert_sql
 from quayside.functions.delimited import field_sql, fields_sql, records_sql
 from quayside.functions.quoting import identifier, identifiers, type_sql
 from quayside.serving.types import Overflow, cast_sql, serving_schema, spark_type
+from quayside.sinks.updatable import open_table
 from quayside.sources.landing import DelimitedFiles
 from quayside.sources.schema import as_schema, source_name
 
@@ -61,6 +62,7 @@ class ServingView:
         """Create or replace the view ``name``, which may be qualified by a database.
 
         No data is copied. The view stores only its query, so it also shows files that land later.
+        That of an updatable table shows the rows as they are now: publish it again after a load.
         """
         kind = "TEMPORARY VIEW" if temporary else "VIEW"
         quoted = ".".join(identifiers(name.split(".")))
@@ -85,7 +87,7 @@ class ServingView:
     def _open(self) -> StructType:
         if self.data_format == "csv":
             return DelimitedFiles(self._delimiter).infer_schema(self.spark.read, self.path)
-        return self.spark.read.load(self.path, self.data_format).schema
+        return open_table(self.spark, self.path, self.data_format).read().schema
 
     def _value_sql(self, name: str) -> str:
         field, sql_type = self.stored_schema[name], self.schema[name]
@@ -97,7 +99,7 @@ class ServingView:
 
     def _source_sql(self) -> str:
         if self.data_format != "csv":
-            return f"{identifier(self.data_format)}.{identifier(self.path)}"
+            return open_table(self.spark, self.path, self.data_format).source_sql()
         delimiter = self._delimiter
         return f"""(
             SELECT __header, {fields_sql("record", delimiter)} AS __fields

@@ -52,6 +52,8 @@ def short_stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None
     """Settings that make a stream cheap to start. A stream started within keeps a copy of them."""
     # Otherwise a cached batch, however small, is written as one file per shuffle partition.
     settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    # Parsing makes a byte costly, so opening a file is worth far fewer of them than Spark assumes.
+    settings["spark.sql.files.openCostInBytes"] = str(256 << 10)
     # An isolated stream has a class loader of its own, so each run would compile its plans anew.
     if spark.sql("LIST JARS").isEmpty():
         settings["spark.sql.artifact.isolation.enabled"] = "false"

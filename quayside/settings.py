@@ -25,8 +25,9 @@ class Setting:
 # A key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.quayside.hotKeyRows", 50_000)
 
-# The most key hashes, of eight bytes each, that a batch may broadcast to screen a large table.
-BROADCAST_KEYS = Setting("spark.quayside.broadcastKeys", 2_000_000)
+# The most keys that a batch may broadcast to screen a large table. They go as a Bloom filter, which
+# never has more bytes than this.
+BROADCAST_KEYS = Setting("spark.quayside.broadcastKeys", 64_000_000)
 
 # Up to this size, reading or rewriting a whole table is cheaper than finding the part needed.
 SMALL_TABLE_BYTES = Setting("spark.quayside.smallTableBytes", 64 << 20)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.quoting import column
+from quayside.functions.quoting import column, identifier, literal
 from quayside.operators.dedup import deduplicate
 from quayside.operators.joins import unmatched
 from quayside.session import batched_listing
@@ -21,11 +21,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where("false").select(F.lit(None).cast(schema).alias("r")).select("r.*")
 
 
+def table_journal(spark: SparkSession, path: str) -> Journal:
+    """Where the table at ``path`` records its kind, layout and schema."""
+    return Journal(spark, subpath(path, META_FOLDER, "table"))
+
+
 class Table:
     """An append-only table addressed by its path.
 
-    Its schema is fixed when it is created. It has one writer at a time, and a reader may see part
-    of an append that is still being committed. A folder written by other means can be opened too.
+    Rows must have the table's columns. It has one writer at a time, and a reader may see part of
+    an append that is still being committed. A folder written by other means can be opened too.
     """
 
     def __init__(
@@ -39,7 +44,7 @@ class Table:
         self.path = path
         self.partition_by = list(partition_by)
         self.data_format = data_format
-        self._journal = Journal(spark, subpath(path, META_FOLDER, "table"))
+        self._journal = table_journal(spark, path)
 
     def schema(self) -> StructType | None:
         """The stored schema, or ``None`` if there is no table yet."""
@@ -52,11 +57,19 @@ class Table:
         if self.schema() is None:
             self._create(schema)
 
+    def add_columns(self, wanted: StructType) -> None:
+        """Add the columns of ``wanted`` that the table lacks. They are null in stored rows."""
+        schema = self._existing_schema()
+        if new := [field for field in wanted if field.name not in schema.names]:
+            self._save(StructType([*schema, *new]), is_widened=True)
+
+    def source_sql(self) -> str:
+        """The table's files as a relation in Spark SQL, for a view to select from."""
+        return self._files_sql(self.path)
+
     def read(self) -> DataFrame:
         """The rows stored now."""
-        schema = self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = self._existing_schema()
         with batched_listing(self.spark):
             return self.spark.read.load(self.path, self.data_format, schema).to(schema)
 
@@ -68,14 +81,23 @@ class Table:
         """Add rows, creating the table if it is absent."""
         self._write(self._conform(rows), self.path)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = True) -> None:
+    def insert_new(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        null_safe: bool = True,
+        among: Column | None = None,
+    ) -> None:
         """Add the rows whose key is not stored yet; never update or delete.
 
         Doing it twice adds nothing. With ``null_safe=False`` a null matches nothing, so rows with
-        a null in their key do go in again.
+        a null in their key do go in again. If only stored rows that meet a condition can match,
+        giving it as ``among`` saves reading the others.
         """
         rows = self._conform(rows)
-        self.append(unmatched(rows, self.read(), keys, null_safe=null_safe))
+        stored = self.read() if among is None else self.read().where(among)
+        self.append(unmatched(rows, stored, keys, null_safe=null_safe))
 
     def insert_first(
         self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
@@ -84,6 +106,20 @@ class Table:
         rows = self._conform(rows)
         self.append(deduplicate(rows, keys, order_by, seen=self.read()))
 
+    def _existing_schema(self) -> StructType:
+        schema = self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return schema
+
+    def _files_sql(self, path: str, **options: str) -> str:
+        # SQL cannot hand the reader a schema, and older files lack the columns added since.
+        if (self._record() or {}).get("is_widened"):
+            options["mergeSchema"] = "true"
+        relation = f"{identifier(self.data_format)}.{identifier(path)}"
+        pairs = ", ".join(f"{key} = {literal(value)}" for key, value in options.items())
+        return f"{relation} WITH ({pairs})" if options else relation
+
     def _record(self) -> dict | None:
         record = self._journal.latest()
         if record and record["kind"] != type(self).__name__:
@@ -104,8 +140,9 @@ class Table:
         return schema
 
     def _save(self, schema: StructType, **state: object) -> None:
-        layout = {"kind": type(self).__name__, "partition_by": self.partition_by}
-        self._journal.append({**layout, "schema": schema.toNullable().jsonValue(), **state})
+        """Record ``schema`` and ``state``. What they do not mention stays as it was."""
+        before = self._record() or {"kind": type(self).__name__, "partition_by": self.partition_by}
+        self._journal.append({**before, "schema": schema.toNullable().jsonValue(), **state})
 
     def _create(self, schema: StructType) -> None:
         # A file without rows tells other engines the schema. A partitioned write would leave none.
@@ -123,8 +160,8 @@ class Table:
             raise ValueError(f"rows and the table at {self.path} differ in {sorted(differing)}")
         return rows.to(schema)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, folder: str, *, gather: bool = True) -> None:
+        if self.partition_by and gather:
             # One task per small partition, and as many as a crowded partition needs.
             rows = rows.hint("rebalance", *map(column, self.partition_by))
         rows.write.save(folder, self.data_format, "append", self.partition_by or None)

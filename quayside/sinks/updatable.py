@@ -18,16 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.quoting import identifiers
-from quayside.operators.joins import estimated_bytes, matched, unmatched
+from quayside.functions.quoting import identifiers, type_sql
+from quayside.operators.joins import is_worth_screening, matched, screen, unmatched
+from quayside.operators.sizes import estimated_bytes
 from quayside.session import batched_listing
 from quayside.settings import SMALL_TABLE_BYTES
-from quayside.sinks.table import Table, no_rows
-from quayside.storage import make_folder, subpath
+from quayside.sinks.table import Table, no_rows, table_journal
+from quayside.storage import escape_glob, make_folder, subpath
 
 # Hidden from Spark's readers, which would otherwise return old and new rows together.
 _DATA_FOLDER = "_data"
 _FILE = "__file"
+# Up to this many partitions, each task can write a file of fair size to each without a shuffle.
+_FEW_PARTITIONS = 8
+
+
+def open_table(spark: SparkSession, path: str, data_format: str = "parquet") -> Table:
+    """The table at ``path``, as the kind that it was created as."""
+    record = table_journal(spark, path).latest() or {}
+    kind = UpdatableTable if record.get("kind") == UpdatableTable.__name__ else Table
+    return kind(spark, path, data_format=data_format)
 
 
 class UpdatableTable(Table):
@@ -40,6 +50,14 @@ class UpdatableTable(Table):
     def read(self) -> DataFrame:
         return self._snapshot().rows
 
+    def source_sql(self) -> str:
+        """The files that are current now. A view of them keeps its rows until it is republished."""
+        now, root = self._snapshot(), subpath(self.path, _DATA_FOLDER)
+        if not now.files:
+            return f"(SELECT inline(CAST(array() AS array<{type_sql(now.rows.schema)}>)))"
+        paths = ",".join(map(escape_glob, now.paths))
+        return self._files_sql(subpath(escape_glob(root), f"{{{paths}}}"), basePath=root)
+
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         rows = self._conform(rows)
         before = self._snapshot()
@@ -55,10 +73,18 @@ class UpdatableTable(Table):
     ) -> None:
         """Upsert: ``combine`` gets stored and new rows together and returns what is to be stored.
 
-        Only the files that hold a key of ``rows`` are rewritten.
+        It must return the rows of other keys as they are. Of a large table, only the files that
+        hold a key of ``rows`` are rewritten, and their other rows are copied without a shuffle.
         """
         rows = self._conform(rows)
-        self._revise(rows, keys, lambda stored: combine(stored.unionByName(rows)), token)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if not is_worth_screening(stored, rows):
+                return combine(stored.unionByName(rows))
+            concerned, others = screen(stored, rows, keys)
+            return others.unionByName(combine(concerned.unionByName(rows)))
+
+        self._revise(rows, keys, merged, token)
 
     def replace(self, keys: DataFrame, rows: DataFrame, token: str | None = None) -> None:
         """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``."""
@@ -70,7 +96,8 @@ class UpdatableTable(Table):
         rows = self._conform(rows)
         before = self._snapshot()
         folders = {f"{self.partition_by[0]}={value}" for value in values}
-        self._commit(before, rows, {file for file in before.files if file.split("/")[1] in folders})
+        retired = {file for file in before.files if file.split("/")[1] in folders}
+        self._commit(before, rows, retired, gather=len(folders) > _FEW_PARTITIONS)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
         """Replace all rows by ``change`` of them, which may also change the schema."""
@@ -129,9 +156,11 @@ class UpdatableTable(Table):
         rows: DataFrame,
         retired: Set[str] = frozenset(),
         token: str | None = None,
+        *,
+        gather: bool = True,
     ) -> None:
         folder = f"_write=w{uuid.uuid4().hex}"
-        self._write(rows, subpath(self.path, _DATA_FOLDER, folder))
+        self._write(rows, subpath(self.path, _DATA_FOLDER, folder), gather=gather)
         kept = before.paths_of(before.files - retired) if retired else before.paths
         if self._record() != before.record:
             raise OSError(f"another writer changed {self.path} at the same time")

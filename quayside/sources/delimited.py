@@ -22,17 +22,7 @@ FIELDS = "__fields"
 
 def split_files(files: DataFrame, delimiter: str = ",", text: str = "file_text") -> DataFrame:
     """Replace each file's text by ``HEADER``, its names, and ``RECORDS``, the records below."""
-    header = fields_sql(f"get({RECORDS}, 0)", delimiter)
-    return (
-        files.withColumn(RECORDS, F.expr(records_sql(identifier(text), delimiter)))
-        .withColumns(
-            {
-                HEADER: F.expr(f"coalesce({header}, array())"),
-                RECORDS: F.expr(f"slice({RECORDS}, 2, size({RECORDS}))"),
-            }
-        )
-        .drop(text)
-    )
+    return _with_header(files, delimiter, text).withColumn(RECORDS, _below_header())
 
 
 def split_records(
@@ -42,10 +32,11 @@ def split_records(
 
     With ``keep_empty`` a file without records gives one row whose fields are null.
     """
+    # Given a plain column to explode, Spark would add a filter that splits each file again.
     explode = F.explode_outer if keep_empty else F.explode
     return (
-        split_files(files, delimiter, text)
-        .withColumn(FIELDS, explode(RECORDS))
+        _with_header(files, delimiter, text)
+        .withColumn(FIELDS, explode(_below_header()))
         .drop(RECORDS)
         .withColumn(FIELDS, F.expr(fields_sql(FIELDS, delimiter)))
     )
@@ -54,7 +45,8 @@ def split_records(
 def header_values(records: DataFrame) -> DataFrame:
     """One row per record and header name: ``position``, ``column_name`` and ``text``."""
     return (
-        records.select("*", F.posexplode(HEADER).alias("position", "column_name"))
+        records.select("*", F.posexplode_outer(HEADER).alias("position", "column_name"))
+        .where("position IS NOT NULL")
         .withColumn("text", F.expr(f"nullif(get({FIELDS}, position), '')"))
         .drop(HEADER, FIELDS)
     )
@@ -92,6 +84,19 @@ def read_records(
     return bind(split_records(files, delimiter, text), schema)
 
 
+def _with_header(files: DataFrame, delimiter: str, text: str) -> DataFrame:
+    header = fields_sql(f"get({RECORDS}, 0)", delimiter)
+    return (
+        files.withColumn(RECORDS, F.expr(records_sql(identifier(text), delimiter)))
+        .withColumn(HEADER, F.expr(f"coalesce({header}, array())"))
+        .drop(text)
+    )
+
+
+def _below_header() -> Column:
+    return F.slice(RECORDS, 2, F.size(RECORDS))
+
+
 def _misfits(schema: StructType) -> Column:
     names = identifiers(schema.names)
     n_bound = " + ".join(f"int({name} IS NOT NULL)" for name in names)

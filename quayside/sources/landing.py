@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,12 +18,16 @@ from quayside.sources.inference import CANDIDATE_TYPES, infer_delimited_schema,
 from quayside.sources.json_lines import read_objects
 from quayside.sources.schema import schema_from_source
 from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
-from quayside.storage import subpath
+from quayside.storage import escape_glob, subpath
 
 # Senders write into dated subfolders and keep their own file times. By default Spark would look
 # into no subfolder, and would silently skip a file that is a week older than the newest it knows.
 LANDING_OPTIONS: Mapping[str, str] = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 
+_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+# The endings of the files that Spark's text reader decompresses.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 class LandingFormat(ABC):
     """How the files of one feed are read."""
@@ -37,69 +41,65 @@ class LandingFormat(ABC):
         """What each file holds, once, as it lands."""
 
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
-        """The rows in what :meth:`stream` delivers."""
+        """The rows in a batch of :meth:`stream`."""
         return landed
 
+    def stream_rows(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+        """The parsed rows as a stream of their own, for Spark's stateful operators."""
+        return self.parse(self.stream(reader, folder, schema), schema)
+
     def batch_schema(self, landed: DataFrame) -> StructType:
         """The columns that a batch holds, whether they are pinned or not."""
         return landed.schema
 
-    def suited_to(self, reader: DataFrameReader, folder: str) -> LandingFormat:
-        """This format, set up for the files that lie in ``folder`` now."""
-        return self
-
 
 @dataclass(frozen=True)
 class DelimitedFiles(LandingFormat):
     """Files with a header, whose columns may come in any order and change over time.
 
+    A small file is read in one piece, and nothing is shuffled. A large or compressed one is read
+    line by line, divided among tasks, which takes a second pass. The rows are the same either way.
+
     Attributes:
-        large_files: Whether files are divided among tasks, which takes a second pass. Otherwise
-            each is read in one piece and nothing is shuffled. The rows are the same either way,
-            and by default the length of the largest file decides.
         candidate_types: The types that inference tries, in order.
         path_column: The name under which each row gets the path of its file, if it should.
     """
 
     delimiter: str = ","
     rescue: bool = True
-    large_files: bool | None = None
     candidate_types: Sequence[DataType] = CANDIDATE_TYPES
     path_column: str | None = None
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
-        return self.batch_schema(self._open(reader, folder))
+        return self.batch_schema(_small_texts(reader.load(folder, "binaryFile")))
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-        return self._open(reader, folder)
+        return _small_texts(reader.load(folder, "binaryFile", _BINARY_FILE))
 
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
-        rows = (bind_and_rescue if self.rescue else bind)(self._records(landed), schema)
-        if self.path_column:
-            return rows.withColumnRenamed(PATH, self.path_column)
-        return rows.drop(PATH)
+        return self._bind(self._records(landed), schema)
+
+    def stream_rows(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+        """A stream allows no second pass, so here every file is read in one piece."""
+        files = reader.text(folder, wholetext=True).withColumn(PATH, F.col("_metadata.file_path"))
+        return self._bind(split_records(files, self.delimiter, "value"), schema)
 
     def batch_schema(self, landed: DataFrame) -> StructType:
         return infer_delimited_schema(self._records(landed, keep_empty=True), self.candidate_types)
 
-    def suited_to(self, reader: DataFrameReader, folder: str) -> DelimitedFiles:
-        if self.large_files is not None:
-            return self
-        files = reader.load(folder, "binaryFile")
-        # Spark applies this filter to its listing, so no file is opened.
-        is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.get(files.sparkSession)
-        return replace(self, large_files=not files.where(is_large).isEmpty())
-
-    def _open(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-        if self.large_files:
-            return locate_lines(reader.text(folder, lineSep="\n"))
-        files = reader.text(folder, wholetext=True)
-        return files.selectExpr("value", f"_metadata.file_path AS {PATH}")
-
     def _records(self, landed: DataFrame, keep_empty: bool = False) -> DataFrame:
-        if self.large_files:
-            return records_from_lines(landed, self.delimiter, keep_empty=keep_empty)
-        return split_records(landed, self.delimiter, "value", keep_empty=keep_empty)
+        small = landed.where("value IS NOT NULL").select(PATH, "value")
+        records = split_records(small, self.delimiter, "value", keep_empty=keep_empty)
+        if not (paths := _unread_paths(landed)):
+            return records
+        lines = locate_lines(landed.sparkSession.read.text(paths, lineSep="\n"))
+        return records.unionByName(records_from_lines(lines, self.delimiter, keep_empty=keep_empty))
+
+    def _bind(self, records: DataFrame, schema: StructType) -> DataFrame:
+        rows = (bind_and_rescue if self.rescue else bind)(records, schema)
+        if self.path_column:
+            return rows.withColumnRenamed(PATH, self.path_column)
+        return rows.drop(PATH)
 
 
 @dataclass(frozen=True)
@@ -149,3 +149,19 @@ def seen_files(spark: SparkSession, checkpoint: str) -> DataFrame:
         subpath(checkpoint, "sources"), recursiveFileLookup=True
     )
     return entries.where("path IS NOT NULL").groupBy("path").agg(F.min("batchId").alias("batch_id"))
+
+
+def _small_texts(files: DataFrame) -> DataFrame:
+    """One row per file, with its text as ``value``. Large and compressed files come first, unread."""
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.get(files.sparkSession)
+    is_put_off = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    names = ["path", f"_metadata.file_path AS {PATH}"]
+    unread = files.where(is_put_off).selectExpr(*names, "string(NULL) AS value")
+    return unread.union(files.where(~is_put_off).selectExpr(*names, "string(content)"))
+
+
+def _unread_paths(landed: DataFrame) -> list[str]:
+    """The files that :func:`_small_texts` left unread; no more than Spark's own listing holds."""
+    if landed.selectExpr("value IS NULL").take(1) != [(True,)]:
+        return []
+    return [escape_glob(row.path) for row in landed.where("value IS NULL").select("path").collect()]

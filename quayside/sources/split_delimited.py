@@ -37,7 +37,9 @@ def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = F
     block or a record. With ``keep_empty`` each header also gives a row, whose fields are null.
     """
     lines = _describe_lines(lines, delimiter)
-    blocks = materialize(_describe_blocks(lines), "blocks")
+    header = F.col("header").withField("names", _fields("header.value", delimiter))
+    blocks = _describe_blocks(lines).withColumn("header", header.dropFields("value"))
+    blocks = materialize(blocks, "blocks")
     any_spans, any_header_spans = blocks.selectExpr("any(has_spans)", "any(header.flips)").first()
 
     lines = lines.join(blocks, _BLOCK)
@@ -46,14 +48,13 @@ def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = F
     if any_spans:
         records = records.unionByName(rejoined)
     if any_header_spans:
-        records = _with_whole_headers(records, rejoined)
+        records = _with_whole_headers(records, rejoined, delimiter)
 
     is_header = F.col("position") == F.col("header.position")
-    header, fields = (
-        F.expr(fields_sql(_without_final_cr(text), delimiter)) for text in ("header.value", "value")
-    )
     return records.where(F.expr(_IS_RECORD) & (~is_header | keep_empty)).select(
-        PATH, header.alias(HEADER), F.when(~is_header, fields).alias(FIELDS)
+        PATH,
+        F.col("header.names").alias(HEADER),
+        F.when(~is_header, _fields("value", delimiter)).alias(FIELDS),
     )
 
 
@@ -125,12 +126,14 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_whole_headers(records: DataFrame, rejoined: DataFrame) -> DataFrame:
+def _with_whole_headers(records: DataFrame, rejoined: DataFrame, delimiter: str) -> DataFrame:
     """Complete the headers that span lines, of which the blocks know only the first."""
-    headers = rejoined.where("position = header.position").selectExpr(PATH, "value AS whole")
-    header = F.col("header").withField("value", F.coalesce("whole", "header.value"))
-    return lookup(records, materialize(headers, "headers"), [PATH]).withColumn("header", header)
+    headers = rejoined.where("position = header.position")
+    headers = materialize(headers.select(PATH, _fields("value", delimiter).alias("whole")), "headers")
+    header = F.col("header").withField("names", F.coalesce("whole", "header.names"))
+    return lookup(records, headers, [PATH]).withColumn("header", header)
 
 
-def _without_final_cr(text: str) -> str:
-    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+def _fields(line: str, delimiter: str) -> Column:
+    record = rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    return F.expr(fields_sql(record, delimiter))

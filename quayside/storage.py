@@ -6,6 +6,7 @@ Table rows never pass through here: only schemas, load marks and lists of finish
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,11 @@ def subpath(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself; Spark's readers take paths for patterns."""
+    return re.sub(r"[\\*?{,}\[\]]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -67,8 +67,6 @@ class Feed:
         rescue: Whether ``"csv"`` and ``"json"`` values that do not fit are kept in ``_rescued``.
         add_new_columns: Whether a new ``"csv"`` or ``"json"`` column joins the pinned schema and
             the table instead of being rescued. It costs a further pass over each batch.
-        large_files: Whether ``"csv"`` files are divided among tasks. By default each run decides
-            by the largest landed file, which costs a further listing of the folder.
         options: Further options for Spark's reader, such as ``pathGlobFilter``.
         order_by: Columns whose smallest values pick the survivor among a batch's copies of a key.
         key_memory: By default ``TABLE`` where that is enough, otherwise ``LEDGER``.
@@ -94,7 +92,6 @@ class Feed:
     schema: StructType | str | None = None
     rescue: bool = True
     add_new_columns: bool = False
-    large_files: bool | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
     key_memory: KeyMemory | str | None = None
@@ -110,11 +107,8 @@ class Feed:
 
     def check(self) -> None:
         """Refuse options that cannot work together."""
-        batch_options = [self.order_by, self.add_new_columns, self.large_files]
-        if self.key_memory == KeyMemory.STATE and any(batch_options):
-            raise ValueError(
-                "the state store rules out order_by, add_new_columns and large_files; use the ledger"
-            )
+        if self.key_memory == KeyMemory.STATE and (self.order_by or self.add_new_columns):
+            raise ValueError("the state store rules out order_by and add_new_columns")
         if self.add_new_columns and isinstance(self.landing_format(), SparkFiles):
             raise ValueError("new columns are found only in csv and json files")
 
@@ -132,7 +126,7 @@ class Feed:
         if not isinstance(self.data_format, str):
             return self.data_format
         own_readers = {
-            "csv": DelimitedFiles(self.delimiter, self.rescue, self.large_files),
+            "csv": DelimitedFiles(self.delimiter, self.rescue),
             "json": JsonLines(self.rescue),
         }
         return own_readers.get(self.data_format.lower(), SparkFiles(self.data_format))

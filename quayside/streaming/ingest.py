@@ -8,9 +8,9 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.functions.keys import is_complete
@@ -91,22 +91,19 @@ class IngestRun:
     def start(self) -> None:
         """Check the feed against its schema, and only then write anything."""
         feed, saved = self._feed, self._pinned.get()
-        # The state store needs rows from the stream itself, where no second pass is possible.
-        if self._memory is not KeyMemory.STATE:
-            self._format = self._format.suited_to(self._reader(), feed.source)
         self._schema = saved or self._first_schema()
         if not self._schema:
             log.info("Nothing in %s shows a schema yet", feed.source)
             return
 
-        reader = self._spark.readStream.options(**feed.reader_options())
-        stream = self._format.stream(reader, feed.source, self._schema)
+        stream = self._format.stream(self._stream_reader(), feed.source, self._schema)
         if not (saved and self.keys and self.table.schema()):
             self._set_up(self._source_rows(no_rows(self._spark, stream.schema)))
         if not saved:
             self._pinned.save(self._schema)
         if self._memory is KeyMemory.STATE:
-            stream = self._source_rows(stream).dropDuplicates(self.keys)
+            rows = self._format.stream_rows(self._stream_reader(), feed.source, self._schema)
+            stream = (feed.prepare(rows) if feed.prepare else rows).dropDuplicates(self.keys)
         self._launch(stream)
 
     def wait(self) -> IngestRun:
@@ -132,13 +129,14 @@ class IngestRun:
     def _ledger(self) -> KeyLedger:
         return KeyLedger(self._feed.progress_path("keys"), self.keys)
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.options(**self._feed.reader_options())
+    def _stream_reader(self) -> DataStreamReader:
+        return self._spark.readStream.options(**self._feed.reader_options())
 
     def _first_schema(self) -> StructType:
         if self._feed.schema:
             return as_schema(self._feed.schema)
-        return self._format.infer_schema(self._reader(), self._feed.source)
+        reader = self._spark.read.options(**self._feed.reader_options())
+        return self._format.infer_schema(reader, self._feed.source)
 
     def _set_up(self, sample: DataFrame) -> None:
         """Choose the key among the columns of ``sample``, and create the target if it is absent."""

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, TimestampNTZType
 
 from quayside.functions.conversion import convert_sql
-from quayside.sources.delimited import FIELDS, HEADER, bind_and_rescue, read_records, split_records
+from quayside.sources.delimited import (
+    FIELDS,
+    HEADER,
+    bind_and_rescue,
+    header_values,
+    read_records,
+    split_records,
+)
 from quayside.sources.inference import infer_delimited_schema
 from quayside.sources.schema import source_name
 from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
@@ -152,6 +159,12 @@ def test_inference_can_try_other_types(spark):
     assert schema.simpleString() == "struct<a:boolean,b:timestamp_ntz>"
 
 
+def test_a_file_is_split_once(spark, target):
+    _files(spark, "a\n1").write.parquet(target)
+    plan = plan_of(header_values(split_records(spark.read.parquet(target))))
+    assert plan.count("ltrim(file_text") == 1
+
+
 def test_reading_needs_neither_a_shuffle_nor_python(spark):
     plan = plan_of(bind_and_rescue(split_records(_files(spark, "a\n1")), "a int"))
     assert "Exchange" not in plan and "Python" not in plan

@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from quayside import Feed, KeyMemory, Promotion, ingest, ingest_feeds, widen_feed
+from quayside import Feed, KeyMemory, Promotion, ServingView, ingest, ingest_feeds, widen_feed
+from quayside.settings import WHOLE_FILE_BYTES
 from quayside.sources.exact_text import READ_OPTIONS, WRITE_OPTIONS
-from quayside.sources.landing import SparkFiles, seen_files
+from quayside.sources.landing import DelimitedFiles, SparkFiles, seen_files
 from tests.compare import assert_rows, rows_of
 
 LASTING_MEMORIES = [KeyMemory.TABLE, KeyMemory.LEDGER, KeyMemory.STATE]
@@ -95,13 +96,47 @@ def test_old_empty_and_compressed_files_are_all_taken(spark, feed, landing):
     )
 
 
-def test_large_files_are_inferred_and_loaded_in_blocks(spark, landing, target):
+def test_large_files_are_read_in_blocks_beside_small_ones(spark, landing, target):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    session.conf.set(WHOLE_FILE_BYTES.key, 100)
     text = "value;block\r\n" + "".join(f'{i};"two\r\nlines"\r\n' for i in range(50))
-    feed = Feed(str(landing), target, delimiter=";", large_files=True)
-    stored = load(session, feed, {"a": text, "b": "header"}).select("value", "block", "header")
-    assert_rows(stored, [(i, "two\r\nlines", None) for i in range(50)])
+    files = {"a": "header", "b [1]*{x,y} 100%": text, "c": "block;value\nsmall;50"}
+    feed = Feed(str(landing), target, data_format=DelimitedFiles(";", path_column="_file"))
+    stored = load(session, feed, files)
+    expected = [(i, "two\r\nlines", None) for i in range(50)] + [(50, "small", None)]
+    assert_rows(stored.select("value", "block", "header"), expected)
+    assert stored.select("_file").distinct().count() == 2
+    assert load(session, feed, {"d": text + "51;last"}).count() == 52
+
+
+@pytest.mark.parametrize("updatable", [True, False])
+@pytest.mark.parametrize(
+    ("data_format", "first", "second"),
+    [
+        ("csv", "k,n\n1,5", "k,N,n,fw-version\n1,,,resent\n2,7,x,v2"),
+        ("json", '{"k": 1, "n": 5}', '{"k": 2, "N": 7, "n": "x", "fw-version": "v2"}'),
+    ],
+)
+def test_new_columns_can_join_the_table(spark, feed, data_format, first, second, updatable):
+    options = {"data_format": data_format, "updatable": updatable, "add_new_columns": True}
+    feed = replace(feed, schema=None, **options)
+    load(spark, feed, {"a": first})
+    stored = load(spark, feed, {"b": second})
+    served = ServingView(spark, feed.target).keep_stored_types().read()
+    expected = [(1, 5, None, None, None), (2, None, 7, "v2", '{"n":"x"}')]
+    for rows in (stored, served):
+        assert_rows(rows.select("k", "n", "N_2", "fw_version", "_rescued"), expected)
+    assert feed.pinned_schema(spark).get().names == ["k", "n", "N_2", "fw-version"]
+
+
+@pytest.mark.parametrize("memory", [KeyMemory.TABLE, KeyMemory.LEDGER])
+def test_a_new_column_joins_the_default_key(spark, feed, memory):
+    feed = replace(feed, keys=None, add_new_columns=True, key_memory=memory)
+    load(spark, feed, {"a": "k,v\n1,a"})
+    load(spark, feed, {"b": "k,v,w\n1,a,\n1,a,new"})
+    stored = load(spark, feed, {"c": "k,v,w\n1,a,new"})
+    assert_rows(stored.select("k", "v", "w"), [(1, "a", None), (1, "a", "new")])
 
 
 def test_json_is_inferred_and_its_drift_rescued(spark, landing, target):

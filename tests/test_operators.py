@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside import deduplicate
 from quayside.operators.hot_keys import HotKeys
-from quayside.operators.joins import candidates, lookup
+from quayside.operators.joins import candidates, lookup, screen
 from quayside.operators.key_summary import KeySummary
 from quayside.operators.running import running
 from quayside.operators.timeline import as_of, count_in_ranges
@@ -100,6 +100,18 @@ def test_a_batch_is_broadcast_only_if_it_is_counted_small(spark, target, limit,
     assert ("Broadcast" in plan_of(found)) == (limit == 3)
 
 
+def test_screening_divides_a_table_without_shuffling_it(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_KEYS.key, 2_000)
+    stored = session.range(200_000).selectExpr("id", "string(nullif(id, 0)) AS k")
+    batch = stored.where("id % 100 = 0")
+    concerned, others = screen(stored, batch, ["k"])
+    assert others.where("id % 100 = 0").isEmpty()
+    assert concerned.count() + others.count() == 200_000
+    assert concerned.count() < 2_000 + 200_000 / 25
+    assert rows_shuffled(concerned) < 2_000
+
+
 @pytest.mark.parametrize("null_safe", [True, False])
 def test_lookup(either_spark, null_safe):
     rows, values = [(key, 1) for key in KEYS * 5 + [9]], {None: 10, 0: 11, 1: 12, 9: 13, 99: 14}

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quayside import Database, ServingView, Table
+from quayside import Database, ServingView, Table, UpdatableTable
 from quayside.serving.remote import publish_copy, register_in_place
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -41,6 +41,20 @@ def test_a_catalog_view_serves_other_sessions_and_later_rows(spark, stored):
     assert_rows(spark.newSession().table("served"), [expected] * 2)
 
 
+def test_a_view_of_an_updatable_table_moves_when_it_is_published_again(large_spark, target):
+    table = UpdatableTable(large_spark, target, ["part"])
+    rows = large_spark.sql("SELECT * FROM VALUES (1, 'a,b'), (2, '{c} d'), (3, '007') t(k, part)")
+    table.create(rows.schema)
+    view = ServingView(large_spark, target)
+    assert_rows(view.read(), [])
+    table.append(rows)
+    view.publish("current")
+    table.replace(rows.where("k = 3").select("k"), rows.limit(0))
+    assert_rows(large_spark.table("current"), rows_of(rows))
+    view.publish("current")
+    assert_rows(large_spark.table("current"), rows_of(rows.where("k < 3")))
+
+
 def test_a_view_of_stored_types_changes_nothing_and_passes_filters_on(spark, stored):
     served = ServingView(spark, stored.path).keep_stored_types().read()
     assert served.dtypes == stored.read().dtypes

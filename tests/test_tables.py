@@ -78,6 +78,27 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(large_spark, target)
     assert_rows(reader_under_way, [(1, "a b%/:"), (2, "c d%/:"), (None, None)])
 
 
+def test_a_merge_combines_only_the_rows_of_its_keys(large_spark, target):
+    table = UpdatableTable(large_spark, target)
+    table.append(large_spark.range(1_000).selectExpr("int(id) AS k", "'a' AS v"))
+    n_combined = []
+
+    def combine(rows):
+        n_combined.append(rows.count())
+        return greatest_value(rows)
+
+    table.merge(pairs(large_spark, "(0, 'b'), (999, 'b')"), ["k"], combine)
+    assert n_combined == [4]
+    assert_rows(table.read(), [(k, "b" if k in (0, 999) else "a") for k in range(1_000)])
+
+
+def test_an_insert_can_be_compared_with_part_of_the_table(spark, target):
+    table = Table(spark, target)
+    table.append(pairs(spark, "(1, 'old'), (2, 'new')"))
+    table.insert_new(pairs(spark, "(1, 'x'), (2, 'x')"), ["k"], among=F.col("v") == "new")
+    assert_rows(table.read(), [(1, "old"), (2, "new"), (1, "x")])
+
+
 def test_replacing_keys_can_also_just_delete(either_spark, target):
     table = UpdatableTable(either_spark, target)
     table.append(pairs(either_spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')"))
