@@ -13,13 +13,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from quayside.jobs.transfers import copy_table
 from quayside.plans.backfill import Backfill
 from quayside.plans.chunks import Period
+from quayside.plans.transfers import copy_new_rows, copy_table, fetch_files, offered_files
 from quayside.serving.views import ServingView
 from quayside.session import build_session
+from quayside.sinks.table import Table
 from quayside.sinks.updatable import UpdatableTable
 from quayside.sources.database import Database
+from quayside.storage import META_FOLDER, subpath
 from quayside.streaming.feed import Feed
 from quayside.streaming.many_feeds import ingest_feeds
 
@@ -38,8 +40,9 @@ def read_feeds(path: Path) -> dict[str, Feed]:
     """Feeds from a JSON object of names and ``Feed`` fields; functions are ``module:name``."""
     feeds = {}
     for name, fields in json.loads(path.read_text(encoding="utf-8")).items():
-        functions = {key: pkgutil.resolve_name(fields[key]) for key in _FUNCTION_FIELDS & set(fields)}
-        feeds[name] = Feed(**{**fields, **functions})
+        for key in _FUNCTION_FIELDS & set(fields):
+            fields[key] = pkgutil.resolve_name(fields[key])
+        feeds[name] = Feed(**fields)
     return feeds
 
 
@@ -50,17 +53,35 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(any(report.status != "ok" for report in reports))
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    receipts = fetch_files(offered_files(spark, options.source), options.landing, options.marks)
+    print(f"fetched {receipts.count()} files")
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     view = ServingView(spark, options.path, options.format, delimiter=options.delimiter)
     if options.column:
         view.schema = dict(options.column)
+    elif options.lossless:
+        view.fit_to_data()
     view.publish(options.view)
 
 
 def _copy_table(spark: SparkSession, options: argparse.Namespace) -> None:
     secrets = {key: os.environ[variable] for key, variable in options.secret}
     database = Database(spark, options.url, {**dict(options.option), **secrets})
-    copy_table(database, options.table, options.target, options.split_by)
+    if options.new_by is None:
+        copy_table(database, options.table, options.target, options.split_by)
+        return
+    copy_new_rows(
+        database,
+        options.table,
+        Table(spark, options.target),
+        subpath(options.target, META_FOLDER, "marks"),
+        time=options.new_by,
+        keys=options.keys,
+        split_by=options.split_by,
+    )
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,6 +90,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = spark.read.load(options.source, options.format)
     if options.reload:
         backfill.load(rows, options.reload)
+    elif options.refresh:
+        backfill.refresh(rows)
     else:
         backfill.resume(rows, options.chunks_per_step)
 
@@ -96,12 +119,19 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--at-once", type=int, default=4, help="tables loaded side by side")
     command.set_defaults(run=_ingest)
 
+    command = commands.add_parser("fetch", help="copy the files modified since the last fetch")
+    command.add_argument("source", help="the sender's folder")
+    command.add_argument("landing")
+    command.add_argument("marks", help="the folder that keeps the time of the last fetch")
+    command.set_defaults(run=_fetch)
+
     command = commands.add_parser("publish", help="create or replace a view over stored files")
     command.add_argument("path")
     command.add_argument("view")
     command.add_argument("--format", default="parquet")
     command.add_argument("--delimiter", default=",")
     command.add_argument("--column", metavar=("NAME", "TYPE"), help="serve only these", **pairs)
+    command.add_argument("--lossless", action="store_true", help="fit the types to the data")
     command.set_defaults(run=_publish)
 
     command = commands.add_parser("copy-table", help="store a table of a SQL database as files")
@@ -109,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table")
     command.add_argument("target")
     command.add_argument("--split-by", help="a number or time column to read in parallel by")
+    command.add_argument("--new-by", help="copy only rows that this time column shows to be new")
+    command.add_argument("--keys", nargs="+", help="the key of new rows; by default all columns")
     command.add_argument("--option", metavar=("KEY", "VALUE"), help="a JDBC option", **pairs)
     command.add_argument(
         "--secret", metavar=("KEY", "VARIABLE"), help="a JDBC option from the environment", **pairs
@@ -125,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--step-days", required=True, type=float)
     command.add_argument("--chunks-per-step", type=int, help="record progress this often")
     command.add_argument("--reload", type=int, nargs="+", help="load just these chunks again")
+    command.add_argument("--refresh", action="store_true", help="load the chunks that changed")
     command.set_defaults(run=_backfill)
 
     command = commands.add_parser("compact", help="merge the small files of an updatable table")

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import moment, steps_to_cover
 from quayside.jobs.archive import JANUARY, MAY, archived
-from quayside.operators.timeline import count_in_ranges
+from quayside.operators.joins import matched
+from quayside.operators.timeline import as_of, count_in_ranges
 from quayside.plans.backfill import Backfill
 from quayside.plans.chunks import Period, count_chunks, range_problem, split_ranges
 from quayside.plans.periods import merge_ranges, missing_days
 from quayside.plans.sizing import balanced_boundaries, halve_until_small
-from quayside.storage import work_folder
+from quayside.sinks.table import Table
+from quayside.storage import materialize, work_folder
 
 # Where a sensor's clock starts after a reset, and so the earliest time a reading can carry.
 CLOCK_RESET = datetime(2023, 1, 1)
 USUAL_STEP = timedelta(days=5)
 LONG_STEP = timedelta(days=30)
+FIRST_ATTEMPT = datetime(2024, 3, 10)
 
 
 def backfill_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill = Backfill(spark, work_folder(spark, "resumed"), period, "obs_time")
     readings = archived(spark, data_dir, "readings")
     first, second, third = (readings.withColumn("attempt", F.lit(number)) for number in (1, 2, 3))
-    first = first.where(F.col("_landed_at") < moment(datetime(2024, 3, 10)))
+    first = first.where(F.col("_landed_at") < moment(FIRST_ATTEMPT))
 
     backfill.load(first, [0, 1])
     backfill.write(first, [2])
@@ -59,6 +62,19 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.table.read().select("_seq", "obs_time", "measured", "chunk_index", "attempt")
 
 
+def repair_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill what had landed by 10 March, then reload only the chunks that have changed since."""
+    period = Period(JANUARY, MAY, USUAL_STEP)
+    backfill = Backfill(spark, work_folder(spark, "repaired"), period, "obs_time")
+    readings = archived(spark, data_dir, "readings")
+    backfill.resume(readings.where(F.col("_landed_at") < moment(FIRST_ATTEMPT)))
+    found = backfill.refresh(readings)
+    sizes = backfill.table.read().groupBy("chunk_index").count()
+    return found.join(sizes, "chunk_index").selectExpr(
+        "chunk_index", "n_stored AS n_before", "count AS n_after", "differs AS reloaded"
+    )
+
+
 def split_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of every backfill request; an invalid request gives one row with its problem."""
     requests = archived(spark, data_dir, "backfill_requests")
@@ -90,6 +106,21 @@ def merge_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.withColumn("n_chunks", n_chunks)
 
 
+def load_requested_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings that backfill requests ask for, each once however many requests do."""
+    periods = merge_backfill_requests(spark, data_dir)
+    periods = materialize(periods.select("sensor_id", "period_start", "period_end"), "periods")
+    readings = matched(archived(spark, data_dir, "readings"), periods, ["sensor_id"])
+    requested = (
+        as_of(readings, periods, ["sensor_id"], "obs_time", ["period_start"], "period")
+        .where("obs_time < period.period_end")
+        .select(*readings.columns, "period.*")
+    )
+    table = Table(spark, work_folder(spark, "requested"))
+    table.append(requested)
+    return table.read().select("_seq", "sensor_id", "obs_time", "period_start", "period_end")
+
+
 def find_gaps_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a sensor delivered nothing. Readings with a faulty clock cover no day."""
     is_plausible = F.col("obs_time").between(moment(JANUARY), F.col("_landed_at"))

@@ -48,6 +48,13 @@ FROM valid v ASOF JOIN openings o ON v.sensor_id = o.sensor_id AND v.start_at >=
 GROUP BY v.sensor_id, period_start
 """
 
+REQUESTED_READINGS = f"""
+SELECT _seq, r.sensor_id, obs_time, period_start, period_end
+FROM readings r
+JOIN ({MERGED_REQUESTS}) p
+  ON r.sensor_id = p.sensor_id AND obs_time >= period_start AND obs_time < period_end
+"""
+
 CHUNK_CONTENTS = """
 SELECT chunk_index, chunk_start, chunk_end, count(obs_time) AS n_rows,
        count(DISTINCT sensor_id) AS n_sensors, min(obs_time) AS first_obs, max(obs_time) AS last_obs
@@ -70,6 +77,14 @@ FROM (
 WHERE chunk_index <> 1 OR _landed_at < TIMESTAMP '2024-03-10'
 """
 
+REPAIRED_CHUNKS = """
+SELECT ((obs_time::DATE - DATE '2024-01-01') // 5)::INT AS chunk_index,
+       count(*) FILTER (_landed_at < TIMESTAMP '2024-03-10') AS n_before, count(*) AS n_after,
+       n_before <> n_after AS reloaded
+FROM readings WHERE obs_time >= TIMESTAMP '2024-01-01' AND obs_time < TIMESTAMP '2024-05-01'
+GROUP BY chunk_index
+"""
+
 SENSOR_GAPS = """
 SELECT sensor_id, day + 1 AS gap_start,
        lead(day) OVER (PARTITION BY sensor_id ORDER BY day) AS gap_end,

@@ -72,12 +72,14 @@ def ingest_drifting_meter_files(spark: SparkSession, data_dir: str) -> DataFrame
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the meter files with neither schema nor key given, and profile the key that results."""
     feed = Feed(*new_folders(spark, "meters-inferred"), delimiter=DELIMITER)
-    table = replay(feed, archived(spark, data_dir, "meter_files"), "landed_at", land_files)
-    pinned = feed.pinned_schema(spark).get() or []
-    key = [field for field in pinned if not field.name.startswith(METADATA_PREFIX)]
-    stored = table.read() if key else spark.range(0)
-    profile = column_profile(stored, {source_name(f): column(clean_name(f.name)) for f in key})
-    return profile.withColumnsRenamed({"label": "source_name", "data_type": "stored_type"})
+    return _replay_and_profile(spark, data_dir, feed)
+
+
+def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the meter files into a table that gains a column for each new header name."""
+    folders = new_folders(spark, "meters-evolving")
+    feed = Feed(*folders, delimiter=DELIMITER, add_new_columns=True)
+    return _replay_and_profile(spark, data_dir, feed)
 
 
 def infer_and_pin_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,15 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_renames(_records(spark, data_dir), METER_COLUMNS)
 
 
+def _replay_and_profile(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    table = replay(feed, archived(spark, data_dir, "meter_files"), "landed_at", land_files)
+    pinned = feed.pinned_schema(spark).get() or []
+    key = [field for field in pinned if not field.name.startswith(METADATA_PREFIX)]
+    stored = table.read() if key else spark.range(0)
+    profile = column_profile(stored, {source_name(f): column(clean_name(f.name)) for f in key})
+    return profile.withColumnsRenamed({"label": "source_name", "data_type": "stored_type"})
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     files = archived(spark, data_dir, "meter_files").select("file_id", "file_text")
     return split_records(on_all_cores(files), DELIMITER)

@@ -77,11 +77,11 @@ FROM cells LEFT JOIN pinned USING (name)
 GROUP BY name, kind
 """
 
-INFERRED_KEY_PROFILE = f"""
-WITH cells AS ({_CELLS}),
+# Follows ``deciding``, the cells from which the columns and their types are inferred.
+_KEY_PROFILE = f"""
 pinned AS (
-    SELECT name, {_INFERRED_TYPE} AS kind FROM cells
-    WHERE run_no = (SELECT min(run_no) FROM cells) AND NOT starts_with(name, '_') GROUP BY name
+    SELECT name, {_INFERRED_TYPE} AS kind FROM deciding
+    WHERE NOT starts_with(name, '_') GROUP BY name
 ),
 texts AS (
     SELECT record_no, name, kind, nullif(fields[list_position(header, name)], '') AS text
@@ -97,6 +97,16 @@ FROM pinned LEFT JOIN stored ON true
 GROUP BY name, kind
 """
 
+INFERRED_KEY_PROFILE = f"""
+WITH deciding AS (SELECT * FROM ({_CELLS}) QUALIFY run_no = min(run_no) OVER ()),
+{_KEY_PROFILE}
+"""
+
+EVOLVED_KEY_PROFILE = f"""
+WITH deciding AS (SELECT * FROM ({_CELLS}) QUALIFY run_no = min(run_no) OVER (PARTITION BY name)),
+{_KEY_PROFILE}
+"""
+
 HEADER_DRIFT = f"""
 SELECT file_id, [n FOR n IN {_AGREED} IF NOT list_contains(header, n)] AS missing_columns,
        [n FOR n IN header IF NOT list_contains({_AGREED}, n)] AS extra_columns,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.jobs.archive import MARCH, archive_path, archived, deliveries, land_files
 from quayside.jobs.orders import ORDER_SCHEMA
 from quayside.jobs.readings import NO_VALUE
-from quayside.serving.audit import serving_columns, text_overflow
+from quayside.serving.audit import lossless_types, serving_columns, text_overflow
 from quayside.serving.views import ServingView
 from quayside.sinks.table import Table
 from quayside.storage import work_folder
@@ -94,6 +94,11 @@ def serving_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_served_table(spark, data_dir, text_overflow)
 
 
+def suggest_serving_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of the served tables, a SQL type under which no value would be cut."""
+    return _for_each_served_table(spark, data_dir, lossless_types)
+
+
 def _for_each_served_table(
     spark: SparkSession, data_dir: str, audit: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -43,3 +43,23 @@ TEXT_OVERFLOW = " UNION ALL ".join(
     for table, names in _TEXT_COLUMNS.items()
     for name in names
 )
+
+LOSSLESS_TYPES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, name AS column_name,
+           CASE WHEN type IN ('SMALLINT', 'BIGINT', 'DATE') OR type LIKE 'DECIMAL%' THEN type
+                WHEN type = 'BOOLEAN' THEN 'BIT' WHEN type = 'INTEGER' THEN 'INT'
+                WHEN type = 'FLOAT' THEN 'REAL' WHEN type = 'DOUBLE' THEN 'FLOAT'
+                WHEN type = 'TIMESTAMP WITH TIME ZONE' THEN 'DATETIME2(6)'
+                WHEN type = 'BLOB' THEN 'VARBINARY(MAX)'
+                WHEN longest <= 50 THEN 'VARCHAR(50)' WHEN longest <= 250 THEN 'VARCHAR(250)'
+                WHEN longest <= 1000 THEN 'VARCHAR(1000)' WHEN longest <= 8000 THEN 'VARCHAR(8000)'
+                ELSE 'VARCHAR(MAX)' END AS sql_type
+    FROM pragma_table_info('{table}')
+    JOIN (
+        UNPIVOT (SELECT ifnull(max(length(to_json(COLUMNS('.*')) ->> '$')), 0) AS "\\0" FROM {table})
+        ON COLUMNS(*) INTO NAME name VALUE longest
+    ) USING (name)
+    """
+    for table in _TEXT_COLUMNS
+)

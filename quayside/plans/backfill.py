@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import column
+from quayside.monitoring.reconcile import compare_groups
 from quayside.plans.chunks import Period
 from quayside.sinks.updatable import UpdatableTable
-from quayside.storage import META_FOLDER, Journal, subpath
+from quayside.storage import META_FOLDER, Journal, materialize, subpath
 
 
 class Backfill:
@@ -43,6 +44,18 @@ class Backfill:
         for first in range(0, len(pending), size):
             self.load(rows, pending[first : first + size])
 
+    def refresh(self, rows: DataFrame) -> DataFrame:
+        """Load again just the chunks in which the stored rows differ from ``rows``.
+
+        Returns the comparison that decided it: ``n_source``, ``n_stored`` and ``differs`` for each
+        chunk that has a row on either side.
+        """
+        source = self._in_chunks(rows, self.period)
+        found = compare_groups(source, self.table.read_or_empty(source.schema), ["chunk_index"])
+        found = materialize(found, "chunk-comparison")
+        self.load(rows, [row.chunk_index for row in found.where("differs").collect()])
+        return found
+
     def load(self, rows: DataFrame, chunks: Iterable[int]) -> None:
         """Replace ``chunks``, finished or not, and record them as finished."""
         chunks = set(chunks)
@@ -54,14 +67,18 @@ class Backfill:
         chunks = set(chunks)
         if not chunks:
             return
-        period, time = self.period, column(self._time)
+        period = self.period
         span = Period(period.bounds(min(chunks))[0], period.bounds(max(chunks))[1], period.step)
-        rows = rows.where(span.holds(time)).withColumn("chunk_index", period.chunk_of(time))
+        rows = self._in_chunks(rows, span)
         if len(chunks) < len(span):
             rows = rows.where(F.col("chunk_index").isin(chunks))
         self._record(self.finished() - chunks)
         self.table.replace_partitions(chunks, rows)
 
+    def _in_chunks(self, rows: DataFrame, span: Period) -> DataFrame:
+        time = column(self._time)
+        return rows.where(span.holds(time)).withColumn("chunk_index", self.period.chunk_of(time))
+
     def _record(self, finished: set[int]) -> None:
         self._journal.append({"plan": self._plan(), "finished": sorted(finished)})
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType, StructField
 
-from quayside.functions.quoting import column
-from quayside.serving.types import FALLBACK_TYPE, serving_type
+from quayside.functions.quoting import column, identifier
+from quayside.serving.types import EXACT_TYPES, FALLBACK_TYPE, serving_type, text_sql
 
-_OVERFLOW = "column_name: string, n_values: bigint, max_length: int, n_over: bigint, chars_lost: bigint"
+# The lengths offered for text. They lie far apart, which leaves room for later values.
+_TEXT_LENGTHS = (50, 250, 1000, 8000)
 
 
 def serving_columns(table: DataFrame) -> DataFrame:
@@ -32,12 +33,31 @@ def text_overflow(table: DataFrame, limit: int = 1000) -> DataFrame:
     lengths = table.select(*(F.length(column(name)).alias(name) for name in names))
     findings = [
         F.struct(
-            F.lit(name),
-            F.count(length),
-            F.max(length),
-            F.count_if(length > limit),
-            F.zeroifnull(F.sum(F.greatest(length - limit, F.lit(0)))),
+            F.lit(name).alias("column_name"),
+            F.count(length).alias("n_values"),
+            F.max(length).alias("max_length"),
+            F.count_if(length > limit).alias("n_over"),
+            F.zeroifnull(F.sum(F.greatest(length - limit, F.lit(0)))).alias("chars_lost"),
         )
         for name, length in zip(names, map(column, names))
     ]
-    return lengths.select(F.inline(F.array(*findings).cast(f"array<struct<{_OVERFLOW}>>")))
+    return lengths.select(F.inline(F.array(*findings)))
+
+
+def lossless_types(table: DataFrame) -> DataFrame:
+    """``column_name`` and a ``sql_type`` that serves all of its values whole, from one scan."""
+    findings = [
+        F.struct(F.lit(field.name).alias("column_name"), _lossless_type(field).alias("sql_type"))
+        for field in table.schema
+    ]
+    return table.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _lossless_type(field: StructField) -> Column:
+    stored = field.dataType.simpleString()
+    if stored in EXACT_TYPES or isinstance(field.dataType, DecimalType):
+        return F.lit(EXACT_TYPES.get(stored, stored.upper()))
+    text = F.expr(text_sql(identifier(field.name), field.dataType))
+    longest = F.zeroifnull(F.max(F.length(text)))
+    fitting = [F.when(longest <= length, f"VARCHAR({length})") for length in _TEXT_LENGTHS]
+    return F.coalesce(*fitting, F.lit("VARCHAR(MAX)"))

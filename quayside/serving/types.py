@@ -25,6 +25,20 @@ SERVING_TYPES = {
 # Every other type is served as text. The lower case shows in a schema which columns fell back.
 FALLBACK_TYPE = "varchar(1000)"
 
+# The SQL type that holds every value of a stored type. Text needs a length as well.
+EXACT_TYPES = {
+    "boolean": "BIT",
+    "tinyint": "SMALLINT",
+    "smallint": "SMALLINT",
+    "int": "INT",
+    "bigint": "BIGINT",
+    "float": "REAL",
+    "double": "FLOAT",
+    "date": "DATE",
+    "timestamp": "DATETIME2(6)",
+    "binary": "VARBINARY(MAX)",
+}
+
 # SQL type names that Spark lacks or takes for something else; its own FLOAT has only 32 bits.
 _SPARK_NAMES = {"float": "double", "real": "float", "bit": "boolean", "varbinary": "binary"}
 _TEXT_NAMES = ("varchar", "nvarchar")
@@ -71,7 +85,7 @@ def cast_sql(value: str, stored: T.DataType, sql_type: str, overflow: Overflow =
     served = spark_type(sql_type)
     if not isinstance(served, T.StringType):
         return f"CAST({value} AS {type_sql(served)})"
-    text = _text_sql(value, stored)
+    text = text_sql(value, stored)
     if name not in _TEXT_NAMES or size is None:
         return text
     if overflow == "cut":
@@ -80,7 +94,8 @@ def cast_sql(value: str, stored: T.DataType, sql_type: str, overflow: Overflow =
     return f"if(length({text}) > {size}, raise_error({refusal}), {text})"
 
 
-def _text_sql(value: str, stored: T.DataType) -> str:
+def text_sql(value: str, stored: T.DataType) -> str:
+    """SQL for ``value`` as text: nested values as JSON, and bytes in hexadecimal."""
     if isinstance(stored, (T.ArrayType, T.MapType, T.StructType)):
         return f"to_json({value}, map('ignoreNullFields', 'false'))"
     return f"hex({value})" if isinstance(stored, T.BinaryType) else f"string({value})"

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.conversion import convert_sql
 from quayside.functions.delimited import field_sql, fields_sql, records_sql
 from quayside.functions.quoting import identifier, identifiers, type_sql
+from quayside.serving.audit import lossless_types
 from quayside.serving.types import Overflow, cast_sql, serving_schema, spark_type
 from quayside.sinks.updatable import open_table
 from quayside.sources.landing import DelimitedFiles
@@ -58,6 +59,11 @@ class ServingView:
         self.schema |= {name: "real" for name, kind in self.schema.items() if kind == "float"}
         return self
 
+    def fit_to_data(self) -> ServingView:
+        """Serve every column under a SQL type that loses nothing of the values stored now."""
+        self.schema = dict(lossless_types(self.keep_stored_types().read()).collect())
+        return self
+
     def publish(self, name: str, *, temporary: bool = False) -> None:
         """Create or replace the view ``name``, which may be qualified by a database.
 

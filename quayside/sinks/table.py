@@ -100,7 +100,7 @@ class Table:
         self.append(unmatched(rows, stored, keys, null_safe=null_safe))
 
     def insert_first(
-        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+        self, rows: DataFrame, keys: Sequence[str] | None, order_by: Sequence[str] = ()
     ) -> None:
         """Add one row, the first by ``order_by``, for each key that is not stored yet."""
         rows = self._conform(rows)

@@ -1,6 +1,7 @@
 """The commands that a scheduler runs."""
 
 import json
+import os
 
 from quayside import UpdatableTable
 from quayside.cli import main
@@ -33,10 +34,25 @@ def test_copy_table(spark, database, target, monkeypatch):
     assert_rows(spark.read.parquet(target), [(0,), (1,), (2,)])
 
 
+def test_copy_new_rows(spark, database, target):
+    database.write(spark.sql("SELECT 1 AS id, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS seen"), "t")
+    for _ in range(2):
+        assert main(["copy-table", database.url, "t", target, "--new-by", "seen"], spark) == 0
+    assert_rows(spark.read.parquet(target).select("id"), [(1,)])
+
+
+def test_fetch(spark, landing, tmp_path, capsys):
+    (landing / "a").write_text("x")
+    os.utime(landing / "a", (1, 1))
+    for _ in range(2):
+        assert main(["fetch", str(landing), f"{tmp_path}/to", f"{tmp_path}/marks"], spark) == 0
+    assert capsys.readouterr().out == "fetched 1 files\nfetched 0 files\n"
+
+
 def test_backfill_then_compact(spark, data_root, target, capsys):
     source = str(data_root / "sf0.001" / "readings.parquet")
     period = ["--start", "2024-01-01", "--end", "2024-02-01", "--step-days", "10"]
-    for options in ([], ["--reload", "1"]):
+    for options in ([], ["--reload", "1"], ["--refresh"]):
         assert main(["backfill", source, target, "--time", "obs_time", *period, *options], spark) == 0
     assert main(["compact", target], spark) == 0
     assert capsys.readouterr().out == "merged 0 small files\n"

@@ -120,6 +120,21 @@ def test_a_backfill_resumes_after_a_failure_and_reloads_single_chunks(spark, tar
         Backfill(spark, target, Period(START, START + 6 * DAY, DAY), "t").resume(rows)
 
 
+def test_a_refresh_reloads_changed_and_emptied_chunks_only(spark, target):
+    rows = timeline(spark, 8, DAY).withColumn("nested", F.expr("map('a', array(NULL, 1))"))
+    backfill = Backfill(spark, target, Period(START, START + 8 * DAY, 2 * DAY), "t")
+    backfill.refresh(rows)
+    files = set(backfill.table.read().inputFiles())
+
+    corrected = F.expr("if(id = 2, map('a', array(1, NULL)), nested)")
+    rows = rows.where("id < 6").withColumn("nested", corrected).union(rows.where("id = 4"))
+    found = backfill.refresh(rows)
+    assert_rows(found, [(0, 2, 2, False), (1, 2, 2, True), (2, 3, 2, True), (3, 0, 2, True)])
+    assert_rows(backfill.table.read().drop("chunk_index"), rows_of(rows))
+    kept = files & set(backfill.table.read().inputFiles())
+    assert kept == {file for file in files if "chunk_index=0" in file}
+
+
 def test_catching_up_can_be_repeated_until_the_marks_have_moved(spark, target, monkeypatch):
     rows = timeline(spark, 8, DAY).withColumn("job", F.col("id") % 2)
     marks, loaded = Table(spark, f"{target} marks"), Table(spark, target)

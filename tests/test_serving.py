@@ -62,6 +62,16 @@ def test_a_view_of_stored_types_changes_nothing_and_passes_filters_on(spark, sto
     assert "EqualTo(s,abc)" in plan_of(served.where("s = 'abc'"))
 
 
+def test_types_fitted_to_the_data_cut_nothing(spark, stored):
+    stored.append(stored.read().withColumn("s", F.lit("😀" * 1001)))
+    view = ServingView(spark, stored.path).fit_to_data()
+    assert list(view.schema.values()) == [
+        *["INT", "FLOAT", "VARCHAR(8000)", "BIGINT", "REAL"],
+        *["DATETIME2(6)", "VARCHAR(50)"],
+    ]
+    assert_rows(view.read(), rows_of(stored.read().withColumn("nested", F.to_json("nested"))))
+
+
 def test_an_own_schema_chooses_columns_order_and_types(spark, stored):
     view = ServingView(spark, stored.path)
     view.schema = {"s": "NVarChar( 2 )", "big": "decimal(3,1)", "n": "BIT", "small": "varchar(max)"}
