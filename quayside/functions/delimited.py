@@ -54,14 +54,18 @@ def ends_in_quotes_sql(text: str, delimiter: str) -> str:
     return f"NOT {text} RLIKE {literal(closed_record)}"
 
 
-def position_sql(header: str, name: str) -> str:
-    """SQL for where ``name`` first stands in ``header``, from 0; -1 if it does not."""
-    return f"(int(array_position({header}, {literal(name)})) - 1)"
+def position_sql(header: str, name: str, usual: int) -> str:
+    """SQL for where ``name`` stands in ``header``, from 0; -1 if it does not.
 
+    The ``usual`` position is tried first, or a wide file would cost the square of its width.
+    """
+    searched = f"int(array_position({header}, {literal(name)})) - 1"
+    return f"if(get({header}, {usual}) = {literal(name)}, {usual}, {searched})"
 
-def field_sql(header: str, fields: str, name: str) -> str:
-    """SQL for the field under exactly this header name; null if it is empty or missing."""
-    return f"nullif(get({fields}, {position_sql(header, name)}), '')"
+
+def field_sql(fields: str, position: str) -> str:
+    """SQL for the field at a position; null if it is empty or missing."""
+    return f"nullif(get({fields}, {position}), '')"
 
 
 def _patterns(delimiter: str) -> tuple[str, str]:

@@ -14,7 +14,7 @@ from quayside.jobs.archive import MARCH, archived, deliveries, land_rows, new_fo
 from quayside.operators.joins import lookup
 from quayside.operators.timeline import as_of
 from quayside.sinks.table import Table
-from quayside.storage import work_folder
+from quayside.storage import materialize, work_folder
 from quayside.streaming.feed import Feed, KeyMemory
 from quayside.streaming.ingest import ingest
 
@@ -72,13 +72,14 @@ def calibrated_feed(source: str, target: str, changes: DataFrame) -> Feed:
     gains = changes.select("sensor_id", "changed_at", "change_id", gain)
 
     def calibrate(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, "first-arrivals")
         return (
             as_of(rows, gains, ["sensor_id"], "obs_time", ["changed_at", "change_id"])
             .select(*rows.columns, "version.change_id", "version.gain")
             .withColumn("calibrated", usable_value() * F.col("gain"))
         )
 
-    return replace(readings_feed(source, target), transform=calibrate)
+    return replace(readings_feed(source, target), transform=calibrate, key_memory=KeyMemory.TABLE)
 
 
 def daily_partitions_feed(source: str, target: str) -> Feed:

@@ -30,7 +30,7 @@ def as_of(
 
     ``version_order`` starts with the time at which a version takes effect; further columns break
     ties, the greatest winning. The struct is null before a key's first version, and where the
-    row's key or time is null.
+    row's key or time is null. ``rows`` is read several times, so it should be cheap to read.
     """
     key_columns = identifiers(keys)
     details = [other for other in versions.columns if other not in (*keys, *version_order)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.functions.conversion import convert_sql
-from quayside.functions.delimited import field_sql, fields_sql, records_sql
+from quayside.functions.delimited import field_sql, fields_sql, position_sql, records_sql
 from quayside.functions.quoting import identifier, identifiers, type_sql
 from quayside.serving.audit import lossless_types
 from quayside.serving.types import Overflow, cast_sql, serving_schema, spark_type
@@ -99,9 +99,9 @@ class ServingView:
         field, sql_type = self.stored_schema[name], self.schema[name]
         if self.data_format != "csv":
             return cast_sql(identifier(name), field.dataType, sql_type, self._overflow)
-        served = spark_type(sql_type)
-        value = convert_sql(field_sql("__header", "__fields", source_name(field)), served)
-        return cast_sql(value, served, sql_type, self._overflow)
+        served, usual = spark_type(sql_type), self.stored_schema.names.index(name)
+        text = field_sql("__fields", position_sql("__header", source_name(field), usual))
+        return cast_sql(convert_sql(text, served), served, sql_type, self._overflow)
 
     def _source_sql(self) -> str:
         if self.data_format != "csv":

@@ -47,20 +47,30 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def parsing_splits(spark: SparkSession) -> Iterator[None]:
+    """Have Spark divide files in a way that suits parsing, and that stays as executors come and go."""
+    settings = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        # Parsing makes a byte costly, so opening a file is worth fewer of them than Spark assumes.
+        "spark.sql.files.openCostInBytes": str(256 << 10),
+    }
+    with _unless_set(spark, settings):
+        yield
+
+
 @contextmanager
 def short_stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Settings that make a stream cheap to start. A stream started within keeps a copy of them."""
     # Otherwise a cached batch, however small, is written as one file per shuffle partition.
     settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    # Parsing makes a byte costly, so opening a file is worth far fewer of them than Spark assumes.
-    settings["spark.sql.files.openCostInBytes"] = str(256 << 10)
     # An isolated stream has a class loader of its own, so each run would compile its plans anew.
     if spark.sql("LIST JARS").isEmpty():
         settings["spark.sql.artifact.isolation.enabled"] = "false"
     # On a mounted disk the default writer starts several processes for each file of progress.
     if qualified(spark, checkpoint).startswith("file:"):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINT_WRITER
-    with batched_listing(spark), _unless_set(spark, settings):
+    with batched_listing(spark), parsing_splits(spark), _unless_set(spark, settings):
         yield
 
 

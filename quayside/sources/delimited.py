@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.conversion import convert_sql
 from quayside.functions.delimited import field_sql, fields_sql, position_sql, records_sql
-from quayside.functions.quoting import identifier, identifiers
+from quayside.functions.quoting import identifier
 from quayside.sources.schema import RESCUE_COLUMN, as_schema, source_name
 
 HEADER = "__header"
@@ -60,7 +60,7 @@ def bind(records: DataFrame, schema: StructType | str, misfits: str | None = Non
     Spark does: ``_c5`` for the sixth.
     """
     schema = as_schema(schema)
-    texts = [f"{field_sql(HEADER, FIELDS, source_name(f))} AS {identifier(f.name)}" for f in schema]
+    texts = [f"{field_sql(FIELDS, at)} AS {name}" for name, at in _positions(schema).items()]
     values = {f.name: F.expr(convert_sql(identifier(f.name), f.dataType)) for f in schema}
     rows = records.selectExpr("*", *texts).withColumns(values)
     if misfits:
@@ -97,13 +97,19 @@ def _below_header() -> Column:
     return F.slice(RECORDS, 2, F.size(RECORDS))
 
 
+def _positions(schema: StructType) -> dict[str, str]:
+    """SQL for each column's name, and for its position in a record."""
+    return {
+        identifier(field.name): position_sql(HEADER, source_name(field), usual)
+        for usual, field in enumerate(schema)
+    }
+
+
 def _misfits(schema: StructType) -> Column:
-    names = identifiers(schema.names)
-    n_bound = " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    bound = ", ".join(
-        f"if({name} IS NULL, -1, {position_sql(HEADER, source_name(field))})"
-        for name, field in zip(names, schema)
-    )
+    positions = _positions(schema)
+    is_bound = ", ".join(f"{name} IS NOT NULL" for name in positions)
+    n_bound = f"size(array_remove(array({is_bound}), false))"
+    bound = ", ".join(f"if({name} IS NULL, -1, {at})" for name, at in positions.items())
     unbound = f"array_except(sequence(0, size({FIELDS}) - 1), array({bound}))"
     named = f"named_struct('name', coalesce(get({HEADER}, i), '_c' || i), 'text', {FIELDS}[i])"
     return F.expr(

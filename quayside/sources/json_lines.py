@@ -75,5 +75,8 @@ def _rescue(rows: DataFrame, schema: StructType) -> DataFrame:
     )
     is_misfit = f"CASE __name {bound} ELSE true END AND NOT is_variant_null(__value)"
     misfits = F.expr(f"map_filter({MEMBERS}, (__name, __value) -> {is_misfit})")
+    is_bound = ", ".join(f"{identifier(field.name)} IS NOT NULL" for field in schema)
+    all_fit = F.expr(f"size({MEMBERS}) = size(array_remove(array({is_bound}), false))")
+    misfits = F.when(all_fit, F.expr("CAST(map() AS map<string,variant>)")).otherwise(misfits)
     as_json = F.when(F.size(MEMBERS) > 0, F.to_json(MEMBERS))
     return rows.withColumn(MEMBERS, misfits).withColumn(RESCUE_COLUMN, as_json)

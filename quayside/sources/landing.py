@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
+from quayside.session import parsing_splits
 from quayside.settings import WHOLE_FILE_BYTES
 from quayside.sources.delimited import bind, bind_and_rescue, split_records
 from quayside.sources.inference import CANDIDATE_TYPES, infer_delimited_schema, infer_flat_json
@@ -85,7 +86,9 @@ class DelimitedFiles(LandingFormat):
         return self._bind(split_records(files, self.delimiter, "value"), schema)
 
     def batch_schema(self, landed: DataFrame) -> StructType:
-        return infer_delimited_schema(self._records(landed, keep_empty=True), self.candidate_types)
+        with parsing_splits(landed.sparkSession):
+            records = self._records(landed, keep_empty=True)
+            return infer_delimited_schema(records, self.candidate_types)
 
     def _records(self, landed: DataFrame, keep_empty: bool = False) -> DataFrame:
         small = landed.where("value IS NOT NULL").select(PATH, "value")

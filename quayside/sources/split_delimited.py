@@ -2,8 +2,9 @@
 
 Spark divides a file into blocks at line ends, and a task cannot tell whether its first line
 continues a quoted field. But what a line does to that state is known from the line alone: it may
-*reset* the state to "closed", and it may then *flip* it. The same holds for a run of lines. So a
-first pass sums each block up in those two facts, and a file's blocks then learn how they start.
+*reset* the state to "closed", and it may then *flip* it. The same holds for a piece of many lines.
+So a first pass notes the lines that do either, and from these notes alone follows which lines
+belong together. Only those lines are shuffled.
 
 The records are the same as those of a file that is read in one piece.
 """
@@ -14,43 +15,51 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import ends_in_quotes_sql, fields_sql
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, screen
 from quayside.sources.delimited import FIELDS, HEADER
 from quayside.storage import materialize
 
 PATH = "__path"
-_BLOCK = [PATH, "block"]
+
+# The most lines in a piece, and so in any group or list of notes.
+_PIECE_LINES = 1 << 16
 _IS_RECORD = r"value NOT IN ('', '\r')"
+_BLOCKS_MOVED = "a file's blocks changed between two passes; set spark.sql.files.minPartitionNum"
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """Lines from Spark's text source, ended by LF alone, with their file and block."""
+    """Lines from Spark's text source, ended by LF alone, with their file and block.
+
+    ``line`` numbers differ throughout, and are consecutive within a block.
+    """
     return text.selectExpr(
-        "value", f"_metadata.file_path AS {PATH}", "_metadata.file_block_start AS block"
+        f"_metadata.file_path AS {PATH}",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value",
     )
 
 
 def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = False) -> DataFrame:
     """One row per record, with its file's ``PATH`` and ``HEADER`` and its own ``FIELDS``.
 
-    Only blocks in which a quoted field spans lines are shuffled, and no group is larger than a
-    block or a record. With ``keep_empty`` each header also gives a row, whose fields are null.
+    With ``keep_empty`` each header also gives a row, whose fields are null.
+
+    Both passes must see the same blocks, or the job fails. Spark sizes blocks by the number of
+    cores that it has at the time, unless ``spark.sql.files.minPartitionNum`` is set.
     """
-    lines = _describe_lines(lines, delimiter)
-    header = F.col("header").withField("names", _fields("header.value", delimiter))
-    blocks = _describe_blocks(lines).withColumn("header", header.dropFields("value"))
-    blocks = materialize(blocks, "blocks")
-    any_spans, any_header_spans = blocks.selectExpr("any(has_spans)", "any(header.flips)").first()
-
-    lines = lines.join(blocks, _BLOCK)
-    records = lines.where("NOT has_spans").select(PATH, "header", "position", "value")
-    rejoined = _rejoin(lines.where("has_spans"))
-    if any_spans:
-        records = records.unionByName(rejoined)
-    if any_header_spans:
-        records = _with_whole_headers(records, rejoined, delimiter)
-
-    is_header = F.col("position") == F.col("header.position")
+    pieces = materialize(_describe_pieces(lines, delimiter), "pieces")
+    blocks = materialize(_describe_blocks(pieces), "blocks")
+    records = _with_headers(lines, blocks)
+    if not pieces.where("has_flips").isEmpty():
+        parts = materialize(_parts_of_records(pieces), "parts")
+        concerned, others = screen(records, parts, ["line"])
+        rejoined = _rejoin(concerned, parts)
+        records = others.drop("block").unionByName(rejoined)
+        if not blocks.where("header.flips").isEmpty():
+            records = _with_whole_headers(records, rejoined, delimiter)
+
+    is_header = F.expr("line <=> header.line")
     return records.where(F.expr(_IS_RECORD) & (~is_header | keep_empty)).select(
         PATH,
         F.col("header.names").alias(HEADER),
@@ -58,78 +67,121 @@ def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = F
     )
 
 
-def _describe_lines(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Add each line's ``position`` in its file, and whether it ``resets`` and ``flips``."""
+def _describe_pieces(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Per piece: whether it ``resets`` and ``flips``, its ``notes``, and its first record, ``head``."""
     has_quote = F.col("value").contains('"')
     open_if_closed, open_if_open = (
-        F.expr(ends_in_quotes_sql(text, delimiter)) for text in ("value", """concat('"', value)""")
+        F.expr(ends_in_quotes_sql(text, delimiter)) for text in ("value", """'"' || value""")
+    )
+    lasting_flips = "filter(notes, note -> note.flips AND note.line >= coalesce(last_reset, 0))"
+    head = F.struct(
+        "block",
+        F.col("head_line").alias("line"),
+        F.expr(ends_in_quotes_sql("head_text", delimiter)).alias("flips"),
+        _fields("head_text", delimiter).alias("names"),
+    )
+    return (
+        lines.withColumns({"has_quote": has_quote, "flips": has_quote & open_if_closed})
+        .withColumn("resets", F.col("has_quote") & (F.col("flips") == open_if_open))
+        .groupBy(PATH, "block", F.expr(f"line div {_PIECE_LINES}"))
+        .agg(
+            F.expr("min(line) AS first_line"),
+            F.expr("max(line) AS last_line"),
+            F.expr("max(line) FILTER (WHERE has_quote) AS last_quote"),
+            F.expr("max(line) FILTER (WHERE resets) AS last_reset"),
+            F.expr("any(flips) AS has_flips"),
+            F.expr("collect_list((line, flips, resets)) FILTER (WHERE flips OR resets) AS notes"),
+            F.expr(f"min(line) FILTER (WHERE {_IS_RECORD}) AS head_line"),
+            F.expr(f"min_by(value, line) FILTER (WHERE {_IS_RECORD}) AS head_text"),
+        )
+        .select(
+            *(PATH, "block", "first_line", "last_line", "last_quote", "has_flips"),
+            F.expr("last_reset IS NOT NULL AS resets"),
+            F.expr(f"size({lasting_flips}) % 2 = 1 AS flips"),
+            # Where nothing flips, only the first reset can change the state.
+            F.expr("if(has_flips, notes, array_compact(array(array_min(notes)))) AS notes"),
+            F.when(F.col("head_line").isNotNull(), head).alias("head"),
+        )
+    )
+
+
+def _describe_blocks(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy(PATH, "block").agg(
+        F.min("first_line").alias("first_line"),
+        F.max("last_line").alias("last_line"),
+        F.min(F.min("head")).over(Window.partitionBy(PATH)).alias("header"),
     )
-    return lines.withColumns(
+
+
+def _with_headers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``header``, the first record of each line's file, as far as it stands on one line."""
+    is_in_place = F.col("line").between(F.col("first_line"), F.col("last_line"))
+    value = F.when(is_in_place, F.col("value")).otherwise(F.raise_error(_BLOCKS_MOVED))
+    located = lines.join(blocks, [PATH, "block"], "left")
+    return located.select(PATH, "block", "line", "header", value.alias("value"))
+
+
+def _parts_of_records(pieces: DataFrame) -> DataFrame:
+    """Each ``line`` of a record that has several, with its ``start``, the record's first line."""
+    piece = [PATH, "block", "first_line", "last_line", "last_quote"]
+    in_file = Window.partitionBy(PATH).orderBy("block", "first_line")
+    in_piece = Window.partitionBy("first_line").orderBy("line")
+
+    # The state in which a piece starts is noted as if a line just before it had set it.
+    entries = _with_state(pieces, in_file).selectExpr(
+        *piece, "first_line - 1 AS line", "starts_open AS flips", "true AS resets"
+    )
+    notes = _with_state(entries.union(pieces.select(*piece, F.inline("notes"))), in_piece)
+    starts_record = F.expr("flips AND NOT starts_open AND line >= first_line")
+    stretches = notes.withColumns(
         {
-            "position": F.struct("block", F.monotonically_increasing_id().alias("line")),
-            "has_quote": has_quote,
-            "flips": has_quote & open_if_closed,
+            "start": F.max(F.when(starts_record, F.struct("block", "line"))).over(in_piece),
+            "since": F.when(starts_record, F.col("line")).otherwise(F.col("line") + 1),
+            "until": F.coalesce(F.lead("line").over(in_piece), "last_line"),
         }
-    ).withColumn("resets", has_quote & (F.col("flips") == open_if_open))
-
+    )
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: how it starts, whether a record may span lines in it, and facts of its file."""
-    file = Window.partitionBy(PATH)
-    lasting_flips = "filter(flipping_lines, line -> last_reset IS NULL OR line >= last_reset)"
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.expr("collect_list(position.line) FILTER (WHERE flips) AS flipping_lines"),
-            F.expr("max(position.line) FILTER (WHERE resets) AS last_reset"),
-            F.expr("max(position) FILTER (WHERE has_quote) AS last_quote"),
-            F.expr(f"min(struct(position, value, flips)) FILTER (WHERE {_IS_RECORD}) AS header"),
-        )
-        .withColumn("resets", F.col("last_reset").isNotNull())
-        .withColumn("flips", F.expr(f"size({lasting_flips}) % 2 = 1"))
+    last_quote = F.expr("if(last_quote IS NULL, NULL, (block, last_quote AS line))")
+    handovers = stretches.groupBy(*piece).agg(
+        F.max(F.max("start")).over(_before(in_file)).alias("earlier_start"),
+        F.max(last_quote).over(Window.partitionBy(PATH)).alias("final_quote"),
     )
-    return _with_state(blocks, file.orderBy("block"), F.lit(False)).select(
-        *_BLOCK,
-        F.min("header").over(file).alias("header"),
-        F.max("last_quote").over(file).alias("last_quote"),
-        F.col("starts_open").alias("block_starts_open"),
-        (F.col("starts_open") | (F.size("flipping_lines") > 0)).alias("has_spans"),
+    return (
+        stretches.where("if(resets, flips, starts_open != flips) AND since <= until")
+        .join(handovers.select("first_line", "earlier_start", "final_quote"), "first_line")
+        .withColumn("line", F.explode(F.sequence("since", "until")))
+        # A quote that nothing closes is an ordinary character.
+        .where("(block, line) <= final_quote")
+        .select("line", F.coalesce("start.line", "earlier_start.line").alias("start"))
     )
 
 
-def _with_state(pieces: DataFrame, in_order: WindowSpec, initially_open: Column) -> DataFrame:
-    """Add ``starts_open`` to lines or blocks: whether flips since the last reset are odd."""
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    n_flips = F.count_if("flips").over(earlier) + initially_open.cast("int")
-    n_forgotten = F.zeroifnull(F.max(F.when(F.col("resets"), F.col("n_flips"))).over(earlier))
-    starts_open = (F.col("n_flips") - n_forgotten) % 2 == 1
-    return pieces.withColumn("n_flips", n_flips).withColumn("starts_open", starts_open)
+def _with_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``starts_open`` to lines or pieces: whether the flips since the last reset are odd."""
+    n_flips = F.count_if("flips").over(_before(in_order))
+    n_forgotten = F.max(F.when(F.col("resets"), F.col("n_flips"))).over(_before(in_order))
+    starts_open = (F.col("n_flips") - F.zeroifnull(n_forgotten)) % 2 == 1
+    return steps.withColumn("n_flips", n_flips).withColumn("starts_open", starts_open)
+
 
+def _before(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put each line that starts inside quotes together with the line that started its record."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    # A quote that nothing closes is an ordinary character.
-    continues = F.col("starts_open") & (F.col("position") <= F.col("last_quote"))
-    lines = _with_state(lines, in_block, F.col("block_starts_open"))
-    lines = lines.withColumn("start", F.max(F.when(~continues, F.col("position"))).over(in_block))
 
-    in_file = Window.partitionBy(PATH).orderBy("block")
-    last_start = F.max(F.max("start")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    handovers = lines.groupBy(*_BLOCK).agg(last_start.alias("inherited_start"))
-    in_order = F.sort_array(F.collect_list("line"))["value"]
+def _rejoin(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("part"))["value"]
     return (
-        lines.join(handovers, _BLOCK)
-        .withColumn("line", F.struct("position", "value"))
-        .groupBy(PATH, "header", F.coalesce("start", "inherited_start").alias("position"))
+        lines.join(parts, "line", "left")
+        .withColumn("part", F.struct("block", "line", "value"))
+        .withColumn("line", F.coalesce("start", "line"))
+        .groupBy("line", PATH, "header")
         .agg(F.array_join(in_order, "\n").alias("value"))
     )
 
 
 def _with_whole_headers(records: DataFrame, rejoined: DataFrame, delimiter: str) -> DataFrame:
-    """Complete the headers that span lines, of which the blocks know only the first."""
-    headers = rejoined.where("position = header.position")
-    headers = materialize(headers.select(PATH, _fields("value", delimiter).alias("whole")), "headers")
+    names = _fields("value", delimiter).alias("whole")
+    headers = materialize(rejoined.where("line = header.line").select(PATH, names), "headers")
     header = F.col("header").withField("names", F.coalesce("whole", "header.names"))
     return lookup(records, headers, [PATH]).withColumn("header", header)
 

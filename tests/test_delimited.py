@@ -8,10 +8,12 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, TimestampNTZType
 
 from quayside.functions.conversion import convert_sql
+from quayside.sources import split_delimited
 from quayside.sources.delimited import (
     FIELDS,
     HEADER,
@@ -23,7 +25,7 @@ from quayside.sources.delimited import (
 from quayside.sources.inference import infer_delimited_schema
 from quayside.sources.schema import source_name
 from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_rows, plan_of, rows_of, rows_shuffled
 
 
 def _files(spark, *texts):
@@ -50,8 +52,17 @@ def test_whole_files_give_back_what_python_wrote(spark, delimiter):
     assert_rows(split_records(_files(spark, *texts), delimiter), sum(records, []))
 
 
-@pytest.mark.parametrize("block_bytes", [23, 1 << 20])
-def test_files_in_blocks_give_back_what_python_wrote(spark, landing, block_bytes):
+def _in_blocks(spark, folder, block_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    return records_from_lines(locate_lines(session.read.text(str(folder), lineSep="\n")), ",")
+
+
+@pytest.mark.parametrize(("block_bytes", "piece_lines"), [(23, 999), (1 << 20, 999), (200, 2)])
+def test_files_in_blocks_give_back_what_python_wrote(
+    spark, landing, monkeypatch, block_bytes, piece_lines
+):
+    monkeypatch.setattr(split_delimited, "_PIECE_LINES", piece_lines)
     long_field = "\n".join(["over several blocks"] * 9)
     (landing / "long").write_text(f'h\n"{long_field}"\n' + "plain\n" * 20)
     expected = [("long", ["h"], [text]) for text in [long_field] + ["plain"] * 20]
@@ -59,12 +70,39 @@ def test_files_in_blocks_give_back_what_python_wrote(spark, landing, block_bytes
         text, records = _random_file(Random(seed), ",", 12 * seed)
         (landing / str(seed)).write_bytes(text.encode())
         expected += [(str(seed), *record) for record in records]
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-    found = records_from_lines(locate_lines(session.read.text(str(landing), lineSep="\n")), ",")
+    found = _in_blocks(spark, landing, block_bytes)
     assert_rows(found.select(F.substring_index(PATH, "/", -1), HEADER, FIELDS), expected)
 
 
+def test_blocks_and_whole_files_agree_on_unusual_quoting(spark, landing):
+    texts = [
+        '\n\r\n"two\nlines",b\n1,2',
+        'a,b\n5" pipe,1\n"x\ny",2\n7" pipe,3\n',
+        'a,b\n"x\ny","z\n\nw"\n"never closed,1\n2,3\n',
+        "\N{BYTE ORDER MARK}a\n1",
+        "\n\n",
+    ]
+    for number, text in enumerate(texts):
+        (landing / str(number)).write_bytes(text.encode())
+    expected = rows_of(split_records(_files(spark, *texts)))
+    assert_rows(_in_blocks(spark, landing, 16).drop(PATH), expected)
+
+
+def test_only_the_lines_of_records_that_span_several_are_shuffled(spark, landing):
+    (landing / "a").write_text("h\n" + ('"quoted"\n' * 999 + '"two\nlines"\n') * 10)
+    records = _in_blocks(spark, landing, 20_000)
+    assert records.count() == 10_000 and rows_shuffled(records) < 50
+
+
+def test_blocks_that_change_between_the_passes_fail_the_job(spark, landing):
+    (landing / "a").write_text("h\n" + "line\n" * 100)
+    records = _in_blocks(spark, landing, 200)
+    for block_bytes in (150, 400):
+        records.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        with pytest.raises(PySparkException, match="blocks changed"):
+            records.count()
+
+
 def test_a_delimiter_may_have_several_characters(spark):
     files = _files(spark, 'a||b\nx|y||"p||q"\n||z')
     assert_rows(read_records(files, "a string, b string", "||"), [("x|y", "p||q"), (None, "z")])
@@ -144,6 +182,13 @@ def test_any_header_name_can_be_a_column(spark):
     assert_rows(bind_and_rescue(records, schema), [(*[1] * len(names), '{"_c11":"x"}')])
 
 
+def test_a_file_may_have_hundreds_of_columns(spark):
+    names = [f"c{number}" for number in range(600)]
+    text = ",".join(names) + "\n" + ",".join(map(str, range(599))) + ",x"
+    rows = bind_and_rescue(split_records(_files(spark, text)), " int, ".join(names) + " int")
+    assert_rows(rows, [(*range(599), None, '{"c599":"x"}')])
+
+
 def test_inference_takes_the_narrowest_type_that_fits_all_values(spark):
     files = _files(spark, "a,b,c,d,e,f\n1,1,1,2024-01-01,1,\n2,3000000000,1.5,,1E5,", "g")
     schema = infer_delimited_schema(split_records(files, keep_empty=True))
