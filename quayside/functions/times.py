@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 

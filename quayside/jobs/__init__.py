@@ -1,8 +1,8 @@
 """The data jobs of a network of measuring stations, built from the rest of the library.
 
 Functions named ``*_feed`` describe a load from any landing folder into any table, and are what a
-scheduler runs. Functions of ``(spark, data_dir)`` work on the network's archive, a folder of Parquet
-tables: they report on it, or replay its deliveries through a feed to rebuild that feed's table.
+scheduler runs. Functions of ``(spark, data_dir)`` work on the network's archive, a folder of
+Parquet tables: they report on it, or replay its deliveries through a feed to rebuild its table.
 
 Beside a module, its ``*_sql`` twin states the same results in DuckDB's SQL, for the tests.
 """

@@ -53,7 +53,7 @@ def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_explode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the samples while loading, so that a new alarm gives several rows and a resend none."""
+    """Flatten the samples while loading: a new alarm gives several rows and a resend none."""
     feed = alarm_samples_feed(*new_folders(spark, "alarm-samples"))
     table = replay(feed, archived(spark, data_dir, "alarm_lines"), "landed_at")
     return table.read().drop(AUDIT_COLUMN)

@@ -130,7 +130,7 @@ def find_gaps_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_chunks_until_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a backfill in chunks that each hold at most 1% of the readings or last at most an hour."""
+    """Plan a backfill in chunks that each have at most 1% of the readings or at most an hour."""
     period = Period(CLOCK_RESET, MAY, LONG_STEP)
     readings = archived(spark, data_dir, "readings")
     return halve_until_small(readings, "obs_time", period, 100, timedelta(hours=1))

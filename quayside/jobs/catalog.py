@@ -12,7 +12,7 @@ from quayside.serving.types import FALLBACK_TYPE, SERVING_TYPES
 
 
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored name of every column, flagging those that come out ``empty`` or in ``collision``."""
+    """The stored name of every column, flagging those that come out empty or collide."""
     name = ["feed_id", "folded"]
     columns = (
         archived(spark, data_dir, "feed_columns")
@@ -26,25 +26,24 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's key and merge condition, and whether name cleaning would change the key."""
-    raw_name, key_names = F.col("raw_name"), F.col("key_names")
+    columns = archived(spark, data_dir, "feed_columns")
+    is_declared, is_business = F.col("is_key"), ~F.col("raw_name").startswith(METADATA_PREFIX)
     key_source = (
-        F.when(F.size("declared") > 0, "declared")
-        .when(F.size("implied") > 0, "default")
+        F.when(F.bool_or(is_declared), "declared")
+        .when(F.bool_or(is_business), "default")
         .otherwise("none")
     )
+    sources = columns.groupBy("feed_id").agg(key_source.alias("key_source"))
+    in_key = F.when(F.col("key_source") == "declared", is_declared).otherwise(is_business)
+
+    key_names = F.col("key_names")
     matches = F.transform(key_names, lambda key: F.format_string("data.%s = newData.%s", key, key))
     return (
-        archived(spark, data_dir, "feed_columns")
-        .groupBy("feed_id")
-        .agg(
-            _in_feed_order(raw_name, F.col("is_key")).alias("declared"),
-            _in_feed_order(raw_name, ~raw_name.startswith(METADATA_PREFIX)).alias("implied"),
-        )
-        .withColumn("key_names", F.expr("if(size(declared) > 0, declared, implied)"))
+        lookup(columns, sources, ["feed_id"], "inner")
+        .groupBy("feed_id", "key_source")
+        .agg(_in_feed_order(F.when(in_key, F.col("raw_name"))).alias("key_names"))
         .select(
-            "feed_id",
-            key_source.alias("key_source"),
-            key_names,
+            "*",
             F.when(F.size(key_names) > 0, F.array_join(matches, " and ")).alias("match_condition"),
             F.exists(key_names, lambda key: cleaned(key) != key).alias("key_renamed"),
         )
@@ -58,7 +57,7 @@ def serving_view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = F.concat_ws(
         " ", cleaned(F.col("raw_name")), F.coalesce(sql_type, F.lit(FALLBACK_TYPE.upper()))
     )
-    entries = F.array_join(_in_feed_order(entry, F.lit(True)), ", ")
+    entries = F.array_join(_in_feed_order(entry), ", ")
     return (
         archived(spark, data_dir, "feed_columns")
         .groupBy("feed_id")
@@ -70,7 +69,7 @@ def serving_view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _in_feed_order(value: Column, wanted: Column) -> Column:
-    """The aggregate that lists ``value`` for a feed's wanted columns; it is one schema long."""
-    entries = F.collect_list(F.when(wanted, F.struct("ordinal", "column_id", value.alias("value"))))
-    return F.sort_array(entries)["value"]
+def _in_feed_order(value: Column) -> Column:
+    """The aggregate that lists a feed's non-null values; it gathers no more than it returns."""
+    entry = F.struct("ordinal", "column_id", value.alias("value"))
+    return F.sort_array(F.collect_list(F.when(value.isNotNull(), entry)))["value"]

@@ -41,7 +41,8 @@ GROUP BY ALL
 CAUGHT_UP_CHUNKS = """
 WITH marks AS (
     SELECT s.station,
-           coalesce(date_trunc('second', arg_max(started_at, run_id)), TIMESTAMP '2024-01-01') AS mark
+           coalesce(date_trunc('second', arg_max(started_at, run_id)), TIMESTAMP '2024-01-01')
+               AS mark
     FROM stations s LEFT JOIN load_runs l ON l.station = s.station AND confirmed
     GROUP BY s.station
 ),

@@ -104,7 +104,7 @@ def promote_rescued_column(spark: SparkSession, data_dir: str) -> DataFrame:
     land_files(archived(spark, data_dir, "meter_files"), feed.source)
     table = ingest(spark, feed).wait().table
     widen_feed(spark, feed, PROMOTIONS)
-    still_rescued = F.from_json(RESCUE_COLUMN, "map<string,string>")
+    still_rescued = F.map_keys(F.from_json(RESCUE_COLUMN, "map<string,string>"))
     return table.read().select(
         landed_file_id(F.col("_file")).alias("file_id"),
         *METER_COLUMNS,

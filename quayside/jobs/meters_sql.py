@@ -49,7 +49,8 @@ SELECT meter_id, read_on, kwh, pulses, tariff,
        run_no
 FROM ({_TYPED})
 QUALIFY row_number() OVER (
-    PARTITION BY meter_id, read_on ORDER BY run_no, kwh DESC, pulses DESC, tariff DESC, _rescued DESC
+    PARTITION BY meter_id, read_on
+    ORDER BY run_no, kwh DESC, pulses DESC, tariff DESC, _rescued DESC
 ) = 1
 """
 

@@ -14,7 +14,14 @@ from quayside.operators.columns import AUDIT_COLUMN, clean_columns
 from quayside.operators.dedup import deduplicate
 from quayside.operators.sizes import on_all_cores
 from quayside.sinks.files import write_files
-from quayside.sources.delimited import FIELDS, RECORDS, bind, read_records, split_files, split_records
+from quayside.sources.delimited import (
+    FIELDS,
+    RECORDS,
+    bind,
+    read_records,
+    split_files,
+    split_records,
+)
 from quayside.sources.landing import seen_files
 from quayside.streaming.feed import Feed, KeyMemory
 from quayside.streaming.handlers import ReplaceOlder
@@ -82,7 +89,7 @@ def ingest_with_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of order records in which an overwritten file's rows give way to the new ones."""
+    """Keep a table of order records in which an overwritten file's rows give way to new ones."""
     feed = order_versions_feed(*new_folders(spark, "order-versions"))
     table = replay(feed, archived(spark, data_dir, "order_files"), "landed_at")
     return table.read().where("is_record").select("file_path", "file_id", *ORDER_COLUMNS)

@@ -49,7 +49,8 @@ def publish_view_schema_override(spark: SparkSession, data_dir: str) -> DataFram
 def publish_view_over_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the folder of order files once, and report from it before and after March lands."""
     folder, reports = work_folder(spark, "order-files"), Table(spark, work_folder(spark, "reports"))
-    for stage, delivery in deliveries(archived(spark, data_dir, "order_files"), "landed_at", [MARCH]):
+    files = archived(spark, data_dir, "order_files")
+    for stage, delivery in deliveries(files, "landed_at", [MARCH]):
         land_files(delivery, folder)
         if stage == 1:
             view = ServingView(spark, folder, "csv", stored_schema=ORDER_SCHEMA)

@@ -57,7 +57,8 @@ LOSSLESS_TYPES = " UNION ALL ".join(
                 ELSE 'VARCHAR(MAX)' END AS sql_type
     FROM pragma_table_info('{table}')
     JOIN (
-        UNPIVOT (SELECT ifnull(max(length(to_json(COLUMNS('.*')) ->> '$')), 0) AS "\\0" FROM {table})
+        UNPIVOT (SELECT ifnull(max(length(to_json(COLUMNS('.*')) ->> '$')), 0) AS "\\0"
+                 FROM {table})
         ON COLUMNS(*) INTO NAME name VALUE longest
     ) USING (name)
     """

@@ -31,6 +31,7 @@ from quayside.streaming.handlers import FileLedger, Quarantine, Upsert, append_o
 
 SILENT_AFTER = timedelta(hours=72)
 
+_RECEIPT = ["_seq", "run_no"]
 # How the columns of two partial summaries of one group are put together.
 _DAILY_TOTALS = {
     "n_readings": F.sum,
@@ -105,7 +106,7 @@ def validating_feed(
     def check(rows: DataFrame) -> DataFrame:
         return lookup(rows, register, ["station"]).withColumn("reason", reason).drop("registered")
 
-    handler = Quarantine(check, KEY, ARRIVAL, ["_seq"], rejected, repeats)
+    handler = Quarantine(check, KEY, ARRIVAL, _RECEIPT, rejected, repeats)
     return replace(readings_feed(source, target), key_memory=KeyMemory.NONE, handler=handler)
 
 
@@ -175,12 +176,13 @@ def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     repeats = Table(spark, work_folder(spark, "repeats"))
     stations = archived(spark, data_dir, "stations")
     feed = validating_feed(*new_folders(spark, "validated"), stations, rejected, repeats)
-    stored = replay_readings(spark, data_dir, feed).withColumn("reason", F.lit("stored"))
+    stored = replay_readings(spark, data_dir, feed).select(*_RECEIPT)
+    stored = stored.withColumn("reason", F.lit("stored"))
     repeated, invalid = (table.read_or_empty(stored.schema) for table in (repeats, rejected))
     return (
         stored.unionByName(repeated.withColumn("reason", F.lit("duplicate")))
-        .unionByName(invalid)
-        .select("_seq", "run_no", F.col("reason").alias("outcome"))
+        .unionByName(invalid.select(*stored.columns))
+        .withColumnRenamed("reason", "outcome")
     )
 
 

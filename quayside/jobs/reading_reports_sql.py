@@ -42,7 +42,8 @@ GROUP BY sensor_id, station
 MINIMAL_KEYS = f"""
 WITH counts AS (
     SELECT 63 - left_out AS members, count(*) AS n_distinct
-    FROM (SELECT grouping({KEY}, {VALUES}) AS left_out FROM readings GROUP BY CUBE ({KEY}, {VALUES}))
+    FROM (SELECT grouping({KEY}, {VALUES}) AS left_out
+          FROM readings GROUP BY CUBE ({KEY}, {VALUES}))
     GROUP BY left_out
 ),
 sets AS (

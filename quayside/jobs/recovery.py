@@ -65,8 +65,8 @@ def ingest_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFram
     for run_no, delivery in deliveries(readings, "_landed_at", [MARCH]):
         land_rows(delivery, feed.source)
         ingest(spark, _without_progress(spark, feed), labels={"run_no": run_no}).wait()
-    stored = feed.table(spark).read()
-    return stored.groupBy(*KEY).agg(F.min("run_no").alias("first_run"), F.count("*").alias("n_stored"))
+    copies = feed.table(spark).read().groupBy(*KEY)
+    return copies.agg(F.min("run_no").alias("first_run"), F.count("*").alias("n_stored"))
 
 
 def reload_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ SELECT coalesce(n.sensor_id, o.sensor_id) AS sensor_id, calendar.exported_on,
        o.gain AS old_gain, n.gain AS new_gain
 FROM states o
 FULL JOIN states n ON n.sensor_id = o.sensor_id AND n.nr = o.nr + 1
-JOIN (SELECT DISTINCT nr, exported_on FROM states) calendar ON calendar.nr = coalesce(n.nr, o.nr + 1)
+JOIN (SELECT DISTINCT nr, exported_on FROM states) calendar
+  ON calendar.nr = coalesce(n.nr, o.nr + 1)
 WHERE o.state IS DISTINCT FROM n.state
 """
 

@@ -45,62 +45,63 @@ def suggest_renames(
     least ``min_similarity``. Names without any value cannot be judged and are left out.
     """
     names = list(pinned)
-    beside = F.array(*(F.array_contains(HEADER, name) for name in names))
-    traits = _traits(F.col("text"))
-    counts = materialize(
-        header_values(records.withColumn("beside", beside))
-        .where("text IS NOT NULL")
-        .select("column_name", "beside", F.posexplode(F.array(*traits)).alias("trait", "value"))
-        .groupBy("column_name", "beside", "trait", "value")
-        .count(),
-        "traits",
-    )
+    counts = materialize(_count_traits(records, names), "traits")
     name, count = F.col("column_name"), F.col("count")
-    # The pinned columns are side by side in one array, so a trait joins one row, never several.
-    per_pinned = F.array(*(F.sum(F.when(name == one, count).otherwise(0)) for one in names))
-    per_neighbour = [F.sum(F.when(F.col("beside")[i], count).otherwise(0)) for i in range(len(names))]
-    known = counts.groupBy("trait", "value").agg(per_pinned.alias("known"))
+    # The pinned columns are side by side in arrays, so a trait joins one row, never several.
+    in_pinned = _sums([name == one for one in names])
+    beside_pinned = _sums([F.col("beside")[index] for index in range(len(names))])
+    known = counts.groupBy("trait", "value").agg(in_pinned.alias("known"))
     new = (
         counts.where(~name.isin(names))
         .groupBy("column_name", "trait", "value")
-        .agg(F.sum(count).cast("double").alias("count"), F.array(*per_neighbour).alias("beside"))
+        .agg(F.sum(count).alias("count"), beside_pinned.alias("beside"))
     )
-    totals = counts.agg(per_pinned).scalar()
-
-    options = []
-    for i, old_name in enumerate(names):
-        known_share = F.coalesce(F.try_divide(F.col("known")[i], F.col("totals")[i]), F.lit(0.0))
-        similarity = F.round(F.sum(F.sqrt(count * known_share)) / F.sqrt(F.sum(count)), 6)
-        together = F.sum(F.col("beside")[i]) / F.sum(count)
-        options.append(
-            F.struct(
-                (similarity * (1 - together)).alias("score"),
-                similarity.alias("similarity"),
-                F.lit(old_name).alias("pinned_name"),
-                together.alias("together"),
-            )
-        )
+    matches = [_match(index, old_name) for index, old_name in enumerate(names)]
     return (
         lookup(new, known, ["trait", "value"])
-        .withColumn("totals", totals)
+        .withColumn("totals", counts.agg(in_pinned).scalar())
         .groupBy(name.alias("new_name"))
         .agg(
-            (F.sum(count) / len(traits)).cast("bigint").alias("n_values"),
-            F.array_max(F.array(*options)).alias("best"),
+            F.sum(F.when(F.col("trait") == 0, count)).alias("n_values"),
+            F.array_max(F.array(*matches)).alias("best"),
         )
-        .withColumn("is_rename", F.col("best.score") >= min_similarity)
         .select(
-            "new_name",
-            "best.pinned_name",
-            "n_values",
-            "best.similarity",
-            "best.together",
-            "is_rename",
+            *("new_name", "best.pinned_name", "n_values", "best.similarity", "best.together"),
+            (F.col("best.score") >= min_similarity).alias("is_rename"),
         )
     )
 
 
-def _traits(text: Column) -> list[Column]:
-    """A value's pattern of letters, digits and signs; its length; and how its digits start."""
-    pattern = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]", "9")
-    return [pattern, F.length(text).cast("string"), F.regexp_extract(text, "[0-9]", 0)]
+def _count_traits(records: DataFrame, pinned: Sequence[str]) -> DataFrame:
+    """Values counted by column, by the pinned names ``beside`` it, and by each of their traits.
+
+    The traits are a value's pattern of letters, digits and signs, its length, and its first digit.
+    """
+    pattern = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), "[0-9]", "9")
+    traits = [pattern, F.length("text").cast("string"), F.regexp_extract("text", "[0-9]", 0)]
+    beside = F.array(*(F.array_contains(HEADER, name) for name in pinned))
+    return (
+        header_values(records.withColumn("beside", beside))
+        .where("text IS NOT NULL")
+        .select("column_name", "beside", F.posexplode(F.array(*traits)).alias("trait", "value"))
+        .groupBy("column_name", "beside", "trait", "value")
+        .count()
+    )
+
+
+def _sums(conditions: Sequence[Column]) -> Column:
+    return F.array(*(F.sum(F.when(holds, F.col("count")).otherwise(0)) for holds in conditions))
+
+
+def _match(index: int, pinned_name: str) -> Column:
+    """The aggregate that scores a new column as the successor of one pinned column."""
+    count = F.col("count")
+    known_share = F.zeroifnull(F.try_divide(F.col("known")[index], F.col("totals")[index]))
+    similarity = F.round(F.sum(F.sqrt(count * known_share)) / F.sqrt(F.sum(count)), 6)
+    together = F.sum(F.col("beside")[index]) / F.sum(count)
+    return F.struct(
+        (similarity * (1 - together)).alias("score"),
+        similarity.alias("similarity"),
+        F.lit(pinned_name).alias("pinned_name"),
+        together.alias("together"),
+    )

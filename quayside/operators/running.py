@@ -38,7 +38,8 @@ def running(
     last_row = Window.currentRow if include_current else -1
 
     def scan(part: DataFrame, groups: list[str], by: Sequence[Column | str], end: int) -> DataFrame:
-        so_far = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, end)
+        in_order = Window.partitionBy(*groups).orderBy(*by)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, end)
         return part.withColumns({name: fold(name).over(so_far) for name in values})
 
     rows = rows.withColumns(dict(values))

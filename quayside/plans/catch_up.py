@@ -29,7 +29,7 @@ def catch_up(
 
     ``marks`` has the columns that name a job, which ``rows`` has too, and ``mark``; a job's
     greatest mark counts. Rows are stored with their ``chunk_index``, counted from the job's mark.
-    They are inserted by ``row_id``, so a run that stopped before it moved the marks can be repeated.
+    They are inserted by ``row_id``, so a run that stopped before moving the marks can be repeated.
 
     Returns the chunks of all jobs that were behind, empty ones too.
     """

@@ -58,7 +58,7 @@ def halve_until_small(
         .agg(F.sum("count").alias("n_rows"))
     )
     start, end = _edge(period, F.col("part")), _edge(period, F.col("part") + 1)
-    limit = cells.agg(times.steps_to_cover(F.sum("count"), n_parts)).scalar()
+    limit = cells.agg(times.steps_to_cover(F.zeroifnull(F.sum("count")), n_parts)).scalar()
     is_crowded = (F.col("n_rows") > limit) & (end - start > F.lit(shortest))
     roots = period.chunks(rows.sparkSession).selectExpr("chunk_index", "0 AS depth", "0L AS part")
     halves = counts.where(is_crowded).selectExpr(

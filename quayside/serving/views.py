@@ -26,7 +26,8 @@ class ServingView:
 
     Args:
         data_format: ``"csv"``, whose fields bind by each file's header, or a format that carries
-            its own schema.
+            its own schema. A view reads each CSV file in one piece and does not decompress it;
+            load large or compressed files into a table instead.
         stored_schema: The columns and types in CSV files; by default they are inferred.
         delimiter: What separates the fields of CSV files.
         overflow: Whether text that is too long for its type is cut or is an error.
@@ -87,12 +88,13 @@ class ServingView:
 
     def query_sql(self) -> str:
         self.check()
-        columns = ", ".join(f"{self._value_sql(name)} AS {identifier(name)}" for name in self.schema)
-        return f"SELECT {columns} FROM {self._source_sql()}"
+        columns = [f"{self._value_sql(name)} AS {identifier(name)}" for name in self.schema]
+        return f"SELECT {', '.join(columns)} FROM {self._source_sql()}"
 
     def _open(self) -> StructType:
         if self.data_format == "csv":
-            return DelimitedFiles(self._delimiter).infer_schema(self.spark.read, self.path)
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            return DelimitedFiles(self._delimiter).infer_schema(reader, self.path)
         return open_table(self.spark, self.path, self.data_format).read().schema
 
     def _value_sql(self, name: str) -> str:
@@ -113,7 +115,7 @@ class ServingView:
                 SELECT {fields_sql("get(records, 0)", delimiter)} AS __header, records
                 FROM (
                     SELECT {records_sql("string(content)", delimiter)} AS records
-                    FROM binaryFile.{identifier(self.path)}
+                    FROM binaryFile.{identifier(self.path)} WITH (recursiveFileLookup = true)
                 )
             )
             LATERAL VIEW explode(slice(records, 2, size(records))) AS record

@@ -49,7 +49,7 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def parsing_splits(spark: SparkSession) -> Iterator[None]:
-    """Have Spark divide files in a way that suits parsing, and that stays as executors come and go."""
+    """Have Spark divide files to suit parsing, and the same way while executors come and go."""
     settings = {
         "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
         # Parsing makes a byte costly, so opening a file is worth fewer of them than Spark assumes.

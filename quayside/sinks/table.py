@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -164,4 +165,6 @@ class Table:
         if self.partition_by and gather:
             # One task per small partition, and as many as a crowded partition needs.
             rows = rows.hint("rebalance", *map(column, self.partition_by))
-        rows.write.save(folder, self.data_format, "append", self.partition_by or None)
+        # Under the usual number, a write also commits the files that a job which died left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(folder, self.data_format, "append", self.partition_by or None)

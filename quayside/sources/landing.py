@@ -155,7 +155,7 @@ def seen_files(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def _small_texts(files: DataFrame) -> DataFrame:
-    """One row per file, with its text as ``value``. Large and compressed files come first, unread."""
+    """Each file with its text as ``value``. Large and compressed ones come first, unread."""
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.get(files.sparkSession)
     is_put_off = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
     names = ["path", f"_metadata.file_path AS {PATH}"]

@@ -68,7 +68,7 @@ def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = F
 
 
 def _describe_pieces(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Per piece: whether it ``resets`` and ``flips``, its ``notes``, and its first record, ``head``."""
+    """Per piece: whether it ``resets`` and ``flips``, its ``notes``, and its first record."""
     has_quote = F.col("value").contains('"')
     open_if_closed, open_if_open = (
         F.expr(ends_in_quotes_sql(text, delimiter)) for text in ("value", """'"' || value""")

@@ -42,7 +42,8 @@ class KeyLedger:
         if not exists(spark, folder):
             return None
         schema = batch.select(*self._keys, F.lit(0).cast("bigint").alias(_BATCH)).schema
-        return spark.read.schema(schema).parquet(folder).where(F.col(_BATCH) < batch_id).drop(_BATCH)
+        recorded = spark.read.schema(schema).parquet(folder)
+        return recorded.where(F.col(_BATCH) < batch_id).drop(_BATCH)
 
     def record(self, new_rows: DataFrame, batch_id: int) -> None:
         folder = subpath(self._folder, stream_id(new_rows), f"{_BATCH}={batch_id}")

@@ -34,7 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def large_spark(spark) -> SparkSession:
-    """A session in which a handful of rows already takes the plans meant for huge, skewed tables."""
+    """A session in which a few rows already take the plans meant for huge, skewed tables."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS.key, "5")
     session.conf.set(SMALL_TABLE_BYTES.key, "0")

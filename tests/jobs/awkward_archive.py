@@ -31,7 +31,7 @@ ARRIVALS = [
 TIMES = [*ARRIVALS, datetime(2023, 1, 1), datetime(2024, 1, 25), datetime(2024, 3, 9, 2, 45)]
 FAULTY_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 999), datetime(9000, 1, 1, 0, 0, 0, 7)]
 SENSORS = [None, 0, 1, 1, 1, 2, -3, 2**63 - 1]
-STATIONS = [None, "", "A-1", "A-1", "A-1", "a-1", " A-1 ", "B-2", "ø-3", "\tB-2"]
+STATIONS = [None, "", "A-1", "A-1", "A-1", "a-1", " A-1 ", "B-2", "ø-3", "\tB-2", '\x00"']
 MEASURED = [None, 0.0, -0.0, 1.5, 2.25, -9999.0, float("nan"), float("inf"), float("-inf"), 1e-7]
 REMARKS = [None, None, "", " ", 'say "hi", \\', "two\r\nlines\n", "cr\ronly", "NULL", "水位😀"]
 GAINS = [None, Decimal("1.0000"), Decimal("1.0000"), Decimal("0.0001"), Decimal("-9999.9999")]
@@ -39,7 +39,9 @@ GAINS = [None, Decimal("1.0000"), Decimal("1.0000"), Decimal("0.0001"), Decimal(
 WHOLE_TEXTS = ["1", "2", "007", "7", "-3", "0", "", "n/a", "2147483648", "9223372036854775808"]
 NUMBER_TEXTS = ["3.50", "3.5", "4", "-0.25", "3,5", "1,2,3", "", "NaN", "1d"]
 DAY_TEXTS = ["2024-02-29", "2024-03-01", "2024-02-31", "31.02.24", "2024", ""]
-FREE_TEXTS = ["", " x ", "NULL", "a,b;c", '"', 'say "hi"', "l1\r\n\r\nl2\n", "\\", "#1", "007", "{ø}"]
+TIME_TEXTS = ["2024-03-10T02:30:00.000001", "2024-02-31T00:00:00.000000", "soon"]
+FREE_TEXTS = ["", " x ", "NULL", "a,b;c", '"', 'say "hi"', "l1\r\n\r\nl2\n", "\\", "#1"]
+FREE_TEXTS += ["007", "{ø}"]
 FIELD_TEXTS = {
     **dict.fromkeys(["Order Id", "Qty #", "meter_id", "pulses"], WHOLE_TEXTS),
     **dict.fromkeys(["Price/Unit %", "kwh", "energy_kwh"], NUMBER_TEXTS),
@@ -50,7 +52,7 @@ METER_NAMES = ["meter_id", "read_on", "kwh", "pulses", "tariff", "Tariff", "ener
 
 ALARM_VALUES = {
     "station": ["A-1", "", "å\n\"", None],
-    "raised at": ["2024-03-10T02:30:00.000001", "2024-02-31T00:00:00.000000", "soon", 20240101, None],
+    "raised at": [*TIME_TEXTS, 20240101, None],
     "severity": [1, -2, 2**31, "high", True, [1], None],
     "device": [{"model": "M", "firmware": "1.02"}, {"model": None, "x": 1}, {}, "gone", [], None],
     "samples": [[1, 2.5, None, 1], [], [None], "none", {"a": 1}, 3, None],
@@ -63,7 +65,8 @@ ALARM_VALUES = {
     "flag": [False],
     "😀": [[]],
 }
-BROKEN_LINES = ["", "  ", "[]", "7", "null", '{"alarm-id": 1', '{"alarm-id": 1} x', "{}{}", "{}]", "{},1"]
+BROKEN_LINES = ["", "  ", "[]", "7", "null", '{"alarm-id": 1']
+BROKEN_LINES += ['{"alarm-id": 1} x', "{}{}", "{}]", "{},1"]
 COLUMN_NAMES = ["a", "A", "a.", "_a", " _a", "-a", "%", "", "a - b", " É ", "é", "a\tb\n"]
 
 
@@ -72,7 +75,8 @@ def write_awkward_archive(folder: Path, template: Path) -> None:
     random = Random(7)
     pick = random.choice
     changes = [
-        (i, pick(SENSORS[1:]), pick("IUUDd"), pick(TIMES), pick(STATIONS), pick(GAINS), pick(ARRIVALS))
+        (i, pick(SENSORS[1:]), pick("IUUDd"), pick(TIMES), pick(STATIONS))
+        + (pick(GAINS), pick(ARRIVALS))
         for i in range(90)
     ]
     exports = [date(2024, 1, 1), date(2024, 1, 31), date(2024, 3, 1), date(2024, 3, 15)]
@@ -85,8 +89,8 @@ def write_awkward_archive(folder: Path, template: Path) -> None:
         ],
         "alarm_lines": [(i, "f", pick(ARRIVALS), _alarm_line(random)) for i in range(200)],
         "sensor_snapshots": [
-            (pick([*SENSORS, *range(9)]), pick(STATIONS[:4]), pick(["m", None]), "", pick(GAINS[:3]))
-            + (pick([True, True, False, None]), pick(exports))
+            (pick([*SENSORS, *range(9)]), pick(STATIONS[:4]), pick(["m", None]), "")
+            + (pick(GAINS[:3]), pick([True, True, False, None]), pick(exports))
             for _ in range(60)
         ],
         "sensor_changes": changes + random.choices(changes, k=30),

@@ -32,7 +32,10 @@ class Archive:
 def archives(spark, large_spark, data_root, tmp_path_factory) -> dict[str, Archive]:
     ordinary, awkward = data_root / "sf0.001", tmp_path_factory.mktemp("awkward")
     write_awkward_archive(awkward, template=ordinary)
-    return {"ordinary": Archive(spark, str(ordinary)), "awkward": Archive(large_spark, str(awkward))}
+    return {
+        "ordinary": Archive(spark, str(ordinary)),
+        "awkward": Archive(large_spark, str(awkward)),
+    }
 
 
 @pytest.fixture(params=["ordinary", "awkward"])

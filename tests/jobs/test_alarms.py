@@ -46,6 +46,11 @@ def _typed(fields):
     return {name: convert(fields.get(name)) for name, convert in CONVERTERS.items()}
 
 
+def _kind(value):
+    names = {bool: "boolean", dict: "struct", list: "array", str: "string"}
+    return names.get(type(value), "double" if _whole(63)(value) is None else "bigint")
+
+
 def _readable(archive):
     lines = sorted(archive.rows("alarm_lines"), key=lambda row: (row["landed_at"], row["line_id"]))
     return [(line, fields) for line in lines if (fields := _parse(line)) is not None]
@@ -86,7 +91,8 @@ def test_every_value_is_typed_or_rescued(archive, result):
     for line in archive.rows("alarm_lines"):
         row, fields = found[line["line_id"]], _parse(line)
         typed = _typed(fields or {})
-        rescued = {k: v for k, v in (fields or {}).items() if v is not None and typed.get(k) is None}
+        sent = {name: value for name, value in (fields or {}).items() if value is not None}
+        rescued = {name: value for name, value in sent.items() if typed.get(name) is None}
         assert {**row, "_rescued": row["_rescued"] and json.loads(row["_rescued"])} == {
             "line_id": line["line_id"],
             "status": "unreadable" if fields is None else "rescued" if rescued else "clean",
@@ -101,7 +107,6 @@ def test_every_value_is_typed_or_rescued(archive, result):
 
 @pytest.mark.parametrize("job", [alarms.infer_json_schema])
 def test_a_field_gets_the_type_that_all_its_values_have(archive, result):
-    names = {bool: "boolean", dict: "struct", list: "array", str: "string"}
     sightings = defaultdict(list)
     for line, fields in _readable(archive):
         for name, value in fields.items():
@@ -110,7 +115,7 @@ def test_a_field_gets_the_type_that_all_its_values_have(archive, result):
     expected = []
     for name, seen in sightings.items():
         values = [value for _, value in seen if value is not None]
-        kinds = {names.get(type(v), "double" if _whole(63)(v) is None else "bigint") for v in values}
+        kinds = set(map(_kind, values))
         kinds = {"double"} if kinds == {"bigint", "double"} else kinds
         kind = kinds.pop() if len(kinds) == 1 else "string"
         expected.append((name, kind, len(seen), len(seen) - len(values), seen[0][0]))

@@ -15,7 +15,7 @@ def only_positive(rows):
 def test_ingest_then_publish(spark, landing, target, tmp_path, capsys):
     (landing / "a.csv").write_text("the id;n\n1;5\n1;5\n2;-1")
     feed = {"source": str(landing), "target": target, "delimiter": ";", "keys": ["the id"]}
-    feeds = {"good": {**feed, "transform": f"{__name__}:only_positive"}, "bad": {**feed, "keys": []}}
+    feeds = {"good": feed | {"transform": f"{__name__}:only_positive"}, "bad": feed | {"keys": []}}
     (tmp_path / "feeds.json").write_text(json.dumps(feeds))
 
     assert main(["ingest", str(tmp_path / "feeds.json")], spark) == 1
@@ -29,7 +29,7 @@ def test_ingest_then_publish(spark, landing, target, tmp_path, capsys):
 def test_copy_table(spark, database, target, monkeypatch):
     database.write(spark.range(3), "t")
     monkeypatch.setenv("DATABASE_USER", "app")
-    options = ["--split-by", "id", "--secret", "user", "DATABASE_USER", "--option", "fetchsize", "2"]
+    options = "--split-by id --secret user DATABASE_USER --option fetchsize 2".split()
     assert main(["copy-table", database.url, "t", target, *options], spark) == 0
     assert_rows(spark.read.parquet(target), [(0,), (1,), (2,)])
 
@@ -51,9 +51,9 @@ def test_fetch(spark, landing, tmp_path, capsys):
 
 def test_backfill_then_compact(spark, data_root, target, capsys):
     source = str(data_root / "sf0.001" / "readings.parquet")
-    period = ["--start", "2024-01-01", "--end", "2024-02-01", "--step-days", "10"]
+    period = "--time obs_time --start 2024-01-01 --end 2024-02-01 --step-days 10".split()
     for options in ([], ["--reload", "1"], ["--refresh"]):
-        assert main(["backfill", source, target, "--time", "obs_time", *period, *options], spark) == 0
+        assert main(["backfill", source, target, *period, *options], spark) == 0
     assert main(["compact", target], spark) == 0
     assert capsys.readouterr().out == "merged 0 small files\n"
     january = spark.read.parquet(source).where("trunc(obs_time, 'month') = '2024-01-01'")

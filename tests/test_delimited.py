@@ -36,10 +36,11 @@ def _random_file(random, delimiter, n_records):
     """A file as Python writes it, and the header and fields of each of its records."""
     pieces = ["a", "é", " ", '"', "\n", "\r\n", "\\", "#", "NULL", delimiter]
     header = [f"h{delimiter * random.randint(0, 1)}{i}" for i in range(random.randint(1, 4))]
-    records = [
-        ["".join(random.choices(pieces, k=random.randint(0, 5))) for _ in range(random.randint(0, 5))]
-        for _ in range(n_records)
-    ]
+
+    def field():
+        return "".join(random.choices(pieces, k=random.randint(0, 5)))
+
+    records = [[field() for _ in range(random.randint(0, 5))] for _ in range(n_records)]
     text, ending = io.StringIO(), random.choice(["\n", "\r\n"])
     csv.writer(text, delimiter=delimiter, lineterminator=ending).writerows([[], header, *records])
     content = text.getvalue().removesuffix(random.choice(["", ending]))

@@ -58,7 +58,8 @@ def test_the_lateness_model_learns_both_effects_and_handles_unseen_values(spark)
     rows = spark.range(40_000).selectExpr(
         "id % 4 AS source", "int(id % 5 = 0) AS trait", "0.1D + 0.1 * source + 0.4 * trait AS truth"
     )
-    model = LatenessModel.fit(rows.withColumn("u", F.rand(1)), "source", "trait", F.expr("u < truth"))
+    training = rows.withColumn("u", F.rand(1))
+    model = LatenessModel.fit(training, "source", "trait", F.expr("u < truth"))
     errors = model.predict(rows.distinct()).select(F.abs(F.col("p_late") - F.col("truth")))
     assert max(rows_of(errors))[0] < 0.03
     unseen = model.predict(spark.sql("SELECT 99L AS source, int(NULL) AS trait"))

@@ -139,7 +139,8 @@ def test_running_sums_carry_across_the_slices_of_a_hot_key(either_spark, include
     for key in {row[0] for row in rows}:
         own = [row for row in rows if row[0] == key]
         sums = list(accumulate(value for _, _, value in own))
-        expected += [(*row, total) for row, total in zip(own, sums if include_current else [None, *sums])]
+        sums = sums if include_current else [None, *sums]
+        expected += [(*row, total) for row, total in zip(own, sums)]
     table = numbers(either_spark, "k t v", rows)
     hot, total = HotKeys.find(table, ["k"]), {"total": F.col("v")}
     assert_rows(running(table, hot, ["t"], F.sum, total, include_current=include_current), expected)
@@ -162,7 +163,9 @@ def test_as_of(either_spark):
 def test_count_in_ranges(either_spark):
     random = Random(3)
     points = [(random.choice(KEYS), random.choice([None, *range(20)])) for _ in range(300)]
-    ranges = [(i, random.choice(KEYS), random.randrange(20), random.randrange(22)) for i in range(80)]
+    ranges = [
+        (i, random.choice(KEYS), random.randrange(20), random.randrange(22)) for i in range(80)
+    ]
     expected = []
     for number, key, start, end in ranges:
         inside = [t for k, t in points if k == key and None not in (k, t) and start <= t < end]

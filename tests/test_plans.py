@@ -53,7 +53,9 @@ def test_chunks_tile_their_period(length, step):
     assert timedelta(0) < chunks[-1][1] - chunks[-1][0] <= period.step
 
 
-@pytest.mark.parametrize(("end", "step"), [(START, DAY), (START - DAY, DAY), (START + DAY, 0 * DAY)])
+@pytest.mark.parametrize(
+    ("end", "step"), [(START, DAY), (START - DAY, DAY), (START + DAY, 0 * DAY)]
+)
 def test_an_empty_period_or_step_is_refused(spark, end, step):
     with pytest.raises(ValueError, match="is not a"):
         Period(START, end, step)
@@ -64,8 +66,8 @@ def test_an_empty_period_or_step_is_refused(spark, end, step):
 def test_one_range_of_a_million_chunks_is_shared_among_tasks(spark):
     end = START + timedelta(seconds=1)
     chunks = split_ranges(spark.range(1), moment(START), moment(end), MICROSECOND)
-    per_task = rows_of(chunks.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("chunk_index")))
-    _, sizes, sums = zip(*per_task)
+    per_task = chunks.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("chunk_index"))
+    _, sizes, sums = zip(*rows_of(per_task))
     assert (sum(sizes), sum(sums)) == (10**6, sum(range(10**6)))
     assert max(sizes) < 10**6 / 5
 
@@ -77,7 +79,8 @@ def test_the_mark_moves_if_and_only_if_a_run_confirms(spark, target):
         expectation = pytest.raises(ConnectionError) if fails else suppress()
         clock = datetime.fromtimestamp(seconds, timezone(timedelta(hours=2)))
         with expectation, load_window(spark, target, clock=clock) as window:
-            windows.append([(time - EPOCH).total_seconds() for time in (window.last_load, window.this_load)])
+            bounds = (window.last_load, window.this_load)
+            windows.append([(time - EPOCH).total_seconds() for time in bounds])
             if confirms:
                 window.confirm()
             if fails:
@@ -159,6 +162,12 @@ def test_halves_of_odd_lengths_still_tile_the_period_and_count_exactly(spark):
     assert all(n_rows == (end - start) // MICROSECOND <= 10 for start, end, _, n_rows in chunks)
 
 
+def test_a_period_without_rows_keeps_its_chunks(spark):
+    period = Period(START, START + 3 * DAY, 2 * DAY)
+    chunks = halve_until_small(timeline(spark, 0, DAY), "t", period, 100, MICROSECOND)
+    assert_rows(chunks, [(*bounds, 0, 0) for bounds in period])
+
+
 def test_boundaries_stay_close_once_the_sketch_is_full(spark):
     boundaries = rows_of(balanced_boundaries(timeline(spark, 10**6, MICROSECOND), "t", 4))
     shares = [(time - START) / timedelta(seconds=1) for _, time, _ in boundaries]

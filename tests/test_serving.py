@@ -98,7 +98,8 @@ def test_overlong_text_can_be_an_error(spark, stored):
 def test_a_view_over_csv_binds_later_files_by_their_own_headers(spark, landing):
     (landing / "a.csv").write_text("k;record\n1;a")
     ServingView(spark, str(landing), "csv", delimiter=";").publish("over_csv")
-    (landing / "b.csv").write_text('record;k\n"b;\nc";2\nd;n/a')
+    (landing / "day 2").mkdir()
+    (landing / "day 2" / "b.csv").write_text('record;k\n"b;\nc";2\nd;n/a')
     assert_rows(spark.table("over_csv"), [(1, "a"), (2, "b;\nc"), (None, "d")])
 
 

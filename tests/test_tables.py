@@ -51,6 +51,14 @@ def test_an_insert_adds_all_unmatched_rows_and_changes_none(either_spark, target
     assert_rows(table.read(), [(1, "a"), (1, "a"), (None, "n"), *[(2, "b")] * 9, *again])
 
 
+def test_the_output_of_a_job_that_died_is_not_committed_by_the_next(spark, target):
+    table, rows = Table(spark, target), pairs(spark, "(1, 'a')")
+    table.create(rows.schema)
+    rows.write.parquet(f"{target}/_temporary/0/task_20240101_0001_m_000000")
+    table.insert_first(rows, ["k"])
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_rows_with_other_columns_are_refused(spark, target):
     table = Table(spark, target)
     table.append(pairs(spark, "(1, 'a')"))
