@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import os
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from quayside import jobs
 from quayside.plans.backfill import Backfill
 from quayside.plans.chunks import Period
 from quayside.plans.transfers import copy_new_rows, copy_table, fetch_files, offered_files
@@ -100,8 +102,24 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"merged {UpdatableTable(spark, options.table).compact()} small files")
 
 
+def _describe_jobs() -> str:
+    """The name and summary of every job that the ``job`` command can run."""
+    entries = []
+    for _, module, _ in pkgutil.iter_modules(jobs.__path__):
+        members = vars(pkgutil.resolve_name(f"{jobs.__name__}.{module}"))
+        for name, member in members.items():
+            if inspect.isfunction(member) and not name.startswith("_") and _is_job(member):
+                entries.append(f"{module}.{name}\n    {inspect.getdoc(member).splitlines()[0]}")
+    return "\n".join(entries)
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = pkgutil.resolve_name(f"quayside.jobs.{options.name}")(spark, options.data_dir)
+    result = pkgutil.resolve_name(f"{jobs.__name__}.{options.name}")(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -164,7 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table")
     command.set_defaults(run=_compact)
 
-    command = commands.add_parser("job", help="run one of the station network's jobs")
+    command = commands.add_parser(
+        "job",
+        help="run one of the station network's jobs",
+        epilog=_describe_jobs(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     command.add_argument("name", help="module and function, such as orders.ingest_csv_orders")
     command.add_argument("data_dir", help="the folder of the archived tables")
     command.add_argument("--output", help="a new folder for the result; else its start is shown")

@@ -39,34 +39,53 @@ def alarm_samples_feed(source: str, target: str) -> Feed:
 
 
 def ingest_json_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the alarm files into a raw table; unreadable lines give no row and stop nothing."""
+    """Load the alarm files into a raw table; unreadable lines give no row and stop nothing.
+
+    Returns one line per alarm from the first run that carried it, with ``device`` and ``samples``
+    still nested. A value of the wrong kind is null and spoils no other.
+    """
     feed = alarms_feed(*new_folders(spark, "alarms"))
     table = replay(feed, archived(spark, data_dir, "alarm_lines"), "landed_at", _land_json_lines)
     return table.read().drop(RESCUE_COLUMN, AUDIT_COLUMN)
 
 
 def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the alarm files as plain text, keeping each distinct line once, readable or not."""
+    """Load the alarm files as plain text, keeping each distinct line once, readable or not.
+
+    Nothing is parsed, so this table keeps the evidence that a JSON load would skip. Returns each
+    line with the first run that carried it.
+    """
     feed = Feed(*new_folders(spark, "alarm-text"), data_format="text", schema="line_text string")
     table = replay(feed, archived(spark, data_dir, "alarm_lines"), "landed_at", _land_lines)
     return table.read().select("line_text", "run_no")
 
 
 def ingest_explode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the samples while loading: a new alarm gives several rows and a resend none."""
+    """Flatten the samples while loading: a new alarm gives several rows and a resend none.
+
+    Repeats are dropped before the flattening, so equal samples of one alarm all stay. An alarm
+    without samples gives one row with nulls for them.
+    """
     feed = alarm_samples_feed(*new_folders(spark, "alarm-samples"))
     table = replay(feed, archived(spark, data_dir, "alarm_lines"), "landed_at")
     return table.read().drop(AUDIT_COLUMN)
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level fields of all alarm lines, with their types and when each first appeared."""
+    """The top-level fields of all alarm lines, with their types and when each first appeared.
+
+    Every line counts, so a field that only a few devices send is found too.
+    """
     lines = on_all_cores(archived(spark, data_dir, "alarm_lines").select("landed_at", "line_text"))
     return profile_json_fields(lines, "line_text", F.min("landed_at").alias("first_landed_at"))
 
 
 def rescue_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line under the agreed schema, keeping new fields, misfits and unreadable lines."""
+    """Every line under the agreed schema, keeping new fields, misfits and unreadable lines.
+
+    Returns one row per line, whose ``status`` says whether it was clean, partly rescued or
+    unreadable.
+    """
     lines = on_all_cores(archived(spark, data_dir, "alarm_lines").select("line_id", "line_text"))
     typed = ["alarm_id", "raised_at", "severity"]
     return clean_columns(rescue_lines(lines, ALARM_SCHEMA)).select(

@@ -26,7 +26,11 @@ FIRST_ATTEMPT = datetime(2024, 3, 10)
 
 
 def backfill_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all readings in chunks of five days, and describe each chunk, empty ones too."""
+    """Store all readings in chunks of five days, and describe each chunk, empty ones too.
+
+    Each chunk is a partition that can be replaced on its own. Readings without a time or outside
+    the period are not loaded.
+    """
     period = Period(CLOCK_RESET, MAY, USUAL_STEP)
     backfill = Backfill(spark, work_folder(spark, "backfill"), period, "obs_time")
     backfill.resume(archived(spark, data_dir, "readings"))
@@ -63,7 +67,11 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill what had landed by 10 March, then reload only the chunks that have changed since."""
+    """Backfill what had landed by 10 March, then reload only the chunks that have changed since.
+
+    Chunks are compared by count and checksum, so those that are still right are not written again.
+    Returns each chunk's size before and after, and whether it was reloaded.
+    """
     period = Period(JANUARY, MAY, USUAL_STEP)
     backfill = Backfill(spark, work_folder(spark, "repaired"), period, "obs_time")
     readings = archived(spark, data_dir, "readings")
@@ -76,7 +84,11 @@ def repair_stale_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks of every backfill request; an invalid request gives one row with its problem."""
+    """The chunks of every backfill request; an invalid request gives one row with its problem.
+
+    Requests are typed in by hand, so a bad one must not stop the others. A request's chunks cover
+    its period without gap or overlap, and the last is clipped.
+    """
     requests = archived(spark, data_dir, "backfill_requests")
     problem = range_problem(*_requested_range()).alias("problem")
     chunks = split_ranges(requests, *_requested_range(), keep_invalid=True)
@@ -84,7 +96,10 @@ def split_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings each chunk of each valid request would load."""
+    """How many readings each chunk of each valid request would load.
+
+    It shows the cost of a request, and the chunks that would bring nothing, before any is run.
+    """
     columns = ["request_id", "sensor_id", "chunk_index", "chunk_start", "chunk_end"]
     chunks = split_ranges(_valid_requests(spark, data_dir), *_requested_range()).select(*columns)
     readings = archived(spark, data_dir, "readings")
@@ -93,7 +108,10 @@ def backfill_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each sensor's overlapping requests into periods, so that nothing is loaded twice."""
+    """Join each sensor's overlapping requests into periods, so that nothing is loaded twice.
+
+    Requests that only touch are joined too. A period takes the smallest step among its requests.
+    """
     periods = merge_ranges(
         _valid_requests(spark, data_dir).where("sensor_id IS NOT NULL"),
         ["sensor_id"],
@@ -107,7 +125,10 @@ def merge_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_requested_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings that backfill requests ask for, each once however many requests do."""
+    """Store the readings that backfill requests ask for, each once however many requests do.
+
+    Returns them with the merged period that each falls in.
+    """
     periods = merge_backfill_requests(spark, data_dir)
     periods = materialize(periods.select("sensor_id", "period_start", "period_end"), "periods")
     readings = matched(archived(spark, data_dir, "readings"), periods, ["sensor_id"])
@@ -122,7 +143,10 @@ def load_requested_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_gaps_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a sensor delivered nothing. Readings with a faulty clock cover no day."""
+    """The days on which a sensor delivered nothing. Readings with a faulty clock cover no day.
+
+    Returns each gap between two covered days as a period that can be requested again.
+    """
     is_plausible = F.col("obs_time").between(moment(JANUARY), F.col("_landed_at"))
     readings = archived(spark, data_dir, "readings").where(is_plausible)
     gaps = missing_days(readings.where("sensor_id IS NOT NULL"), ["sensor_id"], "obs_time")
@@ -130,14 +154,20 @@ def find_gaps_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_chunks_until_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a backfill in chunks that each have at most 1% of the readings or at most an hour."""
+    """Plan a backfill in chunks that each have at most 1% of the readings or at most an hour.
+
+    Crowded chunks are halved until they are small enough, so that quiet months stay in one piece.
+    """
     period = Period(CLOCK_RESET, MAY, LONG_STEP)
     readings = archived(spark, data_dir, "readings")
     return halve_until_small(readings, "obs_time", period, 100, timedelta(hours=1))
 
 
 def balanced_chunk_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times that divide the readings into 32 chunks of nearly equal size."""
+    """The times that divide the readings into 32 chunks of nearly equal size.
+
+    Equal lengths of time would give some chunks of a backfill or parallel read most of the work.
+    """
     return balanced_boundaries(archived(spark, data_dir, "readings"), "obs_time", 32)
 
 

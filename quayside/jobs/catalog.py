@@ -12,7 +12,11 @@ from quayside.serving.types import FALLBACK_TYPE, SERVING_TYPES
 
 
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored name of every column, flagging those that come out empty or collide."""
+    """The stored name of every column, flagging those that come out empty or collide.
+
+    A load refuses such names, so they are best raised with the sender beforehand. Names collide
+    within a feed if they differ in case only.
+    """
     name = ["feed_id", "folded"]
     columns = (
         archived(spark, data_dir, "feed_columns")
@@ -25,7 +29,11 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's key and merge condition, and whether name cleaning would change the key."""
+    """Each feed's key and merge condition, and whether name cleaning would change the key.
+
+    A feed without a declared key falls back on all of its columns that are not metadata. One whose
+    ``key_source`` is ``none`` cannot be loaded.
+    """
     columns = archived(spark, data_dir, "feed_columns")
     is_declared, is_business = F.col("is_key"), ~F.col("raw_name").startswith(METADATA_PREFIX)
     key_source = (
@@ -51,7 +59,10 @@ def plan_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed column list of each feed's view, and how many of its columns fall back to text."""
+    """The typed column list of each feed's view, and how many of its columns fall back to text.
+
+    The list has the form ``with(name TYPE, ...)`` that a SQL service over files expects.
+    """
     types = F.map_from_arrays(F.lit(list(SERVING_TYPES)), F.lit(list(SERVING_TYPES.values())))
     sql_type = F.try_element_at(types, "type_name")
     entry = F.concat_ws(

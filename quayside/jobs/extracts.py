@@ -39,7 +39,11 @@ _DRILL = [
 
 
 def extract_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill of five extracts that share a mark, which moves only for those that confirm."""
+    """A drill of five extracts that share a mark, which moves only for those that confirm.
+
+    Returns the rows of every extract with its window. The confirmed windows neither overlap nor
+    leave a gap, whatever happened to the runs between them.
+    """
     readings = archived(spark, data_dir, "readings")
     marks, extracts = work_folder(spark, "marks"), Table(spark, work_folder(spark, "extracts"))
     for run_no, run in enumerate(_DRILL, start=1):
@@ -84,7 +88,11 @@ def extract_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window that each logged run of each station's job had, and the readings in it."""
+    """The window that each logged run of each station's job had, and the readings in it.
+
+    It audits the scheduler's log for windows that were loaded twice or were empty, as happens after
+    a clock is set back.
+    """
     runs = archived(spark, data_dir, "load_runs")
     windows = replay_windows(runs, ["station"], "run_id", "started_at", "confirmed").select(
         "run_id", "station", "last_load", "this_load", "mark_after"
@@ -98,7 +106,11 @@ def replay_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After an outage, load each registered station's backlog up to 1 May, and size its chunks."""
+    """After an outage, load each registered station's backlog up to 1 May, and size its chunks.
+
+    Each station starts from its own mark, which moves only once its rows are written. Returns the
+    rows and uploads loaded per station and chunk, empty chunks too.
+    """
     marks = Table(spark, work_folder(spark, "station-marks"))
     marks.append(_logged_marks(spark, data_dir))
     target = Table(spark, work_folder(spark, "caught-up"))

@@ -63,27 +63,43 @@ def meter_records_feed(source: str, target: str) -> Feed:
 
 
 def ingest_drifting_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the meter files into a table of fixed schema; drift ends up in the rescue column."""
+    """Load the meter files into a table of fixed schema; drift ends up in the rescue column.
+
+    Readers keep a stable table while senders reorder, rename and add columns. Returns one record
+    per meter and day, from the first run that carried it.
+    """
     feed = meters_feed(*new_folders(spark, "meters"))
     stored = replay(feed, archived(spark, data_dir, "meter_files"), "landed_at", land_files).read()
     return stored.select(*METER_COLUMNS, RESCUE_COLUMN, "run_no")
 
 
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the meter files with neither schema nor key given, and profile the key that results."""
+    """Load the meter files with neither schema nor key given, and profile the key that results.
+
+    This is how an unknown feed is first looked at. The first files fix the columns and types for
+    good. Returns each key column with its type and its counts of filled and distinct values.
+    """
     feed = Feed(*new_folders(spark, "meters-inferred"), delimiter=DELIMITER)
     return _replay_and_profile(spark, data_dir, feed)
 
 
 def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the meter files into a table that gains a column for each new header name."""
+    """Load the meter files into a table that gains a column for each new header name.
+
+    New fields can then be queried at once, without a migration. A column's type comes from the
+    first run that shows it. Returns the same profile as :func:`ingest_inferred_schema`.
+    """
     folders = new_folders(spark, "meters-evolving")
     feed = Feed(*folders, delimiter=DELIMITER, add_new_columns=True)
     return _replay_and_profile(spark, data_dir, feed)
 
 
 def infer_and_pin_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pin the types that January's files show, and measure how all files depart from them."""
+    """Pin the types that January's files show, and measure how all files depart from them.
+
+    It tells when a pinned schema is due for a migration. Returns each header name with its pinned
+    type, the type that all files would give it, and how many of its values do not fit.
+    """
     files = archived(spark, data_dir, "meter_files").select("landed_at", "file_text")
     records = split_records(on_all_cores(files), DELIMITER, keep_empty=True)
     pinned = PinnedSchema(spark, work_folder(spark, "meter-schema"))
@@ -92,14 +108,21 @@ def infer_and_pin_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescue_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record under the agreed schema, with each value that does not fit as ``name=text``."""
+    """Every record under the agreed schema, with each value that does not fit as ``name=text``.
+
+    Each non-empty field shows either in its typed column or in ``rescued``, so drift loses nothing.
+    """
     rows = bind(_records(spark, data_dir), METER_SCHEMA, misfits="rescued")
     entries = F.transform("rescued", lambda field: F.concat_ws("=", field["name"], field["text"]))
     return rows.withColumn("rescued", F.sort_array(entries))
 
 
 def promote_rescued_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all records under the agreed schema, then widen the table from its rescued values."""
+    """Store all records under the agreed schema, then widen the table from its rescued values.
+
+    The landed files may be long gone by then, so only the table is read. Returns the migrated
+    records, each with its file and the number of values that are still only rescued.
+    """
     feed = meter_records_feed(*new_folders(spark, "meter-records"))
     land_files(archived(spark, data_dir, "meter_files"), feed.source)
     table = ingest(spark, feed).wait().table
@@ -114,13 +137,20 @@ def promote_rescued_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each file's header and record widths against the agreed layout."""
+    """Check each file's header and record widths against the agreed layout.
+
+    It names the files to raise with their sender before they are loaded. Returns one row per file.
+    """
     files = archived(spark, data_dir, "meter_files").select("file_id", "file_text")
     return header_drift(on_all_cores(files), METER_COLUMNS, DELIMITER)
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest, from what their values look like, which new header names are renamed columns."""
+    """Suggest, from what their values look like, which new header names are renamed columns.
+
+    A name that is marked as a rename is a candidate for an alias in ``PROMOTIONS``. Returns one row
+    per new name, with the agreed column that it resembles most.
+    """
     return suggest_renames(_records(spark, data_dir), METER_COLUMNS)
 
 

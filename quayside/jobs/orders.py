@@ -72,7 +72,12 @@ def order_versions_feed(source: str, target: str) -> Feed:
 
 
 def ingest_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order files into a raw table: each path read once, each order stored once."""
+    """Load the order files into a raw table: each path read once, each order stored once.
+
+    Depots send orders again, sometimes changed, and the raw table must show each as it first came.
+    Returns that table, with the run that stored each order. Records without a usable id count as
+    one order.
+    """
     feed = orders_feed(*new_folders(spark, "orders"))
     for run_no, delivery in deliveries(archived(spark, data_dir, "order_files"), "landed_at"):
         _land_by_path(delivery, feed.source)
@@ -81,7 +86,11 @@ def ingest_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load order lines through a transform that filters them and derives totals and ages."""
+    """Load order lines through a transform that filters them and derives totals and ages.
+
+    An order may have several lines, so only identical ones are repeats. Returns each distinct line
+    with a positive quantity, its total, and its age in days at the run that stored it.
+    """
     feed = order_lines_feed(*new_folders(spark, "order-lines"))
     files = archived(spark, data_dir, "order_files")
     table = replay(feed, files, "landed_at", land_files, RUN_CLOCKS)
@@ -89,14 +98,22 @@ def ingest_with_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of order records in which an overwritten file's rows give way to new ones."""
+    """Keep a table of order records in which an overwritten file's rows give way to new ones.
+
+    This suits senders who correct a file in place. Returns every record of each path's newest
+    version, repeats included; a version without records empties its path.
+    """
     feed = order_versions_feed(*new_folders(spark, "order-versions"))
     table = replay(feed, archived(spark, data_dir, "order_files"), "landed_at")
     return table.read().where("is_record").select("file_path", "file_id", *ORDER_COLUMNS)
 
 
 def scan_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every order file, typed, with the file it came from."""
+    """Every record of every order file, typed, with the file it came from.
+
+    This is the view of the files before any repeat is dropped. A field that is empty, missing or
+    not of its type is null, and spoils nothing else in its record.
+    """
     files = archived(spark, data_dir, "order_files").select("file_id", "file_text")
     return clean_columns(read_records(on_all_cores(files), ORDER_SCHEMA))
 

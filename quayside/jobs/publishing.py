@@ -31,14 +31,22 @@ BILLING_SCHEMA = {
 
 
 def publish_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the inspections under their derived serving types, and read the view."""
+    """Publish the inspections under their derived serving types, and read the view.
+
+    Reporting tools know few types, so the others are served as text of at most 1000 characters, and
+    times are cut to milliseconds. No data is copied.
+    """
     view = ServingView(spark, archive_path(data_dir, "inspections"))
     view.publish("served_inspections", temporary=True)
     return spark.table("served_inspections")
 
 
 def publish_view_schema_override(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the inspections, then replace that view with one under billing's own schema."""
+    """Publish the inspections, then replace that view with one under billing's own schema.
+
+    The derived types would give billing its ids and fees as text. Returns the rows of the new view;
+    the stored table is not touched.
+    """
     view = ServingView(spark, archive_path(data_dir, "inspections"))
     view.publish("billed_inspections", temporary=True)
     view.schema = BILLING_SCHEMA
@@ -47,7 +55,11 @@ def publish_view_schema_override(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def publish_view_over_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the folder of order files once, and report from it before and after March lands."""
+    """Publish the folder of order files once, and report from it before and after March lands.
+
+    Analysts can thus query files that no load has taken yet. Returns the orders per station at both
+    stages, each answered through the same view.
+    """
     folder, reports = work_folder(spark, "order-files"), Table(spark, work_folder(spark, "reports"))
     files = archived(spark, data_dir, "order_files")
     for stage, delivery in deliveries(files, "landed_at", [MARCH]):
@@ -86,17 +98,26 @@ def station_report(spark: SparkSession, readings_table: str) -> DataFrame:
 
 
 def derive_serving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL type under which each column of the served tables would be published."""
+    """The SQL type under which each column of the served tables would be published.
+
+    Columns marked ``is_fallback`` would become text, and may deserve a type of their own.
+    """
     return _for_each_served_table(spark, data_dir, serving_columns)
 
 
 def serving_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the limit of 1000 characters would cut from the text columns of the served tables."""
+    """What the limit of 1000 characters would cut from the text columns of the served tables.
+
+    A view cuts silently, so this is worth running before one is published.
+    """
     return _for_each_served_table(spark, data_dir, text_overflow)
 
 
 def suggest_serving_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each column of the served tables, a SQL type under which no value would be cut."""
+    """For each column of the served tables, a SQL type under which no value would be cut.
+
+    The result can be assigned as a view's schema in place of the derived one.
+    """
     return _for_each_served_table(spark, data_dir, lossless_types)
 
 

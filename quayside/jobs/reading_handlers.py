@@ -143,7 +143,11 @@ def station_status_feed(source: str, target: str, known_files: Table) -> Feed:
 
 
 def ingest_with_batch_handler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each reading's first arrival to one of three tables, and show them together."""
+    """Route each reading's first arrival to one of three tables, and show them together.
+
+    Reports can then use the good values alone, while estimates and doubtful values stay at hand. A
+    key reaches the handler once, so it is never in two tables.
+    """
     estimates = UpdatableTable(spark, work_folder(spark, "estimates"))
     review = UpdatableTable(spark, work_folder(spark, "review"))
     feed = routing_feed(*new_folders(spark, "routed"), estimates, review)
@@ -158,20 +162,31 @@ def ingest_with_batch_handler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the corrected value of each reading, with how often and when it was written."""
+    """Keep the corrected value of each reading, with how often and when it was written.
+
+    Exact resends are dropped before the upsert, so values A, B and then A again leave B.
+    """
     stored = replay_readings(spark, data_dir, corrections_feed(*new_folders(spark, "corrected")))
     return stored.select(*KEY, *VALUES, "_seq", "n_versions", "inserted_run", "updated_run")
 
 
 def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily totals per station up to date as the readings arrive."""
+    """Keep daily totals per station up to date as the readings arrive.
+
+    A run adds only its own new readings, so the history is never summed again. Returns counts and
+    the least, greatest and mean usable value per station and day of observation.
+    """
     totals = replay_readings(spark, data_dir, daily_totals_feed(*new_folders(spark, "totals")))
     totals = totals.withColumn("sum_measured", F.try_divide("sum_measured", "n_usable"))
     return totals.withColumnRenamed("sum_measured", "mean_measured")
 
 
 def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the readings while loading them, and tell what became of every row."""
+    """Validate the readings while loading them, and tell what became of every row.
+
+    Validation comes first, so a bad row does not keep out its later correction. A row's ``outcome``
+    is ``stored``, ``duplicate``, or the reason for which it was quarantined.
+    """
     rejected = Table(spark, work_folder(spark, "quarantine"))
     repeats = Table(spark, work_folder(spark, "repeats"))
     stations = archived(spark, data_dir, "stations")
@@ -187,7 +202,11 @@ def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the readings, and account for the rows of every upload in every run."""
+    """Load the readings, and account for the rows of every upload in every run.
+
+    It answers a sender who asks why an upload added fewer rows than it held. Returns per run and
+    upload how many rows were inserted, repeated within the run, or stored already.
+    """
     ledger = Table(spark, work_folder(spark, "ledger"))
     ledger.create(as_schema(_LEDGER_SCHEMA))
     replay_readings(spark, data_dir, audited_feed(*new_folders(spark, "audited"), ledger))
@@ -195,7 +214,11 @@ def ingest_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each station's delivery status, and flag those that have fallen silent."""
+    """Keep each station's delivery status, and flag those that have fallen silent.
+
+    Every row counts, repeats too. A station is silent if its last delivery is more than three days
+    older than the newest of any station.
+    """
     known_files = Table(spark, work_folder(spark, "known-files"))
     feed = station_status_feed(*new_folders(spark, "status"), known_files)
     status = replay_readings(spark, data_dir, feed)

@@ -19,14 +19,22 @@ PLACEMENT = ["sensor_id", "station"]
 
 
 def dedup_latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest reading of each sensor at each station."""
+    """The newest reading of each sensor at each station.
+
+    It gives the network's last known state. Ties in time go to the row that arrived last, and the
+    row is taken whole, nulls included.
+    """
     columns = [*PLACEMENT, "obs_time", *VALUES, "_seq", "_landed_at"]
     readings = archived(spark, data_dir, "readings").select(*columns)
     return deduplicate(readings, PLACEMENT, ["obs_time", *ARRIVAL], keep="last")
 
 
 def dedup_whole_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct business row once, with the number of its copies and of their uploads."""
+    """Each distinct business row once, with the number of its copies and of their uploads.
+
+    It shows how much of the feed is plain repetition. Metadata is not compared, and a corrected
+    reading is no copy of the original.
+    """
     readings = archived(spark, data_dir, "readings")
     business = choose_keys(readings.columns)
     copies = readings.groupBy(*business).agg(
@@ -38,7 +46,10 @@ def dedup_whole_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_corrections_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections that a first-wins load drops silently, beside the row that it keeps."""
+    """The corrections that a first-wins load drops silently, beside the row that it keeps.
+
+    It tells whether the feed needs upserts. Exact resends are not listed.
+    """
     return dropped_corrections(archived(spark, data_dir, "readings"), KEY, ARRIVAL, VALUES).select(
         "_seq",
         F.col("kept._seq").alias("kept_seq"),
@@ -68,7 +79,11 @@ def find_unregistered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest sets of columns that tell nine in ten distinct readings apart."""
+    """The smallest sets of columns that tell nine in ten distinct readings apart.
+
+    They are the candidates for the feed's key. Corrections repeat a true key, so it need not tell
+    all rows apart. The counts are exact.
+    """
     readings = archived(spark, data_dir, "readings")
     return minimal_keys(readings, choose_keys(readings.columns)).select(
         F.array_join("key_columns", ",").alias("key_columns"),
@@ -79,7 +94,11 @@ def discover_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_dedup_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many keys a load must remember as days pass, under the declared and the default key."""
+    """How many keys a load must remember as days pass, under the declared and the default key.
+
+    It sizes the key ledger or state store in advance. Returns running totals per day of arrival:
+    rows exactly, and keys to about one percent.
+    """
     readings = archived(spark, data_dir, "readings")
     choices = {"declared": KEY, "default": choose_keys(readings.columns)}
     growth = key_growth(readings, F.col("_landed_at").cast("date"), choices)
@@ -87,7 +106,10 @@ def estimate_dedup_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefilter_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the readings from March on against a small summary of the keys stored before."""
+    """Screen the readings from March on against a small summary of the keys stored before.
+
+    A row whose ``maybe_seen`` is false is surely new, and need not be compared with the table.
+    """
     readings = archived(spark, data_dir, "readings")
     (_, stored), (_, batch) = deliveries(readings, "_landed_at", [MARCH])
     summary = KeySummary(spark, work_folder(spark, "key-summary"))
@@ -96,14 +118,21 @@ def prefilter_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each station's readings arrive, to choose how far an extract should look back."""
+    """How late each station's readings arrive, to choose how far an extract should look back.
+
+    Returns the median and the 95th and 99th percentile of each station's lag, in seconds.
+    """
     quantiles = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99}
     readings = archived(spark, data_dir, "readings")
     return lag_quantiles(readings, ["station"], "obs_time", "_landed_at", quantiles)
 
 
 def learn_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each station's daily volume from January and February, and score the days of March."""
+    """Learn each station's daily volume from January and February, and score the days of March.
+
+    A day far from the station's trend points to a missing or doubled delivery. Returns one row per
+    station and day, days without deliveries too.
+    """
     scores = score_daily_volume(
         archived(spark, data_dir, "readings").where("station IS NOT NULL"),
         by=["station"],
@@ -116,7 +145,11 @@ def learn_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn lateness by station and quality up to February, and predict it for later readings."""
+    """Learn lateness by station and quality up to February, and predict it for later readings.
+
+    Where much is expected late, a load window cannot yet be trusted as complete. Returns each later
+    reading's probability of being over a day late, beside whether it was.
+    """
     readings = archived(spark, data_dir, "readings").where(is_complete(KEY))
     # The time of observation is part of the key, so all copies of a reading fall on one side.
     training, held_out = (

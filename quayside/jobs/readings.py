@@ -116,20 +116,33 @@ def replay_readings(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
 
 
 def ingest_readings_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the readings into a raw table under the key of time, sensor and station."""
+    """Load the readings into a raw table under the key of time, sensor and station.
+
+    Stations send readings again, even weeks later, and each must count once. Returns the first
+    arrival of each key with its run. No row is too late, and no correction replaces one.
+    """
     stored = replay_readings(spark, data_dir, readings_feed(*new_folders(spark, "readings")))
     return stored.select(*KEY, *VALUES, "_seq", "_file", "_landed_at", "run_no")
 
 
 def ingest_enrich_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the readings and enrich them from the station register."""
+    """Load the readings and enrich them from the station register.
+
+    Codes are looked up without padding and in capitals, but stored as they were sent. A reading
+    whose station is not registered is kept, with ``known`` false.
+    """
     feed = enriched_feed(*new_folders(spark, "enriched"), archived(spark, data_dir, "stations"))
     added = ["known", "station_name", "area", "local_time"]
     return replay_readings(spark, data_dir, feed).select("_seq", *KEY, "measured", *added)
 
 
 def ingest_calibrate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the readings and calibrate each with its sensor's gain at the time."""
+    """Load the readings and calibrate each with its sensor's gain at the time.
+
+    A late reading thus gets the gain under which it was taken, not today's. Returns each first
+    arrival with the change in force. Before a sensor's first change and after a delete it has no
+    gain.
+    """
     changes = archived(spark, data_dir, "sensor_changes")
     feed = calibrated_feed(*new_folders(spark, "calibrated"), changes)
     stored = replay_readings(spark, data_dir, feed)
@@ -137,7 +150,11 @@ def ingest_calibrate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_partitioned_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load into daily partitions, compact them after the second run, and describe each day."""
+    """Load into daily partitions, compact them after the second run, and describe each day.
+
+    Late readings leave small files in old partitions, which compaction merges without touching the
+    load's progress. Returns each day's size, and how much came after its first run.
+    """
     feed = daily_partitions_feed(*new_folders(spark, "daily"))
     table = feed.table(spark)
     for run_no, delivery in deliveries(archived(spark, data_dir, "readings"), "_landed_at"):
@@ -165,7 +182,11 @@ def ingest_partitioned_and_compact(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def ingest_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain two loads, each with its own progress: landing to raw, and raw to curated."""
+    """Chain two loads, each with its own progress: landing to raw, and raw to curated.
+
+    The raw table keeps every distinct row, so the cleaning rules can change without asking for the
+    data again. Returns the curated table: the first usable value of each reading.
+    """
     raw = raw_feed(*new_folders(spark, "raw"))
     curated = curated_feed(raw.target, work_folder(spark, "curated"))
     for run_no, delivery in deliveries(archived(spark, data_dir, "readings"), "_landed_at"):

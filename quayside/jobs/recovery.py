@@ -39,7 +39,11 @@ class _StoppingInsert:
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop run 2 after its write and run 3 before it. Restarted, they lose and double nothing."""
+    """Stop run 2 after its write and run 3 before it. Restarted, they lose and double nothing.
+
+    Returns the table, which equals that of three undisturbed runs. Readings with a null in their
+    key are left out.
+    """
     feed = replace(
         readings_feed(*new_folders(spark, "restarted")),
         prepare=lambda rows: rows.where(is_complete(KEY)),
@@ -59,7 +63,11 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lose the progress of a load whose nulls match nothing: only keys with a null are doubled."""
+    """Lose the progress of a load whose nulls match nothing: only keys with a null are doubled.
+
+    It shows the price of ``null_safe=False``. The second run reads everything again. Returns each
+    stored key with its first run and its number of rows.
+    """
     feed = replace(readings_feed(*new_folders(spark, "progress-lost")), null_safe=False)
     readings = archived(spark, data_dir, "readings")
     for run_no, delivery in deliveries(readings, "_landed_at", [MARCH]):
@@ -70,7 +78,10 @@ def ingest_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reload_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, then read everything again without progress: the table alone keeps all repeats out."""
+    """Load, then read everything again without progress: the table alone keeps all repeats out.
+
+    Null equals null here, so the reload adds nothing at all. Returns the table after it.
+    """
     feed = readings_feed(*new_folders(spark, "reloaded"))
     replay_readings(spark, data_dir, feed)
     reload = ingest(spark, _without_progress(spark, feed), labels={"run_no": 4}).wait()

@@ -12,6 +12,7 @@ from quayside.functions.keys import comparable_columns, key_hash, packed
 from quayside.functions.names import METADATA_PREFIX
 from quayside.functions.quoting import column, identifiers
 from quayside.operators.joins import candidates, lookup
+from quayside.storage import materialize
 
 _HASH = "__hash"
 _IS_NEW = "__is_new"
@@ -83,18 +84,19 @@ def dropped_corrections(
     ``changed_columns``, the names of the compared columns that differ.
     """
     values = packed(compared)
-    contested = (
+    contested = materialize(
         rows.groupBy(*identifiers(keys))
         .agg(
             F.min(packed([*order_by, *compared])).alias("kept"),
             (F.min(values) != F.max(values)).alias("differs"),
         )
         .where("differs")
-        .drop("differs")
+        .drop("differs"),
+        "contested-keys",
     )
     changed = [F.when(~column(name).eqNullSafe(F.col("kept")[name]), name) for name in compared]
     return (
-        lookup(rows, contested, keys, "inner", null_safe=True)
+        lookup(candidates(rows, contested, keys), contested, keys, "inner", null_safe=True)
         .withColumn("changed_columns", F.array_compact(F.array(*changed)))
         .where(F.size("changed_columns") > 0)
     )

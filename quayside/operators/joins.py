@@ -19,6 +19,8 @@ _SALT = "__salt"
 
 # Types whose values are the same after being written as text, in any time zone.
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
+# Days are listed one by one up to this number, because one faulty clock stretches their range.
+_MOST_LISTED_DAYS = 1000
 
 
 def lookup(
@@ -65,9 +67,12 @@ def matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def is_worth_screening(stored: DataFrame, batch: DataFrame) -> bool:
-    """Whether ``stored`` is so large that :func:`screen` saves more than it costs."""
-    size = estimated_bytes(stored)
-    return size > SMALL_TABLE_BYTES.get(batch.sparkSession) and size > estimated_bytes(batch) // 2
+    """Whether ``stored`` is so large that :func:`screen` saves more than it costs.
+
+    A very large table always is, since Spark vastly overestimates a batch that came out of a join.
+    """
+    size, small = estimated_bytes(stored), SMALL_TABLE_BYTES.get(batch.sparkSession)
+    return size > small and (size > 100 * small or size > estimated_bytes(batch))
 
 
 def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,9 +84,9 @@ def screen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[Da
     """The stored rows that may share a key with ``batch``, and those that surely do not.
 
     This is what keeps a load into a huge table cheap, for ``stored`` is not shuffled. The range of
-    the batch's keys is pushed into the scan, which skips partitions and row groups. If the batch is
-    counted and found within the limit, a Bloom filter of its keys is broadcast too, and little
-    more than the true matches remains.
+    the batch's keys is pushed into the scan, which skips partitions, and row groups by numbers and
+    dates. If the batch is counted and found within the limit, a Bloom filter of its keys is
+    broadcast too, and little more than the true matches remains.
     """
     ranged = [batch.schema[key] for key in keys]
     ranged = [field for field in ranged if isinstance(field.dataType, _RANGED_TYPES)]
@@ -101,14 +106,20 @@ def screen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[Da
 
 
 def _extent_sql(field: T.StructField) -> str:
-    name = identifier(field.name)
-    return f"struct(string(min({name})), string(max({name})), count({name}) < count(*))"
+    name, days = identifier(field.name), "NULL"
+    if isinstance(field.dataType, T.DateType):
+        found = f"CAST(collect_set({name}) AS array<string>)"
+        days = f"if(size({found}) <= {_MOST_LISTED_DAYS}, {found}, NULL)"
+    return f"struct(string(min({name})), string(max({name})), {days}, count({name}) < count(*))"
 
 
-def _within_sql(field: T.StructField, low: str | None, high: str | None, has_null: bool) -> str:
+def _within_sql(
+    field: T.StructField, low: str | None, high: str | None, days: list[str] | None, has_null: bool
+) -> str:
     name, data_type = identifier(field.name), field.dataType.simpleString()
     options = [f"{name} IS NULL"] if has_null else []
     if low is not None:
-        bounds = " AND ".join(f"CAST({literal(bound)} AS {data_type})" for bound in (low, high))
-        options.append(f"{name} BETWEEN {bounds}")
+        values = [f"CAST({literal(text)} AS {data_type})" for text in days or (low, high)]
+        test = f"IN ({', '.join(values)})" if days else f"BETWEEN {' AND '.join(values)}"
+        options.append(f"{name} {test}")
     return " OR ".join(options) or "false"

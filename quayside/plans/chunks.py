@@ -24,7 +24,7 @@ _N_CHUNKS = "__n_chunks"
 class Period:
     """One stretch of time in chunks of ``step``, the last clipped to ``end``.
 
-    Iterating over it gives each chunk's start and end.
+    Iterating over it gives each chunk's start and end. Times with a zone are moved to UTC.
     """
 
     start: datetime
@@ -32,8 +32,8 @@ class Period:
     step: timedelta
 
     def __post_init__(self) -> None:
-        if self.start.tzinfo or self.end.tzinfo:
-            raise ValueError("a period is given in times without a zone")
+        object.__setattr__(self, "start", times.naive_utc(self.start))
+        object.__setattr__(self, "end", times.naive_utc(self.end))
         if self.end <= self.start:
             raise ValueError(f"the end, {self.end}, is not after the start, {self.start}")
         if self.step <= timedelta(0):

@@ -30,7 +30,8 @@ HOT_KEY_ROWS = Setting("spark.quayside.hotKeyRows", 50_000)
 BROADCAST_KEYS = Setting("spark.quayside.broadcastKeys", 64_000_000)
 
 # Up to this size, reading or rewriting a whole table is cheaper than finding the part needed.
-SMALL_TABLE_BYTES = Setting("spark.quayside.smallTableBytes", 64 << 20)
+# Regular keys compress to a byte a row, so this can already be millions of rows.
+SMALL_TABLE_BYTES = Setting("spark.quayside.smallTableBytes", 8 << 20)
 
 # A delimited file up to this length is read in one piece; a longer one is divided among tasks.
 WHOLE_FILE_BYTES = Setting("spark.quayside.wholeFileBytes", 16 << 20)

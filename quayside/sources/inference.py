@@ -104,9 +104,27 @@ def profile_json_fields(lines: DataFrame, text: str, *aggregates: Column) -> Dat
     )
 
 
-def infer_flat_json(lines: DataFrame, text: str) -> T.StructType:
-    """The top-level fields of JSON lines by name, with objects and lists kept as JSON text."""
-    fields = profile_json_fields(lines, text).select("field_name", "inferred_type")
-    flat = fields.replace(["struct", "array"], "string", "inferred_type")
-    types = {name: T.DataType.fromDDL(kind) for name, kind in sorted(flat.collect())}
+def infer_json_lines_schema(lines: DataFrame, text: str) -> T.StructType:
+    """The schema that holds every field of the readable lines, nested ones too, by name."""
+    fields = (
+        split_objects(lines, text)
+        .select(F.explode(MEMBERS))
+        .groupBy("key")
+        .agg(F.schema_of_variant_agg("value"))
+    )
+    types = {
+        name: _storable(T.DataType.fromDDL(kind.replace("OBJECT<", "STRUCT<")))
+        for name, kind in sorted(fields.collect())
+    }
     return schema_from_source(types)
+
+
+def _storable(found: T.DataType) -> T.DataType:
+    """A JSON value's type as a table can hold it. What it cannot is kept as JSON text."""
+    if isinstance(found, T.ArrayType):
+        return T.ArrayType(_storable(found.elementType))
+    if isinstance(found, T.StructType) and len(set(map(str.lower, found.names))) == len(found) > 0:
+        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in found])
+    if isinstance(found, T.FractionalType):
+        return T.DoubleType()
+    return found if isinstance(found, (T.LongType, T.BooleanType)) else T.StringType()

@@ -15,9 +15,12 @@ from pyspark.sql.types import DataType, StructType
 from quayside.session import parsing_splits
 from quayside.settings import WHOLE_FILE_BYTES
 from quayside.sources.delimited import bind, bind_and_rescue, split_records
-from quayside.sources.inference import CANDIDATE_TYPES, infer_delimited_schema, infer_flat_json
+from quayside.sources.inference import (
+    CANDIDATE_TYPES,
+    infer_delimited_schema,
+    infer_json_lines_schema,
+)
 from quayside.sources.json_lines import read_objects
-from quayside.sources.schema import schema_from_source
 from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
 from quayside.storage import escape_glob, subpath
 
@@ -91,9 +94,12 @@ class DelimitedFiles(LandingFormat):
             return infer_delimited_schema(records, self.candidate_types)
 
     def _records(self, landed: DataFrame, keep_empty: bool = False) -> DataFrame:
-        small = landed.where("value IS NOT NULL").select(PATH, "value")
+        paths = _unread_paths(landed)
+        small = landed.where("value IS NOT NULL") if paths else landed
+        text = F.coalesce("value", F.raise_error("a large file was overlooked")).alias("value")
+        small = small.select(PATH, text)
         records = split_records(small, self.delimiter, "value", keep_empty=keep_empty)
-        if not (paths := _unread_paths(landed)):
+        if not paths:
             return records
         lines = locate_lines(landed.sparkSession.read.text(paths, lineSep="\n"))
         return records.unionByName(records_from_lines(lines, self.delimiter, keep_empty=keep_empty))
@@ -112,8 +118,7 @@ class JsonLines(LandingFormat):
     rescue: bool = True
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
-        schema = SparkFiles("json").infer_schema(reader.option("mode", "DROPMALFORMED"), folder)
-        return schema_from_source({field.name: field.dataType for field in schema})
+        return self.batch_schema(reader.text(folder))
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
         return reader.text(folder)
@@ -122,7 +127,7 @@ class JsonLines(LandingFormat):
         return read_objects(landed, schema, "value", rescue=self.rescue)
 
     def batch_schema(self, landed: DataFrame) -> StructType:
-        return infer_flat_json(landed, "value")
+        return infer_json_lines_schema(landed, "value")
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,8 @@ class KeyMemory(StrEnum):
         or a handler wrote elsewhere.
     ``STATE``
         In Spark's state store, so that no stored key is scanned. The survivor of a key is
-        arbitrary and all of its copies meet in one task: use it only where no key is hot.
+        arbitrary and all of its copies meet in one task: use it only where no key is hot, and
+        with Spark's RocksDB provider if the keys do not fit in memory.
     ``BATCH``
         Nowhere. Repeats are dropped within each batch only, so a handler sees corrections.
     ``NONE``

@@ -176,9 +176,10 @@ class IngestRun:
             # make Spark compare them again, and find none of them new.
             if memory in (KeyMemory.LEDGER, KeyMemory.BATCH):
                 batch = caches.enter_context(cached(batch))
-            self._store(self._stored_rows(batch), batch_id)
+            # The ledger lies in the target's folder, so for the same reason it is written first.
             if memory is KeyMemory.LEDGER:
                 self._ledger.record(batch, batch_id)
+            self._store(self._stored_rows(batch), batch_id)
         self.batch_ids.append(batch_id)
 
     def _add_new_columns(self, landed: DataFrame) -> None:

@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from quayside import UpdatableTable
 from quayside.cli import main
 from tests.compare import assert_rows
@@ -64,3 +66,11 @@ def test_job(spark, data_root, target):
     command = ["job", "publishing.serving_overflow_audit", str(data_root / "sf0.001")]
     assert main([*command, "--output", target], spark) == 0
     assert spark.read.parquet(target).count() == 8
+
+
+def test_the_help_lists_the_jobs(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    listed = capsys.readouterr().out
+    assert "orders.ingest_csv_orders\n    Load the order files" in listed
+    assert "orders_feed" not in listed

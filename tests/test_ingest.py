@@ -1,6 +1,7 @@
 """Loads over several runs: resends, corrections, drift, crashes and lost progress."""
 
 import gzip
+import json
 import os
 import threading
 from dataclasses import replace
@@ -148,6 +149,23 @@ def test_json_is_inferred_and_its_drift_rescued(spark, landing, target):
     assert_rows(stored.drop("etl_createat"), expected)
 
 
+def test_any_json_object_gets_a_schema_that_can_be_stored(spark, landing, target):
+    lines = [
+        {"a": 1, "A": "x", "empty": {}, "mixed": 1, "n": [{"v": 1}], "twins": {"t": 1, "T": 2}},
+        {"a": 2, "list": [], "mixed": [True], "n": [{"v": 0.5, "a`b": None}], "null": None},
+    ]
+    feed = Feed(str(landing), target, data_format="json")
+    stored = load(spark, feed, {"f": "\n".join(map(json.dumps, lines))}).drop("etl_createat")
+    assert stored.columns == "A a_2 empty list mixed n null twins _rescued".split()
+    assert_rows(
+        stored,
+        [
+            ("x", 1, "{}", None, "1", [(None, 1.0)], None, '{"T":2,"t":1}', None),
+            (None, 2, None, [], "[true]", [(None, 0.5)], None, None, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("name", ["csv", "json", "xml", "orc", "parquet"])
 def test_every_format_gives_back_every_value(spark, landing, target, name):
     texts = [None, "", " ", " a ", 'q"<&>,\\', "x\ny", "x\r\ny\r", "\t", "水😀", "NULL", "#"]

@@ -91,15 +91,24 @@ def test_a_batch_is_broadcast_only_if_it_is_counted_small(spark, target, limit,
     session = spark.newSession()
     session.conf.set(SMALL_TABLE_BYTES.key, 0)
     session.conf.set(BROADCAST_KEYS.key, limit)
-    days = session.range(30).selectExpr("DATE '2023-12-31' + int(nullif(id, 0)) AS day")
-    days.write.parquet(target)
-    batch = days.where("day IS NULL OR dayofmonth(day) IN (3, 6)")
-    found = candidates(session.read.parquet(target), batch, ["day"])
-    assert_rows(found, [(day and date(2024, 1, day),) for day in expected])
-    assert "GreaterThanOrEqual(day,2024-01-03)" in plan_of(found)
+    keys = session.range(30).selectExpr("nullif(id, 0) AS k")
+    keys.write.parquet(target)
+    found = candidates(session.read.parquet(target), keys.where("k IS NULL OR k IN (3, 6)"), ["k"])
+    assert_rows(found, [(key,) for key in expected])
+    assert "GreaterThanOrEqual(k,3)" in plan_of(found)
     assert ("Broadcast" in plan_of(found)) == (limit == 3)
 
 
+def test_only_the_partitions_of_a_batchs_own_days_are_read(spark, target):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_KEYS.key, 0)
+    days = session.range(9).selectExpr("id", "DATE '2023-12-31' + int(nullif(id, 0)) AS day")
+    days.write.parquet(target, partitionBy="day")
+    found, others = screen(session.read.parquet(target), days.where("id IN (0, 3, 6)"), ["day"])
+    assert_rows(found, [(0, None), (3, date(2024, 1, 3)), (6, date(2024, 1, 6))])
+    assert re.search(r"PartitionFilters: .* IN \(2024", plan_of(found)) and others.count() == 6
+
+
 def test_screening_divides_a_table_without_shuffling_it(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_KEYS.key, 2_000)

@@ -44,6 +44,11 @@ def test_chunks_are_the_same_as_pairs_and_as_rows(spark, end, step_days, n_chunk
     assert_rows(split.drop("id"), expected)
 
 
+def test_a_period_with_zones_runs_in_utc():
+    start = START.replace(hour=2, tzinfo=timezone(timedelta(hours=2)))
+    assert list(Period(start, start + DAY, DAY)) == [(START, START + DAY)]
+
+
 @given(st.integers(1, 10**4), st.integers(1, 10**4))
 def test_chunks_tile_their_period(length, step):
     period = Period(START, START + length * MICROSECOND, step * MICROSECOND)
