@@ -21,6 +21,10 @@ JANUARY, FEBRUARY, MARCH, APRIL, MAY = (datetime(2024, month, 1) for month in ra
 # A replay has three runs: for what arrived before, in and after February.
 RUN_CUTS = (FEBRUARY, MARCH)
 RUN_CLOCKS = (FEBRUARY, MARCH, MAY)
+_NO_CLOCKS = (None, None, None)
+
+Land = Callable[[DataFrame, str], object]
+Clocks = Sequence[datetime | None]
 
 
 def archived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,21 +66,26 @@ def landed_file_id(path: Column) -> Column:
 
 
 def replay(
-    feed: Feed,
-    rows: DataFrame,
-    arrived: str,
-    land: Callable[[DataFrame, str], object] = land_rows,
-    clocks: Sequence[datetime | None] = (None, None, None),
+    feed: Feed, rows: DataFrame, arrived: str, land: Land = land_rows, clocks: Clocks = _NO_CLOCKS
 ) -> Table:
-    """Land each delivery and run ``feed`` after it, labelling its rows with their ``run_no``.
+    """The table that ``feed`` holds after all of :func:`replay_runs`."""
+    for _ in replay_runs(feed, rows, arrived, land, clocks):
+        pass
+    return feed.table(rows.sparkSession)
+
+
+def replay_runs(
+    feed: Feed, rows: DataFrame, arrived: str, land: Land = land_rows, clocks: Clocks = _NO_CLOCKS
+) -> Iterator[int]:
+    """Land each delivery and run ``feed`` after it; yields the ``run_no`` that labels its rows.
 
     The next delivery lands while a run is under way, so ``land`` must only add files.
     """
-    spark, due = rows.sparkSession, dict(deliveries(rows, arrived))
+    due = dict(deliveries(rows, arrived))
     land(due[1], feed.source)
     for run_no, clock in zip(due, clocks, strict=True):
-        run = ingest(spark, feed, clock=clock, labels={"run_no": run_no})
+        run = ingest(rows.sparkSession, feed, clock=clock, labels={"run_no": run_no})
         if run_no + 1 in due:
             land(due[run_no + 1], feed.source)
         run.wait()
-    return feed.table(spark)
+        yield run_no

@@ -18,6 +18,7 @@ from quayside.jobs.readings import (
     raw_feed,
     readings_feed,
     replay_readings,
+    standard_station,
     usable_value,
 )
 from quayside.operators.dedup import deduplicate
@@ -187,13 +188,10 @@ def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Validation comes first, so a bad row does not keep out its later correction. A row's ``outcome``
     is ``stored``, ``duplicate``, or the reason for which it was quarantined.
     """
-    rejected = Table(spark, work_folder(spark, "quarantine"))
-    repeats = Table(spark, work_folder(spark, "repeats"))
-    stations = archived(spark, data_dir, "stations")
-    feed = validating_feed(*new_folders(spark, "validated"), stations, rejected, repeats)
-    stored = replay_readings(spark, data_dir, feed).select(*_RECEIPT)
-    stored = stored.withColumn("reason", F.lit("stored"))
-    repeated, invalid = (table.read_or_empty(stored.schema) for table in (repeats, rejected))
+    target, quarantine = _replay_validated(spark, data_dir)
+    stored = target.read().select(*_RECEIPT, F.lit("stored").alias("reason"))
+    repeated = quarantine.repeats.read_or_empty(stored.schema)
+    invalid = quarantine.rejected.read_or_empty(stored.schema)
     return (
         stored.unionByName(repeated.withColumn("reason", F.lit("duplicate")))
         .unionByName(invalid.select(*stored.columns))
@@ -201,6 +199,23 @@ def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the station codes of the quarantined readings, and store those that then pass.
+
+    Many are refused only because their code came padded or in lower case. Returns per station how
+    many readings are stored, and how many of them were released from quarantine.
+    """
+    target, quarantine = _replay_validated(spark, data_dir)
+    quarantine.release(target, lambda rows: rows.withColumn("station", standard_station()))
+    rejected = quarantine.rejected.read_or_empty(as_schema("_seq bigint, reason string"))
+    return (
+        target.read()
+        .join(rejected.select("_seq", "reason"), "_seq", "left")
+        .groupBy("station")
+        .agg(F.count("*").alias("n_stored"), F.count("reason").alias("n_released"))
+    )
+
+
 def ingest_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings, and account for the rows of every upload in every run.
 
@@ -226,6 +241,15 @@ def stream_station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.withColumn("is_silent", silence > F.lit(SILENT_AFTER))
 
 
+def _replay_validated(spark: SparkSession, data_dir: str) -> tuple[Table, Quarantine]:
+    rejected = Table(spark, work_folder(spark, "quarantine"))
+    repeats = Table(spark, work_folder(spark, "repeats"))
+    stations = archived(spark, data_dir, "stations")
+    feed = validating_feed(*new_folders(spark, "validated"), stations, rejected, repeats)
+    replay_readings(spark, data_dir, feed)
+    return feed.table(spark), feed.handler
+
+
 def _combine(rows: DataFrame, groups: list[str], folds: dict) -> DataFrame:
     return rows.groupBy(*groups).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 

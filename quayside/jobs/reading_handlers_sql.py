@@ -6,6 +6,7 @@ from quayside.jobs.readings_sql import (
     DISTINCT_VERSIONS,
     FIRST_ARRIVALS,
     KEY,
+    STANDARD_STATION,
     USABLE,
     VALUES,
 )
@@ -34,20 +35,32 @@ FROM ({FIRST_ARRIVALS})
 GROUP BY station, obs_day
 """
 
+_REASON = f"""
+CASE WHEN {_NULL_KEY} THEN 'null_key'
+     WHEN station NOT IN (SELECT station FROM stations) THEN 'unknown_station'
+     WHEN obs_time > _landed_at THEN 'future_time'
+     WHEN {USABLE} IS NULL THEN 'bad_value' END
+"""
+
 VALIDATION_OUTCOMES = f"""
-WITH checked AS (
-    SELECT *, CASE WHEN {_NULL_KEY} THEN 'null_key'
-                   WHEN station NOT IN (SELECT station FROM stations) THEN 'unknown_station'
-                   WHEN obs_time > _landed_at THEN 'future_time'
-                   WHEN {USABLE} IS NULL THEN 'bad_value' END AS reason
-    FROM ({DELIVERED})
-)
+WITH checked AS (SELECT *, {_REASON} AS reason FROM ({DELIVERED}))
 SELECT _seq, run_no, reason AS outcome FROM checked WHERE reason IS NOT NULL
 UNION ALL
 SELECT _seq, run_no, CASE WHEN {ARRIVAL_NO} = 1 THEN 'stored' ELSE 'duplicate' END
 FROM checked WHERE reason IS NULL
 """
 
+RELEASED_READINGS = f"""
+WITH checked AS (SELECT *, ({_REASON}) IS NOT NULL AS was_refused FROM readings),
+mended AS (SELECT * REPLACE ({STANDARD_STATION} AS station) FROM checked),
+stored AS (
+    SELECT * FROM mended WHERE ({_REASON}) IS NULL
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY was_refused, _landed_at, _seq) = 1
+)
+SELECT station, count(*) AS n_stored, count(*) FILTER (was_refused) AS n_released
+FROM stored GROUP BY station
+"""
+
 FILE_LEDGER = f"""
 SELECT run_no, _file, count(*) AS n_rows, count(*) FILTER (arrival_no = 1) AS n_inserted,
        count(*) FILTER (first_run < run_no) AS n_already_stored,

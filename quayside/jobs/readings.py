@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import is_complete
-from quayside.jobs.archive import MARCH, archived, deliveries, land_rows, new_folders, replay
+from quayside.jobs.archive import MARCH, archived, deliveries, new_folders, replay, replay_runs
 from quayside.operators.joins import lookup
 from quayside.operators.timeline import as_of
 from quayside.sinks.table import Table
@@ -157,9 +157,7 @@ def ingest_partitioned_and_compact(spark: SparkSession, data_dir: str) -> DataFr
     """
     feed = daily_partitions_feed(*new_folders(spark, "daily"))
     table = feed.table(spark)
-    for run_no, delivery in deliveries(archived(spark, data_dir, "readings"), "_landed_at"):
-        land_rows(delivery, feed.source)
-        ingest(spark, feed, labels={"run_no": run_no}).wait()
+    for run_no in replay_runs(feed, archived(spark, data_dir, "readings"), "_landed_at"):
         if run_no == 2:
             table.compact()
 
@@ -189,9 +187,7 @@ def ingest_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = raw_feed(*new_folders(spark, "raw"))
     curated = curated_feed(raw.target, work_folder(spark, "curated"))
-    for run_no, delivery in deliveries(archived(spark, data_dir, "readings"), "_landed_at"):
-        land_rows(delivery, raw.source)
-        ingest(spark, raw, labels={"run_no": run_no}).wait()
+    for _ in replay_runs(raw, archived(spark, data_dir, "readings"), "_landed_at"):
         ingest(spark, curated).wait()
     return curated.table(spark).read().select(*KEY, "measured", "quality", "_seq", "run_no")
 

@@ -6,7 +6,7 @@ KEY = "obs_time, sensor_id, station"
 VALUES = "measured, quality, remark"
 USABLE = "CASE WHEN isfinite(measured) AND measured <> -9999 THEN measured END"
 ARRIVAL_NO = f"row_number() OVER (PARTITION BY {KEY} ORDER BY _landed_at, _seq)"
-_STANDARD_STATION = (
+STANDARD_STATION = (
     "translate(trim(station, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
 )
 
@@ -24,7 +24,7 @@ QUALIFY row_number() OVER (PARTITION BY {KEY}, {VALUES} ORDER BY _landed_at, _se
 ENRICHED_READINGS = f"""
 SELECT _seq, obs_time, sensor_id, r.station, measured, s.station IS NOT NULL AS known,
        station_name, area, obs_time + to_minutes(utc_offset_min) AS local_time
-FROM (SELECT *, {_STANDARD_STATION} AS code FROM ({FIRST_ARRIVALS})) r
+FROM (SELECT *, {STANDARD_STATION} AS code FROM ({FIRST_ARRIVALS})) r
 LEFT JOIN stations s ON s.station = r.code
 """
 
@@ -52,7 +52,7 @@ GROUP BY obs_day
 
 CURATED_READINGS = f"""
 SELECT {KEY}, measured, quality, _seq, run_no
-FROM (SELECT * REPLACE ({_STANDARD_STATION} AS station) FROM ({DISTINCT_VERSIONS}))
+FROM (SELECT * REPLACE ({STANDARD_STATION} AS station) FROM ({DISTINCT_VERSIONS}))
 WHERE obs_time IS NOT NULL AND sensor_id IS NOT NULL AND station <> '' AND {USABLE} IS NOT NULL
 QUALIFY {ARRIVAL_NO} = 1
 """
