@@ -4,7 +4,7 @@ Spark divides a file into blocks at line ends, and a task cannot tell whether it
 continues a quoted field. But what a line does to that state is known from the line alone: it may
 *reset* the state to "closed", and it may then *flip* it. The same holds for a piece of many lines.
 So a first pass notes the lines that do either, and from these notes alone follows which lines
-belong together. Only those lines are shuffled.
+belong together. Only those lines are shuffled, unless one block is too large to be left to a task.
 
 The records are the same as those of a file that is read in one piece.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.delimited import ends_in_quotes_sql, fields_sql
 from quayside.operators.joins import lookup, screen
+from quayside.settings import SHUFFLE_PARTITIONS
 from quayside.sources.delimited import FIELDS, HEADER
 from quayside.storage import materialize
 
@@ -50,14 +51,25 @@ def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = F
     """
     pieces = materialize(_describe_pieces(lines, delimiter), "pieces")
     blocks = materialize(_describe_blocks(pieces), "blocks")
+    facts = blocks.selectExpr(
+        "any(has_flips) AS has_spans",
+        "any(header.flips) AS header_spans",
+        "max(last_line - first_line) AS longest",
+        "sum(last_line - first_line) AS total",
+    ).first()
+
     records = _with_headers(lines, blocks)
-    if not pieces.where("has_flips").isEmpty():
+    if facts.has_spans:
         parts = materialize(_parts_of_records(pieces), "parts")
         concerned, others = screen(records, parts, ["line"])
         rejoined = _rejoin(concerned, parts)
         records = others.drop("block").unionByName(rejoined)
-        if not blocks.where("header.flips").isEmpty():
+        if facts.header_spans:
             records = _with_whole_headers(records, rejoined, delimiter)
+    # A gzipped file is one block however large it is.
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    if facts.total and facts.longest > max(_PIECE_LINES, 2 * facts.total / n_cores):
+        records = records.repartition(SHUFFLE_PARTITIONS.get(lines.sparkSession), "line")
 
     is_header = F.expr("line <=> header.line")
     return records.where(F.expr(_IS_RECORD) & (~is_header | keep_empty)).select(
@@ -109,6 +121,7 @@ def _describe_blocks(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy(PATH, "block").agg(
         F.min("first_line").alias("first_line"),
         F.max("last_line").alias("last_line"),
+        F.bool_or("has_flips").alias("has_flips"),
         F.min(F.min("head")).over(Window.partitionBy(PATH)).alias("header"),
     )
 

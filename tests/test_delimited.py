@@ -1,6 +1,7 @@
 """Reading delimited text. The malformed values in here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 from datetime import date, datetime, timezone
@@ -95,6 +96,13 @@ def test_only_the_lines_of_records_that_span_several_are_shuffled(spark, landing
     assert records.count() == 10_000 and rows_shuffled(records) < 50
 
 
+def test_a_large_compressed_file_is_parsed_by_several_tasks(spark, landing):
+    (landing / "a.gz").write_bytes(gzip.compress(b"h\n" + b"same\n" * 100_000))
+    per_task = _in_blocks(spark, landing, 1 << 20).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
+
+
 def test_blocks_that_change_between_the_passes_fail_the_job(spark, landing):
     (landing / "a").write_text("h\n" + "line\n" * 100)
     records = _in_blocks(spark, landing, 200)
