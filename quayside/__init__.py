@@ -10,6 +10,7 @@ from quayside.serving.views import ServingView
 from quayside.sinks.table import Table
 from quayside.sinks.updatable import UpdatableTable
 from quayside.sources.database import Database
+from quayside.sources.landing import DelimitedFiles, JsonLines, SparkFiles
 from quayside.streaming.feed import Feed, KeyMemory
 from quayside.streaming.ingest import IngestRun, ingest
 from quayside.streaming.many_feeds import ingest_feeds
@@ -18,12 +19,15 @@ from quayside.streaming.migration import widen_feed
 __all__ = [
     "Backfill",
     "Database",
+    "DelimitedFiles",
     "Feed",
     "IngestRun",
+    "JsonLines",
     "KeyMemory",
     "Period",
     "Promotion",
     "ServingView",
+    "SparkFiles",
     "Table",
     "UpdatableTable",
     "clean_columns",

@@ -38,10 +38,10 @@ def catch_up(
     latest = stored_marks.groupBy(*identifiers(job)).agg(F.max(mark).alias("mark"))
     behind = materialize(latest.where(mark < end), "marks")
 
-    recent = rows.where((column(time) >= behind.agg(F.min(mark)).scalar()) & (column(time) < end))
-    backlog = lookup(recent, behind, job, "inner").where(column(time) >= mark)
+    is_recent = (column(time) >= behind.agg(F.min(mark)).scalar()) & (column(time) < end)
+    backlog = lookup(rows.where(is_recent), behind, job, "inner").where(column(time) >= mark)
     backlog = backlog.withColumn("chunk_index", chunk_index(mark, step, column(time))).drop("mark")
-    target.insert_first(backlog, row_id)
+    target.insert_new(backlog, row_id, among=is_recent)
     marks.append(behind.withColumn("mark", end))
     chunks = split_ranges(behind, mark, end, step).drop("mark")
     return chunks.withColumn("chunk_index", F.col("chunk_index").cast("int"))

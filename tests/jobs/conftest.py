@@ -1,4 +1,4 @@
-"""Runs the jobs on two archives: ordinary tables, and edge cases under the large-scale plans."""
+"""Runs the jobs on ordinary tables, and on edge cases and no rows under the large-scale plans."""
 
 from __future__ import annotations
 
@@ -32,9 +32,13 @@ class Archive:
 def archives(spark, large_spark, data_root, tmp_path_factory) -> dict[str, Archive]:
     ordinary, awkward = data_root / "sf0.001", tmp_path_factory.mktemp("awkward")
     write_awkward_archive(awkward, template=ordinary)
+    empty = tmp_path_factory.mktemp("empty")
+    for table in awkward.iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), empty / table.name)
     return {
         "ordinary": Archive(spark, str(ordinary)),
         "awkward": Archive(large_spark, str(awkward)),
+        "empty": Archive(large_spark, str(empty)),
     }
 
 
