@@ -62,7 +62,7 @@ def land_files(files: DataFrame, folder: str) -> None:
 
 def landed_file_id(path: Column) -> Column:
     """The ``file_id`` in the path that :func:`land_files` gave a file."""
-    return F.regexp_extract(path, r"([^/]+)\.csv$", 1).cast("bigint")
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")
 
 
 def replay(

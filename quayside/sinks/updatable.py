@@ -14,15 +14,13 @@ from functools import cached_property
 from posixpath import dirname
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.quoting import identifiers, type_sql
 from quayside.operators.joins import is_worth_screening, matched, screen, unmatched
-from quayside.operators.sizes import estimated_bytes
 from quayside.session import batched_listing
-from quayside.settings import SMALL_TABLE_BYTES
 from quayside.sinks.table import Table, no_rows, table_journal
 from quayside.storage import escape_glob, make_folder, subpath
 
@@ -79,7 +77,7 @@ class UpdatableTable(Table):
         rows = self._conform(rows)
 
         def merged(stored: DataFrame) -> DataFrame:
-            if not is_worth_screening(stored, rows):
+            if not _dwarfs(stored, rows, keys):
                 return combine(stored.unionByName(rows))
             concerned, others = screen(stored, rows, keys)
             return others.unionByName(combine(concerned.unionByName(rows)))
@@ -144,7 +142,7 @@ class UpdatableTable(Table):
         if before.follows(token):
             return
         stored, touched = before.rows, before.files
-        if estimated_bytes(stored) > SMALL_TABLE_BYTES.get(self.spark):
+        if _dwarfs(stored, rows, keys):
             held = stored.select(F.col("_metadata.file_path").alias(_FILE), *identifiers(keys))
             touched = before.names(matched(held, rows, keys).select(_FILE).distinct())
             stored = before.rows_in(touched)
@@ -167,6 +165,11 @@ class UpdatableTable(Table):
         self._save(rows.schema, paths=[*kept, folder], token=token or before.record.get("token"))
 
 
+def _dwarfs(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether finding the part of ``stored`` that ``rows`` concerns beats rewriting all of it."""
+    return is_worth_screening(stored.select(*identifiers(keys)), rows)
+
+
 class _Snapshot:
     """The table as one record describes it. Paths and files are relative to its data folder."""
 
