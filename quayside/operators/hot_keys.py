@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quayside.functions.keys import comparable_columns, key_hash, key_types
+from quayside.functions.quoting import column
 from quayside.operators.sizes import estimated_bytes
 from quayside.settings import HOT_KEY_ROWS
 
@@ -45,6 +46,14 @@ class HotKeys:
         least = max(least, total // MAX_HOT_KEYS)
         return cls(tuple(keys), types, tuple(item for item, count in frequent if count >= least))
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+        """Read them off a table that has each key once, with its number of rows in ``count``."""
+        crowded = counts.where(column(count) >= HOT_KEY_ROWS.get(counts.sparkSession))
+        largest = crowded.orderBy(column(count).desc()).limit(MAX_HOT_KEYS)
+        hashes = tuple(hashed for (hashed,) in largest.select(key_hash(keys)).collect())
+        return cls(tuple(keys), key_types(keys, counts), hashes)
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 

@@ -30,14 +30,18 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
+    count: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     Spark broadcasts a table that is within its broadcast threshold. For a larger one both sides
     are shuffled: the rows of hot keys are salted and the table's row is repeated for each salt.
+    If the table's column ``count`` tells how many rows have each key, they need no extra scan.
     """
-    on = list(keys)
-    if not fits_broadcast(table) and (hot := HotKeys.find(rows, keys)):
+    on, hot = list(keys), None
+    if not fits_broadcast(table):
+        hot = HotKeys.from_counts(table, keys, count) if count else HotKeys.find(rows, keys)
+    if hot:
         n_salts = F.when(hot.matches, 4 * SHUFFLE_PARTITIONS.get(rows.sparkSession)).otherwise(1)
         rows = rows.withColumn(_SALT, F.pmod(scatter(rows), n_salts).cast("int"))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -43,7 +43,7 @@ def build_session(
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """Have Spark list many paths in one task per core instead of one task per path."""
     n_tasks = max(spark.sparkContext.defaultParallelism, 8)
-    with _unless_set(spark, {_LISTING_TASKS: str(n_tasks)}):
+    with unless_set(spark, {_LISTING_TASKS: str(n_tasks)}):
         yield
 
 
@@ -55,7 +55,7 @@ def parsing_splits(spark: SparkSession) -> Iterator[None]:
         # Parsing makes a byte costly, so opening a file is worth fewer of them than Spark assumes.
         "spark.sql.files.openCostInBytes": str(256 << 10),
     }
-    with _unless_set(spark, settings):
+    with unless_set(spark, settings):
         yield
 
 
@@ -70,12 +70,12 @@ def short_stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None
     # On a mounted disk the default writer starts several processes for each file of progress.
     if qualified(spark, checkpoint).startswith("file:"):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINT_WRITER
-    with batched_listing(spark), parsing_splits(spark), _unless_set(spark, settings):
+    with batched_listing(spark), parsing_splits(spark), unless_set(spark, settings):
         yield
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the caller has not made, until the last thread is done with them."""
     with _lock:
         ours = [k for k in settings if _n_users[spark, k] or spark.conf.get(k, None) is None]

@@ -50,6 +50,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return subpath(_shared_folder(spark), "quayside", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it again when the block ends."""
+    folder = work_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
