@@ -7,6 +7,7 @@ of good text among the unlabelled comes from the best-bin estimate of Garg and o
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +34,12 @@ _BYTE_KINDS = (
     "/[\\]_`{|}",
 )
 _KIND_OF_BYTE = np.array([[chr(b) in kind for kind in _BYTE_KINDS] for b in range(256)], float)
+_FIRST_PRIOR = 0.25
 _STEPS, _RATE, _WEIGHT_DECAY = 400, 0.05, 1e-3
 
+# The loss of each margin, which is positive where a score is right, and the slope there.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -89,7 +94,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
-    """For each text: shares of kinds of bytes, shares of repetition, and lengths."""
+    """For each text: shares of kinds of bytes, shares of repetition, and the length of words."""
     words = Words.of(Texts.join(texts, _WHITE_SPACE))
     owners, n_words = owners_of(words.offsets), np.diff(words.offsets).clip(1)
     counts = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
@@ -106,8 +111,6 @@ def text_features(texts: list[bytes]) -> np.ndarray:
             np.bincount(owners[1:][is_stutter], minlength=len(texts)) / n_words,
             *(repeated(n) for n in (1, 2, 5)),
             np.log(n_bytes / n_words),
-            np.log(n_words),
-            1 / n_words,
         ]
     )
 
@@ -121,12 +124,13 @@ def fit_quality_model(positives: np.ndarray, unlabelled: np.ndarray) -> QualityM
         np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
         for rows in (positives, unlabelled)
     )
-    # Any guess at the prior ranks the texts well enough to give a better one.
-    prior = 0.5
+    # A low guess at the prior ranks the texts well enough to give a better one. The last fit has a
+    # bounded loss, under which an error in the prior hardly moves the boundary.
+    prior, weights = _FIRST_PRIOR, np.zeros(known.shape[1])
     for _ in range(2):
-        weights = _minimise_risk(known, mixed, prior)
+        weights = _minimise_risk(known, mixed, prior, _logistic_loss, weights)
         prior = estimate_prior(known @ weights, mixed @ weights)
-    *weights, bias = _minimise_risk(known, mixed, prior)
+    *weights, bias = _minimise_risk(known, mixed, prior, _sigmoid_loss, weights)
     return QualityModel(weights / spread, bias - weights / spread @ centre, prior)
 
 
@@ -143,19 +147,33 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(mixed[best] / known[best], 0.01, 0.99))
 
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Weights that minimise the non-negative risk under the logistic loss."""
-    weights = np.zeros(positives.shape[1])
+def _minimise_risk(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, loss: Loss, start: np.ndarray
+) -> np.ndarray:
+    """Descend from the weights ``start`` to a minimum of the non-negative risk."""
+    weights = start.copy()
     optimiser = Adam([weights], _RATE)
+
+    def risk(rows: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+        losses, slopes = loss(label * (rows @ weights))
+        return losses.mean(), label * slopes @ rows / len(rows)
+
     for _ in range(_STEPS):
-        known, mixed = positives @ weights, unlabelled @ weights
-        # The loss on the negatives is that on the unlabelled, less the positives' share of it.
-        negative_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
-        as_negatives = prior * sigmoid(known) @ positives / len(known)
-        gradient = sigmoid(mixed) @ unlabelled / len(mixed) - as_negatives
-        if negative_risk >= 0:
-            gradient -= prior * sigmoid(-known) @ positives / len(known)
+        # The risk on the negatives is that on the unlabelled, less the positives' share of it.
+        (on_all, all_slope), (on_known, known_slope) = risk(unlabelled, -1), risk(positives, -1)
+        gradient = all_slope - prior * known_slope
+        if on_all >= prior * on_known:
+            gradient += prior * risk(positives, 1)[1]
         else:
             gradient = -gradient
         optimiser.step([gradient + _WEIGHT_DECAY * weights])
     return weights
+
+
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, -margins), -sigmoid(-margins)
+
+
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    losses = sigmoid(-margins)
+    return losses, losses * (losses - 1)
