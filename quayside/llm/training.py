@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.quoting import column
 from quayside.llm.texts import utf8
 
-_HASH_RANGE = 1 << 40
+_HASH_RANGE = 1 << 52
 
 
 def sample_texts(
@@ -17,16 +17,19 @@ def sample_texts(
 ) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_rows`` keys, with their place in the ``draw``.
 
-    ``labels`` has ``key`` and ``label``. Keys are drawn by hash, so the sample does not depend on
-    partitioning, and only they are broadcast: the corpus is scanned but not shuffled. Rows with a
-    null key, label or text are left out. A repeated key has its largest label and one of its texts.
+    ``labels`` has ``key`` and a ``label`` of a few values, which are drawn equally often while
+    each has keys left. Keys are drawn by hash, so the sample does not depend on partitioning, and
+    only they are broadcast: the corpus is scanned but not shuffled. Rows with a null key, label or
+    text are left out. A repeated key has its largest label and one of its texts.
     """
     labels = labels.select(column(key).alias("key"), "label").dropna()
-    draw = F.pmod(F.xxhash64("key"), _HASH_RANGE).alias("draw")
+    counts = labels.groupBy("label").agg(F.approx_count_distinct("key")).collect()
+    n_alike = F.coalesce(*(F.when(F.col("label") == label, n) for label, n in counts), F.lit(0))
+    # About a key's rank among those of its label.
+    draw = (F.pmod(F.xxhash64("key"), _HASH_RANGE) / _HASH_RANGE * n_alike).alias("draw")
     distinct = labels.groupBy("key").agg(F.max("label").alias("label")).select("*", draw)
     # Thinning out first keeps the many tasks of a large table from each offering max_rows keys.
-    share = 2 * max_rows / max(labels.agg(F.approx_count_distinct("key")).first()[0], 1)
-    drawn = distinct.where(F.col("draw") < share * _HASH_RANGE).orderBy("draw", "key")
+    drawn = distinct.where(F.col("draw") < 2 * max_rows).orderBy("draw", "key")
     texts = docs.where(column(text).isNotNull()).select(column(key), utf8(text)).toDF("key", "text")
     return (
         texts.join(F.broadcast(drawn.limit(max_rows)), "key")

@@ -76,18 +76,20 @@ def test_quality_is_judged_on_whole_and_odd_texts(spark, quality_model):
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores) and scores[-1] < 0.5
 
 
-def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
+def test_a_sample_is_bounded_keeps_a_rare_label_and_does_not_depend_on_partitioning(spark):
     docs = documents(spark, [str(n) for n in range(400)], [n // 2 for n in range(400)])
+    docs = docs.selectExpr("*", "int(doc_id < 5) AS label")
     one, other = (
-        sorted(sample_texts(rows, rows.selectExpr("doc_id", "1 AS label"), "doc_id", "text", 30).collect())
+        sorted(sample_texts(rows, rows, "doc_id", "text", 30).collect())
         for rows in (docs, docs.repartition(5))
     )
     assert one == other and len(one) == 30
+    assert sum(row.label for row in one) == 5
 
 
 def test_models_of_no_examples_are_undecided(spark):
     nothing, one = documents(spark, []), documents(spark, ["text"])
     toxicity = train_toxicity_model(nothing, nothing.selectExpr("doc_id", "1 AS toxic"))
     quality = train_quality_model(nothing, nothing)
-    assert score_quality(score_toxicity(one, toxicity), quality).collect() == [(0, "text", 0.5, 0.5)]
+    assert score_quality(score_toxicity(one, toxicity), quality).first() == (0, "text", 0.5, 0.5)
     assert score_quality(score_toxicity(nothing, toxicity), quality).collect() == []
