@@ -28,6 +28,7 @@ class Rule:
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
+_KEY_LABEL = "([A-Z]+ )*PRIVATE KEY-----"
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
@@ -37,7 +38,7 @@ BASE_RULES = (
 )
 # Credentials that their published format gives away.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}([A-Za-z0-9+/=\s]*-----END {_KEY_LABEL})?"),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]+", keep=r"gh._.{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", keep=r"xox.-.{10,}"),
     Rule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
