@@ -95,10 +95,10 @@ class _Positions:
     def _add_node(self, kind: int, value: object, flags: int) -> tuple[int, int, bool]:
         match kind:
             case _parser.LITERAL | _parser.NOT_LITERAL | _parser.IN | _parser.ANY:
-                test = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, value)]), flags)
+                alone = _parser.SubPattern(_parser.State(), [(kind, value)])
                 position = 1 << len(self.follow)
                 self.follow.append(0)
-                for (byte,) in test.findall(bytes(range(SEPARATOR))):
+                for (byte,) in _compiler.compile(alone, flags).findall(bytes(range(SEPARATOR))):
                     self.of_byte[byte] |= position
                 return position, position, False
             case _parser.SUBPATTERN:

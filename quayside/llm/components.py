@@ -42,5 +42,5 @@ def _small_star(links: DataFrame, save: Save) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that has a parent is in any other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
-    degrees = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where("has_parent = 1 AND n > 1").isEmpty()
+    is_inner = F.expr("max(has_parent) = 1 AND count(*) > 1 AS is_inner")
+    return ends.groupBy("node").agg(is_inner).where("is_inner").isEmpty()

@@ -57,10 +57,8 @@ def find_contamination(
     items = benchmark.select(column(item_key).alias("item_id"), column(item_text).alias("text"))
     texts = docs.select(column(key).alias("key"), column(text).alias("text"))
     with scratch_tables(docs.sparkSession, "winnowing") as save:
-        tested = save(
-            _winnow(items, range(1, window_words + 1), gram_words, as_items=True)
-            .select("item_id", F.inline("fingerprints"))
-        )
+        items = _winnow(items, range(1, window_words + 1), gram_words, as_items=True)
+        tested = save(items.select("item_id", F.inline("fingerprints")))
         hashes = save(tested.select("hash").distinct())
         lengths = [length for (length,) in tested.select("length").distinct().collect()]
         # A filter of bounded size drops most fingerprints of the corpus before they are written.
@@ -80,8 +78,7 @@ def find_contamination(
         windows = save(item_windows.select("window").distinct())
         hits = save(lookup(extended, windows, ["window"], "left_semi"))
         item_ids = (
-            save(hits.select("text_key", "window").distinct())
-            .join(item_windows, "window")
+            lookup(hits.select("text_key", "window").distinct(), item_windows, ["window"], "inner")
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
@@ -113,7 +110,7 @@ def _winnow(
     *,
     as_items: bool = False,
 ) -> DataFrame:
-    """Add the fingerprints of windows of all ``lengths``; an item uses only the longest it fills."""
+    """Add the fingerprints of windows of all ``lengths``; an item uses the longest it fills."""
 
     def describe(texts: list[bytes]) -> tuple[np.ndarray, list[list[tuple]]]:
         joined = Texts.join(texts, _LETTERS_AND_DIGITS)
@@ -129,7 +126,7 @@ def _winnow(
             starts = np.flatnonzero(is_window)
             runs = run_offsets(chosen[starts])
             firsts, lasts = starts[runs[:-1]], starts[runs[1:] - 1] + (length - 1)
-            # Minima crowd at small values; hashed again, with the length, they fill a filter evenly.
+            # Minima are small; hashed again, with the length, they fill a filter evenly.
             hashes = gram_hashes(grams[chosen[firsts]] + np.uint64(length), 1)
             for run in np.flatnonzero(is_wanted(hashes)) if is_wanted else range(len(hashes)):
                 first, owner = firsts[run], owners[firsts[run]]
@@ -144,7 +141,7 @@ def _winnow(
 def _windows(fingerprints: DataFrame) -> DataFrame:
     """A row for each window that chose a fingerprint: its words as ``window``, start and end."""
     length, skip = F.col("length"), F.col("skip")
-    rows = fingerprints.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
-    start = F.col("start") + skip
+    skips, start = F.sequence(F.lit(0), F.size("words") - length), F.col("start") + skip
+    rows = fingerprints.withColumn("skip", F.explode(skips))
     added = {"window": F.slice("words", skip + 1, length), "start": start, "end": start + length}
     return rows.withColumns(added).drop("hash", "length", "words", "skip")

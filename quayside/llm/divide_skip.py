@@ -61,7 +61,7 @@ class InvertedIndex:
 
 
 def merge_skip(lists: list[list[int]], weights: list[int], least: int) -> Iterator[tuple[int, int]]:
-    """Heap-merge sorted lists into the values whose lists weigh ``least``, each with that weight."""
+    """Heap-merge sorted lists into the values whose lists weigh ``least``, with that weight."""
     heap = [(values[0], number, 0) for number, values in enumerate(lists) if values]
     heapify(heap)
     while heap:

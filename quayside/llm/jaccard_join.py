@@ -142,14 +142,15 @@ def _cells(sets: DataFrame, ratio: Fraction, block_texts: int, save: Save) -> Da
     From the shortest list that two similar texts share, the rest of each must hold their whole
     overlap. That is ``ratio`` of either text, and ``2 ratio / (1 + ratio)`` of the smaller.
     """
-    entries = sets.select("text_no", "size", F.inline("lists")).where(_reaches(F.col("rest"), ratio))
+    rest = F.col("rest")
+    entries = sets.select("text_no", "size", F.inline("lists")).where(_reaches(rest, ratio))
     # Lists are named after their first text, which merges the many lists of the same few texts.
     meetings = save(
         entries.groupBy("list_id")
         .agg(
             F.min("text_no").alias("cell"),
             F.count("*").alias("n"),
-            F.bool_or(_reaches(F.col("rest"), 2 * ratio / (1 + ratio))).alias("has_smaller"),
+            F.bool_or(_reaches(rest, 2 * ratio / (1 + ratio))).alias("has_smaller"),
         )
         .where("n > 1 AND has_smaller")
     )
@@ -214,7 +215,8 @@ def _search_blocks(members: DataFrame, sets: DataFrame, ratio: Fraction) -> Data
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block"):
-            list_ids, weights, _ = (field.to_numpy() for field in batch["lists"].flatten().flatten())
+            lists = batch["lists"].flatten()
+            list_ids, weights = lists.field("list_id").to_numpy(), lists.field("weight").to_numpy()
             offsets = offsets_of(batch["lists"].value_lengths().to_numpy())
             sizes, groups = batch["size"].to_numpy(), batch["group"].to_numpy()
             is_query, merged = batch["is_query"].to_numpy(zero_copy_only=False), groups.copy()

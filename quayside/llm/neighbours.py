@@ -59,7 +59,7 @@ def nearest_neighbours(
 
     Both tables have a whole-number ``key`` and an array ``vector``. The score is the exact cosine
     in double precision; ties go to the smaller key, and a query never finds its own key. Every row
-    is indexed, in blocks of about ``block_values`` numbers, and each block of queries searches each.
+    is indexed, in blocks of about ``block_values`` numbers, and every block is searched.
 
     A row takes no part if its key is null, or its vector is null, zero or holds a null or a number
     that is not finite. Only vectors of the same length are compared. Of rows that share a key, the
@@ -69,8 +69,8 @@ def nearest_neighbours(
         raise ValueError(f"k must be positive, not {k}")
     asking, n_asking = _in_blocks(queries, key, vector, block_values, "query_block")
     indexed, n_indexed = _in_blocks(vectors, key, vector, block_values, "block")
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_indexed - 1))))
-    indexed = indexed.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_asking - 1))))
+    asking = asking.withColumn("block", F.expr(f"explode(sequence(0, {n_indexed - 1}))"))
+    indexed = indexed.withColumn("query_block", F.expr(f"explode(sequence(0, {n_asking - 1}))"))
 
     def search(query_block: pa.Table, block: pa.Table) -> pa.Table:
         found = {"query_id": [], "key": [], "score": []}

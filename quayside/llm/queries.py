@@ -93,7 +93,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of every document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(
@@ -107,7 +107,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality, learned from the good and the unlabelled outside a held-out third."""
+    """Every document's quality, by a model that has not seen a third of the documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _in_fold(1, of=3)
     trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))

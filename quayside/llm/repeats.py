@@ -46,7 +46,7 @@ def repeated_records(
             yield _parcels(laters, is_repeated[is_later], evenly)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = [_unpack(parcel, len(fields)) for batch in batches for parcel in batch.to_pylist()]
+        parcels = [_unpack(row, len(fields)) for batch in batches for row in batch.to_pylist()]
         if not parcels:
             return
         records, is_repeated = (np.concatenate(parts, axis=-1) for parts in zip(*parcels))

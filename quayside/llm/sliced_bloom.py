@@ -49,5 +49,5 @@ class SlicedBloom:
 
     def false_positive_rates(self) -> np.ndarray:
         """For each set, the chance that a hash which it does not hold finds all its bits set."""
-        filled = [np.count_nonzero(self.slots[:, i // 8] & (1 << i % 8)) for i in range(self.n_sets)]
-        return (np.array(filled) / len(self.slots)) ** _N_PROBES
+        filled = [(self.slots[:, i // 8] >> i % 8 & 1).mean() for i in range(self.n_sets)]
+        return np.array(filled) ** _N_PROBES

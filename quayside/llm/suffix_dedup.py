@@ -32,6 +32,8 @@ from quayside.llm.texts import utf8
 from quayside.operators.joins import candidates, lookup
 from quayside.storage import materialize
 
+Shifts = int | np.ndarray
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -74,7 +76,7 @@ def _sample_suffixes(
 ) -> tuple[DataFrame, DataFrame]:
     """The sampled suffixes that are not unique by their seed, and the spans of periodic stretches.
 
-    A suffix comes with its ``core`` and with as many bytes ``left`` and ``right`` as its windows have.
+    A suffix comes with its ``core`` and the bytes that its windows have ``left`` and ``right``.
     """
     plain = texts.select("text_no", "text")
     n_suffixes = 2 * total(texts, "n_bytes") // (sample.flank + 2)
@@ -114,7 +116,8 @@ def _rank_by_doubling(suffixes: DataFrame, sample: SuffixSample, save: Save) ->
     length, offset = sample.seed, F.col("offset")
     offsets = F.explode(F.lit(list(range(0, sample.core, length))))
     seeds = _between(F.col("core"), offset, offset + length).alias("seed")
-    ranked = _rerank(suffixes.withColumn("offset", offsets).select("suffix_no", offset, seeds), save)
+    positions = suffixes.withColumn("offset", offsets).select("suffix_no", offset, seeds)
+    ranked = _rerank(positions, save)
     while length < sample.core:
         is_head = offset % (2 * length) == 0
         pairs = ranked.groupBy("suffix_no", (offset - offset % (2 * length)).alias("offset")).agg(
@@ -166,9 +169,11 @@ def _repeated_windows(
         right = pc.binary_slice(batch["right"], 0, sample.flank - shift)
         return pc.binary_join_element_wise(b"%d:" % shift, left, right, b"")
 
-    def spans(batch, rows, least_shift, most_shift, around) -> pa.RecordBatch:
+    def spans(
+        batch: pa.RecordBatch, rows: np.ndarray, least: Shifts, most: Shifts, around: pa.Array
+    ) -> pa.RecordBatch:
         positions = batch["position"].to_numpy()[rows]
-        bounds = positions - most_shift, positions - least_shift + sample.window
+        bounds = positions - most, positions - least + sample.window
         columns = [batch["text_no"].take(rows), *bounds, batch["rank"].take(rows), around]
         return pa.record_batch(columns, ["text_no", "start", "end", "rank", "bytes"])
 

@@ -84,7 +84,8 @@ class SuffixSample:
         alike = np.flatnonzero((traits[:, 1:] == traits[:, :-1]).all(axis=0)) + 1
         lengths = n_windows[alike] + (self.window - 1)
         repeats_last = np.zeros(len(picked) + 1, bool)
-        repeats_last[alike + 1] = _common(data, firsts[alike - 1], firsts[alike], lengths) == lengths
+        shared = _common(data, firsts[alike - 1], firsts[alike], lengths)
+        repeats_last[alike + 1] = shared == lengths
         return [hashes, picked, picked - firsts, n_windows, repeats_last[1:] & repeats_last[:-1]]
 
     def window_ranks(self, tied: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -41,7 +41,7 @@ class ToxicityModel:
     bias: np.ndarray
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        # The output layer is linear, so it can be applied to the embeddings before they are averaged.
+        # The output layer is linear, so it can be applied before the embeddings are averaged.
         leanings = np.zeros(1 << _BUCKET_BITS, np.float32)
         leanings[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         sums, n_grams = np.zeros((2, len(texts)))
@@ -88,7 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
 
 
 def fit_toxicity_model(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
-    """Fit embeddings and output layer together, by cross-entropy with both classes weighing alike."""
+    """Fit embeddings and output layer together, by cross-entropy; both classes weigh alike."""
     buckets, evidence = _telling_buckets(texts, labels)
     column_of = np.full(1 << _BUCKET_BITS, len(buckets), np.int16)
     column_of[buckets] = np.arange(len(buckets))

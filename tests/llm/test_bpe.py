@@ -27,7 +27,8 @@ def test_safe_cuts_change_no_token(encode, text, piece_chars):
 
 @pytest.mark.parametrize("piece_chars", [16, 1 << 15])
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, encode, piece_chars):
-    texts = [*ODD_TEXTS, "it's <|endoftext|>  \n\n x", prose(1, 40_000), "漢\x1c字。" * 999, "ab" * 999]
+    texts = [*ODD_TEXTS, "it's <|endoftext|>  \n\n x", prose(1, 40_000)]
+    texts += ["漢\x1c字。" * 999, "ab" * 999]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
     encoded = encode_texts(docs, vocabulary, with_decoded=True, piece_chars=piece_chars)
     for row in encoded.collect():

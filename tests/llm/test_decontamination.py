@@ -55,7 +55,8 @@ def test_every_window_is_found_among_repetitive_words(large_spark, gram_words):
 
 
 def test_only_contaminated_rows_go_whatever_their_keys(either_spark):
-    docs = with_clashes(documents(either_spark, ["a leak", "fine", "leak", None], [1, 1, None, None]))
+    texts = ["a leak", "fine", "leak", None]
+    docs = with_clashes(documents(either_spark, texts, [1, 1, None, None]))
     report = find_contamination(docs, benchmark(either_spark, [(0, "leak")]))
     kept = drop_contaminated(docs, report)
     assert kept.columns == docs.columns

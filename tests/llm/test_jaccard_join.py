@@ -79,7 +79,7 @@ def test_one_row_of_each_group_stays_with_null_and_repeated_keys(either_spark):
     docs = with_clashes(documents(either_spark, texts, ids))
     kept = drop_near_duplicates(docs, group_near_duplicates(docs))
     assert kept.columns == docs.columns
-    found = Counter((row.doc_id, row.text and row.text.removesuffix(" x")) for row in kept.collect())
+    found = Counter((key, text and text.removesuffix(" x")) for key, text, *_ in kept.collect())
     assert found == {(5, one): 1, (5, two): 1, (6, None): 2, (None, three): 1}
 
 
