@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, mask, encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's
-tables. All but the last return the columns of ``docs``, whatever these are.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
+corpus's tables. All but the last return the columns of ``docs``, whatever these are.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to ``documents``. Each result is stored in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
@@ -76,5 +76,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """``text``, and the whole row as ``doc``, where an operator's columns cannot replace its own."""
+    """``text``, and the whole row as ``doc``, where no operator replaces its columns."""
     return docs.select("text", F.struct("*").alias("doc"))
