@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
-from itertools import combinations
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import key_hash
-from quayside.functions.quoting import identifiers, literal
+from quayside.functions.quoting import column, identifiers, literal
 from quayside.storage import materialize
 
-# Every subset of the candidates gets a sketch, and there are 1023 subsets of ten columns.
-MAX_CANDIDATES = 10
+_SETS_PER_SCAN = 256
+_SUBSET = "__subset"
 
 ColumnSet = frozenset[str]
 
@@ -50,30 +50,26 @@ def minimal_keys(
 
     Returns ``key_columns``, a list, with its exact ``n_distinct`` and ``n_distinct_rows``.
 
-    Counting every subset would shuffle the table once for each. But a superset of a key is a key,
-    and a subset of a failure is a failure. So one scan with sketches guesses where the border
-    runs, and only the sets on both sides of it are counted. Where a guess proves wrong the border
-    moves and its new sets are counted, until exact counts decide every set.
+    A superset of a key is a key, and a subset of a failure is a failure. So sets are tried level by
+    level, and only those whose subsets all failed. Sketches guess where the border runs, and only
+    the sets on both sides of it are counted. Where a guess proves wrong the border moves and its
+    new sets are counted, until exact counts decide every set.
     """
-    if not 0 < len(candidates) <= MAX_CANDIDATES:
-        raise ValueError(f"name between 1 and {MAX_CANDIDATES} candidate columns")
+    if not candidates:
+        raise ValueError("name at least one candidate column")
     combos = materialize(rows.select(*identifiers(candidates)).distinct(), "combinations")
-    sizes = range(1, len(candidates) + 1)
-    subsets = [frozenset(subset) for size in sizes for subset in combinations(candidates, size)]
-    n_distinct_rows, counts = _estimate(combos, subsets)
-    needed = ceil(share * n_distinct_rows)
+    n_distinct_rows = combos.count()
+    needed, counts = ceil(share * n_distinct_rows), {}
 
     counted: set[ColumnSet] = set()
     tables = []
     while True:
-        keys = {subset for subset in subsets if counts[subset] >= needed}
-        failures = set(subsets) - keys
-        smallest = {key for key in keys if not any(other < key for other in keys)}
-        largest = {one for one in failures if not any(other > one for other in failures)}
+        smallest, largest = _border(combos, counts, needed)
         if not (unchecked := (smallest | largest) - counted):
             break
-        tables.append(materialize(_count_exactly(combos, list(unchecked)), "key-counts"))
-        counts |= {frozenset(names): n for names, n in tables[-1].collect()}
+        for subsets in batched(unchecked, _SETS_PER_SCAN):
+            tables.append(materialize(_count_exactly(combos, subsets), "key-counts"))
+            counts |= {frozenset(names): n for names, n in tables[-1].collect()}
         counted |= unchecked
 
     chosen = ", ".join(_names_sql(combos, key) for key in smallest)
@@ -84,36 +80,44 @@ def minimal_keys(
     )
 
 
-def _estimate(combos: DataFrame, subsets: Sequence[ColumnSet]) -> tuple[int, dict[ColumnSet, int]]:
-    """The exact number of rows, and the estimated number of combinations of each subset."""
+def _border(
+    combos: DataFrame, counts: dict[ColumnSet, int], needed: int
+) -> tuple[set[ColumnSet], set[ColumnSet]]:
+    """The smallest keys and the largest failures by ``counts``, which gains what it lacks."""
+    keys, largest = set(), set()
+    level = singles = {frozenset([name]) for name in combos.columns}
+    while level:
+        for subsets in batched(level - counts.keys(), _SETS_PER_SCAN):
+            counts |= _estimate(combos, subsets)
+        failures = {subset for subset in level if counts[subset] < needed}
+        keys |= level - failures
+        largest -= {failure - single for failure in failures for single in singles}
+        largest |= failures
+        grown = {failure | single for failure in failures for single in singles} - failures
+        level = {subset for subset in grown if all(subset - {n} in failures for n in subset)}
+    return keys, largest
+
+
+def _estimate(combos: DataFrame, subsets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    """The estimated number of combinations of each subset."""
     hashed = combos.select(*(key_hash([name]).alias(name) for name in combos.columns))
     hashes = [f"xxhash64({', '.join(identifiers(sorted(subset)))})" for subset in subsets]
     estimates = [f"hll_sketch_estimate(hll_sketch_agg(h{i}, 14))" for i in range(len(hashes))]
-    n_rows, *counts = (
-        hashed.selectExpr(*(f"{value} AS h{i}" for i, value in enumerate(hashes)))
-        .selectExpr("count(*)", *estimates)
-        .first()
-    )
-    return n_rows, dict(zip(subsets, counts))
+    sketched = hashed.selectExpr(*(f"{value} AS h{i}" for i, value in enumerate(hashes)))
+    return dict(zip(subsets, sketched.selectExpr(*estimates).first()))
 
 
 def _count_exactly(combos: DataFrame, subsets: Sequence[ColumnSet]) -> DataFrame:
     """``key_columns`` and ``n_distinct`` of each subset, from one shuffle."""
-    entries = ", ".join(
-        f"named_struct('key_columns', {_names_sql(combos, subset)}, "
-        f"'n_distinct', count_if(__subset = {_grouping_id(combos, subset)}))"
-        for subset in subsets
-    )
-    grouping_sets = [identifiers(sorted(subset)) for subset in subsets]
-    return (
-        combos.groupingSets(grouping_sets, *identifiers(combos.columns))
-        .agg(F.grouping_id().alias("__subset"))
-        .selectExpr(f"inline(array({entries}))")
-    )
-
-
-def _grouping_id(combos: DataFrame, subset: ColumnSet) -> int:
-    return int("".join("0" if name in subset else "1" for name in combos.columns), 2)
+    number, entries, values = F.col(_SUBSET), [], []
+    for at, subset in enumerate(subsets):
+        names = F.expr(_names_sql(combos, subset)).alias("key_columns")
+        entries.append(F.struct(names, F.count_if(number == at).alias("n_distinct")))
+    for name in combos.columns:
+        is_member = number.isin([at for at, subset in enumerate(subsets) if name in subset])
+        values.append(F.when(is_member, column(name)).alias(name))
+    copies = combos.withColumn(_SUBSET, F.explode(F.lit(list(range(len(subsets))))))
+    return copies.select(number, *values).distinct().select(F.inline(F.array(entries)))
 
 
 def _names_sql(combos: DataFrame, subset: ColumnSet) -> str:

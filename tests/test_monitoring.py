@@ -26,7 +26,7 @@ def test_minimal_keys_are_exact_however_wrong_the_sketches_are(spark, monkeypatc
     good = [subset for subset in subsets if counts[subset] >= Fraction(9, 10) * total]
     expected = [(s, counts[s], total) for s in good if not any(set(o) < set(s) for o in good)]
     if guess is not None:
-        monkeypatch.setattr(keys, "_estimate", lambda _, sets: (total, dict.fromkeys(sets, guess)))
+        monkeypatch.setattr(keys, "_estimate", lambda _, sets: dict.fromkeys(sets, guess))
 
     rows = spark.createDataFrame(pa.table(columns))
     assert_rows(keys.minimal_keys(rows.union(rows), list(sizes)), expected)
@@ -70,3 +70,10 @@ def test_without_training_rows_lateness_is_a_coin_toss(spark):
     rows = spark.sql("SELECT 'a' AS source, 1 AS trait")
     model = LatenessModel.fit(rows.where("false"), "source", "trait", F.lit(True))
     assert_rows(model.predict(rows), [("a", 1, 0.5)])
+
+
+def test_keys_are_found_among_many_candidates(spark):
+    unique = [f"id + {number} AS u{number}" for number in range(11)]
+    rows = spark.range(100).selectExpr(*unique, "id % 10 AS a", "id div 10 AS b", "0 AS c")
+    found = keys.minimal_keys(rows, rows.columns).select("key_columns")
+    assert_rows(found, [(["a", "b"],), *(([f"u{number}"],) for number in range(11))])
