@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from quayside.functions.quoting import column
 
 EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
@@ -32,6 +35,18 @@ def instant(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_LTZ '{naive_utc(value).isoformat()}Z'")
 
 
+def bound(rows: DataFrame, time: str, value: datetime) -> Column:
+    """A literal of the type of the column ``time``, so that comparing them reaches the scan."""
+    return instant(value) if rows.schema[time].dataType == TimestampType() else moment(value)
+
+
+def in_utc(rows: DataFrame, time: str) -> Column:
+    """The column ``time``; an instant becomes the ``timestamp_ntz`` of its time in UTC."""
+    if rows.schema[time].dataType == TimestampType():
+        return plus_micros(moment(EPOCH), F.unix_micros(column(time)))
+    return column(time)
+
+
 def to_micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 

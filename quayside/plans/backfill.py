@@ -7,10 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.quoting import column
 from quayside.monitoring.reconcile import compare_groups
 from quayside.plans.chunks import Period
-from quayside.sinks.updatable import UpdatableTable
+from quayside.sinks.table import UpdatableTable
 from quayside.storage import META_FOLDER, Journal, materialize, subpath
 
 
@@ -76,8 +75,8 @@ class Backfill:
         self.table.replace_partitions(chunks, rows)
 
     def _in_chunks(self, rows: DataFrame, span: Period) -> DataFrame:
-        time = column(self._time)
-        return rows.where(span.holds(time)).withColumn("chunk_index", self.period.chunk_of(time))
+        chunk = self.period.chunk_of(rows, self._time)
+        return rows.where(span.holds(rows, self._time)).withColumn("chunk_index", chunk)
 
     def _record(self, finished: set[int]) -> None:
         self._journal.append({"plan": self._plan(), "finished": sorted(finished)})

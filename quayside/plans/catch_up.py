@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.quoting import column, identifiers
-from quayside.functions.times import moment
+from quayside.functions.quoting import identifiers
+from quayside.functions.times import in_utc, moment
 from quayside.operators.joins import lookup
 from quayside.plans.chunks import chunk_index, split_ranges
 from quayside.sinks.table import Table
@@ -38,9 +38,10 @@ def catch_up(
     latest = stored_marks.groupBy(*identifiers(job)).agg(F.max(mark).alias("mark"))
     behind = materialize(latest.where(mark < end), "marks")
 
-    is_recent = (column(time) >= behind.agg(F.min(mark)).scalar()) & (column(time) < end)
-    backlog = lookup(rows.where(is_recent), behind, job, "inner").where(column(time) >= mark)
-    backlog = backlog.withColumn("chunk_index", chunk_index(mark, step, column(time))).drop("mark")
+    at = in_utc(rows, time)
+    is_recent = (at >= behind.agg(F.min(mark)).scalar()) & (at < end)
+    backlog = lookup(rows.where(is_recent), behind, job, "inner").where(at >= mark)
+    backlog = backlog.withColumn("chunk_index", chunk_index(mark, step, at)).drop("mark")
     target.insert_new(backlog, row_id, among=is_recent)
     marks.append(behind.withColumn("mark", end))
     chunks = split_ranges(behind, mark, end, step).drop("mark")

@@ -1,6 +1,6 @@
 """Consecutive chunks of time. A chunk includes its start and excludes its end.
 
-Times are ``timestamp_ntz``, so a day always has 24 hours.
+Times are ``timestamp_ntz``, so a day always has 24 hours. Instants are placed by their time in UTC.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import times
+from quayside.functions.quoting import column
 from quayside.settings import SHUFFLE_PARTITIONS
 
 # The most chunks that are made from one row at a time.
@@ -57,12 +58,13 @@ class Period:
         start, end = times.moment(self.start), times.moment(self.end)
         return _with_bounds(indexes, start, end, F.lit(self.step))
 
-    def holds(self, time: Column) -> Column:
-        return (time >= times.moment(self.start)) & (time < times.moment(self.end))
+    def holds(self, rows: DataFrame, time: str) -> Column:
+        start, end = (times.bound(rows, time, value) for value in (self.start, self.end))
+        return (column(time) >= start) & (column(time) < end)
 
-    def chunk_of(self, time: Column) -> Column:
+    def chunk_of(self, rows: DataFrame, time: str) -> Column:
         """The index of the chunk that holds a time of the period."""
-        return chunk_index(times.moment(self.start), self.step, time)
+        return chunk_index(times.moment(self.start), self.step, times.in_utc(rows, time))
 
 
 def chunk_index(start: Column, step: timedelta, time: Column) -> Column:

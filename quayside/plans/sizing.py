@@ -21,7 +21,7 @@ def balanced_boundaries(rows: DataFrame, time: str, n_chunks: int) -> DataFrame:
     """
     if n_chunks < 2:
         raise ValueError("there are no boundaries between fewer than two chunks")
-    micros = times.micros_between(times.moment(times.EPOCH), column(time))
+    micros = times.micros_between(times.moment(times.EPOCH), times.in_utc(rows, time))
     ranks = F.lit([number / n_chunks for number in range(1, n_chunks)])
     sketch = F.kll_sketch_agg_bigint(micros, 8192)
     return (
@@ -50,7 +50,7 @@ def halve_until_small(
         raise ValueError("the number of parts and the shortest length must be above zero")
     max_depth = (-(-period.step // shortest) - 1).bit_length()
     node = ["chunk_index", "depth", "part"]
-    cells = materialize(_count_cells(rows, column(time), period, max_depth), "cells")
+    cells = materialize(_count_cells(rows, time, period, max_depth), "cells")
     counts = (
         cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(max_depth))))
         .withColumn("part", F.expr(f"shiftright(part, {max_depth} - depth)"))
@@ -73,13 +73,14 @@ def halve_until_small(
     )
 
 
-def _count_cells(rows: DataFrame, time: Column, period: Period, depth: int) -> DataFrame:
+def _count_cells(rows: DataFrame, time: str, period: Period, depth: int) -> DataFrame:
     """Rows per ``chunk_index`` and ``part``, the inverse of :func:`_edge` at this depth."""
-    offset = times.micros_between(_root_start(period), time).cast("decimal(38,0)")
+    at = times.in_utc(rows, time)
+    offset = times.micros_between(_root_start(period), at).cast("decimal(38,0)")
     part = times.quotient((offset + 1) * 2**depth - 1, _root_length(period))
     return (
-        rows.where(period.holds(time))
-        .withColumn("chunk_index", period.chunk_of(time))
+        rows.where(period.holds(rows, time))
+        .withColumn("chunk_index", period.chunk_of(rows, time))
         .groupBy("chunk_index", part.alias("part"))
         .count()
     )

@@ -178,3 +178,14 @@ def test_boundaries_stay_close_once_the_sketch_is_full(spark):
     shares = [(time - START) / timedelta(seconds=1) for _, time, _ in boundaries]
     assert shares == pytest.approx([0.25, 0.5, 0.75], abs=0.002)
     assert_rows(balanced_boundaries(timeline(spark, 0, DAY), "t", 4), [])
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_instants_fall_into_the_same_chunks_in_every_zone(spark, target, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    hours = "TIMESTAMP '2024-03-09 00:00:00Z' + make_interval(0, 0, 0, 0, int(id)) AS at"
+    period = Period(datetime(2024, 3, 9), datetime(2024, 3, 11), timedelta(days=1))
+    backfill = Backfill(session, target, period, "at")
+    backfill.resume(session.range(-9, 60).selectExpr("id", hours))
+    assert_rows(backfill.table.read().drop("at"), [(hour, hour // 24) for hour in range(48)])
