@@ -7,14 +7,13 @@ from quayside.plans.backfill import Backfill
 from quayside.plans.chunks import Period, split_ranges
 from quayside.plans.marks import load_window
 from quayside.serving.views import ServingView
-from quayside.sinks.table import Table
-from quayside.sinks.updatable import UpdatableTable
+from quayside.sinks.table import Table, UpdatableTable
 from quayside.sources.database import Database
 from quayside.sources.landing import DelimitedFiles, JsonLines, SparkFiles
 from quayside.streaming.feed import Feed, KeyMemory
 from quayside.streaming.ingest import IngestRun, ingest
 from quayside.streaming.many_feeds import ingest_feeds
-from quayside.streaming.migration import widen_feed
+from quayside.streaming.migration import compact_feed, widen_feed
 
 __all__ = [
     "Backfill",
@@ -31,6 +30,7 @@ __all__ = [
     "Table",
     "UpdatableTable",
     "clean_columns",
+    "compact_feed",
     "deduplicate",
     "ingest",
     "ingest_feeds",

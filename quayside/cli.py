@@ -21,7 +21,6 @@ from quayside.plans.transfers import copy_new_rows, copy_table, fetch_files, off
 from quayside.serving.views import ServingView
 from quayside.session import build_session
 from quayside.sinks.table import Table
-from quayside.sinks.updatable import UpdatableTable
 from quayside.sources.database import Database
 from quayside.storage import META_FOLDER, subpath
 from quayside.streaming.feed import Feed
@@ -49,7 +48,7 @@ def read_feeds(path: Path) -> dict[str, Feed]:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    reports = ingest_feeds(spark, read_feeds(options.config), options.at_once)
+    reports = ingest_feeds(spark, read_feeds(options.config), options.at_once, options.labels)
     for report in reports:
         print(json.dumps(report._asdict()))
     return int(any(report.status != "ok" for report in reports))
@@ -61,7 +60,8 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    view = ServingView(spark, options.path, options.format, delimiter=options.delimiter)
+    settings = {"delimiter": options.delimiter, "overflow": "cut" if options.cut else "error"}
+    view = ServingView(spark, options.path, options.format, **settings)
     if options.column:
         view.schema = dict(options.column)
     elif options.lossless:
@@ -73,7 +73,7 @@ def _copy_table(spark: SparkSession, options: argparse.Namespace) -> None:
     secrets = {key: os.environ[variable] for key, variable in options.secret}
     database = Database(spark, options.url, {**dict(options.option), **secrets})
     if options.new_by is None:
-        copy_table(database, options.table, options.target, options.split_by)
+        copy_table(database, options.table, options.target, options.split_by, options.splits)
         return
     copy_new_rows(
         database,
@@ -83,6 +83,7 @@ def _copy_table(spark: SparkSession, options: argparse.Namespace) -> None:
         time=options.new_by,
         keys=options.keys,
         split_by=options.split_by,
+        splits=options.splits,
     )
 
 
@@ -99,7 +100,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(f"merged {UpdatableTable(spark, options.table).compact()} small files")
+    print(f"merged {Table(spark, options.table).compact()} small files")
 
 
 def _describe_jobs() -> str:
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("ingest", help="load what is new for every configured feed")
     command.add_argument("config", type=Path, help="a JSON file of feeds by name")
     command.add_argument("--at-once", type=int, default=4, help="tables loaded side by side")
+    command.add_argument("--labels", type=json.loads, help="a JSON object of columns to add")
     command.set_defaults(run=_ingest)
 
     command = commands.add_parser("fetch", help="copy the files modified since the last fetch")
@@ -150,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--delimiter", default=",")
     command.add_argument("--column", metavar=("NAME", "TYPE"), help="serve only these", **pairs)
     command.add_argument("--lossless", action="store_true", help="fit the types to the data")
+    command.add_argument("--cut", action="store_true", help="cut text that is too long")
     command.set_defaults(run=_publish)
 
     command = commands.add_parser("copy-table", help="store a table of a SQL database as files")
@@ -157,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table")
     command.add_argument("target")
     command.add_argument("--split-by", help="a number or time column to read in parallel by")
+    command.add_argument(
+        "--splits", type=json.loads, default=8, help="how many ranges, or a JSON list of cuts"
+    )
     command.add_argument("--new-by", help="copy only rows that this time column shows to be new")
     command.add_argument("--keys", nargs="+", help="the key of new rows; by default all columns")
     command.add_argument("--option", metavar=("KEY", "VALUE"), help="a JDBC option", **pairs)
@@ -178,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--refresh", action="store_true", help="load the chunks that changed")
     command.set_defaults(run=_backfill)
 
-    command = commands.add_parser("compact", help="merge the small files of an updatable table")
+    command = commands.add_parser("compact", help="merge the small files of a table")
     command.add_argument("table")
     command.set_defaults(run=_compact)
 

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from quayside.functions.quoting import literal
 
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+
 _WHOLE = r"-?[0-9]+"
 _FRACTIONAL = _WHOLE + r"(?:\.[0-9]+)?"
 _SCIENTIFIC = _FRACTIONAL + r"(?:[eE][-+]?[0-9]+)?"
@@ -45,6 +47,18 @@ def convert_sql(text: str, data_type: T.DataType) -> str:
     return f"CASE WHEN {_spelled(text, _SPELLINGS[type(data_type)])} THEN {value} END"
 
 
+def is_spelled(data_type: T.DataType) -> bool:
+    """Whether :func:`convert_sql` can make values of this type."""
+    return isinstance(data_type, T.StringType) or type(data_type) in _SPELLINGS
+
+
+def text_sql(value: str, stored: T.DataType) -> str:
+    """SQL for ``value`` as text: nested values as JSON, and bytes in hexadecimal."""
+    if isinstance(stored, NESTED_TYPES):
+        return f"to_json({value}, map('ignoreNullFields', 'false'))"
+    return f"hex({value})" if isinstance(stored, T.BinaryType) else f"string({value})"
+
+
 def finite_sql(value: str, data_type: T.DataType) -> str:
     """SQL for ``value``, or for null where a floating number overflowed to infinity."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):

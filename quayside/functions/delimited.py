@@ -4,7 +4,8 @@ Spark's CSV reader binds fields by position and needs their number beforehand, s
 header that changes from file to file. These expressions leave a record as a list of texts.
 
 Records end with LF, CRLF or the end of the text, and empty lines are no records. A field in double
-quotes may hold the delimiter, line breaks and doubled quotes. Nothing is trimmed or escaped.
+quotes may hold the delimiter, line breaks and doubled quotes. Nothing is trimmed or escaped,
+except byte order marks at the start of the text and a CR at its very end.
 
 The functions take and return SQL text, because a catalog view must be able to store them.
 """
@@ -19,16 +20,18 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Every repeated group is possessive, so that matching needs no stack however long a field is.
 _QUOTED = r'(?:"[^"]*+")*+'
+_LINE_END = r"\r?(?:\n|\z)"
 # Most records are a line without quotes, which is found without looking at its fields.
-_PLAIN_LINE = r'[^"\r\n]+(?=\r?\n|\z)'
+_PLAIN_LINE = rf'[^"\r\n]+(?={_LINE_END})'
 
 
 def records_sql(text: str, delimiter: str) -> str:
     """SQL for the list of records in ``text``, the header first."""
     separator, first = _patterns(delimiter)
-    field = rf"{_QUOTED}(?:[^{first}\r\n]++|(?!{separator}){first}|\r(?!\n))*+"
-    record = rf"{_PLAIN_LINE}|(?!\r?\n|\z){field}(?:{separator}{field})*+"
-    body = f"trim(LEADING {literal(BYTE_ORDER_MARK)} FROM {text})"
+    field = rf"{_QUOTED}(?:[^{first}\r\n]++|(?!{separator}){first}|\r(?!\n|\z))*+"
+    record = rf"{_PLAIN_LINE}|(?!{_LINE_END}){field}(?:{separator}{field})*+"
+    # Exactly one mark goes, as in Spark's line reader.
+    body = f"if(startswith({text}, {literal(BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
     return f"regexp_extract_all({body}, {literal(record)}, 0)"
 
 
@@ -46,6 +49,11 @@ def fields_sql(record: str, delimiter: str) -> str:
     )
 
 
+def names_sql(header: str, delimiter: str) -> str:
+    """SQL for the list of names in the record ``header``."""
+    return fields_sql(f"trim(LEADING {literal(BYTE_ORDER_MARK)} FROM {header})", delimiter)
+
+
 def ends_in_quotes_sql(text: str, delimiter: str) -> str:
     """SQL for whether ``text``, the beginning of a record, ends inside a quoted field."""
     separator, first = _patterns(delimiter)

@@ -9,6 +9,16 @@ from pyspark.sql import types as T
 from quayside.functions.conversion import convert_sql, finite_sql
 from quayside.functions.quoting import type_sql
 
+# The quick parser takes a text of over 20 million characters for malformed.
+_SHORT_LINE_BYTES = 16 << 20
+# A variant holds 128 MiB. A longer object fails the job, rather than being skipped as unreadable.
+_MAX_LINE_BYTES = 96 << 20
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def parse_line(line: Column) -> Column:
     """Parse a line once, for :func:`is_object` and :func:`members`.
@@ -16,7 +26,14 @@ def parse_line(line: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. So the line is parsed as
     the first item of a list whose second is the line's hash, which must be found in its place.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
+    listed = F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]"))
+    n_bytes = F.octet_length(line)
+    refusal = F.raise_error(f"a JSON line has more than {_MAX_LINE_BYTES} bytes")
+    return (
+        F.when(n_bytes <= _SHORT_LINE_BYTES, F.try_parse_json(listed))
+        .when(n_bytes <= _MAX_LINE_BYTES, F.from_json(listed, "variant", _STRICT_AND_UNLIMITED))
+        .when(line.rlike(r"\A\s*\{"), refusal)
+    )
 
 
 def is_object(line: Column, parsed: Column) -> Column:

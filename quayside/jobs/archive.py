@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.quoting import column
 from quayside.functions.times import moment
-from quayside.sinks.files import write_files
+from quayside.sinks.files import put_files
 from quayside.sinks.table import Table
 from quayside.storage import subpath, work_folder
 from quayside.streaming.feed import Feed
@@ -57,7 +58,7 @@ def land_rows(rows: DataFrame, folder: str) -> None:
 
 def land_files(files: DataFrame, folder: str) -> None:
     """Land each row's ``file_text`` as a file of its own, named by its ``file_id``."""
-    write_files(files.selectExpr("file_id || '.csv' AS name", "file_text AS content"), folder)
+    put_files(files.selectExpr("file_id || '.csv' AS name", "file_text AS content"), folder)
 
 
 def landed_file_id(path: Column) -> Column:
@@ -65,6 +66,11 @@ def landed_file_id(path: Column) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")
 
 
+def in_one_batch(feed: Feed) -> Feed:
+    """``feed`` for a replay, whose files land all at once and so cannot be taken oldest first."""
+    return replace(feed, max_bytes_per_batch=None)
+
+
 def replay(
     feed: Feed, rows: DataFrame, arrived: str, land: Land = land_rows, clocks: Clocks = _NO_CLOCKS
 ) -> Table:
@@ -84,7 +90,7 @@ def replay_runs(
     due = dict(deliveries(rows, arrived))
     land(due[1], feed.source)
     for run_no, clock in zip(due, clocks, strict=True):
-        run = ingest(rows.sparkSession, feed, clock=clock, labels={"run_no": run_no})
+        run = ingest(rows.sparkSession, in_one_batch(feed), clock=clock, labels={"run_no": run_no})
         if run_no + 1 in due:
             land(due[run_no + 1], feed.source)
         run.wait()

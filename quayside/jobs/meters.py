@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from quayside.functions.names import METADATA_PREFIX, clean_name
 from quayside.functions.quoting import column
@@ -34,6 +34,9 @@ from quayside.streaming.migration import widen_feed
 DELIMITER = ";"
 METER_SCHEMA = "meter_id bigint, read_on date, kwh double, pulses int, tariff string"
 METER_COLUMNS = ["meter_id", "read_on", "kwh", "pulses", "tariff"]
+# The types that the billing system takes, narrowest first.
+METER_TYPES = (IntegerType(), LongType(), DoubleType(), DateType())
+_METER_FILES = DelimitedFiles(DELIMITER, candidate_types=METER_TYPES)
 
 # What the senders changed in February, as a migration of the agreed schema.
 PROMOTIONS = [
@@ -79,7 +82,7 @@ def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     This is how an unknown feed is first looked at. The first files fix the columns and types for
     good. Returns each key column with its type and its counts of filled and distinct values.
     """
-    feed = Feed(*new_folders(spark, "meters-inferred"), delimiter=DELIMITER)
+    feed = Feed(*new_folders(spark, "meters-inferred"), data_format=_METER_FILES)
     return _replay_and_profile(spark, data_dir, feed)
 
 
@@ -90,7 +93,7 @@ def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     first run that shows it. Returns the same profile as :func:`ingest_inferred_schema`.
     """
     folders = new_folders(spark, "meters-evolving")
-    feed = Feed(*folders, delimiter=DELIMITER, add_new_columns=True)
+    feed = Feed(*folders, data_format=_METER_FILES, add_new_columns=True)
     return _replay_and_profile(spark, data_dir, feed)
 
 
@@ -103,8 +106,9 @@ def infer_and_pin_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     files = archived(spark, data_dir, "meter_files").select("landed_at", "file_text")
     records = split_records(on_all_cores(files), DELIMITER, keep_empty=True)
     pinned = PinnedSchema(spark, work_folder(spark, "meter-schema"))
-    pinned.save(infer_delimited_schema(records.where(F.col("landed_at") < moment(FEBRUARY))))
-    return schema_departures(records, pinned.get())
+    january = records.where(F.col("landed_at") < moment(FEBRUARY))
+    pinned.save(infer_delimited_schema(january, METER_TYPES))
+    return schema_departures(records, pinned.get(), METER_TYPES)
 
 
 def rescue_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:

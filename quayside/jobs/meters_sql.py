@@ -116,3 +116,23 @@ SELECT file_id, [n FOR n IN {_AGREED} IF NOT list_contains(header, n)] AS missin
        len(records) AS n_records, len([r FOR r IN records IF len(r) <> len(header)]) AS n_ragged
 FROM ({_FILES})
 """
+
+SCHEDULED_TARIFFS = f"""
+WITH runs AS (
+    SELECT run_no, mark::TIMESTAMP AS mark, clock::TIMESTAMP AS clock,
+           after::TIMESTAMP AS mark_after
+    FROM (VALUES (1, '1970-01-01', '2024-02-01', '2024-02-01'),
+                 (2, '2024-02-01', '2024-03-01', '2024-02-01'),
+                 (3, '2024-02-01', '2024-03-15', '2024-03-15'),
+                 (4, '2024-03-15', '2024-05-01', '2024-05-01')) AS t(run_no, mark, clock, after)
+), stored AS (
+    SELECT meter_id, read_on, kwh, pulses, tariff, min(runs.run_no) AS first_run
+    FROM ({_TYPED}) JOIN meter_files USING (file_id)
+    JOIN runs ON landed_at < clock AND modified_at >= mark AND modified_at < clock
+    GROUP BY ALL
+)
+SELECT run_no, tariff, count(*) AS n_rows, count(DISTINCT meter_id) AS n_meters,
+       sum(kwh) AS total_kwh, mark_after
+FROM runs JOIN stored ON first_run <= run_no
+GROUP BY ALL
+"""

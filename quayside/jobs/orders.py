@@ -12,8 +12,9 @@ from quayside.functions.times import EPOCH, moment, plus_micros
 from quayside.jobs.archive import RUN_CLOCKS, archived, deliveries, land_files, new_folders, replay
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns
 from quayside.operators.dedup import deduplicate
+from quayside.operators.joins import split_matched
 from quayside.operators.sizes import on_all_cores
-from quayside.sinks.files import write_files
+from quayside.sinks.files import put_files, write_files
 from quayside.sources.delimited import (
     FIELDS,
     RECORDS,
@@ -64,6 +65,7 @@ def order_versions_feed(source: str, target: str) -> Feed:
         target,
         keys=["file_path"],
         data_format="parquet",
+        rescue=False,
         key_memory=KeyMemory.NONE,
         handler=ReplaceOlder(["file_path"], VERSION_ORDER, _version_records),
         target_schema=_VERSION_SCHEMA,
@@ -80,7 +82,7 @@ def ingest_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = orders_feed(*new_folders(spark, "orders"))
     for run_no, delivery in deliveries(archived(spark, data_dir, "order_files"), "landed_at"):
-        _land_by_path(delivery, feed.source)
+        put_files(_newest_versions(delivery), feed.source)
         ingest(spark, feed, labels={"run_no": run_no}).wait()
     return feed.table(spark).read().select(*ORDER_COLUMNS, "_source", "run_no")
 
@@ -128,7 +130,8 @@ def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(source, target, keys=["name"], data_format="binaryFile", prepare=_count_records)
     landed, run_of_batch = [], []
     for run_no, delivery in deliveries(archived(spark, data_dir, "order_files"), "landed_at"):
-        landed.append(_land_by_path(delivery, source).withColumn("run_no", F.lit(run_no)))
+        receipts = write_files(_newest_versions(delivery), source)
+        landed.append(receipts.withColumn("run_no", F.lit(run_no)))
         run_of_batch += [run_no for _ in ingest(spark, feed).wait().batch_ids]
 
     taken = seen_files(spark, feed.progress_path("checkpoint")).select(
@@ -143,12 +146,16 @@ def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _land_by_path(versions: DataFrame, folder: str) -> DataFrame:
-    """Land each path's newest version over what lies there, with the sender's file time.
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    """Each path's newest version as a file to land, with the sender's file time.
 
-    A sender's path may be any text, so the file is named by its digest.
+    Versions are compared by their ids, so the texts of paths that were never overwritten stay where
+    they are. A sender's path may be any text, so the file is named by its digest.
     """
-    files = deduplicate(versions, ["file_path"], VERSION_ORDER, keep="last").select(
+    ids = versions.select("file_path", *VERSION_ORDER)
+    newest = deduplicate(ids, ["file_path"], VERSION_ORDER, keep="last")
+    outdated = ids.join(newest, "file_id", "left_anti")
+    return split_matched(versions, outdated, ["file_id"])[1].select(
         F.concat(F.sha2("file_path", 256), F.lit(".csv")).alias("name"),
         F.col("file_text").alias("content"),
         F.sha2("file_text", 256).alias("digest"),
@@ -156,7 +163,6 @@ def _land_by_path(versions: DataFrame, folder: str) -> DataFrame:
         "file_path",
         "file_id",
     )
-    return write_files(files, folder)
 
 
 def _price_lines(lines: DataFrame) -> DataFrame:

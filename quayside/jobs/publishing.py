@@ -36,7 +36,7 @@ def publish_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     Reporting tools know few types, so the others are served as text of at most 1000 characters, and
     times are cut to milliseconds. No data is copied.
     """
-    view = ServingView(spark, archive_path(data_dir, "inspections"))
+    view = ServingView(spark, archive_path(data_dir, "inspections"), overflow="cut")
     view.publish("served_inspections", temporary=True)
     return spark.table("served_inspections")
 
@@ -47,7 +47,7 @@ def publish_view_schema_override(spark: SparkSession, data_dir: str) -> DataFram
     The derived types would give billing its ids and fees as text. Returns the rows of the new view;
     the stored table is not touched.
     """
-    view = ServingView(spark, archive_path(data_dir, "inspections"))
+    view = ServingView(spark, archive_path(data_dir, "inspections"), overflow="cut")
     view.publish("billed_inspections", temporary=True)
     view.schema = BILLING_SCHEMA
     view.publish("billed_inspections", temporary=True)
@@ -108,7 +108,7 @@ def derive_serving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the limit of 1000 characters would cut from the text columns of the served tables.
 
-    A view cuts silently, so this is worth running before one is published.
+    Such text is cut or fails a query, so this is worth running before one is published.
     """
     return _for_each_served_table(spark, data_dir, text_overflow)
 

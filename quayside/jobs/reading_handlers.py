@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import is_complete, packed
-from quayside.jobs.archive import archived, new_folders
+from quayside.jobs.archive import MARCH, archived, deliveries, in_one_batch, land_rows, new_folders
 from quayside.jobs.readings import (
     ARRIVAL,
+    DAY_KEY,
     KEY,
     VALUES,
     is_late,
@@ -23,14 +24,18 @@ from quayside.jobs.readings import (
 )
 from quayside.operators.dedup import deduplicate
 from quayside.operators.joins import lookup
-from quayside.sinks.table import Table
-from quayside.sinks.updatable import UpdatableTable
+from quayside.operators.timeline import as_of
+from quayside.sinks.table import Table, UpdatableTable
 from quayside.sources.schema import as_schema
-from quayside.storage import cached, work_folder
+from quayside.storage import META_FOLDER, cached, materialize, subpath, work_folder
+from quayside.streaming.batches import batch_token
 from quayside.streaming.feed import Feed, KeyMemory
 from quayside.streaming.handlers import FileLedger, Quarantine, Upsert, append_once
+from quayside.streaming.ingest import ingest
 
 SILENT_AFTER = timedelta(hours=72)
+# How far back a failed inspection casts doubt on its sensor.
+RECALL_PERIOD = timedelta(days=7)
 
 _RECEIPT = ["_seq", "run_no"]
 # How the columns of two partial summaries of one group are put together.
@@ -59,12 +64,10 @@ _LEDGER_SCHEMA = (
 )
 
 
-def routing_feed(
-    source: str, target: str, estimates: UpdatableTable, review: UpdatableTable
-) -> Feed:
+def routing_feed(source: str, target: str, estimates: Table, review: Table) -> Feed:
     """First arrivals by quality: good ones to the target, estimates and all others set apart."""
 
-    def route(batch: DataFrame, good: UpdatableTable, batch_id: int) -> None:
+    def route(batch: DataFrame, good: Table, batch_id: int) -> None:
         append_once(batch.where("quality = 0"), good, batch_id)
         append_once(batch.where("quality = 1"), estimates, batch_id)
         append_once(batch.where("quality IS NULL OR quality NOT IN (0, 1)"), review, batch_id)
@@ -77,7 +80,7 @@ def corrections_feed(source: str, target: str) -> Feed:
     return replace(
         raw_feed(source, target),
         transform=_as_versions,
-        handler=Upsert(KEY, _latest_version),
+        handler=Upsert(DAY_KEY, _latest_version),
         updatable=True,
     )
 
@@ -107,13 +110,13 @@ def validating_feed(
     def check(rows: DataFrame) -> DataFrame:
         return lookup(rows, register, ["station"]).withColumn("reason", reason).drop("registered")
 
-    handler = Quarantine(check, KEY, ARRIVAL, _RECEIPT, rejected, repeats)
+    handler = Quarantine(check, DAY_KEY, ARRIVAL, _RECEIPT, rejected, repeats)
     return replace(readings_feed(source, target), key_memory=KeyMemory.NONE, handler=handler)
 
 
 def audited_feed(source: str, target: str, ledger: Table) -> Feed:
     """First arrivals, with a ledger entry for each file of each run."""
-    handler = FileLedger(KEY, ARRIVAL, ["run_no", "_file"], ledger)
+    handler = FileLedger(DAY_KEY, ARRIVAL, ["run_no", "_file"], ledger)
     return replace(readings_feed(source, target), key_memory=KeyMemory.NONE, handler=handler)
 
 
@@ -125,7 +128,7 @@ def station_status_feed(source: str, target: str, known_files: Table) -> Feed:
     upload = ["station", "_file"]
     upsert = Upsert(["station"], lambda rows: _combine(rows, ["station"], _STATUS))
 
-    def update(batch: DataFrame, status: UpdatableTable, batch_id: int) -> None:
+    def update(batch: DataFrame, status: Table, batch_id: int) -> None:
         known_files.create(as_schema("station string, _file string"))
         with cached(_combine(_as_status(batch), upload, _STATUS)) as uploads:
             new = deduplicate(uploads.select(*upload), upload, seen=known_files.read())
@@ -139,10 +142,28 @@ def station_status_feed(source: str, target: str, known_files: Table) -> Feed:
         key_memory=KeyMemory.NONE,
         handler=update,
         target_schema=_STATUS_SCHEMA,
+        partition_by=(),
         updatable=True,
     )
 
 
+def recall_feed(source: str, readings_table: str) -> Feed:
+    """Inspections, of which the failed ones recall their sensor's stored readings of the last week.
+
+    Estimated and bad readings are deleted, and all others become suspect.
+    """
+    return Feed(
+        source,
+        readings_table,
+        keys=["inspection_id"],
+        data_format="parquet",
+        rescue=False,
+        key_memory=KeyMemory.NONE,
+        handler=_recall,
+        progress=subpath(readings_table, META_FOLDER, "recalls"),
+    )
+
+
 def ingest_with_batch_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each reading's first arrival to one of three tables, and show them together.
 
@@ -241,6 +262,41 @@ def stream_station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.withColumn("is_silent", silence > F.lit(SILENT_AFTER))
 
 
+def recall_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the readings until March, recall those of failed inspections, and load the rest.
+
+    The table is created as a plain one and changed in place. Its feed keeps a ledger of keys, so a
+    reading that is sent again neither returns nor loses its mark. Returns the final table.
+    """
+    feed = in_one_batch(readings_feed(*new_folders(spark, "recalled")))
+    feed = replace(feed, key_memory=KeyMemory.LEDGER)
+    recalls = recall_feed(work_folder(spark, "inspections"), feed.target)
+    (_, early), (_, late) = deliveries(archived(spark, data_dir, "readings"), "_landed_at", [MARCH])
+    runs = [(feed, early), (recalls, archived(spark, data_dir, "inspections")), (feed, late)]
+    for run_no, (due, delivery) in enumerate(runs, start=1):
+        land_rows(delivery, due.source)
+        ingest(spark, due, labels={"run_no": run_no}).wait()
+    return feed.table(spark).read().select("_seq", *KEY, "measured", "quality", "run_no")
+
+
+def _recall(inspections: DataFrame, readings: Table, batch_id: int) -> None:
+    failed = inspections.where(~F.col("passed") & is_complete(["sensor_id", "local_clock"]))
+    start = (F.col("local_clock") - F.lit(RECALL_PERIOD)).alias("start")
+    periods = failed.select("sensor_id", start, F.col("local_clock").alias("end")).distinct()
+    days = F.sequence(F.col("start").cast("date"), F.col("end").cast("date"))
+
+    def recall(stored: DataFrame) -> DataFrame:
+        # All periods are equally long, so the last to start before a reading is the last to end.
+        rows = as_of(materialize(stored, "doubted"), periods, ["sensor_id"], "obs_time", ["start"])
+        is_covered = (F.col("obs_time") < F.col("version.end")).eqNullSafe(True)
+        rows = rows.where(~(is_covered & F.col("quality").isin(1, 3)).eqNullSafe(True))
+        rows = rows.withColumn("quality", F.when(is_covered, 2).otherwise(F.col("quality")))
+        return rows.select(*stored.columns)
+
+    concerned = periods.select("sensor_id", F.explode(days).alias("obs_day"))
+    readings.revise(concerned, recall, batch_token(inspections, batch_id))
+
+
 def _replay_validated(spark: SparkSession, data_dir: str) -> tuple[Table, Quarantine]:
     rejected = Table(spark, work_folder(spark, "quarantine"))
     repeats = Table(spark, work_folder(spark, "repeats"))
@@ -260,15 +316,15 @@ def _as_versions(rows: DataFrame) -> DataFrame:
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
-    replaced = versions.drop(*KEY, *ARRIVAL, "n_versions", "inserted_run").columns
+    replaced = versions.drop(*DAY_KEY, *ARRIVAL, "n_versions", "inserted_run").columns
     return (
-        versions.groupBy(*KEY)
+        versions.groupBy(*DAY_KEY)
         .agg(
             F.max(packed([*ARRIVAL, *replaced])).alias("latest"),
             F.sum("n_versions").alias("n_versions"),
             F.min("inserted_run").alias("inserted_run"),
         )
-        .select(*KEY, "latest.*", "n_versions", "inserted_run")
+        .select(*DAY_KEY, "latest.*", "n_versions", "inserted_run")
     )
 
 

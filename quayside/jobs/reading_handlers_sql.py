@@ -82,3 +82,17 @@ SELECT station, count(*) AS n_rows, count(DISTINCT _file) AS n_files,
 FROM readings
 GROUP BY station
 """
+
+RECALLED_READINGS = f"""
+SELECT _seq, obs_time, sensor_id, station, measured, if(is_covered, 2, quality) AS quality,
+       if(run_no < 3, 1, 3) AS run_no
+FROM (
+    SELECT *, run_no < 3 AND EXISTS (
+        SELECT * FROM inspections AS visit
+        WHERE NOT passed AND visit.sensor_id = stored.sensor_id
+          AND obs_time >= local_clock - INTERVAL 7 DAY AND obs_time < local_clock
+    ) AS is_covered
+    FROM ({FIRST_ARRIVALS}) AS stored
+)
+WHERE (is_covered AND quality IN (1, 3)) IS NOT TRUE
+"""

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import is_complete
-from quayside.jobs.archive import MARCH, archived, deliveries, new_folders, replay, replay_runs
+from quayside.jobs.archive import (
+    MARCH,
+    archived,
+    deliveries,
+    in_one_batch,
+    new_folders,
+    replay,
+    replay_runs,
+)
 from quayside.operators.joins import lookup
 from quayside.operators.timeline import as_of
 from quayside.sinks.table import Table
@@ -23,6 +31,9 @@ READING_SCHEMA = (
     "quality int, remark string, _file string, _landed_at timestamp_ntz"
 )
 KEY = ["obs_time", "sensor_id", "station"]
+# The day follows from the key, so adding it changes no row. But it lets a batch be compared with
+# the partitions of its own days only, however long the history is.
+DAY_KEY = [*KEY, "obs_day"]
 VALUES = ["measured", "quality", "remark"]
 ARRIVAL = ["_landed_at", "_seq"]
 
@@ -46,9 +57,23 @@ def standard_station() -> Column:
     return F.translate(F.trim("station"), ascii_lowercase, ascii_uppercase)
 
 
+def with_day(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("obs_day", F.col("obs_time").cast("date"))
+
+
 def readings_feed(source: str, target: str) -> Feed:
-    """The first arrival of each reading."""
-    return Feed(source, target, KEY, "parquet", schema=READING_SCHEMA, order_by=ARRIVAL)
+    """The first arrival of each reading, partitioned by the day of observation."""
+    return Feed(
+        source,
+        target,
+        keys=DAY_KEY,
+        data_format="parquet",
+        schema=READING_SCHEMA,
+        rescue=False,
+        order_by=ARRIVAL,
+        prepare=with_day,
+        partition_by=["obs_day"],
+    )
 
 
 def enriched_feed(source: str, target: str, stations: DataFrame) -> Feed:
@@ -82,21 +107,6 @@ def calibrated_feed(source: str, target: str, changes: DataFrame) -> Feed:
     return replace(readings_feed(source, target), transform=calibrate, key_memory=KeyMemory.TABLE)
 
 
-def daily_partitions_feed(source: str, target: str) -> Feed:
-    """First arrivals, partitioned by the day of observation.
-
-    The day follows from the key, so adding it to the key changes no row. It lets a batch be
-    compared with the partitions of its own days only.
-    """
-    return replace(
-        readings_feed(source, target),
-        keys=[*KEY, "obs_day"],
-        prepare=lambda rows: rows.withColumn("obs_day", F.col("obs_time").cast("date")),
-        partition_by=["obs_day"],
-        updatable=True,
-    )
-
-
 def raw_feed(source: str, target: str) -> Feed:
     """The first arrival of each distinct row, so that corrections are stored too."""
     return replace(readings_feed(source, target), keys=None)
@@ -107,7 +117,7 @@ def curated_feed(raw_table: str, target: str) -> Feed:
 
     The raw table only grows, so its own files serve as this feed's landing folder.
     """
-    return Feed(raw_table, target, KEY, "parquet", order_by=ARRIVAL, prepare=_curate)
+    return replace(readings_feed(raw_table, target), schema=None, prepare=_curate)
 
 
 def replay_readings(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -155,7 +165,7 @@ def ingest_partitioned_and_compact(spark: SparkSession, data_dir: str) -> DataFr
     Late readings leave small files in old partitions, which compaction merges without touching the
     load's progress. Returns each day's size, and how much came after its first run.
     """
-    feed = daily_partitions_feed(*new_folders(spark, "daily"))
+    feed = readings_feed(*new_folders(spark, "daily"))
     table = feed.table(spark)
     for run_no in replay_runs(feed, archived(spark, data_dir, "readings"), "_landed_at"):
         if run_no == 2:
@@ -188,7 +198,7 @@ def ingest_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_feed(*new_folders(spark, "raw"))
     curated = curated_feed(raw.target, work_folder(spark, "curated"))
     for _ in replay_runs(raw, archived(spark, data_dir, "readings"), "_landed_at"):
-        ingest(spark, curated).wait()
+        ingest(spark, in_one_batch(curated)).wait()
     return curated.table(spark).read().select(*KEY, "measured", "quality", "_seq", "run_no")
 
 
@@ -208,5 +218,5 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _curate(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("station", standard_station())
+    rows = with_day(rows).withColumn("station", standard_station())
     return rows.where(is_complete(KEY) & (F.col("station") != "") & usable_value().isNotNull())

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import is_complete
-from quayside.jobs.archive import MARCH, archived, deliveries, land_rows, new_folders
-from quayside.jobs.readings import KEY, VALUES, readings_feed, replay_readings
+from quayside.jobs.archive import MARCH, archived, deliveries, in_one_batch, land_rows, new_folders
+from quayside.jobs.readings import KEY, VALUES, readings_feed, replay_readings, with_day
 from quayside.sinks.table import Table
 from quayside.storage import work_folder
 from quayside.streaming.feed import Feed, KeyMemory
@@ -45,8 +45,8 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     key are left out.
     """
     feed = replace(
-        readings_feed(*new_folders(spark, "restarted")),
-        prepare=lambda rows: rows.where(is_complete(KEY)),
+        in_one_batch(readings_feed(*new_folders(spark, "restarted"))),
+        prepare=lambda rows: with_day(rows).where(is_complete(KEY)),
         key_memory=KeyMemory.TABLE,
     )
     stops = {2: "after", 3: "before"}

@@ -77,3 +77,12 @@ SELECT * FROM (
 WHERE sensor_id IS NOT NULL AND station IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY sensor_id, station ORDER BY run_no, gain DESC) = 1
 """
+
+SENSORS_AFTER_EACH_RUN = """
+SELECT run_no, sensor_id, station, gain, change_id
+FROM sensor_changes
+JOIN (VALUES (1, '2024-02-01'), (2, '2024-03-01'), (3, 'infinity')) AS runs(run_no, clock)
+    ON published_at < clock::TIMESTAMP
+WINDOW latest AS (PARTITION BY run_no, sensor_id ORDER BY changed_at DESC, change_id DESC)
+QUALIFY op <> 'D' AND row_number() OVER latest = 1
+"""

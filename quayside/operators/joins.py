@@ -16,6 +16,7 @@ from quayside.operators.sizes import estimated_bytes, fits_broadcast
 from quayside.settings import BROADCAST_KEYS, SHUFFLE_PARTITIONS, SMALL_TABLE_BYTES
 
 _SALT = "__salt"
+_IS_WANTED = "__is_wanted"
 
 # Types whose values are the same after being written as text, in any time zone.
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
@@ -32,7 +33,7 @@ def lookup(
     null_safe: bool = False,
     count: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or a few.
 
     Spark broadcasts a table that is within its broadcast threshold. For a larger one both sides
     are shuffled: the rows of hot keys are salted and the table's row is repeated for each salt.
@@ -70,6 +71,19 @@ def matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(candidates(stored, batch, keys), wanted, keys, "left_semi", null_safe=True)
 
 
+def split_matched(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Exactly the stored rows whose key occurs in ``batch``, and the others, mostly unshuffled."""
+    likely, others = stored, stored.where("false")
+    if is_worth_screening(stored, batch):
+        likely, others = screen(stored, batch, keys)
+    wanted = batch.select(*identifiers(keys), F.lit(True).alias(_IS_WANTED)).distinct()
+    marked = lookup(likely, wanted, keys, null_safe=True)
+    found, rest = marked.where(_IS_WANTED), marked.where(F.isnull(_IS_WANTED))
+    return found.drop(_IS_WANTED), rest.drop(_IS_WANTED).unionByName(others)
+
+
 def is_worth_screening(stored: DataFrame, batch: DataFrame) -> bool:
     """Whether ``stored`` is so large that :func:`screen` saves more than it costs.
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField
 
+from quayside.functions.conversion import text_sql
 from quayside.functions.quoting import column, identifier
-from quayside.serving.types import EXACT_TYPES, FALLBACK_TYPE, serving_type, text_sql
+from quayside.serving.types import EXACT_TYPES, FALLBACK_TYPE, serving_type
 
 # The lengths offered for text. They lie far apart, which leaves room for later values.
 _TEXT_LENGTHS = (50, 250, 1000, 8000)

@@ -8,6 +8,7 @@ from typing import Literal
 
 from pyspark.sql import types as T
 
+from quayside.functions.conversion import text_sql
 from quayside.functions.quoting import literal, type_sql
 
 log = logging.getLogger(__name__)
@@ -70,11 +71,11 @@ def spark_type(sql_type: str) -> T.DataType:
     return T.DataType.fromDDL(_SPARK_NAMES.get(name, sql_type))
 
 
-def cast_sql(value: str, stored: T.DataType, sql_type: str, overflow: Overflow = "cut") -> str:
+def cast_sql(value: str, stored: T.DataType, sql_type: str, overflow: Overflow = "error") -> str:
     """SQL for the expression ``value`` served as ``sql_type``.
 
     ``DATETIME2(p)`` is cut down to ``p`` digits of a second. Text beyond the ``n`` code points of
-    ``VARCHAR(n)`` is cut, or with ``overflow="error"`` fails the query that reads it.
+    ``VARCHAR(n)`` fails the query that reads it, or with ``overflow="cut"`` is cut.
     """
     name, size = _name_and_size(sql_type)
     if name == "time" and isinstance(stored, (T.TimestampType, T.TimestampNTZType)):
@@ -94,13 +95,6 @@ def cast_sql(value: str, stored: T.DataType, sql_type: str, overflow: Overflow =
     return f"if(length({text}) > {size}, raise_error({refusal}), {text})"
 
 
-def text_sql(value: str, stored: T.DataType) -> str:
-    """SQL for ``value`` as text: nested values as JSON, and bytes in hexadecimal."""
-    if isinstance(stored, (T.ArrayType, T.MapType, T.StructType)):
-        return f"to_json({value}, map('ignoreNullFields', 'false'))"
-    return f"hex({value})" if isinstance(stored, T.BinaryType) else f"string({value})"
-
-
 def _name_and_size(sql_type: str) -> tuple[str, int | None]:
     match = _SIZED_TYPE.fullmatch(sql_type.lower())
     return (match[1], int(match[2]) if match[2] else None) if match else (sql_type, None)

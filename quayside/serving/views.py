@@ -13,7 +13,7 @@ from quayside.functions.delimited import field_sql, fields_sql, position_sql, re
 from quayside.functions.quoting import identifier, identifiers, type_sql
 from quayside.serving.audit import lossless_types
 from quayside.serving.types import Overflow, cast_sql, serving_schema, spark_type
-from quayside.sinks.updatable import open_table
+from quayside.sinks.table import Table
 from quayside.sources.landing import DelimitedFiles
 from quayside.sources.schema import as_schema, source_name
 
@@ -26,11 +26,11 @@ class ServingView:
 
     Args:
         data_format: ``"csv"``, whose fields bind by each file's header, or a format that carries
-            its own schema. A view reads each CSV file in one piece and does not decompress it;
-            load large or compressed files into a table instead.
+            its own schema. A view reads each CSV file, compressed or not, in one piece, and fails
+            on one of more than 2 GB; load large files into a table instead.
         stored_schema: The columns and types in CSV files; by default they are inferred.
         delimiter: What separates the fields of CSV files.
-        overflow: Whether text that is too long for its type is cut or is an error.
+        overflow: Whether text that is too long for its type is an error or is cut.
     """
 
     def __init__(
@@ -41,7 +41,7 @@ class ServingView:
         *,
         stored_schema: StructType | str | None = None,
         delimiter: str = ",",
-        overflow: Overflow = "cut",
+        overflow: Overflow = "error",
     ) -> None:
         self.spark = spark
         self.path = path
@@ -68,8 +68,8 @@ class ServingView:
     def publish(self, name: str, *, temporary: bool = False) -> None:
         """Create or replace the view ``name``, which may be qualified by a database.
 
-        No data is copied. The view stores only its query, so it also shows files that land later.
-        That of an updatable table shows the rows as they are now: publish it again after a load.
+        No data is copied. The view stores only its query, so it shows files that land later, and
+        every later insert, update and delete in a table that this library made.
         """
         kind = "TEMPORARY VIEW" if temporary else "VIEW"
         quoted = ".".join(identifiers(name.split(".")))
@@ -77,7 +77,9 @@ class ServingView:
 
     def read(self) -> DataFrame:
         """The served rows, without naming a view."""
-        return self.spark.sql(self.query_sql())
+        if self.data_format == "csv":
+            return self.spark.sql(self.query_sql())
+        return self._table().read().selectExpr(*self._columns_sql())
 
     def check(self) -> None:
         """Refuse a serving schema that is empty or names a column that is not stored."""
@@ -87,15 +89,20 @@ class ServingView:
             raise ValueError(f"{self.path} has no columns {unknown}")
 
     def query_sql(self) -> str:
+        return f"SELECT {', '.join(self._columns_sql())} FROM {self._source_sql()}"
+
+    def _columns_sql(self) -> list[str]:
         self.check()
-        columns = [f"{self._value_sql(name)} AS {identifier(name)}" for name in self.schema]
-        return f"SELECT {', '.join(columns)} FROM {self._source_sql()}"
+        return [f"{self._value_sql(name)} AS {identifier(name)}" for name in self.schema]
+
+    def _table(self) -> Table:
+        return Table(self.spark, self.path, data_format=self.data_format)
 
     def _open(self) -> StructType:
         if self.data_format == "csv":
             reader = self.spark.read.option("recursiveFileLookup", True)
             return DelimitedFiles(self._delimiter).infer_schema(reader, self.path)
-        return open_table(self.spark, self.path, self.data_format).read().schema
+        return self._table().read().schema
 
     def _value_sql(self, name: str) -> str:
         field, sql_type = self.stored_schema[name], self.schema[name]
@@ -107,15 +114,16 @@ class ServingView:
 
     def _source_sql(self) -> str:
         if self.data_format != "csv":
-            return open_table(self.spark, self.path, self.data_format).source_sql()
+            return self._table().source_sql()
         delimiter = self._delimiter
         return f"""(
             SELECT __header, {fields_sql("record", delimiter)} AS __fields
             FROM (
                 SELECT {fields_sql("get(records, 0)", delimiter)} AS __header, records
                 FROM (
-                    SELECT {records_sql("string(content)", delimiter)} AS records
-                    FROM binaryFile.{identifier(self.path)} WITH (recursiveFileLookup = true)
+                    SELECT {records_sql("value", delimiter)} AS records
+                    FROM text.{identifier(self.path)}
+                    WITH (recursiveFileLookup = true, wholetext = true)
                 )
             )
             LATERAL VIEW explode(slice(records, 2, size(records))) AS record

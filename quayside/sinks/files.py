@@ -19,14 +19,21 @@ from quayside.storage import make_folder, materialize, qualified
 _UNSAFE_NAME = r"(^|/)([._/]|\z)"
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
+def put_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to ``folder/name``, byte for byte, on the executors.
 
     A file appears whole, and a task that is run again writes the same bytes. If there is a
     ``modified_at`` column (UTC) and the folder is on a mounted disk, it becomes the file time.
-
-    Returns a stored receipt per file: the row without its content, and ``n_bytes`` as written.
     """
+    _written(files, folder).write.save(format="noop", mode="append")
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """:func:`put_files`, with a stored receipt per file: ``n_bytes`` in place of its content."""
+    return materialize(_written(files, folder), "receipts")
+
+
+def _written(files: DataFrame, folder: str) -> DataFrame:
     spark = files.sparkSession
     make_folder(spark, folder)
     scheme, _, location = qualified(spark, folder).partition(":")
@@ -65,4 +72,4 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
             "__micros": micros.cast("bigint"),
         }
     )
-    return materialize(checked.mapInArrow(write, receipt.toNullable()), "receipts")
+    return checked.mapInArrow(write, receipt.toNullable())

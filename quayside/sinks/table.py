@@ -1,37 +1,47 @@
-"""A table that only grows: a plain folder of files that any engine can read."""
+"""A table: a plain folder of files while it only grows, whose partitions can also be replaced."""
 
 from __future__ import annotations
 
+import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, replace
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quayside.functions.quoting import column, identifier, literal
+from quayside.functions.quoting import column, identifier, identifiers, literal, type_sql
 from quayside.operators.dedup import deduplicate
-from quayside.operators.joins import unmatched
+from quayside.operators.joins import matched, split_matched, unmatched
 from quayside.session import batched_listing
-from quayside.sources.landing import SparkFiles
+from quayside.sinks.versions import (
+    NULL_FOLDER,
+    VERSIONS_TYPE,
+    WRITE,
+    Versions,
+    is_current_sql,
+    partition_sql,
+)
+from quayside.sources.landing import BINARY_FILE, SparkFiles
+from quayside.sources.schema import as_schema, no_rows
 from quayside.storage import META_FOLDER, Journal, exists, subpath
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).where("false").select(F.lit(None).cast(schema).alias("r")).select("r.*")
-
-
-def table_journal(spark: SparkSession, path: str) -> Journal:
-    """Where the table at ``path`` records its kind, layout and schema."""
-    return Journal(spark, subpath(path, META_FOLDER, "table"))
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """An append-only table addressed by its path.
+    """A table addressed by its path. A folder written by other means can be opened too.
 
-    Rows must have the table's columns. It has one writer at a time, and a reader may see part of
-    an append that is still being committed. A folder written by other means can be opened too.
+    Rows must have the table's columns, and there is one writer at a time. As long as rows are only
+    appended, any engine can read the folder, and may see part of an append that is under way.
+
+    Every other change takes effect whole or not at all, and deletes no file. From the first such
+    change on, only :meth:`read` and published views show the current rows. Changes take an optional
+    ``token``: repeating the latest under its token does nothing, so a repeated batch counts once.
     """
 
     def __init__(
@@ -45,7 +55,9 @@ class Table:
         self.path = path
         self.partition_by = list(partition_by)
         self.data_format = data_format
-        self._journal = table_journal(spark, path)
+        # The names under which the partition columns appear in folders.
+        self._folders = list(partition_by)
+        self._journal = Journal(spark, subpath(path, META_FOLDER, "table"))
 
     def schema(self) -> StructType | None:
         """The stored schema, or ``None`` if there is no table yet."""
@@ -56,7 +68,9 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Create the table, empty; one that exists stays as it is."""
         if self.schema() is None:
-            self._create(schema)
+            self._begin(schema)
+            if self._versions().first == 0:
+                self._write_schema_file(schema, self.path)
 
     def add_columns(self, wanted: StructType) -> None:
         """Add the columns of ``wanted`` that the table lacks. They are null in stored rows."""
@@ -64,23 +78,58 @@ class Table:
         if new := [field for field in wanted if field.name not in schema.names]:
             self._save(StructType([*schema, *new]), is_widened=True)
 
-    def source_sql(self) -> str:
-        """The table's files as a relation in Spark SQL, for a view to select from."""
-        return self._files_sql(self.path)
-
     def read(self) -> DataFrame:
         """The rows stored now."""
         schema = self._existing_schema()
-        with batched_listing(self.spark):
-            return self.spark.read.load(self.path, self.data_format, schema).to(schema)
+        return self._scan(self.data_format, schema, schema.names).to(schema)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The rows stored now, or no rows of ``schema`` if nothing has created the table yet."""
         return no_rows(self.spark, schema) if self.schema() is None else self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def source_sql(self) -> str:
+        """A relation in Spark SQL that holds the table's current rows whenever it is read."""
+        record, kind = self._record(), identifier(self.data_format)
+        if record is None:
+            return f"{kind}.{identifier(self.path)}"
+        schema, now = self._existing_schema(), self._versions()
+        data = subpath(self.path, now.folder)
+        # SQL cannot hand the reader a schema: it needs a file, and older ones lack newer columns.
+        if record.get("is_widened") or not exists(self.spark, subpath(data, f"{WRITE}=0")):
+            self._write_schema_file(schema, subpath(data, f"{WRITE}=0"))
+        options = "WITH (mergeSchema = true)" if record.get("is_widened") else ""
+        typed = {f.name: f"CAST({identifier(f.name)} AS {type_sql(f.dataType)})" for f in schema}
+        values = ", ".join(f"{value} AS {identifier(name)}" for name, value in typed.items())
+        partition = partition_sql(typed[name] for name in self.partition_by)
+        parts = " UNION ALL ".join(
+            f"SELECT {values} FROM {kind}.{identifier(folder)} {options} "
+            f"WHERE {is_current_sql('(SELECT now FROM pointers)', partition, write)}"
+            for folder, write in [(data, WRITE)] + [(self.path, "0")] * (now.first == 0)
+        )
+        latest = f"from_json(max_by(value, _metadata.file_name), 'versions {VERSIONS_TYPE}')"
+        outdated = literal(f"the schema of {self.path} has changed; publish its view again")
+        return f"""(
+            WITH pointers AS (
+                SELECT if(now.layout = {now.layout}, now, raise_error({outdated})) AS now
+                FROM (SELECT {latest}.versions AS now FROM text.{identifier(self._journal.folder)})
+            )
+            {parts}
+        )"""
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
-        self._write(self._conform(rows), self.path)
+        rows = self._conform(rows)
+        if token is None and self._versions() == Versions():
+            self._write(rows, self.path)
+        else:
+            self._commit(rows, (), token)
+
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[None]:
+        """Write ``rows`` now, and let them count only once the block has ended without an error."""
+        complete = self._prepare(self._conform(rows), (), None)
+        yield
+        complete()
 
     def insert_new(
         self,
@@ -107,28 +156,136 @@ class Table:
         rows = self._conform(rows)
         self.append(deduplicate(rows, keys, order_by, seen=self.read()))
 
+    def revise(self, keys: DataFrame, change: Change, token: str | None = None) -> None:
+        """Apply ``change`` to the stored rows that equal a row of ``keys`` in its columns.
+
+        Only the partitions that can hold such rows are rewritten, so a large table needs some.
+        """
+        stored, on, partitions = self.read(), keys.columns, None
+        if self.partition_by:
+            holders = keys if set(self.partition_by) <= set(on) else matched(stored, keys, on)
+            partitions = [name for (name,) in holders.select(self._partition).distinct().collect()]
+            stored = stored.where(self._is_in(partitions))
+        concerned, others = split_matched(stored, keys, on)
+        self._commit(others.unionByName(self._conform(change(concerned))), partitions, token)
+
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], combine: Change, token: str | None = None
+    ) -> None:
+        """Upsert: store what ``combine`` makes of ``rows`` and the stored rows of their keys."""
+        rows = self._conform(rows)
+        on = rows.select(*identifiers(keys))
+        self.revise(on, lambda stored: combine(stored.unionByName(rows)), token)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, token: str | None = None) -> None:
+        """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``."""
+        rows = self._conform(rows)
+        self.revise(keys, lambda _: rows, token)
+
+    def replace_partitions(self, values: Iterable[int], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of numbered partitions, even of those that ``rows`` lacks."""
+        self._commit(self._conform(rows), map(str, values), None)
+
+    def rewrite(self, change: Change, token: str | None = None) -> None:
+        """Replace all rows by ``change`` of them, which may also change the schema."""
+        self._commit(change(self.read()), None, token)
+
+    def compact(self, small_file_bytes: int = 16 << 20) -> int:
+        """Rewrite each partition of several, mostly small files. Returns how many there were."""
+        scattered = (
+            self._files()
+            .groupBy(self._partition.alias("name"))
+            .agg(F.count("*").alias("n_files"), F.avg("length").alias("mean"))
+            .where(f"n_files > 1 AND mean < {small_file_bytes}")
+            .collect()
+        )
+        if partitions := [row.name for row in scattered]:
+            rows = self.read().where(self._is_in(partitions))
+            self._commit(rows if self.partition_by else rows.hint("rebalance"), partitions, None)
+        return sum(row.n_files for row in scattered)
+
+    def superseded_files(self) -> DataFrame:
+        """``path`` and ``length`` of the files that retention may remove; ask between loads."""
+        return self._files(current=False).select("path", "length")
+
+    @property
+    def _partition(self) -> Column:
+        return F.expr(partition_sql(identifiers(self.partition_by)))
+
+    def _is_in(self, partitions: Sequence[str]) -> Column:
+        names = ", ".join(map(literal, partitions)) or "NULL"
+        return F.expr(f"({partition_sql(identifiers(self.partition_by))}) IN ({names})")
+
+    def _files(self, current: bool = True) -> DataFrame:
+        """``path``, ``length`` and partition of each data file, from the listing alone."""
+        names = ["path", "length"]
+        self._existing_schema()
+        files = self._scan("binaryFile", as_schema(BINARY_FILE), [*names, *self._folders], current)
+        return files.toDF(*names, *self.partition_by).where(f"NOT contains(path, '/{WRITE}=0/')")
+
+    def _scan(
+        self, data_format: str, in_files: StructType, names: Sequence[str], current: bool = True
+    ) -> DataFrame:
+        """Read the folders that count, or all the others, and select ``names``."""
+        stored, now = self._existing_schema(), self._versions()
+        in_folders = zip(self._folders, (stored[name].dataType for name in self.partition_by))
+        schema = StructType(
+            [field for field in in_files if field.name not in self._folders]
+            + [StructField(name, data_type) for name, data_type in in_folders]
+        )
+        pointers = f"from_json({literal(json.dumps(asdict(now)))}, '{VERSIONS_TYPE}')"
+
+        def scan(folder: str, schema: StructType, write: str) -> DataFrame:
+            with batched_listing(self.spark):
+                rows = self.spark.read.load(folder, data_format, schema)
+            counts = is_current_sql(pointers, partition_sql(identifiers(self._folders)), write)
+            return rows.where(counts if current else f"NOT ({counts})").select(*identifiers(names))
+
+        parts = [scan(self.path, schema, "0")] if now.first == 0 or not current else []
+        if now.last > 0:
+            numbered = StructType([*schema, StructField(WRITE, LongType())])
+            parts.append(scan(subpath(self.path, now.folder), numbered, WRITE))
+        if not parts:
+            return no_rows(self.spark, schema).select(*identifiers(names))
+        return reduce(DataFrame.union, parts)
+
+    def _commit(self, rows: DataFrame, replaced: Iterable[str] | None, token: str | None) -> None:
+        if token is None or token != self._versions().token:
+            self._prepare(rows, replaced, token)()
+
+    def _prepare(
+        self, rows: DataFrame, replaced: Iterable[str] | None, token: str | None
+    ) -> Callable[[], None]:
+        """Write ``rows`` to a new folder, and return the step that makes them count."""
+        before = now = self._versions()
+        if rows.schema.simpleString() != self._existing_schema().simpleString():
+            now = replace(now, layout=now.layout + 1)
+        folders = ((n, subpath(self.path, now.folder, f"{WRITE}={n}")) for n in count(now.last + 1))
+        write, folder = next(pair for pair in folders if not exists(self.spark, pair[1]))
+        self._write(rows, folder)
+
+        def complete() -> None:
+            if self._versions() != before:
+                raise OSError(f"another writer changed {self.path} at the same time")
+            self._save(rows.schema, versions=asdict(now.after(write, replaced, token)))
+
+        return complete
+
     def _existing_schema(self) -> StructType:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return schema
 
-    def _files_sql(self, path: str, **options: str) -> str:
-        # SQL cannot hand the reader a schema, and older files lack the columns added since.
-        if (self._record() or {}).get("is_widened"):
-            options["mergeSchema"] = "true"
-        relation = f"{identifier(self.data_format)}.{identifier(path)}"
-        pairs = ", ".join(f"{key} = {literal(value)}" for key, value in options.items())
-        return f"{relation} WITH ({pairs})" if options else relation
-
     def _record(self) -> dict | None:
-        record = self._journal.latest()
-        if record and record["kind"] != type(self).__name__:
-            raise ValueError(f"{self.path} was created as {record['kind']} and must be opened so")
-        if record:
-            self.partition_by = record["partition_by"]
+        if record := self._journal.latest():
+            self.partition_by, self._folders = record["partition_by"], record["folders"]
         return record
 
+    def _versions(self) -> Versions:
+        saved = (self._record() or {}).get("versions", {})
+        return Versions(**{**saved, "abandoned": tuple(saved.get("abandoned", ()))})
+
     def _schema_of_files(self) -> StructType | None:
         """The schema of a folder written by other means, whose partitioning new rows follow."""
         files = SparkFiles(self.data_format)
@@ -137,34 +294,58 @@ class Table:
             return None
         without_folders = self.spark.read.option("recursiveFileLookup", True)
         in_files = files.infer_schema(without_folders, self.path).names
-        self.partition_by = [name for name in schema.names if name not in in_files]
+        self.partition_by = self._folders = [name for name in schema.names if name not in in_files]
         return schema
 
+    def _begin(self, schema: StructType, versions: Versions = Versions()) -> None:
+        # A folder's name cannot tell empty text from null, so text stays in the files as well.
+        is_text = {name: schema[name].dataType == StringType() for name in self.partition_by}
+        self._folders = [f"{name}_folder" if is_text[name] else name for name in self.partition_by]
+        self._save(schema, versions=asdict(versions))
+
     def _save(self, schema: StructType, **state: object) -> None:
         """Record ``schema`` and ``state``. What they do not mention stays as it was."""
-        before = self._record() or {"kind": type(self).__name__, "partition_by": self.partition_by}
+        layout = {"partition_by": self.partition_by, "folders": self._folders}
+        before = self._record() or {**layout, "versions": asdict(Versions())}
         self._journal.append({**before, "schema": schema.toNullable().jsonValue(), **state})
 
-    def _create(self, schema: StructType) -> None:
-        # A file without rows tells other engines the schema. A partitioned write would leave none.
-        if not self.partition_by:
-            self._write(no_rows(self.spark, schema), self.path)
-        self._save(schema)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order and types. An absent table takes on theirs."""
         schema = self.schema()
         if schema is None:
-            self._save(rows.schema)
+            self._begin(rows.schema)
             return rows
         if differing := set(rows.columns) ^ set(schema.names):
             raise ValueError(f"rows and the table at {self.path} differ in {sorted(differing)}")
         return rows.to(schema)
 
-    def _write(self, rows: DataFrame, folder: str, *, gather: bool = True) -> None:
-        if self.partition_by and gather:
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        for name, in_folder in zip(self.partition_by, self._folders, strict=True):
+            if in_folder != name:
+                rows = rows.withColumn(in_folder, column(name))
+            elif rows.schema[name].dataType == StringType():
+                refusal = F.raise_error(f"the folders of {self.path} cannot hold an empty {name}")
+                checked = F.when(column(name) == "", refusal).otherwise(column(name))
+                rows = rows.withColumn(name, checked)
+        if self._folders:
             # One task per small partition, and as many as a crowded partition needs.
-            rows = rows.hint("rebalance", *map(column, self.partition_by))
+            rows = rows.hint("rebalance", *map(column, self._folders))
+        self._save_files(rows, folder, self._folders)
+
+    def _write_schema_file(self, schema: StructType, folder: str) -> None:
+        """Leave a file without rows, which tells other readers the schema."""
+        in_files = StructType([field for field in schema if field.name not in self._folders])
+        partition = [f"{name}={NULL_FOLDER}" for name in self._folders]
+        self._save_files(no_rows(self.spark, in_files), subpath(folder, *partition), [])
+
+    def _save_files(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
         # Under the usual number, a write also commits the files that a job which died left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.save(folder, self.data_format, "append", self.partition_by or None)
+        writer.save(folder, self.data_format, "append", partition_by or None)
+
+
+class UpdatableTable(Table):
+    """A table that is created without plain files, so that no reader can take old rows for it."""
+
+    def _begin(self, schema: StructType, versions: Versions = Versions(first=1)) -> None:
+        super()._begin(schema, versions)

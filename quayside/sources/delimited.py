@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.conversion import convert_sql
-from quayside.functions.delimited import field_sql, fields_sql, position_sql, records_sql
+from quayside.functions.delimited import field_sql, fields_sql, names_sql, position_sql, records_sql
 from quayside.functions.quoting import identifier
 from quayside.sources.schema import RESCUE_COLUMN, as_schema, source_name
 
+PATH = "__path"
+POSITION = "__position"
 HEADER = "__header"
 RECORDS = "__records"
 FIELDS = "__fields"
@@ -26,20 +28,27 @@ def split_files(files: DataFrame, delimiter: str = ",", text: str = "file_text")
 
 
 def split_records(
-    files: DataFrame, delimiter: str = ",", text: str = "file_text", *, keep_empty: bool = False
+    files: DataFrame,
+    delimiter: str = ",",
+    text: str = "file_text",
+    *,
+    keep_empty: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """One row per record, with its file's ``HEADER`` and its own ``FIELDS`` as lists of text.
 
-    With ``keep_empty`` a file without records gives one row whose fields are null.
+    With ``keep_empty`` a file without records gives one row whose fields are null. ``numbered``
+    adds each record's ``POSITION`` in its file.
     """
     # Given a plain column to explode, Spark would add a filter that splits each file again.
-    explode = F.explode_outer if keep_empty else F.explode
-    return (
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    records = (
         _with_header(files, delimiter, text)
-        .withColumn(FIELDS, explode(_below_header()))
+        .select("*", explode(_below_header()).alias(POSITION, FIELDS))
         .drop(RECORDS)
         .withColumn(FIELDS, F.expr(fields_sql(FIELDS, delimiter)))
     )
+    return records if numbered else records.drop(POSITION)
 
 
 def header_values(records: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def read_records(
 
 
 def _with_header(files: DataFrame, delimiter: str, text: str) -> DataFrame:
-    header = fields_sql(f"get({RECORDS}, 0)", delimiter)
+    header = names_sql(f"get({RECORDS}, 0)", delimiter)
     return (
         files.withColumn(RECORDS, F.expr(records_sql(identifier(text), delimiter)))
         .withColumn(HEADER, F.expr(f"coalesce({header}, array())"))

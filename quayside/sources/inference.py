@@ -14,8 +14,15 @@ from quayside.sources.delimited import header_values
 from quayside.sources.json_lines import MEMBERS, split_objects
 from quayside.sources.schema import schema_from_source, source_name
 
-# The types tried for delimited text, narrowest first. What fits none of them is a string.
-CANDIDATE_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType())
+# The types tried for delimited text, in order. What fits none of them is a string. Whole numbers
+# get 64 bits, because the ids in a feed's first files say nothing about how large they will grow.
+CANDIDATE_TYPES = (
+    T.LongType(),
+    T.DoubleType(),
+    T.BooleanType(),
+    T.DateType(),
+    T.TimestampNTZType(),
+)
 
 
 def profile_columns(
@@ -52,7 +59,9 @@ def infer_delimited_schema(
     return schema_from_source({name: T.DataType.fromDDL(kind) for _, name, kind in columns})
 
 
-def schema_departures(records: DataFrame, pinned: T.StructType) -> DataFrame:
+def schema_departures(
+    records: DataFrame, pinned: T.StructType, candidates: Sequence[T.DataType] = CANDIDATE_TYPES
+) -> DataFrame:
     """Per header name, its pinned type, the type inferred afresh, and how many values misfit.
 
     A name outside the schema has no pinned type, and all of its values are misfits.
@@ -62,7 +71,7 @@ def schema_departures(records: DataFrame, pinned: T.StructType) -> DataFrame:
     declared = [f.dataType for f in pinned if not isinstance(f.dataType, T.StringType)]
     n_fitting = F.coalesce(F.try_element_at("n_fitting", "pinned_type"), F.lit(0))
     return (
-        profile_columns(records, list(dict.fromkeys([*CANDIDATE_TYPES, *declared])))
+        profile_columns(records, list(dict.fromkeys([*candidates, *declared])))
         .withColumn("pinned_type", F.coalesce(*types, F.lit(None).cast("string")))
         .select(
             "column_name",

@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from quayside.functions.conversion import NESTED_TYPES
+from quayside.functions.encodings import Encoding
 from quayside.session import parsing_splits
 from quayside.settings import WHOLE_FILE_BYTES
-from quayside.sources.delimited import bind, bind_and_rescue, split_records
+from quayside.sources.delimited import PATH, POSITION, bind, bind_and_rescue, split_records
+from quayside.sources.folders import fill_from_folders, folder_fields, with_paths
 from quayside.sources.inference import (
     CANDIDATE_TYPES,
     infer_delimited_schema,
     infer_json_lines_schema,
 )
 from quayside.sources.json_lines import read_objects
-from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
+from quayside.sources.schema import no_rows, source_name, with_new_columns
+from quayside.sources.split_delimited import locate_lines, records_from_lines, records_in_one_pass
+from quayside.sources.typed_files import bind_columns, read_alike
 from quayside.storage import escape_glob, subpath
 
 # Senders write into dated subfolders and keep their own file times. By default Spark would look
 # into no subfolder, and would silently skip a file that is a week older than the newest it knows.
 LANDING_OPTIONS: Mapping[str, str] = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 
-_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-# The endings of the files that Spark's text reader decompresses.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+# The endings of the files that Spark's text reader decompresses. Only bz2 can be divided.
+_INDIVISIBLE = r"(?i)\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_COMPRESSED = rf"{_INDIVISIBLE}|\.bz2$"
 
 
 class LandingFormat(ABC):
@@ -61,32 +69,35 @@ class LandingFormat(ABC):
 class DelimitedFiles(LandingFormat):
     """Files with a header, whose columns may come in any order and change over time.
 
-    A small file is read in one piece, and nothing is shuffled. A large or compressed one is read
-    line by line, divided among tasks, which takes a second pass. The rows are the same either way.
+    A small file is read in one piece and a compressed one line by line. A large one is divided
+    among tasks, which takes a second pass. The rows are the same in every case. A file in UTF-16 or
+    UTF-32 is always read in one piece, and fails the load if it has more than 2 GB.
 
     Attributes:
         candidate_types: The types that inference tries, in order.
         path_column: The name under which each row gets the path of its file, if it should.
+        position_column: The name for a number that rises, with gaps, through a file's records.
     """
 
     delimiter: str = ","
     rescue: bool = True
     candidate_types: Sequence[DataType] = CANDIDATE_TYPES
     path_column: str | None = None
+    position_column: str | None = None
+    encoding: Encoding = Encoding("utf-8")
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
         return self.batch_schema(_small_texts(reader.load(folder, "binaryFile")))
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-        return _small_texts(reader.load(folder, "binaryFile", _BINARY_FILE))
+        return _small_texts(reader.load(folder, "binaryFile", BINARY_FILE))
 
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
         return self._bind(self._records(landed), schema)
 
     def stream_rows(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
         """A stream allows no second pass, so here every file is read in one piece."""
-        files = reader.text(folder, wholetext=True).withColumn(PATH, F.col("_metadata.file_path"))
-        return self._bind(split_records(files, self.delimiter, "value"), schema)
+        return self._bind(self._split(_located(reader.text(folder, wholetext=True))), schema)
 
     def batch_schema(self, landed: DataFrame) -> StructType:
         with parsing_splits(landed.sparkSession):
@@ -94,21 +105,37 @@ class DelimitedFiles(LandingFormat):
             return infer_delimited_schema(records, self.candidate_types)
 
     def _records(self, landed: DataFrame, keep_empty: bool = False) -> DataFrame:
-        paths = _unread_paths(landed)
-        small = landed.where("value IS NOT NULL") if paths else landed
-        text = F.coalesce("value", F.raise_error("a large file was overlooked")).alias("value")
-        small = small.select(PATH, text)
-        records = split_records(small, self.delimiter, "value", keep_empty=keep_empty)
-        if not paths:
-            return records
-        lines = locate_lines(landed.sparkSession.read.text(paths, lineSep="\n"))
-        return records.unionByName(records_from_lines(lines, self.delimiter, keep_empty=keep_empty))
+        spark, options = landed.sparkSession, {"keep_empty": keep_empty}
+        parts = [self._split(landed.where("value IS NOT NULL").select(PATH, "value"), **options)]
+        # No more paths than Spark's own listing of the batch holds.
+        unread = landed.where("value IS NULL").select("path").collect()
+        paths = [escape_glob(path) for (path,) in unread]
+        if paths and not self.encoding.has_plain_lines:
+            whole = _located(spark.read.text(paths, wholetext=True))
+            return parts[0].unionByName(self._split(whole, **options))
+        if indivisible := [path for path in paths if re.search(_INDIVISIBLE, path)]:
+            lines = self._decoded(_located(spark.read.text(indivisible, lineSep="\n")))
+            are_few = len(indivisible) < spark.sparkContext.defaultParallelism
+            parts.append(records_in_one_pass(lines, self.delimiter, spread=are_few, **options))
+        if large := [path for path in paths if not re.search(_INDIVISIBLE, path)]:
+            lines = self._decoded(locate_lines(spark.read.text(large, lineSep="\n")))
+            parts.append(records_from_lines(lines, self.delimiter, **options))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _decoded(self, texts: DataFrame) -> DataFrame:
+        return texts.withColumn("value", self.encoding.decode(F.col("value")))
+
+    def _split(self, files: DataFrame, keep_empty: bool = False) -> DataFrame:
+        texts = self._decoded(files)
+        return split_records(texts, self.delimiter, "value", keep_empty=keep_empty, numbered=True)
 
     def _bind(self, records: DataFrame, schema: StructType) -> DataFrame:
         rows = (bind_and_rescue if self.rescue else bind)(records, schema)
         if self.path_column:
-            return rows.withColumnRenamed(PATH, self.path_column)
-        return rows.drop(PATH)
+            rows = rows.withColumn(self.path_column, F.col(PATH))
+        if self.position_column:
+            rows = rows.withColumn(self.position_column, F.col(POSITION).cast("bigint"))
+        return fill_from_folders(rows, schema).drop(POSITION)
 
 
 @dataclass(frozen=True)
@@ -116,23 +143,76 @@ class JsonLines(LandingFormat):
     """Files with one JSON object per line. Large files are divided among tasks."""
 
     rescue: bool = True
+    encoding: Encoding = Encoding("utf-8")
+
+    def __post_init__(self) -> None:
+        if not self.encoding.has_plain_lines:
+            raise ValueError(f"JSON lines in {self.encoding.name} need SparkFiles('json')")
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
-        return self.batch_schema(reader.text(folder))
+        return self.batch_schema(self._decoded(reader.text(folder)))
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-        return reader.text(folder)
+        return self._decoded(with_paths(reader.text(folder), schema))
 
     def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
-        return read_objects(landed, schema, "value", rescue=self.rescue)
+        return fill_from_folders(read_objects(landed, schema, "value", rescue=self.rescue), schema)
 
     def batch_schema(self, landed: DataFrame) -> StructType:
         return infer_json_lines_schema(landed, "value")
 
+    def _decoded(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("value", self.encoding.decode(F.col("value")))
+
+
+@dataclass(frozen=True)
+class TypedFiles(LandingFormat):
+    """Parquet, ORC or XML files, whose new columns and values of another type are rescued.
+
+    The stream delivers only paths. Each batch then looks up what columns its own files have.
+    """
+
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
+        return self.batch_schema(reader.load(folder, "binaryFile"))
+
+    def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+        return reader.load(folder, "binaryFile", BINARY_FILE).select("modificationTime", "path")
+
+    def parse(self, landed: DataFrame, schema: StructType) -> DataFrame:
+        spark = landed.sparkSession
+        groups = [with_paths(rows, schema) for rows in self._groups(landed, schema)]
+        groups = groups or [no_rows(spark, schema).withColumn(PATH, F.lit(""))]
+        rows = reduce(DataFrame.union, (bind_columns(rows, schema) for rows in groups))
+        return fill_from_folders(rows, schema)
+
+    def batch_schema(self, landed: DataFrame) -> StructType:
+        schemas = (rows.schema for rows in self._groups(landed))
+        return reduce(with_new_columns, schemas, StructType())
+
+    def _groups(self, landed: DataFrame, pinned: StructType | None = None) -> list[DataFrame]:
+        # No more paths than Spark's own listing of the batch holds.
+        files = sorted(landed.selectExpr("unix_micros(modificationTime)", "path").collect())
+        paths = [escape_glob(path) for _, path in files]
+        return read_alike(partial(self._read, landed.sparkSession, pinned), paths) if paths else []
+
+    def _read(self, spark: SparkSession, pinned: StructType | None, paths: list[str]) -> DataFrame:
+        reader = spark.read.format(self.name).options(**self.options)
+        rows = reader.load(paths, mergeSchema=True, inferSchema=pinned is None)
+        if self.name != "xml" or pinned is None:
+            return rows
+        # XML's values are read as text, to be converted strictly; only nested ones need their type.
+        types = {source_name(f): f.dataType for f in pinned}
+        nested = {name: kind for name, kind in types.items() if isinstance(kind, NESTED_TYPES)}
+        fields = [StructField(f.name, nested.get(f.name, f.dataType)) for f in rows.schema]
+        return reader.load(paths, schema=StructType(fields)) if nested else rows
+
 
 @dataclass(frozen=True)
 class SparkFiles(LandingFormat):
-    """Any format that Spark has a reader for, such as parquet, orc, xml, text or binaryFile.
+    """Any format that Spark has a reader for, with all of that reader's options.
 
     The reader delivers the pinned columns only, so nothing is rescued and no column is added.
     """
@@ -148,7 +228,9 @@ class SparkFiles(LandingFormat):
             return StructType()
 
     def stream(self, reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
-        return reader.load(folder, self.name, schema)
+        in_files = StructType([field for field in schema if field not in folder_fields(schema)])
+        files = reader.load(folder, self.name, in_files)
+        return fill_from_folders(with_paths(files, schema), schema)
 
 
 def seen_files(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -159,17 +241,14 @@ def seen_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     return entries.where("path IS NOT NULL").groupBy("path").agg(F.min("batchId").alias("batch_id"))
 
 
+def _located(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr(f"_metadata.file_path AS {PATH}", "value")
+
+
 def _small_texts(files: DataFrame) -> DataFrame:
-    """Each file with its text as ``value``. Large and compressed ones come first, unread."""
+    """Each file with its bytes as ``value``. Large and compressed ones are left unread."""
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.get(files.sparkSession)
     is_put_off = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
     names = ["path", f"_metadata.file_path AS {PATH}"]
     unread = files.where(is_put_off).selectExpr(*names, "string(NULL) AS value")
     return unread.union(files.where(~is_put_off).selectExpr(*names, "string(content)"))
-
-
-def _unread_paths(landed: DataFrame) -> list[str]:
-    """The files that :func:`_small_texts` left unread; no more than Spark's own listing holds."""
-    if landed.selectExpr("value IS NULL").take(1) != [(True,)]:
-        return []
-    return [escape_glob(row.path) for row in landed.where("value IS NULL").select("path").collect()]

@@ -4,26 +4,31 @@ Spark divides a file into blocks at line ends, and a task cannot tell whether it
 continues a quoted field. But what a line does to that state is known from the line alone: it may
 *reset* the state to "closed", and it may then *flip* it. The same holds for a piece of many lines.
 So a first pass notes the lines that do either, and from these notes alone follows which lines
-belong together. Only those lines are shuffled, unless one block is too large to be left to a task.
+belong together. Only those lines are shuffled.
+
+A gzipped file is one block, so its task knows the state and a single pass is enough.
 
 The records are the same as those of a file that is read in one piece.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, count, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import ends_in_quotes_sql, fields_sql
+from quayside.functions.delimited import BYTE_ORDER_MARK, ends_in_quotes_sql, fields_sql, names_sql
 from quayside.operators.joins import lookup, screen
-from quayside.settings import SHUFFLE_PARTITIONS
-from quayside.sources.delimited import FIELDS, HEADER
+from quayside.sources.delimited import FIELDS, HEADER, PATH, POSITION, split_records
 from quayside.storage import materialize
 
-PATH = "__path"
-
 # The most lines in a piece, and so in any group or list of notes.
 _PIECE_LINES = 1 << 16
+_CUT_BYTES = 1 << 20
 _IS_RECORD = r"value NOT IN ('', '\r')"
 _BLOCKS_MOVED = "a file's blocks changed between two passes; set spark.sql.files.minPartitionNum"
 
@@ -41,60 +46,97 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def records_in_one_pass(
+    lines: DataFrame, delimiter: str, *, keep_empty: bool = False, spread: bool = False
+) -> DataFrame:
+    """Like :func:`records_from_lines`, for files that each lie in one task, in order.
+
+    They are cut between records into small files, each with the header. With ``spread`` these are
+    parsed by all cores.
+    """
+    cut_bytes, columns, mark = _CUT_BYTES, [PATH, "cut", "value"], BYTE_ORDER_MARK.encode()
+
+    # These refer to nothing else in this package, so the executors need not have it installed.
+    def small_file(path: str, number: int, held: list[bytes]) -> pa.RecordBatch:
+        # The line reader has dropped one byte order mark, and the parser must not drop a second.
+        return pa.record_batch([[path], [number], [mark + b"\n".join(held)]], columns)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_numpy(False) for c in b.columns)) for b in batches)
+        for path, own in groupby(rows, key=itemgetter(0)):
+            header, held, n_bytes, is_open, cuts = None, [], 0, False, count()
+            for _, line, open_if_closed, open_if_open in own:
+                if n_bytes >= cut_bytes and header and not is_open:
+                    yield small_file(path, next(cuts), held)
+                    held, n_bytes = [*header], 0
+                held.append(line)
+                n_bytes += len(line) + 1
+                is_open = open_if_open if is_open else open_if_closed
+                if not (header or is_open) and line not in (b"", b"\r"):
+                    header = [*held]
+            yield small_file(path, next(cuts), held)
+
+    described = lines.select(PATH, F.col("value").cast("binary"), *_states_after(delimiter))
+    files = described.mapInArrow(cut, f"{PATH} string, cut bigint, value binary")
+    if spread:
+        files = files.repartition(lines.sparkSession.sparkContext.defaultParallelism, PATH, "cut")
+    texts = files.withColumn("value", F.col("value").cast("string"))
+    records = split_records(texts, delimiter, "value", keep_empty=keep_empty, numbered=True)
+    return records.withColumn(POSITION, F.shiftleft("cut", 32) + F.col(POSITION)).drop("cut")
+
+
 def records_from_lines(lines: DataFrame, delimiter: str, *, keep_empty: bool = False) -> DataFrame:
     """One row per record, with its file's ``PATH`` and ``HEADER`` and its own ``FIELDS``.
 
-    With ``keep_empty`` each header also gives a row, whose fields are null.
+    Its ``POSITION`` rises through the file. With ``keep_empty`` each header also gives a row, whose
+    fields are null.
 
     Both passes must see the same blocks, or the job fails. Spark sizes blocks by the number of
     cores that it has at the time, unless ``spark.sql.files.minPartitionNum`` is set.
     """
     pieces = materialize(_describe_pieces(lines, delimiter), "pieces")
     blocks = materialize(_describe_blocks(pieces), "blocks")
-    facts = blocks.selectExpr(
-        "any(has_flips) AS has_spans",
-        "any(header.flips) AS header_spans",
-        "max(last_line - first_line) AS longest",
-        "sum(last_line - first_line) AS total",
-    ).first()
+    has_spans, header_spans = blocks.selectExpr("any(has_flips)", "any(header.flips)").first()
 
     records = _with_headers(lines, blocks)
-    if facts.has_spans:
+    if has_spans:
         parts = materialize(_parts_of_records(pieces), "parts")
         concerned, others = screen(records, parts, ["line"])
         rejoined = _rejoin(concerned, parts)
-        records = others.drop("block").unionByName(rejoined)
-        if facts.header_spans:
+        records = others.unionByName(rejoined)
+        if header_spans:
             records = _with_whole_headers(records, rejoined, delimiter)
-    # A gzipped file is one block however large it is.
-    n_cores = lines.sparkSession.sparkContext.defaultParallelism
-    if facts.total and facts.longest > max(_PIECE_LINES, 2 * facts.total / n_cores):
-        records = records.repartition(SHUFFLE_PARTITIONS.get(lines.sparkSession), "line")
 
     is_header = F.expr("line <=> header.line")
     return records.where(F.expr(_IS_RECORD) & (~is_header | keep_empty)).select(
         PATH,
+        POSITION,
         F.col("header.names").alias(HEADER),
-        F.when(~is_header, _fields("value", delimiter)).alias(FIELDS),
+        F.when(~is_header, F.expr(fields_sql(_without_cr("value"), delimiter))).alias(FIELDS),
     )
 
 
+def _states_after(delimiter: str) -> tuple[Column, Column]:
+    """Whether a line ends within quotes if it begins outside them, and if it begins within."""
+    has_quote = F.col("value").contains('"')
+    if_closed = F.expr(ends_in_quotes_sql("value", delimiter))
+    if_open = F.expr(ends_in_quotes_sql("""'"' || value""", delimiter))
+    return (has_quote & if_closed).alias("if_closed"), (~has_quote | if_open).alias("if_open")
+
+
 def _describe_pieces(lines: DataFrame, delimiter: str) -> DataFrame:
     """Per piece: whether it ``resets`` and ``flips``, its ``notes``, and its first record."""
-    has_quote = F.col("value").contains('"')
-    open_if_closed, open_if_open = (
-        F.expr(ends_in_quotes_sql(text, delimiter)) for text in ("value", """'"' || value""")
-    )
+    open_if_closed, open_if_open = _states_after(delimiter)
     lasting_flips = "filter(notes, note -> note.flips AND note.line >= coalesce(last_reset, 0))"
     head = F.struct(
         "block",
         F.col("head_line").alias("line"),
         F.expr(ends_in_quotes_sql("head_text", delimiter)).alias("flips"),
-        _fields("head_text", delimiter).alias("names"),
+        F.expr(names_sql(_without_cr("head_text"), delimiter)).alias("names"),
     )
     return (
-        lines.withColumns({"has_quote": has_quote, "flips": has_quote & open_if_closed})
-        .withColumn("resets", F.col("has_quote") & (F.col("flips") == open_if_open))
+        lines.withColumns({"has_quote": F.col("value").contains('"'), "flips": open_if_closed})
+        .withColumn("resets", F.col("flips") == open_if_open)
         .groupBy(PATH, "block", F.expr(f"line div {_PIECE_LINES}"))
         .agg(
             F.expr("min(line) AS first_line"),
@@ -131,7 +173,8 @@ def _with_headers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     is_in_place = F.col("line").between(F.col("first_line"), F.col("last_line"))
     value = F.when(is_in_place, F.col("value")).otherwise(F.raise_error(_BLOCKS_MOVED))
     located = lines.join(blocks, [PATH, "block"], "left")
-    return located.select(PATH, "block", "line", "header", value.alias("value"))
+    position = F.expr(f"block + line - first_line AS {POSITION}")
+    return located.select(PATH, position, "line", "header", value.alias("value"))
 
 
 def _parts_of_records(pieces: DataFrame) -> DataFrame:
@@ -185,20 +228,19 @@ def _rejoin(lines: DataFrame, parts: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list("part"))["value"]
     return (
         lines.join(parts, "line", "left")
-        .withColumn("part", F.struct("block", "line", "value"))
+        .withColumn("part", F.struct(POSITION, "value"))
         .withColumn("line", F.coalesce("start", "line"))
         .groupBy("line", PATH, "header")
-        .agg(F.array_join(in_order, "\n").alias("value"))
+        .agg(F.min(POSITION).alias(POSITION), F.array_join(in_order, "\n").alias("value"))
     )
 
 
 def _with_whole_headers(records: DataFrame, rejoined: DataFrame, delimiter: str) -> DataFrame:
-    names = _fields("value", delimiter).alias("whole")
+    names = F.expr(names_sql(_without_cr("value"), delimiter)).alias("whole")
     headers = materialize(rejoined.where("line = header.line").select(PATH, names), "headers")
     header = F.col("header").withField("names", F.coalesce("whole", "header.names"))
     return lookup(records, headers, [PATH]).withColumn("header", header)
 
 
-def _fields(line: str, delimiter: str) -> Column:
-    record = rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-    return F.expr(fields_sql(record, delimiter))
+def _without_cr(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"

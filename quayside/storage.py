@@ -87,42 +87,45 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
+        self.folder = folder
+        self._file_system, self._location = _locate(spark, folder)
+        self._last_seen: tuple[int, Any] = 0, None
 
     def latest(self) -> Any | None:
         """The record in force, or ``None`` if nothing was ever saved."""
         number = self._last_number()
-        if number == 0:
-            return None
-        file_system, location = _locate(self._spark, self._record_path(number))
-        stream = file_system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        if number != self._last_seen[0]:
+            stream = self._file_system.open(self._record_path(number))
+            try:
+                self._last_seen = number, json.loads(stream.readAllBytes())
+            finally:
+                stream.close()
+        return self._last_seen[1]
 
     def append(self, record: Any) -> None:
         """Save ``record`` as the one in force."""
-        file_system, draft = _locate(self._spark, subpath(self._folder, f".{uuid.uuid4().hex}"))
-        _, final = _locate(self._spark, self._record_path(self._last_number() + 1))
-        stream = file_system.create(draft, False)
+        draft = self._location.suffix(f"/.{uuid.uuid4().hex}")
+        final = self._record_path(self._last_number() + 1)
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise OSError(f"another writer saved a record in {self._folder} at the same time")
+        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+            raise OSError(f"another writer saved a record in {self.folder} at the same time")
 
-    def _record_path(self, number: int) -> str:
-        return subpath(self._folder, f"{number:010d}.json")
+    def _record_path(self, number: int) -> Any:
+        return self._location.suffix(f"/{number:010d}.json")
 
     def _last_number(self) -> int:
-        file_system, pattern = _locate(self._spark, subpath(self._folder, "[0-9]*.json"))
-        in_name_order = file_system.globStatus(pattern)
-        if not in_name_order:
-            return 0
-        return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
+        """The folder is listed until a record is seen; then only the next is looked for."""
+        number = self._last_seen[0]
+        if number == 0:
+            in_name_order = self._file_system.globStatus(self._location.suffix("/[0-9]*.json"))
+            return int(in_name_order[-1].getPath().getName()[:10]) if in_name_order else 0
+        while self._file_system.exists(self._record_path(number + 1)):
+            number += 1
+        return number
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.names import clean_names
 from quayside.functions.quoting import identifiers
-from quayside.storage import exists, subpath
-
-_BATCH = "_batch"
+from quayside.operators.columns import clean_columns
+from quayside.sinks.table import UpdatableTable
+from quayside.streaming.feed import Feed
 
 
 def stream_id(batch: DataFrame) -> str:
@@ -27,24 +28,25 @@ def batch_token(batch: DataFrame, batch_id: int) -> str:
 
 
 class KeyLedger:
-    """The keys that a stream has let through, as Parquet files filed by batch.
-
-    A batch is compared with earlier batches only, so repeating it gives the same rows.
-    """
+    """The keys that a feed has let through, partitioned like its target as far as they can be."""
 
-    def __init__(self, folder: str, keys: Sequence[str]) -> None:
-        self._folder = folder
-        self._keys = identifiers(keys)
+    def __init__(self, spark: SparkSession, feed: Feed, keys: Sequence[str] = ()) -> None:
+        partition_by = [name for name in feed.partition_by if name in clean_names(keys)]
+        self.table = UpdatableTable(spark, feed.lasting_path("keys"), partition_by)
+        self._keys = keys
 
-    def before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """The keys of all earlier batches, or ``None`` if none has been recorded."""
-        spark, folder = batch.sparkSession, subpath(self._folder, stream_id(batch))
-        if not exists(spark, folder):
+    def known(self, batch: DataFrame) -> DataFrame | None:
+        """The keys of all finished batches, like those of ``batch``; ``None`` before the first."""
+        stored, wanted = self.table.schema(), self._keys_of(batch).schema.toNullable()
+        if stored is None:
             return None
-        schema = batch.select(*self._keys, F.lit(0).cast("bigint").alias(_BATCH)).schema
-        recorded = spark.read.schema(schema).parquet(folder)
-        return recorded.where(F.col(_BATCH) < batch_id).drop(_BATCH)
+        if stored.simpleString() != wanted.simpleString():
+            self.table.rewrite(lambda keys: keys.to(wanted))
+        return self.table.read().toDF(*self._keys)
+
+    def recording(self, new_rows: DataFrame) -> AbstractContextManager[None]:
+        """Record these rows' keys if the block succeeds; a failed batch comes again whole."""
+        return self.table.appending(self._keys_of(new_rows))
 
-    def record(self, new_rows: DataFrame, batch_id: int) -> None:
-        folder = subpath(self._folder, stream_id(new_rows), f"{_BATCH}={batch_id}")
-        new_rows.select(*self._keys).write.parquet(folder, mode="append")
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return clean_columns(rows.select(*identifiers(self._keys)))

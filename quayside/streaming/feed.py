@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -9,14 +10,15 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.sinks.table import Table
-from quayside.sinks.updatable import UpdatableTable
+from quayside.functions.encodings import Encoding
+from quayside.sinks.table import Table, UpdatableTable
 from quayside.sources.landing import (
     LANDING_OPTIONS,
     DelimitedFiles,
     JsonLines,
     LandingFormat,
     SparkFiles,
+    TypedFiles,
 )
 from quayside.sources.schema import PinnedSchema
 from quayside.storage import META_FOLDER, subpath
@@ -24,6 +26,21 @@ from quayside.storage import META_FOLDER, subpath
 Transform = Callable[[DataFrame], DataFrame]
 Handler = Callable[[DataFrame, Table, int], None]
 
+# Spark's options for which files a stream takes, in lower case. They hold for every format.
+_FILE_OPTIONS = {
+    "cleansource",
+    "filenameonly",
+    "ignorecorruptfiles",
+    "ignoremissingfiles",
+    "latestfirst",
+    "maxbytespertrigger",
+    "maxfileage",
+    "maxfilespertrigger",
+    "pathglobfilter",
+    "recursivefilelookup",
+    "sourcearchivedir",
+}
+
 
 class KeyMemory(StrEnum):
     """Where a load remembers the keys that it has let through.
@@ -32,8 +49,8 @@ class KeyMemory(StrEnum):
         In the target itself. Nothing else is stored, and losing the progress adds no row. A
         transform must leave the key columns as they are, and a handler must write the target last.
     ``LEDGER``
-        In files of keys beside the progress. It also remembers keys whose rows a transform dropped
-        or a handler wrote elsewhere.
+        In a table of keys within the target, which outlasts the progress. It also remembers keys
+        whose rows a transform dropped or a handler wrote elsewhere or deleted.
     ``STATE``
         In Spark's state store, so that no stored key is scanned. The survivor of a key is
         arbitrary and all of its copies meet in one task: use it only where no key is hot, and
@@ -65,10 +82,14 @@ class Feed:
         data_format: ``"csv"``, ``"json"``, another of Spark's formats, or a ``LandingFormat``.
         delimiter: What separates the fields of ``"csv"`` files.
         schema: The source's schema; by default it is inferred. The first run pins it.
-        rescue: Whether ``"csv"`` and ``"json"`` values that do not fit are kept in ``_rescued``.
-        add_new_columns: Whether a new ``"csv"`` or ``"json"`` column joins the pinned schema and
-            the table instead of being rescued. It costs a further pass over each batch.
-        options: Further options for Spark's reader, such as ``pathGlobFilter``.
+        column_types: The types of some columns, by name, where the rest of the schema is inferred.
+        rescue: Whether values that do not fit the schema are kept in ``_rescued``, for csv, json,
+            parquet, orc and xml. Rows with such a value in their key are also :meth:`set_aside`.
+        require_key: Whether rows with any null in their key are set aside instead of being stored.
+        add_new_columns: Whether a new column joins the pinned schema and the table instead of being
+            rescued. It costs a further pass over each batch.
+        options: Further options for Spark's reader, such as ``pathGlobFilter``. Of those on
+            parsing, ``"csv"`` and ``"json"`` take only ``encoding``; ``SparkFiles`` takes all.
         order_by: Columns whose smallest values pick the survivor among a batch's copies of a key.
         key_memory: By default ``TABLE`` where that is enough, otherwise ``LEDGER``.
         null_safe: Whether a null in a key matches a null in the target.
@@ -78,11 +99,14 @@ class Feed:
             batch that failed is delivered again, so the handler must be safe to repeat.
         target_schema: The schema of a new target, if the handler stores something other than the
             batch.
-        partition_by: Columns that partition a new target, by their stored names.
-        updatable: Whether the target's rows can be replaced and compacted.
+        partition_by: Columns that partition a new target, by their stored names. If they are part
+            of the key, a batch is compared only with the stored keys of its own partitions.
+        updatable: Whether a new target is an ``UpdatableTable``, as suits rows that get replaced.
         progress: The folder for schema and progress; by default ``_meta`` in the target. Each of
             several feeds into one table needs its own.
         max_files_per_batch: Works off a backlog in several batches of at most this many files.
+        max_bytes_per_batch: The same by the files' sizes, unless their number is limited. The
+            oldest files come first, and an earlier batch's copy of a key beats a later one's.
     """
 
     source: str
@@ -91,7 +115,9 @@ class Feed:
     data_format: str | LandingFormat = "csv"
     delimiter: str = ","
     schema: StructType | str | None = None
+    column_types: Mapping[str, str] = field(default_factory=dict)
     rescue: bool = True
+    require_key: bool = False
     add_new_columns: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
@@ -105,35 +131,67 @@ class Feed:
     updatable: bool = False
     progress: str | None = None
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = 16 << 30
 
     def check(self) -> None:
         """Refuse options that cannot work together."""
-        if self.key_memory == KeyMemory.STATE and (self.order_by or self.add_new_columns):
-            raise ValueError("the state store rules out order_by and add_new_columns")
-        if self.add_new_columns and isinstance(self.landing_format(), SparkFiles):
-            raise ValueError("new columns are found only in csv and json files")
+        needs_batches = self.order_by or self.add_new_columns or self.require_key
+        if self.key_memory == KeyMemory.STATE and needs_batches:
+            raise ValueError("the state store rules out order_by, add_new_columns and require_key")
+        files = self.landing_format()
+        if self.add_new_columns and isinstance(files, SparkFiles):
+            raise ValueError("Spark's own readers find no new columns")
+        if self.key_memory == KeyMemory.STATE and isinstance(files, TypedFiles):
+            raise ValueError(f"with the state store, {files.name} files need rescue=False")
+        if isinstance(files, (DelimitedFiles, JsonLines)):
+            known = _FILE_OPTIONS | ({"encoding"} if isinstance(self.data_format, str) else set())
+            if unknown := sorted(self._options().keys() - known):
+                raise ValueError(f"the options {unknown} need Spark's own reader, SparkFiles")
 
     def table(self, spark: SparkSession) -> Table:
         """The target."""
         return (UpdatableTable if self.updatable else Table)(spark, self.target, self.partition_by)
 
+    def set_aside(self, spark: SparkSession) -> Table:
+        """The rows whose key was not usable, with all their fields. The first creates the table."""
+        return UpdatableTable(spark, self.lasting_path("set-aside"))
+
     def pinned_schema(self, spark: SparkSession) -> PinnedSchema:
         return PinnedSchema(spark, self.progress_path("schema"))
 
     def progress_path(self, name: str) -> str:
         return subpath(self.progress or subpath(self.target, META_FOLDER), name)
 
+    def lasting_path(self, name: str) -> str:
+        """A path of this feed within its target, which outlasts its progress."""
+        if self.progress is None:
+            return subpath(self.target, META_FOLDER, name)
+        files = subpath(self.source, self._options().get("pathglobfilter", "*"))
+        digest = hashlib.sha256(files.encode()).hexdigest()[:16]
+        return subpath(self.target, META_FOLDER, "feeds", digest, name)
+
     def landing_format(self) -> LandingFormat:
         if not isinstance(self.data_format, str):
             return self.data_format
-        own_readers = {
-            "csv": DelimitedFiles(self.delimiter, self.rescue),
-            "json": JsonLines(self.rescue),
-        }
-        return own_readers.get(self.data_format.lower(), SparkFiles(self.data_format))
+        name, options = self.data_format.lower(), self._options()
+        if name in ("csv", "json"):
+            encoding = Encoding(options.get("encoding", "utf-8"))
+            if name == "json":
+                return JsonLines(self.rescue, encoding)
+            return DelimitedFiles(self.delimiter, self.rescue, encoding=encoding)
+        if name in ("parquet", "orc", "xml") and self.rescue:
+            return TypedFiles(name, {k: v for k, v in options.items() if k not in _FILE_OPTIONS})
+        return SparkFiles(self.data_format)
 
     def reader_options(self) -> dict[str, str]:
-        options = {**LANDING_OPTIONS, **self.options}
+        defaults = dict(LANDING_OPTIONS)
+        if self.data_format == SparkFiles("csv"):
+            defaults |= {"delimiter": self.delimiter, "header": "true"}
         if self.max_files_per_batch is not None:
-            options["maxFilesPerTrigger"] = str(self.max_files_per_batch)
-        return options
+            defaults["maxFilesPerTrigger"] = str(self.max_files_per_batch)
+        elif self.max_bytes_per_batch is not None and "maxfilespertrigger" not in self._options():
+            defaults["maxBytesPerTrigger"] = str(self.max_bytes_per_batch)
+        return {key.lower(): value for key, value in defaults.items()} | self._options()
+
+    def _options(self) -> dict[str, str]:
+        return {key.lower(): value for key, value in self.options.items()}

@@ -8,22 +8,29 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from quayside.functions.keys import is_complete
 from quayside.functions.names import clean_name
-from quayside.functions.quoting import identifiers
+from quayside.functions.quoting import column, identifiers
 from quayside.operators.columns import AUDIT_COLUMN, clean_columns, stamp
 from quayside.operators.dedup import choose_keys, deduplicate
 from quayside.operators.joins import is_worth_screening
-from quayside.session import short_stream_settings
-from quayside.sinks.table import no_rows
-from quayside.sources.schema import as_schema, with_new_columns
-from quayside.storage import cached
-from quayside.streaming.batches import KeyLedger
+from quayside.session import batched_listing, short_stream_settings
+from quayside.sources.folders import with_folder_columns
+from quayside.sources.schema import (
+    RESCUE_COLUMN,
+    as_schema,
+    no_rows,
+    schema_from_source,
+    source_name,
+    with_new_columns,
+)
+from quayside.storage import cached, exists, make_folder
+from quayside.streaming.batches import KeyLedger, batch_token
 from quayside.streaming.feed import Feed, KeyMemory
 
 log = logging.getLogger(__name__)
@@ -36,6 +43,7 @@ def ingest(
     clock: datetime | None = None,
     labels: Mapping[str, object] | None = None,
     count_rows: bool = False,
+    replay: bool = False,
 ) -> IngestRun:
     """Start loading the files that no earlier run of ``feed`` has seen.
 
@@ -47,9 +55,10 @@ def ingest(
         clock: The audit stamp of this run's rows; by default each batch's processing time.
         labels: Constant columns to store with this run's rows, such as a scheduler's run number.
         count_rows: Whether to count ``rows_read``, which reads the new files a second time.
+        replay: Lets a feed start that has lost its progress and would give its handler rows again.
     """
     run = IngestRun(spark, feed, clock, labels or {}, count_rows)
-    run.start()
+    run.start(replay)
     return run
 
 
@@ -88,19 +97,24 @@ class IngestRun:
         self._schema = StructType()
         self._has_listed = threading.Event()
 
-    def start(self) -> None:
+    def start(self, replay: bool = False) -> None:
         """Check the feed against its schema, and only then write anything."""
         feed, saved = self._feed, self._pinned.get()
-        self._schema = saved or self._first_schema()
-        if not self._schema:
-            log.info("Nothing in %s shows a schema yet", feed.source)
-            return
+        if not replay:
+            self._refuse_to_repeat()
+        with batched_listing(self._spark):
+            if not (in_files := saved or self._first_schema()):
+                log.info("Nothing in %s shows a schema yet", feed.source)
+                return
+            self._schema = with_folder_columns(in_files, self._reader(), feed.source)
 
         stream = self._format.stream(self._stream_reader(), feed.source, self._schema)
         if not (saved and self.keys and self.table.schema()):
             self._set_up(self._source_rows(no_rows(self._spark, stream.schema)))
         if not saved:
             self._pinned.save(self._schema)
+        elif self._schema != saved:
+            self._widen(stream.schema)
         if self._memory is KeyMemory.STATE:
             rows = self._format.stream_rows(self._stream_reader(), feed.source, self._schema)
             stream = (feed.prepare(rows) if feed.prepare else rows).dropDuplicates(self.keys)
@@ -127,16 +141,32 @@ class IngestRun:
 
     @property
     def _ledger(self) -> KeyLedger:
-        return KeyLedger(self._feed.progress_path("keys"), self.keys)
+        return KeyLedger(self._spark, self._feed, self.keys)
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.options(**self._feed.reader_options())
 
     def _stream_reader(self) -> DataStreamReader:
         return self._spark.readStream.options(**self._feed.reader_options())
 
+    def _refuse_to_repeat(self) -> None:
+        """Without progress or a lasting memory of keys, a handler would count every row again."""
+        feed, spark = self._feed, self._spark
+        if not feed.handler or self._memory in (KeyMemory.TABLE, KeyMemory.LEDGER):
+            return
+        has_progress = exists(spark, feed.progress_path("checkpoint/metadata"))
+        if not has_progress and exists(spark, feed.lasting_path("has-run")):
+            raise RuntimeError(f"the progress of {feed.source} is lost; only replay=True starts it")
+
     def _first_schema(self) -> StructType:
-        if self._feed.schema:
-            return as_schema(self._feed.schema)
-        reader = self._spark.read.options(**self._feed.reader_options())
-        return self._format.infer_schema(reader, self._feed.source)
+        feed = self._feed
+        if feed.schema:
+            return as_schema(feed.schema)
+        inferred = self._format.infer_schema(self._reader(), feed.source)
+        if not (inferred and feed.column_types):
+            return inferred
+        declared = {name: DataType.fromDDL(kind) for name, kind in feed.column_types.items()}
+        return schema_from_source({source_name(f): f.dataType for f in inferred} | declared)
 
     def _set_up(self, sample: DataFrame) -> None:
         """Choose the key among the columns of ``sample``, and create the target if it is absent."""
@@ -154,6 +184,7 @@ class IngestRun:
         writer = stream.writeStream.foreachBatch(self._load).trigger(availableNow=True)
         with short_stream_settings(self._spark, checkpoint):
             self.query = writer.start(checkpointLocation=checkpoint)
+            make_folder(self._spark, self._feed.lasting_path("has-run"))
             while self.query.isActive and not self._has_listed.is_set():
                 self._has_listed.wait(timeout=0.02)
 
@@ -163,55 +194,83 @@ class IngestRun:
             self._add_new_columns(landed)
         memory = self._memory
         batch = landed if memory is KeyMemory.STATE else self._source_rows(landed)
-        seen = self._remembered_keys(batch, batch_id)
-        with ExitStack() as caches:
-            if memory is KeyMemory.STATE or (seen is not None and is_worth_screening(seen, batch)):
-                batch = caches.enter_context(cached(batch))
+        seen, is_unusable = self._remembered_keys(batch), self._has_unusable_key(batch)
+        with ExitStack() as stack:
+            is_screened = seen is not None and is_worth_screening(seen, batch)
+            if memory is KeyMemory.STATE or is_screened or is_unusable is not None:
+                batch = stack.enter_context(cached(batch))
             # State is saved only where a partition is read to its end, which a handler need not do.
             if memory is KeyMemory.STATE or self._count_rows:
                 self.rows_read += batch.count()
+            if is_unusable is not None:
+                self._set_aside(batch.where(is_unusable), batch_id)
+            if self._feed.require_key:
+                batch = batch.where(is_complete(self.keys))
             if memory not in (KeyMemory.STATE, KeyMemory.NONE):
                 batch = deduplicate(batch, self.keys, self._feed.order_by, seen=seen)
             # Rows that were compared with the target are not cached: a write to the target would
             # make Spark compare them again, and find none of them new.
             if memory in (KeyMemory.LEDGER, KeyMemory.BATCH):
-                batch = caches.enter_context(cached(batch))
-            # The ledger lies in the target's folder, so for the same reason it is written first.
+                batch = stack.enter_context(cached(batch))
             if memory is KeyMemory.LEDGER:
-                self._ledger.record(batch, batch_id)
+                stack.enter_context(self._ledger.recording(batch))
             self._store(self._stored_rows(batch), batch_id)
         self.batch_ids.append(batch_id)
 
+    def _has_unusable_key(self, batch: DataFrame) -> Column | None:
+        """True for the rows to set aside; ``None`` if there can be none."""
+        if self._feed.require_key:
+            return ~is_complete(self.keys)
+        fields = [f for f in self._schema if f.name in self.keys and f.dataType != StringType()]
+        if not fields or RESCUE_COLUMN not in batch.columns:
+            return None
+        missing = [F.when(column(f.name).isNull(), source_name(f)) for f in fields]
+        return F.arrays_overlap(F.json_object_keys(RESCUE_COLUMN), F.array(missing))
+
+    def _set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep rows that would otherwise vanish as copies of the null key."""
+        if n_rows := rows.count():
+            table, rows = self._feed.set_aside(self._spark), clean_columns(self._stamped(rows))
+            log.warning("Setting aside %d rows without a usable key in %s", n_rows, table.path)
+            table.create(rows.schema)
+            table.add_columns(rows.schema)
+            table.append(rows.to(table.schema()), batch_token(rows, batch_id))
+
     def _add_new_columns(self, landed: DataFrame) -> None:
-        """Widen the table before the pinned schema, so that a repeat finishes what was begun."""
         wider = with_new_columns(self._schema, self._format.batch_schema(landed))
-        if wider == self._schema:
-            return
-        log.info("Adding %s to %s", wider.names[len(self._schema) :], self._feed.target)
-        self._schema = wider
-        sample = self._source_rows(no_rows(self._spark, landed.schema))
+        if wider != self._schema:
+            self._schema = wider
+            self._widen(landed.schema)
+
+    def _widen(self, landed: StructType) -> None:
+        """Widen the table before the pinned schema, so that a repeat finishes what was begun."""
+        log.info("The columns of %s are now %s", self._feed.source, self._schema.names)
+        sample = self._source_rows(no_rows(self._spark, landed))
         self.keys = choose_keys(sample.columns, self._feed.keys)
         if self._feed.target_schema is None:
             self.table.add_columns(self._stored_rows(sample).schema)
-        self._pinned.save(wider)
+        self._pinned.save(self._schema)
 
     def _source_rows(self, landed: DataFrame) -> DataFrame:
         rows = self._format.parse(landed, self._schema)
         return self._feed.prepare(rows) if self._feed.prepare else rows
 
-    def _remembered_keys(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    def _remembered_keys(self, batch: DataFrame) -> DataFrame | None:
         """The keys that a batch is compared with, under their source names."""
         if self._memory is KeyMemory.LEDGER:
-            return self._ledger.before(batch, batch_id)
+            return self._ledger.known(batch)
         if self._memory is KeyMemory.TABLE:
             stored = self.table.read().select(*identifiers(self._stored_keys)).toDF(*self.keys)
             return stored if self._feed.null_safe else stored.where(is_complete(self.keys))
         return None
 
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        rows = stamp(rows, self._clock or datetime.now(timezone.utc))
+        return rows.withColumns({name: F.lit(value) for name, value in self._labels.items()})
+
     def _stored_rows(self, rows: DataFrame) -> DataFrame:
         """Source rows as they are stored: stamped, labelled, transformed and cleanly named."""
-        rows = stamp(rows, self._clock or datetime.now(timezone.utc))
-        rows = rows.withColumns({name: F.lit(value) for name, value in self._labels.items()})
+        rows = self._stamped(rows)
         return clean_columns(self._feed.transform(rows) if self._feed.transform else rows)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:

@@ -29,19 +29,22 @@ class FeedReport(NamedTuple):
 
 
 def ingest_feeds(
-    spark: SparkSession, feeds: Mapping[str, Feed], at_once: int = 4
+    spark: SparkSession,
+    feeds: Mapping[str, Feed],
+    at_once: int = 4,
+    labels: Mapping[str, object] | None = None,
 ) -> list[FeedReport]:
     """Run each named feed to its end, and report on it. A feed that fails stops no other.
 
     Up to ``at_once`` tables are loaded side by side. Feeds that share a target take turns, in the
-    order given.
+    order given. ``labels`` are stored with the rows of all, as by :func:`quayside.ingest`.
     """
     by_target: dict[str, list[str]] = {}
     for name, feed in feeds.items():
         by_target.setdefault(feed.target.rstrip("/"), []).append(name)
 
     def take_turns(names: list[str]) -> list[FeedReport]:
-        return [_run(spark, name, feeds[name]) for name in names]
+        return [_run(spark, name, feeds[name], labels or {}) for name in names]
 
     with ThreadPoolExecutor(at_once) as pool:
         turns = [
@@ -52,10 +55,10 @@ def ingest_feeds(
     return [reports[name] for name in feeds]
 
 
-def _run(spark: SparkSession, name: str, feed: Feed) -> FeedReport:
+def _run(spark: SparkSession, name: str, feed: Feed, labels: Mapping[str, object]) -> FeedReport:
     try:
         before = _size(feed.table(spark))
-        run = ingest(spark, feed, count_rows=True).wait()
+        run = ingest(spark, feed, labels=labels, count_rows=True).wait()
         after = _size(run.table)
     except Exception as error:
         log.error("Feed %s failed: %s", name, error)

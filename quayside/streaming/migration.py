@@ -1,4 +1,4 @@
-"""Deliberate changes to a feed's pinned schema."""
+"""Upkeep between a feed's loads: widening its pinned schema, and merging its small files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quayside.operators.promotion import Promotion, promote, widened
+from quayside.streaming.batches import KeyLedger
 from quayside.streaming.feed import Feed
 
 
@@ -18,7 +19,15 @@ def widen_feed(spark: SparkSession, feed: Feed, promotions: Sequence[Promotion])
     """
     pinned = feed.pinned_schema(spark)
     schema = pinned.get()
-    if schema is None or not feed.updatable:
-        raise ValueError(f"{feed.target} is not the updatable target of a feed that has run")
-    feed.table(spark).rewrite(lambda stored: promote(stored, promotions))
+    if schema is None:
+        raise ValueError(f"{feed.target} is not the target of a feed that has run")
+    for table in (feed.table(spark), feed.set_aside(spark)):
+        if table.schema():
+            table.rewrite(lambda stored: promote(stored, promotions))
     pinned.save(widened(schema, promotions))
+
+
+def compact_feed(spark: SparkSession, feed: Feed) -> int:
+    """Merge the small files of a feed's target and side tables. Returns how many there were."""
+    tables = feed.table(spark), KeyLedger(spark, feed).table, feed.set_aside(spark)
+    return sum(table.compact() for table in tables if table.schema())

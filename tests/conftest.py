@@ -18,6 +18,7 @@ from quayside.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes, because no result may depend on the session's.
         "spark.sql.session.timeZone": "America/New_York",
@@ -49,6 +50,8 @@ def either_spark(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -33,7 +33,7 @@ def archives(spark, large_spark, data_root, tmp_path_factory) -> dict[str, Archi
     ordinary, awkward = data_root / "sf0.001", tmp_path_factory.mktemp("awkward")
     write_awkward_archive(awkward, template=ordinary)
     empty = tmp_path_factory.mktemp("empty")
-    for table in awkward.iterdir():
+    for table in ordinary.iterdir():
         pq.write_table(pq.read_schema(table).empty_table(), empty / table.name)
     return {
         "ordinary": Archive(spark, str(ordinary)),

@@ -11,13 +11,15 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, TimestampNTZType
+from pyspark.sql.types import DataType
 
 from quayside.functions.conversion import convert_sql
 from quayside.sources import split_delimited
 from quayside.sources.delimited import (
     FIELDS,
     HEADER,
+    PATH,
+    POSITION,
     bind_and_rescue,
     header_values,
     read_records,
@@ -25,7 +27,7 @@ from quayside.sources.delimited import (
 )
 from quayside.sources.inference import infer_delimited_schema
 from quayside.sources.schema import source_name
-from quayside.sources.split_delimited import PATH, locate_lines, records_from_lines
+from quayside.sources.split_delimited import locate_lines, records_from_lines, records_in_one_pass
 from tests.compare import assert_rows, plan_of, rows_of, rows_shuffled
 
 
@@ -57,7 +59,13 @@ def test_whole_files_give_back_what_python_wrote(spark, delimiter):
 def _in_blocks(spark, folder, block_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-    return records_from_lines(locate_lines(session.read.text(str(folder), lineSep="\n")), ",")
+    lines = locate_lines(session.read.text(str(folder), lineSep="\n"))
+    return records_from_lines(lines, ",").drop(POSITION)
+
+
+def _in_one_pass(spark, folder, **options):
+    lines = locate_lines(spark.read.text(str(folder), lineSep="\n"))
+    return records_in_one_pass(lines, ",", **options).drop(POSITION)
 
 
 @pytest.mark.parametrize(("block_bytes", "piece_lines"), [(23, 999), (1 << 20, 999), (200, 2)])
@@ -76,18 +84,25 @@ def test_files_in_blocks_give_back_what_python_wrote(
     assert_rows(found.select(F.substring_index(PATH, "/", -1), HEADER, FIELDS), expected)
 
 
-def test_blocks_and_whole_files_agree_on_unusual_quoting(spark, landing):
+def test_all_ways_of_reading_agree_on_unusual_files(spark, landing, monkeypatch):
+    monkeypatch.setattr(split_delimited, "_CUT_BYTES", 3)
     texts = [
         '\n\r\n"two\nlines",b\n1,2',
         'a,b\n5" pipe,1\n"x\ny",2\n7" pipe,3\n',
         'a,b\n"x\ny","z\n\nw"\n"never closed,1\n2,3\n',
         "\N{BYTE ORDER MARK}a\n1",
         "\n\n",
+        "a\n1\r",
+        "\N{BYTE ORDER MARK}\N{BYTE ORDER MARK}a\n1",
     ]
+    pieces = [*'aa,,""\n\n\r', "\N{BYTE ORDER MARK}"]
+    texts += ["".join(Random(seed).choices(pieces, k=seed % 25)) for seed in range(300)]
     for number, text in enumerate(texts):
         (landing / str(number)).write_bytes(text.encode())
-    expected = rows_of(split_records(_files(spark, *texts)))
-    assert_rows(_in_blocks(spark, landing, 16).drop(PATH), expected)
+    files = spark.range(1).select(F.posexplode(F.lit(texts)).alias("number", "file_text"))
+    expected, number = rows_of(split_records(files)), F.substring_index(PATH, "/", -1).cast("int")
+    for records in (_in_blocks(spark, landing, 16), _in_one_pass(spark, landing)):
+        assert_rows(records.select(number, HEADER, FIELDS), expected)
 
 
 def test_only_the_lines_of_records_that_span_several_are_shuffled(spark, landing):
@@ -96,9 +111,10 @@ def test_only_the_lines_of_records_that_span_several_are_shuffled(spark, landing
     assert records.count() == 10_000 and rows_shuffled(records) < 50
 
 
-def test_a_large_compressed_file_is_parsed_by_several_tasks(spark, landing):
+def test_a_large_compressed_file_is_parsed_by_several_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr(split_delimited, "_CUT_BYTES", 2000)
     (landing / "a.gz").write_bytes(gzip.compress(b"h\n" + b"same\n" * 100_000))
-    per_task = _in_blocks(spark, landing, 1 << 20).groupBy(F.spark_partition_id()).count()
+    per_task = _in_one_pass(spark, landing, spread=True).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in rows_of(per_task)]
     assert sum(sizes) == 100_000 and max(sizes) < 20_000
 
@@ -200,23 +216,24 @@ def test_a_file_may_have_hundreds_of_columns(spark):
 
 def test_inference_takes_the_narrowest_type_that_fits_all_values(spark):
     files = _files(spark, "a,b,c,d,e,f\n1,1,1,2024-01-01,1,\n2,3000000000,1.5,,1E5,", "g")
-    schema = infer_delimited_schema(split_records(files, keep_empty=True))
+    candidates = [DataType.fromDDL(name) for name in ("int", "bigint", "double", "date")]
+    schema = infer_delimited_schema(split_records(files, keep_empty=True), candidates)
     assert {field.name: field.dataType.simpleString() for field in schema} == {
         **{"a": "int", "b": "bigint", "c": "double", "d": "date"},
         **dict.fromkeys("efg", "string"),
     }
 
 
-def test_inference_can_try_other_types(spark):
+def test_inference_tries_booleans_and_times_by_default(spark):
     records = split_records(_files(spark, "a,b\ntrue,2024-01-01 10:00:00"))
-    schema = infer_delimited_schema(records, [BooleanType(), TimestampNTZType()])
+    schema = infer_delimited_schema(records)
     assert schema.simpleString() == "struct<a:boolean,b:timestamp_ntz>"
 
 
 def test_a_file_is_split_once(spark, target):
     _files(spark, "a\n1").write.parquet(target)
     plan = plan_of(header_values(split_records(spark.read.parquet(target))))
-    assert plan.count("ltrim(file_text") == 1
+    assert plan.count("StartsWith(file_text") == 1
 
 
 def test_reading_needs_neither_a_shuffle_nor_python(spark):

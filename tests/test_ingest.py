@@ -54,7 +54,7 @@ def test_defaults_infer_the_schema_once_and_use_all_business_columns(spark, land
     stored = load(spark, feed, {"b": "Order Id,-n,Price/Unit %,new\n1,2,2,z\n1,1,1.50,z"})
     assert ingest(spark, feed).wait().keys == ["Order Id", "-n", "Price/Unit %"]
     assert stored.dtypes == [
-        *[("Order_Id", "int"), ("_n", "int"), ("PriceUnit", "double"), ("_source", "string")],
+        *[("Order_Id", "bigint"), ("_n", "bigint"), ("PriceUnit", "double"), ("_source", "string")],
         *[("_rescued", "string"), ("etl_createat", "timestamp")],
     ]
     expected = [(1, 1, 1.5, "y", None), (1, 2, 2.0, None, '{"new":"z"}')]

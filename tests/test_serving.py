@@ -1,5 +1,6 @@
 """Serving types, views, and SQL databases."""
 
+import gzip
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -41,18 +42,28 @@ def test_a_catalog_view_serves_other_sessions_and_later_rows(spark, stored):
     assert_rows(spark.newSession().table("served"), [expected] * 2)
 
 
-def test_a_view_of_an_updatable_table_moves_when_it_is_published_again(large_spark, target):
-    table = UpdatableTable(large_spark, target, ["part"])
-    rows = large_spark.sql("SELECT * FROM VALUES (1, 'a,b'), (2, '{c} d'), (3, '007') t(k, part)")
+@pytest.mark.parametrize("partition_by", [(), ["part"], ["k", "part"]])
+@pytest.mark.parametrize("kind", [Table, UpdatableTable])
+def test_a_view_follows_every_change_of_its_table(spark, target, kind, partition_by):
+    table = kind(spark, target, partition_by)
+    rows = spark.sql("SELECT * FROM VALUES (1, 'a,{b}'), (2, ''), (3, '007'), (4, NULL) t(k, part)")
     table.create(rows.schema)
-    view = ServingView(large_spark, target)
-    assert_rows(view.read(), [])
+    ServingView(spark, target).publish("current")
+    assert_rows(spark.table("current"), [])
     table.append(rows)
-    view.publish("current")
-    table.replace(rows.where("k = 3").select("k"), rows.limit(0))
-    assert_rows(large_spark.table("current"), rows_of(rows))
-    view.publish("current")
-    assert_rows(large_spark.table("current"), rows_of(rows.where("k < 3")))
+    assert_rows(spark.table("current"), rows_of(rows))
+    table.replace(rows.where("k > 2").select("k"), spark.sql("SELECT 5 AS k, '007' AS part"))
+    assert_rows(spark.table("current"), [(1, "a,{b}"), (2, ""), (5, "007")])
+    table.rewrite(lambda stored: stored.selectExpr("bigint(k)", "part"))
+    with pytest.raises(Exception, match="publish its view again"):
+        spark.table("current").collect()
+
+
+def test_a_view_over_compressed_csv_shows_its_records(spark, landing):
+    text = "n\n" + "\n".join(map(str, range(1001)))
+    (landing / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
+    served = ServingView(spark, str(landing), "csv").keep_stored_types().read()
+    assert_rows(served, [(n,) for n in range(1001)])
 
 
 def test_a_view_of_stored_types_changes_nothing_and_passes_filters_on(spark, stored):
@@ -73,7 +84,7 @@ def test_types_fitted_to_the_data_cut_nothing(spark, stored):
 
 
 def test_an_own_schema_chooses_columns_order_and_types(spark, stored):
-    view = ServingView(spark, stored.path)
+    view = ServingView(spark, stored.path, overflow="cut")
     view.schema = {"s": "NVarChar( 2 )", "big": "decimal(3,1)", "n": "BIT", "small": "varchar(max)"}
     assert_rows(view.read(), [("ab", Decimal("7.0"), True, "0.5")])
 
@@ -86,8 +97,8 @@ def test_a_wrong_schema_is_refused(spark, stored, schema):
         view.publish("refused", temporary=True)
 
 
-def test_overlong_text_can_be_an_error(spark, stored):
-    view = ServingView(spark, stored.path, overflow="error")
+def test_overlong_text_is_an_error_by_default(spark, stored):
+    view = ServingView(spark, stored.path)
     view.schema = {"s": "varchar(3)"}
     assert_rows(view.read(), [("abc",)])
     view.schema = {"s": "varchar(2)"}
@@ -97,7 +108,7 @@ def test_overlong_text_can_be_an_error(spark, stored):
 
 def test_a_view_over_csv_binds_later_files_by_their_own_headers(spark, landing):
     (landing / "a.csv").write_text("k;record\n1;a")
-    ServingView(spark, str(landing), "csv", delimiter=";").publish("over_csv")
+    ServingView(spark, str(landing), "csv", delimiter=";").keep_stored_types().publish("over_csv")
     (landing / "day 2").mkdir()
     (landing / "day 2" / "b.csv").write_text('record;k\n"b;\nc";2\nd;n/a')
     assert_rows(spark.table("over_csv"), [(1, "a"), (2, "b;\nc"), (None, "d")])
@@ -112,13 +123,20 @@ def test_a_database_table_is_the_same_however_the_read_is_divided(spark, databas
         "array(NULL, '', ' ø ')[id % 3] AS s",
     )
     database.write(rows, "t")
-    found = database.read("t", split_by, n_splits=4)
+    found = database.read("t", split_by, splits=4)
     assert found.dtypes == rows.dtypes
     assert_rows(found, rows_of(rows))
     n_tasks = found.select(F.spark_partition_id()).distinct().count()
     assert n_tasks == (4 if split_by in ("the id", "day") else 1)
 
 
+def test_the_caller_can_cut_a_database_table_unevenly(spark, database):
+    database.write(spark.range(10).selectExpr("nullif(id * id, 0) AS n"), "squares")
+    rows = database.read("squares", "n", splits=[50, 9])
+    sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert_rows(sizes, [(0, 3), (1, 5), (2, 2)])
+
+
 def test_failed_statements_change_nothing(database):
     with pytest.raises(Py4JJavaError):
         database.execute("CREATE TABLE t (n INT)", "no statement")

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from quayside import Table, UpdatableTable
 from quayside.sinks.files import write_files
 from quayside.storage import Journal, work_folder
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 def pairs(spark, values):
     return spark.sql(f"SELECT int(k), string(v) FROM VALUES {values} AS t(k, v)").coalesce(1)
 
 
+def files_of(rows):
+    return set(rows_of(rows.select(F.input_file_name())))
+
+
 def greatest_value(rows):
     return rows.groupBy("k").agg(F.max("v").alias("v"))
 
@@ -68,20 +72,20 @@ def test_rows_with_other_columns_are_refused(spark, target):
 
 def test_an_updatable_table_cannot_be_mistaken_for_a_plain_one(spark, target):
     UpdatableTable(spark, target).append(pairs(spark, "(1, 'a')"))
-    with pytest.raises(ValueError, match="UpdatableTable"):
-        Table(spark, target).read()
+    assert_rows(Table(spark, target).read(), [(1, "a")])
     with pytest.raises(AnalysisException):
         spark.read.parquet(target)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(large_spark, target):
-    table = UpdatableTable(large_spark, target, ["v"])
+@pytest.mark.parametrize("kind", [Table, UpdatableTable])
+def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(large_spark, target, kind):
+    table = kind(large_spark, target, ["v"])
     table.append(pairs(large_spark, "(1, 'a b%/:'), (2, 'c d%/:'), (NULL, NULL)"))
     reader_under_way = table.read()
     table.merge(pairs(large_spark, "(1, 'x'), (NULL, 'y'), (3, 'z')"), ["k"], greatest_value)
 
     assert_rows(table.read(), [(1, "x"), (2, "c d%/:"), (None, "y"), (3, "z")])
-    assert len(set(table.read().inputFiles()) & set(reader_under_way.inputFiles())) == 1
+    assert len(files_of(table.read()) & files_of(reader_under_way)) == 1
     assert table.superseded_files().count() == 2
     assert_rows(reader_under_way, [(1, "a b%/:"), (2, "c d%/:"), (None, None)])
 
@@ -100,6 +104,29 @@ def test_a_merge_combines_only_the_rows_of_its_keys(large_spark, target):
     assert_rows(table.read(), [(k, "b" if k in (0, 999) else "a") for k in range(1_000)])
 
 
+def test_a_merge_leaves_repeated_rows_of_other_keys_at_every_size(either_spark, target):
+    table = Table(either_spark, target)
+    table.append(pairs(either_spark, "(1, '1'), (1, '2'), (2, '1')"))
+    table.merge(pairs(either_spark, "(2, '5')"), ["k"], greatest_value)
+    assert_rows(table.read(), [(1, "1"), (1, "2"), (2, "5")])
+
+
+def test_rows_that_were_written_but_never_completed_do_not_count(spark, target):
+    table = Table(spark, target, ["k"])
+    table.append(pairs(spark, "(1, 'a')"))
+    with pytest.raises(RuntimeError), table.appending(pairs(spark, "(1, 'lost')")):
+        raise RuntimeError("power cut")
+    table.append(pairs(spark, "(1, 'b')"), "next")
+    assert_rows(table.read(), [(1, "a"), (1, "b")])
+    assert table.superseded_files().count() == 1
+
+
+def test_folders_written_by_other_means_refuse_an_empty_partition_value(spark, target):
+    pairs(spark, "(1, 'a')").write.parquet(target, partitionBy="v")
+    with pytest.raises(PySparkException, match="cannot hold an empty v"):
+        Table(spark, target).append(pairs(spark, "(2, '')"))
+
+
 def test_an_insert_can_be_compared_with_part_of_the_table(spark, target):
     table = Table(spark, target)
     table.append(pairs(spark, "(1, 'old'), (2, 'new')"))
@@ -135,7 +162,7 @@ def test_compaction_merges_files_within_partitions_and_deletes_none(spark, targe
     written = set(Path(target).rglob("*.parquet"))
 
     assert (table.compact(), table.compact()) == (4, 0)
-    assert len(table.read().inputFiles()) == 3
+    assert len(files_of(table.read())) == 3
     assert written < set(Path(target).rglob("*.parquet"))
     assert_rows(table.read(), [(1, "a"), (2, "b"), (None, "c"), (1, "d"), (None, "e")])
 
