@@ -136,7 +136,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by filters that have not seen a quarter of the documents."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = on_all_cores(read_table(spark, data_dir, "documents"))
     held_out = _in_fold(2, of=4)
     model = train_language_model(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", "text"), model).select(

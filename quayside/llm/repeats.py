@@ -37,7 +37,8 @@ def repeated_records(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(part for batch in batches for part in extract(batch)):
-            records = records.take(records[0].view(np.uint64).argsort(), axis=1)
+            # Stable, so that a task which is run again sends every record the same way.
+            records = records.take(records[0].view(np.uint64).argsort(kind="stable"), axis=1)
             is_later, is_repeated = _repeats(records[0])
             firsts, laters = records.compress(~is_later, axis=1), records.compress(is_later, axis=1)
             by_hash = (firsts[0].view(np.uint64) >> 32) * n_buckets >> 32
