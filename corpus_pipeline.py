@@ -15,6 +15,7 @@ from quayside.llm.jaccard_join import drop_near_duplicates, group_near_duplicate
 from quayside.llm.language_id import identify_languages, train_language_model
 from quayside.llm.queries import VOCABULARY_FILE, read_table, token_digests
 from quayside.llm.secret_scan import mask_secrets
+from quayside.operators.sizes import on_all_cores
 from quayside.storage import materialize
 
 # A text is in none of the corpus's languages if none holds this share of its n-grams.
@@ -26,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document is judged by its text, so one whose own ``lang`` is null or wrong can stay.
     """
+    docs = on_all_cores(docs)
     identified = identify_languages(_set_aside(docs), train_language_model(docs))
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 
@@ -53,7 +55,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with their count and digests. A null text has none."""
-    texts = docs.select("doc_id", "lang", "source", "text")
+    texts = on_all_cores(docs.select("doc_id", "lang", "source", "text"))
     encoded = encode_texts(texts, Vocabulary.load(VOCABULARY_FILE), with_decoded=True)
     return encoded.select("doc_id", *token_digests(), "lang", "source", "token_ids")
 
