@@ -7,6 +7,7 @@ corpus to shuffle, so they travel in packed parcels, and only the repeated ones
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayside.llm.arrays import run_offsets
-from quayside.settings import SHUFFLE_PARTITIONS
+from quayside.settings import SHUFFLE_PARTITIONS, Setting
 
 # Gives the records of a batch as int64 matrices: a row per field, the well-mixed hash first.
 Extract = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
-# About how many numbers a task holds at a time, on either side of the shuffle.
-_TASK_VALUES = 1 << 22
+# About how many 64-bit numbers a task holds at a time, on either side of a shuffle.
+TASK_VALUES = Setting("spark.quayside.taskValues", 1 << 22)
+# The most parcels that a task's records are cut into. Many more would be too small to pack.
+_FAN_OUT = 4096
+# What is known of a record. A settled one is repeated, and another carries its hash onward.
+_UNKNOWN, _REPEATED, _SETTLED = range(3)
 
 
 def repeated_records(
@@ -28,47 +33,71 @@ def repeated_records(
 ) -> DataFrame:
     """Of the roughly ``n_records`` that ``extract`` gives, all that share their hash with another.
 
-    A hash that a sender already sees twice is sent to its bucket once. Its other records need no
-    partner and are spread evenly, so that no hash is hot, however common it is.
+    Hashes are divided into buckets that each fit one task. Where there are too many for one step,
+    records first go to some task in the right range of buckets, and from there to their own.
     """
-    n_buckets = max(
-        SHUFFLE_PARTITIONS.get(rows.sparkSession), n_records * len(fields) // _TASK_VALUES + 1
-    )
+    task_values = TASK_VALUES.get(rows.sparkSession)
+    n_buckets = n_records * len(fields) // task_values + 1
+    n_buckets = max(n_buckets, min(SHUFFLE_PARTITIONS.get(rows.sparkSession), _FAN_OUT))
+    strides = [1]
+    while strides[0] * _FAN_OUT < n_buckets:
+        strides.insert(0, strides[0] * _FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gathered(part for batch in batches for part in extract(batch)):
-            # Stable, so that a task which is run again sends every record the same way.
-            records = records.take(records[0].view(np.uint64).argsort(kind="stable"), axis=1)
-            is_later, is_repeated = _repeats(records[0])
-            firsts, laters = records.compress(~is_later, axis=1), records.compress(is_later, axis=1)
-            by_hash = (firsts[0].view(np.uint64) >> 32) * n_buckets >> 32
-            yield _parcels(firsts, is_repeated[~is_later], by_hash)
-            evenly = np.arange(laters.shape[1]) * n_buckets // max(laters.shape[1], 1)
-            yield _parcels(laters, is_repeated[is_later], evenly)
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = [_unpack(row, len(fields)) for batch in batches for row in batch.to_pylist()]
-        if not parcels:
-            return
-        records, is_repeated = (np.concatenate(parts, axis=-1) for parts in zip(*parcels))
-        del parcels
-        order = records[0].argsort()
-        is_repeated[order[_repeats(records[0][order])[1]]] = True
-        yield from pa.table(list(records.compress(is_repeated, axis=1)), fields).to_batches(1 << 16)
-
-    return (
-        rows.mapInArrow(send, "bucket int, size int, packed binary")
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(receive, ", ".join(f"{name} bigint" for name in fields))
-    )
-
-
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        for records in _gathered((part for b in batches for part in extract(b)), task_values):
+            status = np.full(records.shape[1], _UNKNOWN, np.uint8)
+            yield from _route(records, status, n_buckets, strides[0])
+
+    def relay(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := _unpack_all(batches, len(fields)):
+            yield from _route(*received, n_buckets, stride)
+
+    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := _unpack_all(batches, len(fields)):
+            records, status = received
+            order = records[0].argsort()
+            status[order[_repeats(records[0][order])[1]]] = _REPEATED
+            kept = pa.table(list(records.compress(status != _UNKNOWN, axis=1)), fields)
+            yield from kept.to_batches(1 << 16)
+
+    for step in [send, *(partial(relay, stride) for stride in strides[1:])]:
+        parcels = rows.mapInArrow(step, "bucket int, size int, packed binary")
+        rows = parcels.repartitionById(n_buckets, "bucket")
+    return rows.mapInArrow(keep_repeated, ", ".join(f"{name} bigint" for name in fields))
+
+
+def _route(
+    records: np.ndarray, status: np.ndarray, n_buckets: int, stride: int
+) -> Iterator[pa.RecordBatch]:
+    """Send one record of each hash to a bucket in the same range of ``stride`` as its own.
+
+    The hash's other records are spread evenly, so that no hash is hot, however common it is.
+    """
+    # A stable sort and a salt from the data let a task that is run again send the same parcels.
+    moving, salt = np.flatnonzero(status != _SETTLED), int(records.sum())
+    moving = moving[records[0][moving].view(np.uint64).argsort(kind="stable")]
+    is_later, is_repeated = _repeats(records[0][moving])
+    status[moving[is_repeated]] = _REPEATED
+    status[moving[is_later]] = _SETTLED
+
+    firsts = records.take(moving[~is_later], axis=1)
+    own = ((firsts[0].view(np.uint64) >> 32) * n_buckets >> 32).view(np.int64)
+    lowest = own // stride * stride
+    nearby = lowest + salt % np.minimum(stride, n_buckets - lowest)
+    yield _parcels(firsts, status[moving[~is_later]], nearby)
+
+    settled = np.flatnonzero(status == _SETTLED)
+    evenly = np.arange(len(settled)) * min(n_buckets, _FAN_OUT) // max(len(settled), 1)
+    anywhere = (evenly + salt % n_buckets) % n_buckets
+    yield _parcels(records.take(settled, axis=1), status[settled], anywhere)
+
+
+def _gathered(parts: Iterable[np.ndarray], task_values: int) -> Iterator[np.ndarray]:
     held, n_values = [], 0
     for part in parts:
         held.append(part)
         n_values += part.size
-        if n_values >= _TASK_VALUES:
+        if n_values >= task_values:
             joined, held, n_values = np.hstack(held), [], 0
             yield joined
     if n_values:
@@ -77,23 +106,30 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of sorted hashes: which equal the one before, and which equal either neighbour."""
-    is_later = np.append(False, hashes[1:] == hashes[:-1])
-    return is_later, is_later | np.append(is_later[1:], False)
+    is_same = np.zeros(len(hashes) + 1, bool)
+    is_same[1:-1] = hashes[1:] == hashes[:-1]
+    return is_same[:-1], is_same[:-1] | is_same[1:]
 
 
-def _parcels(records: np.ndarray, is_repeated: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+def _parcels(records: np.ndarray, status: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """A row for each run of ``buckets``. Bytes of equal weight lie together, so they compress."""
     offsets, packed = run_offsets(buckets), []
     for begin, end in pairwise(offsets.tolist()):
         planes = records[:, begin:end, None].view(np.uint8).transpose(0, 2, 1)
-        plain = planes.tobytes() + is_repeated[begin:end].tobytes()
+        plain = planes.tobytes() + status[begin:end].tobytes()
         packed.append(pa.compress(plain, "zstd", asbytes=True))
     columns = [buckets[offsets[:-1]].astype(np.int32), np.diff(offsets).astype(np.int32)]
     return pa.record_batch([*columns, pa.array(packed, pa.binary())], ["bucket", "size", "packed"])
 
 
+def _unpack_all(batches: Iterator[pa.RecordBatch], n_fields: int) -> list[np.ndarray]:
+    """The records of all parcels and their status; nothing if there are none."""
+    parcels = [_unpack(parcel, n_fields) for batch in batches for parcel in batch.to_pylist()]
+    return [np.concatenate(parts, axis=-1) for parts in zip(*parcels)]
+
+
 def _unpack(parcel: dict, n_fields: int) -> tuple[np.ndarray, np.ndarray]:
     size = parcel["size"]
     plain = np.frombuffer(pa.decompress(parcel["packed"], (8 * n_fields + 1) * size, "zstd"), "u1")
     planes = plain[:-size].reshape(n_fields, 8, size)
-    return planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0], plain[-size:].astype(bool)
+    return planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0], plain[-size:]

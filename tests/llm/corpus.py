@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
-    rows = list(zip(range(len(texts)) if ids is None else ids, texts, strict=True))
-    return spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)
+    keys = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
+    rows = pa.table({"doc_id": keys, "text": pa.array(texts, pa.string())})
+    return spark.createDataFrame(rows).coalesce(3)
 
 
 def with_clashes(docs: DataFrame, *more: str) -> DataFrame:
