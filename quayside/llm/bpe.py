@@ -28,7 +28,7 @@ _BEFORE_SAFE_CUT = r"\S(?=[ \t\r\n])|[A-Za-z](?=[!-@\[-`{-~])|[0-9](?=[!-/:-~])"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of every token. It is read on the driver and travels with the tasks."""
+    """The rank of every token. It is read once and travels with the tasks."""
 
     ranks: dict[bytes, int]
 

@@ -65,7 +65,7 @@ def train_quality_model(
     """Learn what sets the documents whose ``key`` is in ``trusted`` apart from the bad in ``docs``.
 
     At most ``max_rows`` trusted documents are the positives, and as many of all documents are the
-    unlabelled. Their features, not their texts, are fitted on the driver. Documents with a null key
+    unlabelled. Only their features are collected for the fit. Documents with a null key
     or text are not learned from. Without any positives, the model scores every text 0.5.
     """
 

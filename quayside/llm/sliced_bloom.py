@@ -22,7 +22,7 @@ class SlicedBloom:
 
     @classmethod
     def build(cls, members: DataFrame, n_sets: int, wanted_slots: int) -> SlicedBloom:
-        """Aggregate rows of ``hash`` and ``set_no``. Only the filter itself reaches the driver."""
+        """Aggregate rows of ``hash`` and ``set_no``. Only the filter itself is collected."""
         width = max(-(-n_sets // 8), 1)
         n_slots = 1 << min(max(wanted_slots, 8).bit_length(), (MAX_BYTES // width).bit_length() - 1)
         low, high = F.col("hash").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("hash", 32)

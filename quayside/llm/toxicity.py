@@ -63,7 +63,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents to whose ``key`` the table ``labels`` gives a ``label`` of 0 or 1.
 
-    The model is fitted on the driver, to a sample of whole texts that has at most ``max_rows`` rows
+    The model is fitted to a collected sample of whole texts that has at most ``max_rows`` rows
     and ``max_bytes`` bytes. Rows with a null key, text or label are not learned from, and a key
     with both labels is toxic. Without any examples, the model scores every text 0.5.
     """
