@@ -18,7 +18,7 @@ _WHOLE = r"-?[0-9]+"
 _FRACTIONAL = _WHOLE + r"(?:\.[0-9]+)?"
 _SCIENTIFIC = _FRACTIONAL + r"(?:[eE][-+]?[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = _DAY + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
+_CLOCK = _DAY + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ZONE = r"(?:Z|[-+][0-9]{2}:[0-9]{2})"
 
 # How a value of each type is spelled.
@@ -37,14 +37,17 @@ _SPELLINGS = {
 }
 
 
-def convert_sql(text: str, data_type: T.DataType) -> str:
+def convert_sql(text: str, data_type: T.DataType, *, exponents: bool = True) -> str:
     """SQL for the value that the SQL expression ``text`` spells; null if it is out of range."""
     if isinstance(data_type, T.StringType):
         return text
     if type(data_type) not in _SPELLINGS:
         raise ValueError(f"text cannot be converted to {data_type.simpleString()}")
     value = finite_sql(f"try_cast({text} AS {data_type.simpleString()})", data_type)
-    return f"CASE WHEN {_spelled(text, _SPELLINGS[type(data_type)])} THEN {value} END"
+    spelling = _SPELLINGS[type(data_type)]
+    if spelling == _SCIENTIFIC and not exponents:
+        spelling = _FRACTIONAL
+    return f"CASE WHEN {_spelled(text, spelling)} THEN {value} END"
 
 
 def is_spelled(data_type: T.DataType) -> bool:

@@ -6,6 +6,8 @@ are handed on to its records. Nothing here shuffles.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,7 +63,13 @@ def header_values(records: DataFrame) -> DataFrame:
     )
 
 
-def bind(records: DataFrame, schema: StructType | str, misfits: str | None = None) -> DataFrame:
+def bind(
+    records: DataFrame,
+    schema: StructType | str,
+    misfits: str | None = None,
+    *,
+    exponents: bool = True,
+) -> DataFrame:
     """Turn records into the columns of ``schema``; empty, missing or unconvertible ones are null.
 
     If ``misfits`` is given, a column of that name lists the ``name`` and unchanged ``text`` of each
@@ -70,19 +78,22 @@ def bind(records: DataFrame, schema: StructType | str, misfits: str | None = Non
     """
     schema = as_schema(schema)
     texts = [f"{field_sql(FIELDS, at)} AS {name}" for name, at in _positions(schema).items()]
-    values = {f.name: F.expr(convert_sql(identifier(f.name), f.dataType)) for f in schema}
+    convert = partial(convert_sql, exponents=exponents)
+    values = {f.name: F.expr(convert(identifier(f.name), f.dataType)) for f in schema}
     rows = records.selectExpr("*", *texts).withColumns(values)
     if misfits:
         rows = rows.withColumn(misfits, _misfits(schema))
     return rows.drop(HEADER, FIELDS)
 
 
-def bind_and_rescue(records: DataFrame, schema: StructType | str) -> DataFrame:
+def bind_and_rescue(
+    records: DataFrame, schema: StructType | str, *, exponents: bool = True
+) -> DataFrame:
     """:func:`bind`, with the misfits as a JSON object in the rescue column."""
     # Joined as text, because a header may repeat a name and a map may not.
     pairs = f"transform({RESCUE_COLUMN}, f -> btrim(to_json(map(f.name, f.text)), '{{}}'))"
     as_json = F.expr(f"concat('{{', array_join({pairs}, ','), '}}')")
-    rows = bind(records, schema, RESCUE_COLUMN)
+    rows = bind(records, schema, RESCUE_COLUMN, exponents=exponents)
     return rows.withColumn(RESCUE_COLUMN, F.when(F.size(RESCUE_COLUMN) > 0, as_json))
 
 

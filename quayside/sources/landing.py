@@ -77,6 +77,7 @@ class DelimitedFiles(LandingFormat):
         candidate_types: The types that inference tries, in order.
         path_column: The name under which each row gets the path of its file, if it should.
         position_column: The name for a number that rises, with gaps, through a file's records.
+        exponents: Whether a text such as ``1E5`` converts to a number.
     """
 
     delimiter: str = ","
@@ -84,6 +85,7 @@ class DelimitedFiles(LandingFormat):
     candidate_types: Sequence[DataType] = CANDIDATE_TYPES
     path_column: str | None = None
     position_column: str | None = None
+    exponents: bool = True
     encoding: Encoding = Encoding("utf-8")
 
     def infer_schema(self, reader: DataFrameReader, folder: str) -> StructType:
@@ -130,7 +132,7 @@ class DelimitedFiles(LandingFormat):
         return split_records(texts, self.delimiter, "value", keep_empty=keep_empty, numbered=True)
 
     def _bind(self, records: DataFrame, schema: StructType) -> DataFrame:
-        rows = (bind_and_rescue if self.rescue else bind)(records, schema)
+        rows = (bind_and_rescue if self.rescue else bind)(records, schema, exponents=self.exponents)
         if self.path_column:
             rows = rows.withColumn(self.path_column, F.col(PATH))
         if self.position_column:

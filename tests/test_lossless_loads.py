@@ -38,6 +38,11 @@ def test_ids_may_outgrow_those_of_the_first_files(spark, feed):
     assert_rows(counts, [(first, True, 1), (later, False, 100)])
 
 
+def test_ids_beyond_64_bits_stay_apart(spark, feed):
+    ids = [str(10**20 + number) for number in range(3)]
+    assert_rows(load(spark, feed, {"a": "\n".join(["k", *ids])}).select("k"), list(zip(ids)))
+
+
 @pytest.mark.parametrize("require_key", [False, True])
 def test_rows_whose_key_does_not_convert_are_set_aside(spark, feed, require_key):
     feed = replace(feed, column_types={"k": "bigint"}, require_key=require_key)
