@@ -68,7 +68,8 @@ def ingest_after_checkpoint_loss(spark: SparkSession, data_dir: str) -> DataFram
     It shows the price of ``null_safe=False``. The second run reads everything again. Returns each
     stored key with its first run and its number of rows.
     """
-    feed = replace(readings_feed(*new_folders(spark, "progress-lost")), null_safe=False)
+    feed = in_one_batch(readings_feed(*new_folders(spark, "progress-lost")))
+    feed = replace(feed, null_safe=False)
     readings = archived(spark, data_dir, "readings")
     for run_no, delivery in deliveries(readings, "_landed_at", [MARCH]):
         land_rows(delivery, feed.source)

@@ -14,6 +14,8 @@ from quayside.storage import qualified
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Plans are described anew after every stage, although no page shows them.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A load runs the same plans for every batch, and they need more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -60,16 +62,23 @@ def parsing_splits(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def short_stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+def short_stream_settings(
+    spark: SparkSession, checkpoint: str, is_partitioned: bool
+) -> Iterator[None]:
     """Settings that make a stream cheap to start. A stream started within keeps a copy of them."""
     # Otherwise a cached batch, however small, is written as one file per shuffle partition.
     settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    # Opening a file in each of many partitions takes longer than writing a small batch's rows.
+    if is_partitioned:
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
     # An isolated stream has a class loader of its own, so each run would compile its plans anew.
     if spark.sql("LIST JARS").isEmpty():
         settings["spark.sql.artifact.isolation.enabled"] = "false"
     # On a mounted disk the default writer starts several processes for each file of progress.
     if qualified(spark, checkpoint).startswith("file:"):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINT_WRITER
+        # There, a thousand folders are also listed sooner than a job for it could start.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1000"
     with batched_listing(spark), parsing_splits(spark), unless_set(spark, settings):
         yield
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quayside.functions.quoting import column, identifier, identifiers, literal, type_sql
 from quayside.operators.dedup import deduplicate
-from quayside.operators.joins import matched, split_matched, unmatched
+from quayside.operators.joins import is_worth_screening, matched, split_matched, unmatched
 from quayside.session import batched_listing
 from quayside.sinks.versions import (
     NULL_FOLDER,
@@ -32,6 +32,9 @@ from quayside.storage import META_FOLDER, Journal, exists, subpath
 
 Change = Callable[[DataFrame], DataFrame]
 
+# Up to this many partitions, each task can write a file of fair size to each without a shuffle.
+_FEW_PARTITIONS = 8
+
 
 class Table:
     """A table addressed by its path. A folder written by other means can be opened too.
@@ -118,7 +121,7 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
-        rows = self._conform(rows)
+        rows = self._gathered(rows)
         if token is None and self._versions() == Versions():
             self._write(rows, self.path)
         else:
@@ -127,7 +130,7 @@ class Table:
     @contextmanager
     def appending(self, rows: DataFrame) -> Iterator[None]:
         """Write ``rows`` now, and let them count only once the block has ended without an error."""
-        complete = self._prepare(self._conform(rows), (), None)
+        complete = self._prepare(self._gathered(rows), (), None)
         yield
         complete()
 
@@ -160,6 +163,7 @@ class Table:
         """Apply ``change`` to the stored rows that equal a row of ``keys`` in its columns.
 
         Only the partitions that can hold such rows are rewritten, so a large table needs some.
+        Where they are large, their other rows are copied without a shuffle.
         """
         stored, on, partitions = self.read(), keys.columns, None
         if self.partition_by:
@@ -167,7 +171,11 @@ class Table:
             partitions = [name for (name,) in holders.select(self._partition).distinct().collect()]
             stored = stored.where(self._is_in(partitions))
         concerned, others = split_matched(stored, keys, on)
-        self._commit(others.unionByName(self._conform(change(concerned))), partitions, token)
+        if is_worth_screening(stored, keys):
+            rows = others.unionByName(self._gathered(change(concerned)))
+        else:
+            rows = self._gathered(others.unionByName(self._conform(change(concerned))))
+        self._commit(rows, partitions, token)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Change, token: str | None = None
@@ -184,7 +192,9 @@ class Table:
 
     def replace_partitions(self, values: Iterable[int], rows: DataFrame) -> None:
         """Put ``rows`` in the place of numbered partitions, even of those that ``rows`` lacks."""
-        self._commit(self._conform(rows), map(str, values), None)
+        names = list(map(str, values))
+        prepare = self._gathered if len(names) > _FEW_PARTITIONS else self._conform
+        self._commit(prepare(rows), names, None)
 
     def rewrite(self, change: Change, token: str | None = None) -> None:
         """Replace all rows by ``change`` of them, which may also change the schema."""
@@ -201,7 +211,7 @@ class Table:
         )
         if partitions := [row.name for row in scattered]:
             rows = self.read().where(self._is_in(partitions))
-            self._commit(rows if self.partition_by else rows.hint("rebalance"), partitions, None)
+            self._commit(rows.hint("rebalance", *map(column, self.partition_by)), partitions, None)
         return sum(row.n_files for row in scattered)
 
     def superseded_files(self) -> DataFrame:
@@ -319,6 +329,13 @@ class Table:
             raise ValueError(f"rows and the table at {self.path} differ in {sorted(differing)}")
         return rows.to(schema)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """New rows with one task per small partition, and as many as a crowded partition needs."""
+        rows = self._conform(rows)
+        if not self.partition_by:
+            return rows
+        return rows.hint("rebalance", *map(column, self.partition_by))
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         for name, in_folder in zip(self.partition_by, self._folders, strict=True):
             if in_folder != name:
@@ -327,9 +344,6 @@ class Table:
                 refusal = F.raise_error(f"the folders of {self.path} cannot hold an empty {name}")
                 checked = F.when(column(name) == "", refusal).otherwise(column(name))
                 rows = rows.withColumn(name, checked)
-        if self._folders:
-            # One task per small partition, and as many as a crowded partition needs.
-            rows = rows.hint("rebalance", *map(column, self._folders))
         self._save_files(rows, folder, self._folders)
 
     def _write_schema_file(self, schema: StructType, folder: str) -> None:

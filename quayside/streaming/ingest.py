@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from quayside.functions.keys import is_complete
 from quayside.functions.names import clean_name
@@ -21,6 +21,7 @@ from quayside.operators.dedup import choose_keys, deduplicate
 from quayside.operators.joins import is_worth_screening
 from quayside.session import batched_listing, short_stream_settings
 from quayside.sources.folders import with_folder_columns
+from quayside.sources.landing import DelimitedFiles, JsonLines
 from quayside.sources.schema import (
     RESCUE_COLUMN,
     as_schema,
@@ -163,9 +164,13 @@ class IngestRun:
         if feed.schema:
             return as_schema(feed.schema)
         inferred = self._format.infer_schema(self._reader(), feed.source)
-        if not (inferred and feed.column_types):
-            return inferred
         declared = {name: DataType.fromDDL(kind) for name, kind in feed.column_types.items()}
+        if isinstance(self._format, (DelimitedFiles, JsonLines)):
+            # As doubles, ids beyond 64 bits would be rounded into each other.
+            rounded = [f for f in inferred if f.name in self.keys and f.dataType == DoubleType()]
+            declared = {source_name(field): StringType() for field in rounded} | declared
+        if not (inferred and declared):
+            return inferred
         return schema_from_source({source_name(f): f.dataType for f in inferred} | declared)
 
     def _set_up(self, sample: DataFrame) -> None:
@@ -182,7 +187,7 @@ class IngestRun:
     def _launch(self, stream: DataFrame) -> None:
         checkpoint = self._feed.progress_path("checkpoint")
         writer = stream.writeStream.foreachBatch(self._load).trigger(availableNow=True)
-        with short_stream_settings(self._spark, checkpoint):
+        with short_stream_settings(self._spark, checkpoint, bool(self.table.partition_by)):
             self.query = writer.start(checkpointLocation=checkpoint)
             make_folder(self._spark, self._feed.lasting_path("has-run"))
             while self.query.isActive and not self._has_listed.is_set():

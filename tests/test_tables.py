@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import Table, UpdatableTable
 from quayside.sinks.files import write_files
-from quayside.storage import Journal, work_folder
+from quayside.storage import Journal, scratch_folder, work_folder
 from tests.compare import assert_rows, rows_of
 
 
@@ -194,6 +194,15 @@ def test_the_last_record_of_a_journal_is_in_force(spark, target):
     assert Journal(spark, target).latest() == {"ø": 10}
 
 
+def test_a_scratch_folder_alone_is_removed_even_after_an_error(spark):
+    other = Path(work_folder(spark, "other"))
+    other.mkdir(parents=True)
+    with pytest.raises(RuntimeError), scratch_folder(spark, "scratch") as folder:
+        Path(folder, "file").touch()
+        raise RuntimeError("power cut")
+    assert other.exists() and not Path(folder).exists()
+
+
 def test_work_goes_to_the_shared_folder_and_never_to_a_clusters_local_disk(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
