@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quayside.functions.quoting import column, identifier, identifiers, literal, type_sql
 from quayside.operators.dedup import deduplicate
 from quayside.operators.joins import is_worth_screening, matched, split_matched, unmatched
+from quayside.operators.sizes import estimated_bytes
 from quayside.session import batched_listing
 from quayside.sinks.versions import (
     NULL_FOLDER,
@@ -248,6 +249,9 @@ class Table:
         def scan(folder: str, schema: StructType, write: str) -> DataFrame:
             with batched_listing(self.spark):
                 rows = self.spark.read.load(folder, data_format, schema)
+            # Without any file there are no partition columns, and a listing refuses to add them.
+            if data_format == "binaryFile" and estimated_bytes(rows) == 0:
+                rows = no_rows(self.spark, schema)
             counts = is_current_sql(pointers, partition_sql(identifiers(self._folders)), write)
             return rows.where(counts if current else f"NOT ({counts})").select(*identifiers(names))
 

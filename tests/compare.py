@@ -27,6 +27,11 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that rows are read from; ``inputFiles`` also lists those that are pruned."""
+    return {name for (name,) in rows.selectExpr("input_file_name()").collect()}
+
+
 def rows_shuffled(rows: DataFrame) -> float:
     """Run a query, and add up the rows that its finished plan shows for each shuffle."""
     rows.collect()

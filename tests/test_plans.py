@@ -15,7 +15,7 @@ from quayside.functions.times import EPOCH, moment
 from quayside.plans.catch_up import catch_up
 from quayside.plans.marks import LoadWindow, saved_mark
 from quayside.plans.sizing import balanced_boundaries, halve_until_small
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_rows, files_of, plan_of, rows_of
 
 START = datetime(2010, 1, 1)
 DAY = timedelta(days=1)
@@ -132,14 +132,14 @@ def test_a_refresh_reloads_changed_and_emptied_chunks_only(spark, target):
     rows = timeline(spark, 8, DAY).withColumn("nested", F.expr("map('a', array(NULL, 1))"))
     backfill = Backfill(spark, target, Period(START, START + 8 * DAY, 2 * DAY), "t")
     backfill.refresh(rows)
-    files = set(backfill.table.read().inputFiles())
+    files = files_of(backfill.table.read())
 
     corrected = F.expr("if(id = 2, map('a', array(1, NULL)), nested)")
     rows = rows.where("id < 6").withColumn("nested", corrected).union(rows.where("id = 4"))
     found = backfill.refresh(rows)
     assert_rows(found, [(0, 2, 2, False), (1, 2, 2, True), (2, 3, 2, True), (3, 0, 2, True)])
     assert_rows(backfill.table.read().drop("chunk_index"), rows_of(rows))
-    kept = files & set(backfill.table.read().inputFiles())
+    kept = files & files_of(backfill.table.read())
     assert kept == {file for file in files if "chunk_index=0" in file}
 
 

@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from quayside import Table, UpdatableTable
 from quayside.sinks.files import write_files
 from quayside.storage import Journal, scratch_folder, work_folder
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, files_of
 
 
 def pairs(spark, values):
     return spark.sql(f"SELECT int(k), string(v) FROM VALUES {values} AS t(k, v)").coalesce(1)
 
 
-def files_of(rows):
-    return set(rows_of(rows.select(F.input_file_name())))
-
-
 def greatest_value(rows):
     return rows.groupBy("k").agg(F.max("v").alias("v"))
 
