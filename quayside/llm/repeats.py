@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.llm.arrays import run_offsets
+from quayside.llm.arrays import offsets_of, run_offsets
 from quayside.settings import SHUFFLE_PARTITIONS, Setting
 
 # Gives the records of a batch as int64 matrices: a row per field, the well-mixed hash first.
@@ -24,6 +23,9 @@ Extract = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 TASK_VALUES = Setting("spark.quayside.taskValues", 1 << 22)
 # The most parcels that a task's records are cut into. Many more would be too small to pack.
 _FAN_OUT = 4096
+# Parcels leave a task in batches of about this size, so that it never holds them all.
+_BATCH_BYTES = 1 << 20
+_PARCEL = pa.schema({"bucket": pa.int32(), "size": pa.int32(), "packed": pa.binary()})
 # What is known of a record. A settled one is repeated, and another carries its hash onward.
 _UNKNOWN, _REPEATED, _SETTLED = range(3)
 
@@ -44,9 +46,9 @@ def repeated_records(
         strides.insert(0, strides[0] * _FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gathered((part for b in batches for part in extract(b)), task_values):
-            status = np.full(records.shape[1], _UNKNOWN, np.uint8)
-            yield from _route(records, status, n_buckets, strides[0])
+        parts = (part for batch in batches for part in extract(batch))
+        for first in parts:
+            yield from _route(*_gathered(first, parts, task_values), n_buckets, strides[0])
 
     def relay(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := _unpack_all(batches, len(fields)):
@@ -74,34 +76,38 @@ def _route(
     The hash's other records are spread evenly, so that no hash is hot, however common it is.
     """
     # A stable sort and a salt from the data let a task that is run again send the same parcels.
-    moving, salt = np.flatnonzero(status != _SETTLED), int(records.sum())
-    moving = moving[records[0][moving].view(np.uint64).argsort(kind="stable")]
-    is_later, is_repeated = _repeats(records[0][moving])
-    status[moving[is_repeated]] = _REPEATED
-    status[moving[is_later]] = _SETTLED
-
-    firsts = records.take(moving[~is_later], axis=1)
-    own = ((firsts[0].view(np.uint64) >> 32) * n_buckets >> 32).view(np.int64)
-    lowest = own // stride * stride
+    firsts, salt = _mark_repeats(records[0], status), int(records.sum())
+    ranges = ((records[0][firsts].view(np.uint64) >> 32) * n_buckets >> 32) // stride
+    offsets = run_offsets(ranges)
+    lowest = ranges[offsets[:-1]].view(np.int64) * stride
     nearby = lowest + salt % np.minimum(stride, n_buckets - lowest)
-    yield _parcels(firsts, status[moving[~is_later]], nearby)
+    yield from _parcels(records, status, zip(nearby.tolist(), np.split(firsts, offsets[1:-1])))
 
-    settled = np.flatnonzero(status == _SETTLED)
-    evenly = np.arange(len(settled)) * min(n_buckets, _FAN_OUT) // max(len(settled), 1)
-    anywhere = (evenly + salt % n_buckets) % n_buckets
-    yield _parcels(records.take(settled, axis=1), status[settled], anywhere)
+    shares = np.array_split(np.flatnonzero(status == _SETTLED), min(n_buckets, _FAN_OUT))
+    anywhere = (((salt + n) % n_buckets, share) for n, share in enumerate(shares) if share.size)
+    yield from _parcels(records, status, anywhere)
 
 
-def _gathered(parts: Iterable[np.ndarray], task_values: int) -> Iterator[np.ndarray]:
-    held, n_values = [], 0
-    for part in parts:
+def _gathered(
+    first: np.ndarray, later: Iterator[np.ndarray], task_values: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The records of ``first`` and of as many ``later`` parts as a task holds, and their status."""
+    held, n_values = [first], first.size
+    while n_values < task_values and (part := next(later, None)) is not None:
         held.append(part)
         n_values += part.size
-        if n_values >= task_values:
-            joined, held, n_values = np.hstack(held), [], 0
-            yield joined
-    if n_values:
-        yield np.hstack(held)
+    records = np.hstack(held)
+    return records, np.full(records.shape[1], _UNKNOWN, np.uint8)
+
+
+def _mark_repeats(hashes: np.ndarray, status: np.ndarray) -> np.ndarray:
+    """Settle all but the first record of each hash. Returns those firsts, in the order of hash."""
+    moving = hashes.view(np.uint64).argsort(kind="stable")
+    moving = moving[status[moving] != _SETTLED]
+    is_later, is_repeated = _repeats(hashes[moving])
+    status[moving[is_repeated]] = _REPEATED
+    status[moving[is_later]] = _SETTLED
+    return moving[~is_later]
 
 
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,25 +117,34 @@ def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_same[:-1], is_same[:-1] | is_same[1:]
 
 
-def _parcels(records: np.ndarray, status: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """A row for each run of ``buckets``. Bytes of equal weight lie together, so they compress."""
-    offsets, packed = run_offsets(buckets), []
-    for begin, end in pairwise(offsets.tolist()):
-        planes = records[:, begin:end, None].view(np.uint8).transpose(0, 2, 1)
-        plain = planes.tobytes() + status[begin:end].tobytes()
-        packed.append(pa.compress(plain, "zstd", asbytes=True))
-    columns = [buckets[offsets[:-1]].astype(np.int32), np.diff(offsets).astype(np.int32)]
-    return pa.record_batch([*columns, pa.array(packed, pa.binary())], ["bucket", "size", "packed"])
+def _parcels(
+    records: np.ndarray, status: np.ndarray, shares: Iterable[tuple[int, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket's share of the records. Bytes of equal weight compress together."""
+    held, n_bytes = [], 0
+    for bucket, share in shares:
+        planes = records.take(share, axis=1)[:, :, None].view(np.uint8).transpose(0, 2, 1)
+        packed = pa.compress(planes.tobytes() + status[share].tobytes(), "zstd", asbytes=True)
+        held.append({"bucket": bucket, "size": len(share), "packed": packed})
+        n_bytes += len(packed)
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, _PARCEL)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _PARCEL)
 
 
 def _unpack_all(batches: Iterator[pa.RecordBatch], n_fields: int) -> list[np.ndarray]:
     """The records of all parcels and their status; nothing if there are none."""
-    parcels = [_unpack(parcel, n_fields) for batch in batches for parcel in batch.to_pylist()]
-    return [np.concatenate(parts, axis=-1) for parts in zip(*parcels)]
-
-
-def _unpack(parcel: dict, n_fields: int) -> tuple[np.ndarray, np.ndarray]:
-    size = parcel["size"]
-    plain = np.frombuffer(pa.decompress(parcel["packed"], (8 * n_fields + 1) * size, "zstd"), "u1")
-    planes = plain[:-size].reshape(n_fields, 8, size)
-    return planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0], plain[-size:]
+    parcels = [pair for b in batches for pair in zip(b["size"].to_pylist(), b["packed"])]
+    if not parcels:
+        return []
+    offsets = offsets_of([size for size, _ in parcels]).tolist()
+    fields = np.empty((n_fields, offsets[-1], 8), np.uint8)
+    status = np.empty(offsets[-1], np.uint8)
+    for begin, (size, packed) in zip(offsets, parcels):
+        plain = pa.decompress(packed.as_buffer(), (8 * n_fields + 1) * size, "zstd")
+        planes = np.frombuffer(plain, np.uint8).reshape(-1, size)
+        fields[:, begin : begin + size] = planes[:-1].reshape(n_fields, 8, size).transpose(0, 2, 1)
+        status[begin : begin + size] = planes[-1]
+    return [fields.view(np.int64)[:, :, 0], status]
