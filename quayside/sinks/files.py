@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,11 +20,15 @@ from quayside.storage import make_folder, materialize, qualified
 
 # An absolute name, a step out of the folder, or a part that Spark's readers would skip as hidden.
 _UNSAFE_NAME = r"(^|/)([._/]|\z)"
+_COPY_BYTES = 8 << 20
 
 
 def put_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to ``folder/name``, byte for byte, on the executors.
 
+    In place of ``content``, a column ``copy_of`` may hold the qualified path of a file. That is
+    copied a few megabytes at a time, and so may have any size.
+
     A file appears whole, and a task that is run again writes the same bytes. If there is a
     ``modified_at`` column (UTC) and the folder is on a mounted disk, it becomes the file time.
     """
@@ -36,26 +43,39 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 def _written(files: DataFrame, folder: str) -> DataFrame:
     spark = files.sparkSession
     make_folder(spark, folder)
-    scheme, _, location = qualified(spark, folder).partition(":")
-    is_mounted = scheme == "file"
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{location}"
-    receipt = files.drop("content").withColumn("n_bytes", F.lit(0).cast("bigint")).schema
+    folder = qualified(spark, folder)
+    is_mounted = folder.startswith("file:")
+    given = "content" if "content" in files.columns else "copy_of"
+    receipt = files.drop(given).withColumn("n_bytes", F.lit(0).cast("bigint")).schema
     kept = receipt.names[:-1]
 
-    # Refers to nothing else in this package, so the executors need not have it installed.
+    # These refer to nothing else in this package, so the executors need not have it installed.
+    def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        scheme, _, location = path.partition(":")
+        if scheme == "file":
+            return pyarrow.fs.LocalFileSystem(), location
+        scheme = "s3" if scheme == "s3a" else scheme
+        return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if is_mounted:
-            store, root = pyarrow.fs.LocalFileSystem(), location
-        else:
-            store, root = pyarrow.fs.FileSystem.from_uri(uri)
+        (store, root), locate_once = locate(folder), lru_cache(locate)
+
+        def opened(value: pa.BinaryScalar) -> pa.NativeFile:
+            if given == "content":
+                return pa.BufferReader(value.as_buffer())
+            parent, name = posixpath.split(value.as_py().decode())
+            origin, parent = locate_once(parent)
+            return origin.open_input_stream(posixpath.join(parent, name), compression=None)
+
         for batch in batches:
             sizes = []
-            for name, content, micros in zip(batch["name"], batch["content"], batch["__micros"]):
+            for name, value, micros in zip(batch["name"], batch[given], batch["__micros"]):
                 path = posixpath.join(root, name.as_py())
                 draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
                 store.create_dir(posixpath.dirname(path))
-                with store.open_output_stream(draft, compression=None) as stream:
-                    sizes.append(stream.write(content.as_buffer()))
+                with opened(value) as source, store.open_output_stream(draft, None) as copy:
+                    shutil.copyfileobj(source, copy, _COPY_BYTES)
+                    sizes.append(copy.tell())
                 if is_mounted and micros.is_valid:
                     os.utime(draft, ns=(micros.as_py() * 1000,) * 2)
                 store.move(draft, path)
@@ -68,7 +88,7 @@ def _written(files: DataFrame, folder: str) -> DataFrame:
     checked = files.withColumns(
         {
             "name": F.when(name.rlike(_UNSAFE_NAME), refusal).otherwise(name),
-            "content": F.col("content").cast("binary"),
+            given: F.col(given).cast("binary"),
             "__micros": micros.cast("bigint"),
         }
     )
