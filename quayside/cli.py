@@ -61,7 +61,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {"delimiter": options.delimiter, "overflow": "cut" if options.cut else "error"}
-    view = ServingView(spark, options.path, options.format, **settings)
+    view = ServingView(spark, options.path, options.format, layout=options.layout, **settings)
     if options.column:
         view.schema = dict(options.column)
     elif options.lossless:
@@ -150,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("view")
     command.add_argument("--format", default="parquet")
     command.add_argument("--delimiter", default=",")
+    command.add_argument("--layout", choices=["drifting", "fixed", "lines"], default="drifting")
     command.add_argument("--column", metavar=("NAME", "TYPE"), help="serve only these", **pairs)
     command.add_argument("--lossless", action="store_true", help="fit the types to the data")
     command.add_argument("--cut", action="store_true", help="cut text that is too long")

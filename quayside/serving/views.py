@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import cached_property
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.functions.conversion import convert_sql
 from quayside.functions.delimited import field_sql, fields_sql, position_sql, records_sql
-from quayside.functions.quoting import identifier, identifiers, type_sql
+from quayside.functions.quoting import identifier, identifiers, literal, type_sql
 from quayside.serving.audit import lossless_types
 from quayside.serving.types import Overflow, cast_sql, serving_schema, spark_type
 from quayside.sinks.table import Table
 from quayside.sources.landing import DelimitedFiles
 from quayside.sources.schema import as_schema, source_name
 
+CsvLayout = Literal["drifting", "fixed", "lines"]
+
 
 class ServingView:
     """The files at ``path`` under a serving schema.
@@ -26,8 +29,12 @@ class ServingView:
 
     Args:
         data_format: ``"csv"``, whose fields bind by each file's header, or a format that carries
-            its own schema. A view reads each CSV file, compressed or not, in one piece, and fails
-            on one of more than 2 GB; load large files into a table instead.
+            its own schema.
+        layout: What CSV files have in common. ``"drifting"`` ones may differ in their headers;
+            each is read in one piece, which fails beyond 2 GB. ``"fixed"`` ones share a header, and
+            Spark's own reader takes the queried columns from them record by record, at any size; a
+            file that has such a column elsewhere is an error. ``"lines"`` also promises that no
+            field holds a line break, so that large files are divided among tasks.
         stored_schema: The columns and types in CSV files; by default they are inferred.
         delimiter: What separates the fields of CSV files.
         overflow: Whether text that is too long for its type is an error or is cut.
@@ -41,12 +48,16 @@ class ServingView:
         *,
         stored_schema: StructType | str | None = None,
         delimiter: str = ",",
+        layout: CsvLayout = "drifting",
         overflow: Overflow = "error",
     ) -> None:
+        if layout not in get_args(CsvLayout):
+            raise ValueError(f"layout must be one of {get_args(CsvLayout)}, not {layout!r}")
         self.spark = spark
         self.path = path
         self.data_format = data_format.lower()
         self._delimiter = delimiter
+        self._layout = layout
         self._overflow = overflow
         self.stored_schema = as_schema(stored_schema) if stored_schema else self._open()
 
@@ -109,13 +120,21 @@ class ServingView:
         if self.data_format != "csv":
             return cast_sql(identifier(name), field.dataType, sql_type, self._overflow)
         served, usual = spark_type(sql_type), self.stored_schema.names.index(name)
-        text = field_sql("__fields", position_sql("__header", source_name(field), usual))
+        if self._layout == "drifting":
+            text = field_sql("__fields", position_sql("__header", source_name(field), usual))
+        else:
+            text = f"nullif({identifier(source_name(field))}, '')"
         return cast_sql(convert_sql(text, served), served, sql_type, self._overflow)
 
     def _source_sql(self) -> str:
         if self.data_format != "csv":
             return self._table().source_sql()
         delimiter = self._delimiter
+        if self._layout != "drifting":
+            return f"""csv.{identifier(self.path)} WITH (
+                recursiveFileLookup = true, header = true, enforceSchema = false,
+                sep = {literal(delimiter)}, `escape` = '"', multiLine = {self._layout == "fixed"}
+            )"""
         return f"""(
             SELECT __header, {fields_sql("record", delimiter)} AS __fields
             FROM (

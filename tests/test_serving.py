@@ -13,6 +13,8 @@ from quayside import Database, ServingView, Table, UpdatableTable
 from quayside.serving.remote import publish_copy, register_in_place
 from tests.compare import assert_rows, plan_of, rows_of
 
+_CSV_SCHEMA = "`Qty #` int, `Note.` string"
+
 
 @pytest.fixture
 def stored(spark, tmp_path):
@@ -165,3 +167,31 @@ def test_a_service_that_reads_files_is_told_where_and_how(spark, stored, databas
     register_in_place(view, database, "v", "INSERT INTO views VALUES (?, ?, ?, ?)", f"{tmp_path}/")
     expected = ("v", "it's `here`", "parquet", 'with("the x.y" FLOAT, "s" VARCHAR(9))')
     assert_rows(database.read("views"), [expected])
+
+
+@pytest.mark.parametrize("layout", ["drifting", "fixed", "lines"])
+def test_every_csv_layout_serves_the_same_rows_and_later_files(spark, landing, layout):
+    note = 'x; "y" \\' if layout == "lines" else 'x;\n"y" \\'
+    quoted = note.replace('"', '""')
+    (landing / "a.csv").write_text(f'Qty #;Note.\n1;"{quoted}"\nn/a;""\n')
+    ServingView(
+        spark, str(landing), "csv", stored_schema=_CSV_SCHEMA, delimiter=";", layout=layout
+    ).publish("of_any_layout", temporary=True)
+    assert_rows(spark.table("of_any_layout"), [(1, note), (None, None)])
+    (landing / "b.csv.gz").write_bytes(gzip.compress(b"Qty #;Note.\r\n2; NULL\r\n3"))
+    rows = [(1, note), (None, None), (2, " NULL"), (3, None)]
+    assert_rows(spark.table("of_any_layout"), rows)
+
+
+def test_a_view_by_lines_divides_files_prunes_columns_and_refuses_drift(spark, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    (landing / "a.csv").write_text("Qty #,Note.\n" + "1,x\n" * 1000)
+    view = ServingView(session, str(landing), "csv", stored_schema=_CSV_SCHEMA, layout="lines")
+    quantities = view.read().select("`Qty #`")
+    assert_rows(quantities, [(1,)] * 1000)
+    assert quantities.select(F.spark_partition_id()).distinct().count() > 3
+    assert "struct<Qty #:string>" in plan_of(quantities)
+    (landing / "b.csv").write_text("Note.,Qty #\ny,2\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        view.read().collect()
