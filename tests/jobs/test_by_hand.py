@@ -8,7 +8,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.jobs import alarms, backfills, orders, reading_handlers, readings, sensors
+from quayside.jobs import (
+    alarms,
+    backfills,
+    catalog,
+    extracts,
+    meters,
+    orders,
+    reading_handlers,
+    reading_reports,
+    readings,
+    sensors,
+)
 from tests.compare import assert_rows
 
 JAN, FEB, MAR = (datetime(2024, month, 10) for month in (1, 2, 3))
@@ -51,6 +62,10 @@ def folder(tmp_path, data_root):
     write("alarm_lines", "line_id landed_at line_text", lines)
     requests = [(1, JAN, datetime(2024, 1, 12, 6), 2 * 24 * 60)]
     write("backfill_requests", "request_id start_at end_at step_minutes", requests)
+    drifted = "kwh;meter_id;Tariff\n3,5;007;day;extra\n\n1.5;2\n"
+    write("meter_files", "file_id file_text", [(1, drifted), (2, "")])
+    names = [(1, 1, "a - b"), (2, 1, "Price/Unit %"), (3, 1, "priceunit"), (4, 2, " #")]
+    write("feed_columns", "column_id feed_id raw_name", [*names, (5, 2, "priceunit")])
     return str(tmp_path)
 
 
@@ -133,3 +148,64 @@ def test_the_last_chunk_of_a_request_is_clipped(spark, folder):
     chunks = backfills.split_time_ranges(spark, folder).select("chunk_start", "chunk_end")
     middle = datetime(2024, 1, 12)
     assert_rows(chunks, [(JAN, middle), (middle, datetime(2024, 1, 12, 6))])
+
+
+def test_every_record_of_every_file_is_bound_by_its_own_header(spark, folder):
+    records = orders.scan_delimited_records(spark, folder)
+    assert_rows(
+        records.select("file_id", "Order_Id", "Qty", "Note"),
+        [
+            (1, 9, None, None),
+            (2, 1, 2, 'x, "y"'),
+            (2, None, 0, None),
+            (3, 8, None, None),
+            (4, 1, 7, None),
+            (4, 2, None, None),
+        ],
+    )
+
+
+def test_a_field_is_either_typed_or_rescued(spark, folder):
+    records = meters.rescue_csv_values(spark, folder)
+    assert_rows(
+        records.select("meter_id", "kwh", "tariff", "rescued"),
+        [(7, None, None, ["Tariff=day", "_c3=extra", "kwh=3,5"]), (2, 1.5, None, [])],
+    )
+
+
+def test_clean_names_collide_only_within_their_feed(spark, folder):
+    names = catalog.clean_column_names(spark, folder)
+    assert_rows(
+        names.select("column_id", "clean_name", "renamed", "problem"),
+        [
+            (1, "a___b", True, None),
+            (2, "PriceUnit", True, "collision"),
+            (3, "priceunit", False, "collision"),
+            (4, "", True, "empty"),
+            (5, "priceunit", False, None),
+        ],
+    )
+
+
+def test_the_latest_arrival_is_the_newest_of_equally_new_readings(spark, folder):
+    newest = reading_reports.dedup_latest_per_sensor(spark, folder)
+    assert_rows(newest.select("station", "_seq"), [("A", 3), ("a", 7), ("", 6), ("B", 8)])
+
+
+def test_a_window_is_extracted_again_until_a_run_confirms(spark, folder):
+    extracted = extracts.extract_since_mark(spark, folder).select("run_no", "_seq", "last_load")
+    runs = [
+        (1, [1], datetime(1970, 1, 1)),
+        (4, [2, 4, 5], datetime(2024, 1, 20)),
+        (5, [3, 6, 7, 8], datetime(2024, 3, 1)),
+    ]
+    assert_rows(extracted, [(run_no, seq, mark) for run_no, seqs, mark in runs for seq in seqs])
+
+
+def test_a_backfill_reports_empty_chunks_and_skips_rows_without_a_time(spark, folder):
+    chunks = backfills.backfill_in_chunks(spark, folder)
+    assert chunks.count() == 98
+    assert_rows(
+        chunks.where("n_rows > 0"),
+        [(74, datetime(2024, 1, 6), datetime(2024, 1, 11), 6, 1, JAN, JAN)],
+    )
