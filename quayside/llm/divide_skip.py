@@ -28,9 +28,8 @@ class InvertedIndex:
         # All lists end to end; a posting is its list's number times n_texts plus its text's number.
         self._postings = np.sort(self._list_nos * self._n_texts + owners_of(offsets))
         self._bounds = run_offsets(self._postings // self._n_texts)
-
-    def total_weights(self) -> np.ndarray:
-        return np.add.reduceat(self._weights, self._offsets[:-1])
+        # The most shingles that each text can share with another.
+        self.n_shared = np.add.reduceat(weights, offsets[:-1])
 
     def search(self, query: int, least: int, is_wanted: np.ndarray) -> Iterator[tuple[int, int]]:
         """The wanted texts that share ``least`` shingles with ``query``, and how many they share.
@@ -94,16 +93,39 @@ def merge_groups(
     Texts that are already in the query's group are not searched for, so a block of near copies
     costs one search rather than one for each pair.
     """
-    top, bottom = similarity.numerator, similarity.denominator
-    groups, n_shared, is_open = groups.copy(), index.total_weights(), np.ones(len(sizes), bool)
+    groups, is_open = groups.copy(), np.ones(len(sizes), bool)
     for query in np.flatnonzero(is_query).tolist():
         is_open[query] = False
-        required = -(-top * (sizes + sizes[query]) // (top + bottom))
         is_wanted = is_open & (groups != groups[query])
-        is_wanted &= np.minimum(n_shared, n_shared[query]) >= required
-        if not is_wanted.any():
-            continue
-        found = index.search(query, int(required[is_wanted].min()), is_wanted)
-        linked = groups[[query, *(text for text, overlap in found if overlap >= required[text])]]
-        groups[np.isin(groups, linked)] = linked.min()
+        if found := _partners(index, sizes, query, is_wanted, similarity):
+            linked = groups[[query, *(text for text, _ in found)]]
+            groups[np.isin(groups, linked)] = linked.min()
     return groups
+
+
+def find_links(
+    index: InvertedIndex,
+    sizes: np.ndarray,
+    is_query: np.ndarray,
+    is_candidate: np.ndarray,
+    similarity: Fraction,
+) -> Iterator[tuple[int, int, int]]:
+    """Each similar pair of a query and a candidate once, with the shingles that they share."""
+    is_open = is_candidate.copy()
+    for query in np.flatnonzero(is_query).tolist():
+        is_open[query] = False
+        for text, overlap in _partners(index, sizes, query, is_open, similarity):
+            yield query, text, overlap
+
+
+def _partners(
+    index: InvertedIndex, sizes: np.ndarray, query: int, is_wanted: np.ndarray, similarity: Fraction
+) -> list[tuple[int, int]]:
+    """The wanted texts that reach the overlap which their size requires, with that overlap."""
+    top, bottom = similarity.numerator, similarity.denominator
+    required = -(-top * (sizes + sizes[query]) // (top + bottom))
+    is_wanted = is_wanted & (np.minimum(index.n_shared, index.n_shared[query]) >= required)
+    if not is_wanted.any():
+        return []
+    found = index.search(query, int(required[is_wanted].min()), is_wanted)
+    return [(text, overlap) for text, overlap in found if overlap >= required[text]]

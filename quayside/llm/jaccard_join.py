@@ -1,4 +1,4 @@
-"""Exact groups of near duplicates by the Jaccard similarity of word shingles.
+"""Exact groups and pairs of near duplicates by the Jaccard similarity of word shingles.
 
 A text that is similar to another occurs on most of that one's inverted lists, so finding partners
 is a T-occurrence search. Spark prepares it in four steps, none of which can lose a link:
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quayside.functions.quoting import column
 from quayside.llm.arrays import offsets_of, run_offsets, whole_groups
 from quayside.llm.components import connected_components
-from quayside.llm.divide_skip import InvertedIndex, merge_groups
+from quayside.llm.divide_skip import InvertedIndex, find_links, merge_groups
 from quayside.llm.ngrams import Words, shingles
 from quayside.llm.repeats import repeated_records
 from quayside.llm.tables import KeyedDocuments, Save, distinct_texts, scratch_tables, total
@@ -59,30 +59,43 @@ def group_near_duplicates(
     and blank texts have no shingles and link with nothing. Keys may repeat; a null key is the
     smallest only where a group has no other. An empty table gives an empty one.
     """
-    if not 0 < similarity <= 1:
-        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
-    ratio = Fraction(similarity).limit_denominator(10_000)
+    ratio = _as_ratio(similarity)
+    with scratch_tables(docs.sparkSession, "jaccard-join") as save:
+        texts, sets = _texts_and_sets(docs, key, text, shingle_words, ratio, save)
+        groups = _connect(_cells(sets, ratio, block_texts, save), sets, ratio, block_texts, save)
+        return materialize(_describe_groups(texts, groups, save), "near-duplicates")
 
-    def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return shingles(Words.of(Texts.join(texts, _WHITE_SPACE)), shingle_words)
 
-    def count_shingles(texts: list[bytes]) -> list[np.ndarray]:
-        return [np.bincount(shingles_of(texts)[0], minlength=len(texts))]
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 5,
+    similarity: float = 0.75,
+    block_texts: int = 512,
+) -> DataFrame:
+    """Every link of :func:`group_near_duplicates` between two different texts, once.
 
-    def postings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows, texts in slices(batch["text"]):
-            owners, hashes = shingles_of(texts)
-            yield np.stack([hashes.view(np.int64), batch["text_no"][rows].to_numpy()[owners]])
+    ``left`` and ``right`` each stand for all copies of a text: their smallest ``key``, their
+    ``text_key`` and ``n_copies``; ``left`` is the smaller. ``overlap`` counts the shared shingles,
+    and ``jaccard`` is the similarity. Links can number the square of a group's texts, so ask for
+    groups where those are enough.
 
+    Null, empty and blank texts link with nothing, and repeated rows count as copies. A key is null
+    only where no copy has another. An empty table gives an empty one.
+    """
+    ratio = _as_ratio(similarity)
     with scratch_tables(docs.sparkSession, "jaccard-join") as save:
-        texts = distinct_texts(docs, text, F.min(column(key)).alias("first_key"))
-        texts = save(with_text_columns(texts, "text", "size bigint", lambda: count_shingles))
-        shared = repeated_records(
-            texts.select("text_no", "text"), postings, ["shingle", "text_no"], total(texts, "size")
-        )
-        sets = _weighted_sets(shared, texts.select("text_no", "size"), ratio, save)
-        groups = _connect(_cells(sets, ratio, block_texts, save), sets, ratio, block_texts, save)
-        return materialize(_describe_groups(texts, groups, save), "near-duplicates")
+        texts, sets = _texts_and_sets(docs, key, text, shingle_words, ratio, save)
+        links = save(_links(_cells(sets, ratio, block_texts, save), sets, ratio))
+        copies = F.struct(F.col("first_key").alias("key"), "text_key", "n_copies")
+        for end in ("query", "found"):
+            described = texts.select(F.col("text_no").alias(end), copies.alias(f"{end}_text"))
+            links = save(lookup(links, described, [end]))
+        ends = "query_text", "found_text"
+        pairs = links.select(F.least(*ends), F.greatest(*ends), "overlap", "jaccard")
+        return materialize(pairs.toDF("left", "right", "overlap", "jaccard"), "similar-pairs")
 
 
 def with_components(
@@ -105,6 +118,36 @@ def drop_near_duplicates(
     return keyed.restore(rows.where("group_size IS NULL").unionByName(leaders))
 
 
+def _as_ratio(similarity: float) -> Fraction:
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
+    return Fraction(similarity).limit_denominator(10_000)
+
+
+def _texts_and_sets(
+    docs: DataFrame, key: str, text: str, shingle_words: int, ratio: Fraction, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts, and the weighted sets of those that can have a partner."""
+
+    def shingles_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return shingles(Words.of(Texts.join(texts, _WHITE_SPACE)), shingle_words)
+
+    def count_shingles(texts: list[bytes]) -> list[np.ndarray]:
+        return [np.bincount(shingles_of(texts)[0], minlength=len(texts))]
+
+    def postings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for rows, texts in slices(batch["text"]):
+            owners, hashes = shingles_of(texts)
+            yield np.stack([hashes.view(np.int64), batch["text_no"][rows].to_numpy()[owners]])
+
+    texts = distinct_texts(docs, text, F.min(column(key)).alias("first_key"))
+    texts = save(with_text_columns(texts, "text", "size bigint", lambda: count_shingles))
+    shared = repeated_records(
+        texts.select("text_no", "text"), postings, ["shingle", "text_no"], total(texts, "size")
+    )
+    return texts, _weighted_sets(shared, texts.select("text_no", "size"), ratio, save)
+
+
 def _reaches(overlap: Column, share: Fraction) -> Column:
     return overlap * share.denominator >= F.col("size") * share.numerator
 
@@ -215,21 +258,53 @@ def _search_blocks(members: DataFrame, sets: DataFrame, ratio: Fraction) -> Data
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block"):
-            lists = batch["lists"].flatten()
-            list_ids, weights = lists.field("list_id").to_numpy(), lists.field("weight").to_numpy()
-            offsets = offsets_of(batch["lists"].value_lengths().to_numpy())
             sizes, groups = batch["size"].to_numpy(), batch["group"].to_numpy()
             is_query, merged = batch["is_query"].to_numpy(zero_copy_only=False), groups.copy()
-            for begin, end in pairwise(run_offsets(batch["block"].to_numpy()).tolist()):
-                rows, entries = slice(begin, end), slice(offsets[begin], offsets[end])
-                own_offsets = offsets[begin : end + 1] - offsets[begin]
-                index = InvertedIndex(list_ids[entries], weights[entries], own_offsets)
+            for rows, index in _indexes(batch):
                 merged[rows] = merge_groups(index, sizes[rows], groups[rows], is_query[rows], ratio)
             has_moved = merged != groups
             yield pa.record_batch([groups[has_moved], merged[has_moved]], ["node", "parent"])
 
-    blocks = lookup(members, sets, ["text_no"]).repartition("block").sortWithinPartitions("block")
-    return blocks.mapInArrow(search, "node bigint, parent bigint")
+    return _in_blocks(members, sets).mapInArrow(search, "node bigint, parent bigint")
+
+
+def _links(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """All links within cells, by text number. Every two parts of a cell meet in one block."""
+    names = ["query", "found", "overlap", "jaccard"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "block"):
+            text_nos, sizes, sides = (batch[n].to_numpy() for n in ("text_no", "size", "side"))
+            for rows, index in _indexes(batch):
+                links = find_links(index, sizes[rows], sides[rows] <= 0, sides[rows] >= 0, ratio)
+                if (found := np.array(list(links))).size:
+                    ends, overlaps = found[:, :2].T + rows.start, found[:, 2]
+                    jaccard = overlaps / (sizes[ends].sum(axis=0) - overlaps)
+                    yield pa.record_batch([*np.sort(text_nos[ends], 0), overlaps, jaccard], names)
+
+    meetings = members.withColumn("own", F.pmod(F.xxhash64("cell", "text_no"), "n_blocks"))
+    meetings = meetings.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))")).select(
+        F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+        "text_no",
+        (F.col("own") - F.col("other")).alias("side"),
+    )
+    schema = "query bigint, found bigint, overlap bigint, jaccard double"
+    return _in_blocks(meetings, sets).mapInArrow(search, schema).distinct()
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return lookup(members, sets, ["text_no"]).repartition("block").sortWithinPartitions("block")
+
+
+def _indexes(batch: pa.RecordBatch) -> Iterator[tuple[slice, InvertedIndex]]:
+    """The rows and the inverted lists of each block in a batch of whole blocks."""
+    lists = batch["lists"].flatten()
+    list_ids, weights = lists.field("list_id").to_numpy(), lists.field("weight").to_numpy()
+    offsets = offsets_of(batch["lists"].value_lengths().to_numpy())
+    for begin, end in pairwise(run_offsets(batch["block"].to_numpy()).tolist()):
+        entries = slice(offsets[begin], offsets[end])
+        own_offsets = offsets[begin : end + 1] - offsets[begin]
+        yield slice(begin, end), InvertedIndex(list_ids[entries], weights[entries], own_offsets)
 
 
 def _describe_groups(texts: DataFrame, groups: DataFrame, save: Save) -> DataFrame:

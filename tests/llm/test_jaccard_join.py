@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from quayside.llm.arrays import offsets_of
 from quayside.llm.components import connected_components
 from quayside.llm.divide_skip import InvertedIndex
-from quayside.llm.jaccard_join import drop_near_duplicates, group_near_duplicates, with_components
+from quayside.llm.jaccard_join import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    similar_pairs,
+    with_components,
+)
 from quayside.llm.tables import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -95,3 +100,23 @@ def test_a_long_chain_and_a_star_become_components(large_spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert components(documents(spark, [])) == []
+
+
+@pytest.mark.parametrize(("session", "block_texts"), [("spark", 512), ("large_spark", 3)])
+def test_every_link_between_different_texts_is_listed_once(request, session, block_texts):
+    rng, texts = random.Random(4), [*ODD_TEXTS, "A b\tC", "a b c", "a b c"]
+    texts += [edited(prose(n % 3, 70), rng, rng.randint(0, 3)) for n in range(150)]
+    copies, expected = Counter(filter(None, texts)), []
+    sets = [(texts.index(text), n, shingle_set(text)) for text, n in copies.items()]
+    for (left, n_left, one), (right, _, other) in combinations(sets, 2):
+        overlap = len(one & other)
+        if overlap and (jaccard := overlap / (len(one) + len(other) - overlap)) >= 0.75:
+            expected.append((left, right, n_left, overlap, jaccard))
+    docs = with_clashes(documents(request.getfixturevalue(session), texts), "left", "overlap")
+    pairs = similar_pairs(docs, block_texts=block_texts)
+    found = pairs.select("left.key", "right.key", "left.n_copies", "overlap", "jaccard").collect()
+    assert len(expected) > 100 and sorted(found) == expected
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert similar_pairs(documents(spark, [])).collect() == []
