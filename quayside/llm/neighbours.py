@@ -148,9 +148,9 @@ def _in_blocks(
 ) -> tuple[DataFrame, int]:
     """The rows that take part, each with the number of its block as ``name``; and how many."""
     typed = rows.select(column(key).cast("bigint"), column(vector).cast("array<double>"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = typed.toDF("key", "vector").where("key IS NOT NULL")
-    usable = usable.where(F.nullif(squares, F.lit(0.0)) < math.inf)
+    usable = usable.where(is_finite & F.exists("vector", lambda value: value != 0))
     usable = usable.groupBy("key").agg(F.min("vector").alias("vector"))
     stored = materialize(usable.withColumn("length", F.size("vector")), "vectors")
     # The index of a short vector is larger than the vector itself.
@@ -160,5 +160,7 @@ def _in_blocks(
 
 
 def _arrays(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = block["vector"].combine_chunks().flatten().to_numpy()
-    return block["key"].to_numpy(), vectors.reshape(len(block), -1)
+    """Keys and vectors. Scaling by a power of two changes no cosine, and keeps squares in range."""
+    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
+    return block["key"].to_numpy(), np.ldexp(vectors, -exponents)

@@ -47,3 +47,9 @@ def test_an_empty_table_has_no_neighbours(spark):
     nothing, one = table(spark, []), table(spark, [(0, [1.0])])
     assert nearest_neighbours(one, nothing, 5).collect() == []
     assert nearest_neighbours(nothing, one, 5).collect() == []
+
+
+def test_vectors_whose_squares_overflow_or_vanish_take_part(spark):
+    rows = table(spark, [(0, [1.0, 0.0]), (1, [3e200, 4e200]), (2, [4e-200, 3e-200])])
+    found = sorted(nearest_neighbours(rows.where("vec_id = 0"), rows, 5).collect())
+    assert found == [(0, 1, 2, pytest.approx(0.8)), (0, 2, 1, pytest.approx(0.6))]
