@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -42,6 +43,11 @@ def new_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return subpath(root, "landing"), subpath(root, "table")
 
 
+def new_view_name(purpose: str) -> str:
+    """A name under which a job replaces neither a user's view nor that of another run."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def deliveries(
     rows: DataFrame, arrived: str, cuts: Sequence[datetime] = RUN_CUTS
 ) -> Iterator[tuple[int, DataFrame]]:

@@ -8,7 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.archive import MARCH, archive_path, archived, deliveries, land_files
+from quayside.jobs.archive import (
+    MARCH,
+    archive_path,
+    archived,
+    deliveries,
+    land_files,
+    new_view_name,
+)
 from quayside.jobs.orders import ORDER_SCHEMA
 from quayside.jobs.readings import NO_VALUE
 from quayside.serving.audit import lossless_types, serving_columns, text_overflow
@@ -37,8 +44,9 @@ def publish_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     times are cut to milliseconds. No data is copied.
     """
     view = ServingView(spark, archive_path(data_dir, "inspections"), overflow="cut")
-    view.publish("served_inspections", temporary=True)
-    return spark.table("served_inspections")
+    name = new_view_name("served_inspections")
+    view.publish(name, temporary=True)
+    return spark.table(name)
 
 
 def publish_view_schema_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +56,11 @@ def publish_view_schema_override(spark: SparkSession, data_dir: str) -> DataFram
     the stored table is not touched.
     """
     view = ServingView(spark, archive_path(data_dir, "inspections"), overflow="cut")
-    view.publish("billed_inspections", temporary=True)
+    name = new_view_name("billed_inspections")
+    view.publish(name, temporary=True)
     view.schema = BILLING_SCHEMA
-    view.publish("billed_inspections", temporary=True)
-    return spark.table("billed_inspections")
+    view.publish(name, temporary=True)
+    return spark.table(name)
 
 
 def publish_view_over_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +70,21 @@ def publish_view_over_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     stages, each answered through the same view.
     """
     folder, reports = work_folder(spark, "order-files"), Table(spark, work_folder(spark, "reports"))
-    files = archived(spark, data_dir, "order_files")
+    files, name = archived(spark, data_dir, "order_files"), new_view_name("landed_orders")
     for stage, delivery in deliveries(files, "landed_at", [MARCH]):
         land_files(delivery, folder)
         if stage == 1:
             view = ServingView(spark, folder, "csv", stored_schema=ORDER_SCHEMA)
-            view.keep_stored_types().publish("landed_orders", temporary=True)
+            view.keep_stored_types().publish(name, temporary=True)
         report = spark.sql(
             """
             SELECT :stage AS stage, Station AS station, count(*) AS n_records,
                    count(DISTINCT `Order Id`) AS n_orders, sum(`Qty #`) AS total_qty,
                    max(`ship-date`) AS last_ship_date
-            FROM landed_orders
+            FROM IDENTIFIER(:name)
             GROUP BY Station
             """,
-            args={"stage": stage},
+            args={"stage": stage, "name": name},
         )
         reports.append(report)
     return reports.read()
@@ -83,17 +92,18 @@ def publish_view_over_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_report(spark: SparkSession, readings_table: str) -> DataFrame:
     """Publish a table of readings under its own types, and sum it up per station in SQL."""
-    ServingView(spark, readings_table).keep_stored_types().publish("raw_readings", temporary=True)
+    name = new_view_name("raw_readings")
+    ServingView(spark, readings_table).keep_stored_types().publish(name, temporary=True)
     return spark.sql(
         """
         SELECT station, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors,
                sum(measured) FILTER (WHERE abs(measured) < double('inf') AND measured != :no_value)
                    AS total_measured,
                max(obs_time) AS last_obs
-        FROM raw_readings
+        FROM IDENTIFIER(:name)
         GROUP BY station
         """,
-        args={"no_value": NO_VALUE},
+        args={"no_value": NO_VALUE, "name": name},
     )
 
 

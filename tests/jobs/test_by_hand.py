@@ -209,3 +209,10 @@ def test_a_backfill_reports_empty_chunks_and_skips_rows_without_a_time(spark, fo
         chunks.where("n_rows > 0"),
         [(74, datetime(2024, 1, 6), datetime(2024, 1, 11), 6, 1, JAN, JAN)],
     )
+
+
+def test_a_job_leaves_the_other_views_of_its_session_alone(spark, folder):
+    session = spark.newSession()
+    session.range(1).createTempView("sensors")
+    sensors.publish_view_follows_table(session, folder)
+    assert_rows(session.table("sensors"), [(0,)])
