@@ -81,6 +81,9 @@ class _Positions:
         self._backwards = backwards
         for pattern in patterns:
             tree = _parser.parse(pattern.encode("ascii"))
+            # An optional ending changes no match's start, but would multiply the subsets.
+            while backwards and tree.data and _is_optional(*tree.data[-1]):
+                tree.data.pop()
             first, last, may_be_empty = self._add(tree, tree.state.flags)
             if may_be_empty:
                 raise ValueError(f"the pattern {pattern!r} matches the empty text")
@@ -131,6 +134,10 @@ class _Positions:
             self.follow[position] |= targets
 
 
+def _is_optional(kind: int, value: tuple) -> bool:
+    return kind == _parser.MAX_REPEAT and value[0] == 0
+
+
 def _members(positions: int) -> Iterator[int]:
     while positions:
         yield (positions & -positions).bit_length() - 1

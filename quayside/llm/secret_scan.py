@@ -28,7 +28,14 @@ class Rule:
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
-_KEY_LABEL = "([A-Z]+ )*PRIVATE KEY-----"
+_KEY_LABEL = "([A-Z]+ )*PRIVATE KEY( BLOCK)?-----"
+# Within JSON or source code, a key's line breaks are escaped.
+_KEY_BREAK = r"(\s|\\+[rn])+"
+_KEY_HEAD = rf"-----BEGIN {_KEY_LABEL}({_KEY_BREAK}(Proc-Type|DEK-Info): [\w,-]+)*"
+_KEY_REMARKS = rf"({_KEY_BREAK}(Version|Comment): (-?[^\r\n\\-])*)*"
+_WHOLE_BODY = rf"{_KEY_REMARKS}[A-Za-z0-9+/=\s\\]*-----END {_KEY_LABEL}"
+# Without its closing label, a key reaches as far as its lines are too long to be words.
+_CUT_BODY = rf"({_KEY_BREAK}[A-Za-z0-9+/=]{{32,}})+"
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
@@ -38,7 +45,7 @@ BASE_RULES = (
 )
 # Credentials that their published format gives away.
 FORMAT_RULES = (
-    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}([A-Za-z0-9+/=\s]*-----END {_KEY_LABEL})?"),
+    Rule("private_key", f"{_KEY_HEAD}({_WHOLE_BODY}|{_CUT_BODY})?"),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]+", keep=r"gh._.{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", keep=r"xox.-.{10,}"),
     Rule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
