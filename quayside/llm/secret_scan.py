@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -127,23 +126,28 @@ class SecretScanner:
         data[joined.starts - 1] = data[-8:] = SEPARATOR
         states = self._starts.states(data[::-1])[::-1]
         marks = np.flatnonzero((self._starts.accepts != 0)[states])
-        marked = list(zip(marks.tolist(), self._starts.accepts[states[marks]].tolist()))
-        shares = zip(texts, joined.starts.tolist(), pairwise(joined.offsets(marks).tolist()))
-        return [self._matches(text, base, marked[begin:end]) for text, base, (begin, end) in shares]
-
-    def _matches(
-        self, text: bytes, base: int, marks: list[tuple[int, int]]
-    ) -> list[tuple[str, int, int]]:
-        spans, free_from = [], [0] * len(self._kinds)
-        for mark, starting in marks:
-            for rule, kind in enumerate(self._kinds):
-                if starting >> rule & 1 and mark - base >= free_from[rule]:
-                    free_from[rule], is_kept = self._longest(text, mark - base, rule)
-                    if is_kept:
-                        spans.append((kind, mark - base, free_from[rule]))
-        return spans
-
-    def _longest(self, text: bytes, start: int, rule: int) -> tuple[int, bool]:
+        starting, found = self._starts.accepts[states[marks]], [[] for _ in texts]
+        matches = (
+            (start, rule, end)
+            for rule in range(len(self._kinds))
+            for start, end in self._matches(data.data, marks[starting >> rule & 1 == 1], rule)
+        )
+        for start, rule, end in sorted(matches):
+            owner = joined.ends.searchsorted(end)
+            base = int(joined.starts[owner])
+            found[owner].append((self._kinds[rule], start - base, end - base))
+        return found
+
+    def _matches(self, text: memoryview, marks: np.ndarray, rule: int) -> Iterator[tuple[int, int]]:
+        """A rule's reported matches. The marks within one, often one per byte, are leapt over."""
+        end = 0
+        while (following := marks.searchsorted(end)) < len(marks):
+            start = int(marks[following])
+            end, is_kept = self._longest(text, start, rule)
+            if is_kept:
+                yield start, end
+
+    def _longest(self, text: memoryview, start: int, rule: int) -> tuple[int, bool]:
         """The end of the rule's longest match from ``start``, and whether it is reported."""
         transitions, state, end, accepted = self._ends.transitions.data, 0, start, 0
         for at in range(start, len(text)):
