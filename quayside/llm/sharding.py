@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import comparable_columns, key_hash
+from quayside.functions.quoting import column
 from quayside.storage import materialize
 
 _ROUNDS = 6
@@ -89,8 +90,9 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
     names = {f"input_{number}": name for number, name in enumerate(rows.columns)}
-    keys = [f"input_{rows.columns.index(name)}" for name in order_by]
-    numbered, n_rows = _number_rows(rows.toDF(*names), keys)
+    keys = [f"key_{number}" for number in range(len(order_by))]
+    keyed = rows.select("*", *map(column, order_by)).toDF(*names, *keys)
+    numbered, n_rows = _number_rows(keyed, keys)
     position = FeistelPermutation(n_rows, seed).position(F.col("row_no"))
     added = {
         "row_no": F.col("row_no"),
@@ -111,12 +113,13 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _number_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Sort, number the rows within each range, and add the sizes of the ranges before it."""
+    """Sort by ``keys``, drop them, and number each range's rows on from the ranges before it."""
+    own = rows.drop(*keys)
     # The partition of origin comes last in the order, so that even equal rows can be divided.
-    ties = {"content": key_hash(comparable_columns(rows)), "origin": F.spark_partition_id()}
+    ties = {"content": key_hash(comparable_columns(own)), "origin": F.spark_partition_id()}
     ordered = rows.withColumns(ties).orderBy(*keys, *ties)
     stored = materialize(
-        ordered.select(*rows.columns, F.monotonically_increasing_id().alias("id")), "row-numbers"
+        ordered.select(*own.columns, F.monotonically_increasing_id().alias("id")), "row-numbers"
     ).withColumn("range", F.shiftright("id", _ROW_BITS))
     # One row per shuffle partition, however many rows the table has.
     sizes = stored.groupBy("range").count()

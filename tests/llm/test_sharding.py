@@ -45,6 +45,12 @@ def test_the_result_depends_on_the_seed_but_not_on_partitioning(spark):
     assert sorted(assign_shards(docs, 3, seed=1).collect()) != expected
 
 
+def test_the_order_names_its_columns_in_any_case(spark):
+    docs = documents(spark, ["b", "c", "a"], [2, 3, 1]).toDF("DOC_ID", "text")
+    numbered = assign_shards(docs, 2).orderBy("row_no")
+    assert [row.text for row in numbered.collect()] == ["a", "b", "c"]
+
+
 def test_no_python_runs_on_the_executors(spark):
     plan = assign_shards(spark.range(9), 2, order_by=["id"])._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
