@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import column
@@ -114,10 +114,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     """
     schema = "lang_pred string, lang_score double"
     scored = with_text_columns(docs, text, schema, lambda: model.predict)
-    has_letter = column(text).rlike(r"\p{L}")
     return scored.withColumns(
         {
-            "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNDETERMINED),
-            "lang_score": F.when(has_letter, F.col("lang_score")).otherwise(0.0),
+            "lang_pred": F.when(has_letter(text), F.col("lang_pred")).otherwise(UNDETERMINED),
+            "lang_score": F.when(has_letter(text), F.col("lang_score")).otherwise(0.0),
         }
     )
+
+
+def has_letter(text: str) -> Column:
+    """Whether the column ``text`` can be in any language at all; null for a null text."""
+    return column(text).rlike(r"\p{L}")
