@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.llm.bpe import Vocabulary, encode_texts
 from quayside.llm.decontamination import drop_contaminated, find_contamination
 from quayside.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
-from quayside.llm.language_id import identify_languages, train_language_model
+from quayside.llm.language_id import has_letter, identify_languages, train_language_model
 from quayside.llm.queries import VOCABULARY_FILE, read_table, token_digests
 from quayside.llm.secret_scan import mask_secrets
 from quayside.operators.sizes import on_all_cores
@@ -25,10 +25,14 @@ MIN_LANGUAGE_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in no language that ``lang`` shows.
 
-    A document is judged by its text, so one whose own ``lang`` is null or wrong can stay.
+    A document is judged by its text, so one whose own ``lang`` is null or wrong can stay. Where no
+    document has a ``lang`` to learn from, all texts with a letter stay.
     """
     docs = on_all_cores(docs)
-    identified = identify_languages(_set_aside(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    identified = identify_languages(_set_aside(docs), model)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 
 
