@@ -51,6 +51,12 @@ def test_every_stage_takes_effect_and_hands_on_all_columns(spark, folder):
     assert tokens[7].n_tokens == len(tokens[7].token_ids)
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, folder):
+    rows = [(n, text, None, None, None) for n, text in enumerate([prose(1, 20), None, "", "12"])]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    assert kept.collect() == rows[:1]
+
+
 def test_later_stages_keep_null_and_empty_texts(spark, folder):
     docs = spark.createDataFrame([(1, None, None, None, None), (2, "", "aa", "web", 0)], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[1:]:
