@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from quayside import Table, UpdatableTable
-from quayside.sinks.files import write_files
+from quayside.sinks.files import put_files, write_files
 from quayside.storage import Journal, scratch_folder, work_folder
 from tests.compare import assert_rows, files_of
 
@@ -176,6 +176,30 @@ def test_files_are_written_byte_for_byte_with_their_time(spark, landing):
     assert (landing / "empty").stat().st_mtime == sent_at.timestamp()
 
 
+@pytest.mark.parametrize("write", [put_files, write_files])
+def test_large_files_reach_python_a_few_megabytes_at_a_time(spark, landing, monkeypatch, write):
+    repeats = [0, 1 << 19, 3_000_001, 1, *range(400_000, 400_008)]
+    files = spark.range(0, 1, 1, 1).select(F.explode(F.lit(repeats)).alias("n"))
+    files = files.selectExpr("string(n) AS name", "repeat(if(n % 2 = 0, 'a€', 'aø'), n) AS content")
+    map_in_arrow = type(files).mapInArrow
+
+    def bounded(batch):
+        if batch.nbytes > 5 << 20:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(bounded, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    receipts = write(files, str(landing))
+    expected = {str(n): (("aø" if n % 2 else "a€") * n).encode() for n in repeats}
+    assert {path.name for path in landing.iterdir()} == expected.keys()
+    assert all((landing / name).read_bytes() == content for name, content in expected.items())
+    if write is write_files:
+        assert_rows(receipts, [(name, len(content)) for name, content in expected.items()])
+
+
 @pytest.mark.parametrize("name", ["../outside", "/absolute", "a/../../b", "_hidden", ""])
 def test_a_name_cannot_leave_the_folder_or_hide_in_it(spark, landing, name):
     files = spark.range(1).select(F.lit(name).alias("name"), F.lit("x").alias("content"))
