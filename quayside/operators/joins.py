@@ -13,7 +13,7 @@ from quayside.functions.quoting import identifier, identifiers, literal
 from quayside.operators import bloom
 from quayside.operators.hot_keys import HotKeys, scatter
 from quayside.operators.sizes import estimated_bytes, fits_broadcast
-from quayside.settings import BROADCAST_KEYS, SHUFFLE_PARTITIONS, SMALL_TABLE_BYTES
+from quayside.settings import BROADCAST_KEYS, FILTER_BYTES, SHUFFLE_PARTITIONS, SMALL_TABLE_BYTES
 
 _SALT = "__salt"
 _IS_WANTED = "__is_wanted"
@@ -75,13 +75,24 @@ def split_matched(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Exactly the stored rows whose key occurs in ``batch``, and the others, mostly unshuffled."""
+    found, joined, screened_out = sift(stored, batch, keys)
+    return found, joined.unionByName(screened_out)
+
+
+def sift(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exactly the stored rows whose key occurs in ``batch``, and the others in two parts.
+
+    The first of these went through the join. The second was screened out, and is not shuffled.
+    """
     likely, others = stored, stored.where("false")
     if is_worth_screening(stored, batch):
         likely, others = screen(stored, batch, keys)
     wanted = batch.select(*identifiers(keys), F.lit(True).alias(_IS_WANTED)).distinct()
     marked = lookup(likely, wanted, keys, null_safe=True)
     found, rest = marked.where(_IS_WANTED), marked.where(F.isnull(_IS_WANTED))
-    return found.drop(_IS_WANTED), rest.drop(_IS_WANTED).unionByName(others)
+    return found.drop(_IS_WANTED), rest.drop(_IS_WANTED), others
 
 
 def is_worth_screening(stored: DataFrame, batch: DataFrame) -> bool:
@@ -112,7 +123,8 @@ def screen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[Da
     in_range = [f"({_within_sql(field, *extent)})" for field, extent in zip(ranged, extents)]
     may_match = F.expr(" AND ".join(in_range) or "true")
 
-    columns, limit = identifiers(stored.columns), BROADCAST_KEYS.get(batch.sparkSession)
+    columns, spark = identifiers(stored.columns), batch.sparkSession
+    limit = min(BROADCAST_KEYS.get(spark), FILTER_BYTES.get(spark))
     if n_rows <= limit:
         hashed = key_hash(keys, key_types(keys, stored, batch))
         n_blocks = bloom.blocks_for(min(64 * n_rows, 8 * limit))

@@ -29,6 +29,10 @@ HOT_KEY_ROWS = Setting("spark.quayside.hotKeyRows", 50_000)
 # never has more bytes than this.
 BROADCAST_KEYS = Setting("spark.quayside.broadcastKeys", 64_000_000)
 
+# The most bytes of such a filter, however many keys it has. Each use in a plan is broadcast anew,
+# which takes several times that memory. A batch with more keys than this is joined by a shuffle.
+FILTER_BYTES = Setting("spark.quayside.filterBytes", 4 << 20)
+
 # Up to this size, reading or rewriting a whole table is cheaper than finding the part needed.
 # Regular keys compress to a byte a row, so this can already be millions of rows.
 SMALL_TABLE_BYTES = Setting("spark.quayside.smallTableBytes", 8 << 20)

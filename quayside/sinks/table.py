@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quayside.functions.quoting import column, identifier, identifiers, literal, type_sql
 from quayside.operators.dedup import deduplicate
-from quayside.operators.joins import is_worth_screening, matched, split_matched, unmatched
+from quayside.operators.joins import matched, sift, unmatched
 from quayside.operators.sizes import estimated_bytes
 from quayside.session import batched_listing
 from quayside.sinks.versions import (
@@ -164,19 +164,17 @@ class Table:
         """Apply ``change`` to the stored rows that equal a row of ``keys`` in its columns.
 
         Only the partitions that can hold such rows are rewritten, so a large table needs some.
-        Where they are large, their other rows are copied without a shuffle.
+        Where they are large, the rows that screening rules out are copied without a shuffle.
         """
         stored, on, partitions = self.read(), keys.columns, None
         if self.partition_by:
             holders = keys if set(self.partition_by) <= set(on) else matched(stored, keys, on)
             partitions = [name for (name,) in holders.select(self._partition).distinct().collect()]
             stored = stored.where(self._is_in(partitions))
-        concerned, others = split_matched(stored, keys, on)
-        if is_worth_screening(stored, keys):
-            rows = others.unionByName(self._gathered(change(concerned)))
-        else:
-            rows = self._gathered(others.unionByName(self._conform(change(concerned))))
-        self._commit(rows, partitions, token)
+        concerned, joined, screened_out = sift(stored, keys, on)
+        # The join deals rows out by key, so each of its tasks would write to every partition.
+        rows = self._gathered(joined.unionByName(self._conform(change(concerned))))
+        self._commit(screened_out.unionByName(rows), partitions, token)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Change, token: str | None = None

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import deduplicate
+from quayside import Table, deduplicate
 from quayside.jobs.readings import DAY_KEY, readings_feed, with_day
+from quayside.operators import bloom
+from quayside.operators.joins import screen
 from quayside.settings import BROADCAST_KEYS, SMALL_TABLE_BYTES
 from quayside.streaming.batches import KeyLedger
-from tests.compare import rows_shuffled
+from tests.compare import files_of, rows_shuffled
 
 
 def readings(spark, first_day, n_days):
@@ -39,3 +41,32 @@ def test_a_tenfold_history_adds_nothing_to_what_a_batch_reads_or_shuffles(
         shuffled.append(rows_shuffled(new))
         assert new.count() == 10
     assert shuffled[1] <= 1.1 * shuffled[0] < 500
+
+
+@pytest.mark.parametrize("n_keys", [1_000_000, 5_000_000])
+def test_the_broadcast_filter_does_not_grow_with_the_batch(spark, monkeypatch, n_keys):
+    sizes, build = [], bloom.build
+
+    def measured(rows, hashed, n_blocks):
+        sizes.append(64 * n_blocks)
+        return build(rows, hashed, n_blocks)
+
+    monkeypatch.setattr(bloom, "build", measured)
+    concerned, others = screen(spark.range(-500, 700), spark.range(n_keys), ["id"])
+    assert sum(sizes) < 5_000_000
+    assert (concerned.count(), others.count()) == (700, 500)
+
+
+def test_an_upsert_too_large_for_a_filter_does_not_scatter_its_partitions(spark, target):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES.key, 0)
+    session.conf.set(BROADCAST_KEYS.key, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = Table(session, target, ["part"])
+    rows = session.range(300).selectExpr("id", "int(id % 3) AS part", "0 AS version")
+    table.append(rows)
+    corrected = rows.where("id % 10 = 0 OR id = 299").withColumn("version", F.lit(1))
+    table.replace(corrected.select("id", "part"), corrected)
+    assert tuple(table.read().selectExpr("count(*)", "sum(version)").first()) == (300, 31)
+    assert len(files_of(table.read())) == 3
