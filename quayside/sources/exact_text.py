@@ -19,7 +19,8 @@ _CSV = {
 }
 
 WRITE_OPTIONS = {
-    "csv": {**_CSV, **_MICROSECONDS},
+    # A field may hold a line break, so Spark's reader cannot divide such a file among tasks.
+    "csv": {**_CSV, **_MICROSECONDS, "maxRecordsPerFile": "100000"},
     "json": _MICROSECONDS,
     "xml": {"rowTag": "row", **_MICROSECONDS},
 }
