@@ -145,6 +145,15 @@ def test_failed_statements_change_nothing(database):
     assert not database.has("t")
 
 
+def test_one_row_is_looked_up_as_text(database):
+    database.execute("CREATE TABLE t (name VARCHAR(9), n INT, note VARCHAR(9))")
+    database.execute("INSERT INTO t VALUES ('a', 1, ''), ('it''s ø', 3, 'x'), ('it''s ø', 2, NULL)")
+    query = "SELECT * FROM t WHERE name = ? ORDER BY n"
+    assert database.first_row(query, parameters=["a"]) == ("a", "1", "")
+    assert database.first_row(query, parameters=["it's ø"]) == ("it's ø", "2", None)
+    assert database.first_row(query, parameters=["missing"]) is None
+
+
 def test_connection_settings_stay_out_of_logs(spark):
     # The password is made up for the test.
     assert "sesame" not in repr(Database(spark, "jdbc:x:;password=sesame", {"password": "sesame"}))
